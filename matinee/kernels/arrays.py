@@ -64,3 +64,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each row with the same row of the other matrix, in double precision."""
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)
+
+
+def list_dots(left: Values, right: Values) -> np.ndarray:
+    """The same for two list columns, whose rows may belong to models of different rank."""
+    (left_values, offsets), (right_values, right_offsets) = flatten(left), flatten(right)
+    if not np.array_equal(offsets, right_offsets):
+        raise ValueError("vectors differ in length")
+    return np.add.reduceat(np.multiply(left_values.to_numpy(), right_values.to_numpy(), dtype=np.float64), offsets[:-1])

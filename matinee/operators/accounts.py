@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.lists import collect_in_order
 from matinee.functions.numbers import name_hash
 from matinee.functions.text import split_fields
-from matinee.operators.ranking import collect_in_order
 from matinee.operators.skew import lookup
 
 CALL_COLUMNS = ("action_id", "kind", "username", "arg", "ts")
@@ -60,9 +60,9 @@ def created_accounts(judged: DataFrame) -> DataFrame:
 
 def apply_account_calls(accounts: DataFrame, judged: DataFrame) -> DataFrame:
     """The given and the newly created accounts, with the applied preferences appended."""
-    pieces = collect_in_order(["action_id"], genres=split_fields(F.col("arg"), ","))
+    pieces = collect_in_order(["action_id"], split_fields(F.col("arg"), ","))
     applied = judged.where(F.col("outcome") == "applied")
-    added = applied.groupBy("username").agg(F.flatten(pieces["genres"]).alias("added"))
+    added = applied.groupBy("username").agg(F.flatten(pieces).alias("added"))
     rows = accounts.unionByName(created_accounts(judged)).join(added, "username", "left")
     untouched = F.isnull("added")
     extended = F.concat(F.coalesce("pref_genres", F.array()), "added")

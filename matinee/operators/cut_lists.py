@@ -1,0 +1,59 @@
+"""Similarity lists of bounded length that still give the online recommender its exact result.
+
+The model has no bias terms, so most learned movie vectors point roughly the same way and whole lists
+would hold nearly every pair of movies. A cut table keeps each movie's best entries and, beside them,
+the vector from which any other entry can be worked out when it is needed.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.numbers import just_above
+from matinee.operators import candidates, vectors
+from matinee.operators.candidates import CANDIDATES
+from matinee.operators.ranking import best_first, top_per
+from matinee.operators.skew import lookup, spread
+from matinee.session import checkpoint
+
+
+def similar_movies(movie_factors: DataFrame, above: float, limit: int) -> DataFrame:
+    """Each movie's ``limit`` best ``neighbors`` above the threshold, with its ``features``.
+
+    ``goes_on_to`` is the score down to which a full list would continue; it is null for a whole list.
+    """
+    lists = vectors.similar_movies(movie_factors, above, limit).join(movie_factors.select("mid", "features"), "mid")
+    return lists.withColumn("goes_on_to", F.when(F.size("neighbors") == limit, just_above(above)))
+
+
+def are_cut(lists: DataFrame) -> bool:
+    """Whether a table of similarity lists was made by this module."""
+    return "goes_on_to" in lists.columns
+
+
+def meet_recents(triggers: DataFrame, seen: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each user's candidates once per recent ``rating``, with the cosine of the two movies as ``similarity``."""
+    movies = lists.select("mid", "features")
+    chosen = _candidates(triggers.select("uid", "trigger_mid"), seen, lists).join(movies, "mid")
+    recents = triggers.select("uid", F.inline(F.arrays_zip("recent_mids", "ratings")).alias("mid", "rating"))
+    recents = recents.join(movies, "mid").select("uid", "rating", F.col("features").alias("recent"))
+    # A user has at most twenty rows on either side.
+    pairs = spread(chosen, "uid").join(spread(recents, "uid"), "uid")
+    return pairs.select("uid", "mid", "rating", vectors.cosine("features", "recent").alias("similarity"))
+
+
+def _candidates(triggers: DataFrame, seen: DataFrame, lists: DataFrame) -> DataFrame:
+    """The ``uid, mid`` that whole lists would give. Users who exhaust a cut list search the vectors instead."""
+    listed = checkpoint(candidates.for_users(triggers, seen, lists).select("uid", "pos", "mid"))
+    cut = lists.where(F.isnotnull("goes_on_to")).select(F.col("mid").alias("trigger_mid"), "features", "goes_on_to")
+    wanting = triggers.join(listed.where(F.col("pos") == CANDIDATES), "uid", "left_anti").join(cut, "trigger_mid")
+    wanting = checkpoint(wanting.withColumnRenamed("uid", "id"))
+    if wanting.isEmpty():
+        return listed.drop("pos")
+
+    excluded = lookup(seen.select(F.col("uid").alias("id"), "mid"), wanting, "id", "left_semi")
+    excluded = excluded.union(wanting.select("id", "trigger_mid"))
+    match = vectors.cosine_match(above=None, limit=CANDIDATES)
+    matches = vectors.best_matches(wanting.select("id", "features"), lists, match, excluded)
+    best = top_per(matches, ["id"], best_first(), CANDIDATES).join(wanting, "id")
+    found = best.where(F.col("score") > F.col("goes_on_to")).select(F.col("id").alias("uid"), "mid")
+    return listed.drop("pos").join(wanting.select(F.col("id").alias("uid")), "uid", "left_anti").union(found)

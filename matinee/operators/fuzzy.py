@@ -7,8 +7,9 @@ distance are certain to share. Only the pairs that share one have their distance
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.lists import collect_in_order
 from matinee.functions.text import search_terms
-from matinee.operators.ranking import collect_in_order, top_per
+from matinee.operators.ranking import top_per
 from matinee.operators.skew import lookup
 
 RESULTS = 100
@@ -40,7 +41,7 @@ def genre_search(requests: DataFrame, movies: DataFrame, limit: int = RESULTS) -
     close = close_terms(asked.select("query").distinct(), postings.select("term").distinct())
     matches = lookup(close, first, "term").select("query", "edits", F.explode("mids").alias("mid"))
     best = top_per(matches.groupBy("query", "mid").agg(F.min("edits").alias("edits")), ["query"], ["edits", "mid"], limit)
-    answers = best.groupBy("query").agg(collect_in_order([], pos="pos", mid="mid", edits="edits").alias("movies"))
+    answers = best.groupBy("query").agg(collect_in_order(["pos"], F.struct("pos", "mid", "edits")).alias("movies"))
     return lookup(asked, answers, "query").select("request_id", F.inline("movies"))
 
 

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.lists import Order, collect_scored_movies
 from matinee.functions.numbers import comparable
 
-Order = Sequence[Column | str]
-
 
 def best_first(score: str = "score", tie: str = "mid") -> list[Column]:
     """The order of every ranking: highest score first, ties to the lower ``tie``."""
@@ -19,7 +18,7 @@ def top_per(rows: DataFrame, keys: Sequence[str], order: Order, limit: int | Non
     """Each key's first ``limit`` rows, numbered from 1 as ``pos``.
 
     Spark applies a limit on a row number before the shuffle too, so a key with very many rows sends
-    only ``limit`` of them from each partition.
+    only ``limit`` of them from each partition. Without a limit, every key must have few rows.
     """
     numbered = rows.withColumn("pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered if limit is None else numbered.where(F.col("pos") <= limit)
@@ -30,19 +29,6 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return rows.orderBy(*order).limit(limit).withColumn("pos", F.row_number().over(Window.orderBy(*order)))
 
 
-def collect_in_order(order: Order, **fields: Column | str) -> Column:
-    """Aggregate a group into an array of structs, sorted ascending by ``order`` and then ``fields``."""
-    keys = [_column(key).alias(f"_key{index}") for index, key in enumerate(order)]
-    values = [_column(value).alias(name) for name, value in fields.items()]
-    collected = F.sort_array(F.collect_list(F.struct(*keys, *values)))
-    return F.transform(collected, lambda entry: F.struct(*(entry[name].alias(name) for name in fields)))
-
-
-def collect_scored_movies(*also: str) -> Column:
-    """Aggregate a group's ``mid``, ``score`` and the columns ``also`` into a list, best first."""
-    return collect_in_order([-comparable("score")], **{name: name for name in ("mid", "score", *also)})
-
-
 def to_lists(rows: DataFrame, owner: str, name: str, limit: int | None = None) -> DataFrame:
     """One row per ``owner`` with its best ``limit`` scored movies, or all, in the list ``name``."""
     if limit is not None:
@@ -52,24 +38,12 @@ def to_lists(rows: DataFrame, owner: str, name: str, limit: int | None = None) -
 
 def from_lists(lists: DataFrame, name: str | Column, *owner: str | Column, mid: str = "mid") -> DataFrame:
     """One row per entry of an ordered list: the ``owner`` columns, ``pos`` and the entry's fields."""
-    kept = lists.select(*owner).columns
     entries = lists.select(*owner, F.posexplode(name).alias("_index", "_entry"))
-    fields = [F.col("_entry")[field].alias(mid if field == "mid" else field) for field in entries.schema["_entry"].dataType.names]
-    return entries.select(*kept, (F.col("_index") + 1).alias("pos"), *fields)
+    names = entries.schema["_entry"].dataType.names
+    fields = [F.col(f"_entry.{field}").alias(mid if field == "mid" else field) for field in names]
+    return entries.select(*entries.columns[: len(owner)], (F.col("_index") + 1).alias("pos"), *fields)
 
 
 def neighbor_rows(lists: DataFrame) -> DataFrame:
     """Movies' ordered ``neighbors`` as rows of ``mid, pos, similar_mid, score``."""
     return from_lists(lists, "neighbors", "mid", mid="similar_mid")
-
-
-def best_entries(entries: str, limit: int) -> Column:
-    """The ``limit`` best entries of a stored list, whose own order means nothing."""
-    ascending = F.sort_array(F.transform(entries, lambda entry: F.struct((-entry.score).alias("loss"), entry.mid.alias("mid"))))
-    return F.transform(
-        F.slice(ascending, 1, limit), lambda entry: F.struct(entry.mid.alias("mid"), (-entry.loss).alias("score"))
-    )
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

@@ -7,9 +7,10 @@ the later ``ts`` is the later one, then the one with the higher ``event_id``; ar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.lists import collect_in_order
 from matinee.functions.numbers import uniform_draw
 from matinee.functions.times import in_seconds, is_millis, month_number, month_text
-from matinee.operators.ranking import collect_in_order, top_per
+from matinee.operators.ranking import top_per
 from matinee.operators.skew import expand_copies
 
 PAIR = ["uid", "mid"]
@@ -61,6 +62,14 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, "n_stored", "latest.score", "latest.ts")
 
 
+def rating_pairs(ratings: DataFrame) -> DataFrame:
+    """One row per user and movie: ``n`` ratings, the ``total`` of their scores and of their ``squares``."""
+    score = F.col("score")
+    return ratings.groupBy(*PAIR).agg(
+        F.count("*").alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares")
+    )
+
+
 def upsert_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """Merge calls into the ratings, leaving one row per user and movie with ``ts`` in seconds."""
     stored = with_seconds(ratings).select(*PAIR, "score", "ts")
@@ -122,7 +131,7 @@ def push_to_queues(events: DataFrame, queues: DataFrame | None = None, length: i
     if queues is not None:
         events = events.unionByName(queues.select("uid", F.inline("recents")))
     newest = top_per(valid_events(events), ["uid"], [F.desc("ts"), F.desc("event_id")], length)
-    recents = collect_in_order(["pos"], event_id="event_id", mid="mid", score="score", ts="ts")
+    recents = collect_in_order(["pos"], F.struct("event_id", "mid", "score", "ts"))
     return newest.groupBy("uid").agg(recents.alias("recents"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.lists import once
 from matinee.session import checkpoint, shuffle_width
 
 ROWS_PER_PIECE = 256
@@ -15,10 +16,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """Join rows that may crowd on one key to a ``table`` with few rows per key.
 
     Adaptive execution broadcasts the table if it measures small and otherwise splits crowded
-    partitions. But it splits only when both sides come straight from a shuffle, and a table that
-    was just grouped by the join key does not. Rebalancing the table restores that shape.
+    partitions. But it splits only when both sides come straight from a shuffle, and a table that was
+    just grouped by the join key does not. Passing the key through a generator hides that grouping.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(table.withColumn(keys[0], once(keys[0])), keys, how)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal few rows over all tasks, by ``keys`` that none crowd on, before a step that multiplies them."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, on: str, salt: str, key_size: Column) -> DataFrame:
@@ -27,10 +34,10 @@ def salted_join(rows: DataFrame, partners: DataFrame, on: str, salt: str, key_si
     Each key's ``rows`` are dealt into pieces by the column ``salt``, and its ``partners`` are copied
     to every piece. ``key_size`` tells for each row how many rows at most share its key.
     """
-    width, key = shuffle_width(rows.sparkSession), [on, "_piece"]
+    key = [on, "_piece"]
     dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(salt), F.ceil(key_size / ROWS_PER_PIECE)))
     copied = partners.join(dealt.select(*key).distinct(), on)
-    return dealt.repartition(width, *key).join(copied.repartition(width, *key), key).drop("_piece")
+    return spread(dealt, *key).join(spread(copied, *key), key).drop("_piece")
 
 
 def rows_before(rows: DataFrame, key: str, order: Sequence[str], weight: Column, name: str) -> DataFrame:

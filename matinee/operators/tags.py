@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.ranking import collect_in_order
+from matinee.functions.lists import collect_in_order
 from matinee.operators.ratings import with_seconds
 from matinee.operators.skew import expand_copies, lookup, rows_before
 from matinee.schemas import MOVIE_COLUMNS
@@ -55,8 +55,8 @@ def search_documents(movies: DataFrame, tags: DataFrame) -> DataFrame:
     Loaded tags come first, in code point order, then the added ones in the order of their calls.
     Repeats are dropped before the shuffle, so a task gathers no more than the text it has to write.
     """
-    ordered = collect_in_order(["action_id"], tag="tag")
-    texts = document_tags(tags).groupBy("mid").agg(F.array_join(ordered["tag"], "|").alias("tags"))
+    ordered = collect_in_order(["action_id"], "tag")
+    texts = document_tags(tags).groupBy("mid").agg(F.array_join(ordered, "|").alias("tags"))
     return movies.select(*MOVIE_COLUMNS).join(texts, "mid", "left")
 
 
@@ -73,7 +73,7 @@ def tag_lists(tags: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Repeats travel as counts and are spelled out only in the finished row.
     """
-    runs = collect_in_order(["ts"], tag="tag", copies="copies")
+    runs = collect_in_order(["ts"], F.struct("tag", "copies"))
     spelled_out = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.tag, run.copies.cast("int"))))
     return _counted(tags, keys).groupBy(*keys).agg(spelled_out.alias("tags"))
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 MOST_TASKS = 100_000
 
@@ -45,16 +46,19 @@ def map_tiles(
 def map_tile_pairs(
     left: DataFrame, right: DataFrame, n_tiles: int, kernel: Callable[[pa.Table, pa.Table], Batches], schema: str
 ) -> DataFrame:
-    """Run ``kernel`` on the ``left`` and ``right`` rows of each tile that has both.
+    """Run ``kernel`` on the ``left`` and ``right`` rows of each tile that has both. Null lists arrive empty.
 
     Unlike a cogroup, this lets the kernel hand back its result batch by batch.
     """
     left_columns, right_columns = left.columns, right.columns
     both = left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    # Spark takes quadratic time to convert a run of null lists to Arrow.
+    lists = [field.name for field in both.schema if isinstance(field.dataType, ArrayType)]
+    both = both.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
 
     def run(tile: pa.Table) -> Batches:
-        is_right = tile["_is_left"].is_null()
-        lefts, rights = tile.select(left_columns).filter(tile["_is_left"]), tile.select(right_columns).filter(is_right)
+        lefts = tile.select(left_columns).filter(tile["_is_left"])
+        rights = tile.select(right_columns).filter(tile["_is_left"].is_null())
         if lefts.num_rows and rights.num_rows:
             yield from kernel(lefts, rights)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import just_above
-from matinee.kernels.arrays import row_dots, to_matrix
+from matinee.kernels.arrays import list_dots, row_dots, to_matrix
 from matinee.kernels.dense import Match, match_tile
 from matinee.operators.ranking import to_lists
 from matinee.operators.tiles import block_of, blocks_for, every_block, map_tile_pairs
@@ -81,6 +81,18 @@ def dot(left: str, right: str) -> Column:
 
     @F.arrow_udf("double")
     def dot_product(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(row_dots(to_matrix(a), to_matrix(b)))
+        return pa.array(list_dots(a, b))
 
     return dot_product(left, right)
+
+
+def cosine(left: str, right: str) -> Column:
+    """The cosine of two columns of non-zero vectors."""
+
+    @F.arrow_udf("double")
+    def cosine_of(a: pa.Array, b: pa.Array) -> pa.Array:
+        x, y = to_matrix(a), to_matrix(b)
+        return pa.array(row_dots(x, y) / (row_dots(x, x) * row_dots(y, y)) ** 0.5)
+
+    # Keeps a filter on the result from computing it a second time.
+    return cosine_of.asNondeterministic()(left, right)

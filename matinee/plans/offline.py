@@ -3,9 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from matinee.operators import als, vectors
-from matinee.operators.als import ITERATIONS, Setting
+from pyspark.sql import DataFrame
+
+from matinee.operators import als, cut_lists, evaluation, vectors
+from matinee.operators.als import ITERATIONS
+from matinee.operators.rating_blocks import Setting
 from matinee.operators.vectors import SIMILAR_ABOVE, USER_LIST_LENGTH
+from matinee.plans.maintenance import split_ratings
 from matinee.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,15 +43,15 @@ def recommend_offline(
 ) -> None:
     """Fit the model and publish its vectors, ``user_lists`` and ``similar_movies`` together.
 
-    The model has no bias terms, so most learned movie vectors point roughly the same way and pass
-    the threshold with one another. Lists are therefore the best ``neighbor_limit``; none means all.
+    Most learned movie vectors pass the threshold with one another, so a movie's row holds its best
+    ``neighbor_limit`` entries (none means all) and the vector from which the online job derives the rest.
     """
     factors = als.fit(warehouse.read("ratings"), [Setting(rank, reg)], iterations, seed)
     with warehouse.release() as release:
         _write_factors(release, factors)
         users, movies = release.read("user_factors"), release.read("movie_factors")
         release.replace("user_lists", vectors.user_lists(users, movies, user_limit).sortWithinPartitions("uid"))
-        release.replace("similar_movies", vectors.similar_movies(movies, above, neighbor_limit).sortWithinPartitions("mid"))
+        release.replace("similar_movies", _similarity_table(movies, above, neighbor_limit))
 
 
 def tune_model(
@@ -57,10 +61,19 @@ def tune_model(
     regs: Sequence[float] = GRID_REGS,
     iterations: int = ITERATIONS,
     seed: int = 0,
+    random_split: bool = False,
 ) -> Setting:
-    """Publish the held-out error of every rank and penalty as ``model_tuning``; returns the best."""
+    """Publish the held-out error of every rank and penalty as ``model_tuning``; returns the best.
+
+    A fixed fifth of the user-movie pairs is held out or, with ``random_split``, a random fifth of the rows.
+    """
+    if random_split:
+        split_ratings(warehouse, seed=seed)
+        training, test = warehouse.read("train_ratings"), warehouse.read("test_ratings")
+    else:
+        training, test = evaluation.hold_out(warehouse.read("ratings"))
     grid = [Setting(rank, reg) for rank in ranks for reg in regs]
-    warehouse.publish(model_tuning=als.compare_settings(warehouse.read("ratings"), grid, iterations, seed))
+    warehouse.publish(model_tuning=evaluation.compare_settings(training, test, grid, iterations, seed))
     best = warehouse.read("model_tuning").where("is_best").first()
     log.info("best setting: rank %s, penalty %s, held-out error %s", best["n_factors"], best["reg"], best["rmse"])
     return Setting(best["n_factors"], best["reg"])
@@ -108,8 +121,13 @@ def publish_user_lists(warehouse: Warehouse, *, limit: int = USER_LIST_LENGTH, u
 
 def publish_similar_movies(warehouse: Warehouse, *, above: float = SIMILAR_ABOVE, limit: int | None = None) -> None:
     """Publish ``similar_movies`` from the stored model. A running online job takes them up by itself."""
-    lists = vectors.similar_movies(warehouse.read("movie_factors"), above, limit)
-    warehouse.publish(similar_movies=lists.sortWithinPartitions("mid"))
+    warehouse.publish(similar_movies=_similarity_table(warehouse.read("movie_factors"), above, limit))
+
+
+def _similarity_table(movie_factors: DataFrame, above: float, limit: int | None) -> DataFrame:
+    if limit is None:
+        return vectors.similar_movies(movie_factors, above).sortWithinPartitions("mid")
+    return cut_lists.similar_movies(movie_factors, above, limit).sortWithinPartitions("mid")
 
 
 def _write_factors(release: Release, factors: als.Factors) -> None:

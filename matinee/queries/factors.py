@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators import als, approximate, vectors
+from matinee.operators import approximate, evaluation, vectors
 from matinee.operators.ranking import from_lists, neighbor_rows
 from matinee.plans import offline
 from matinee.sources.warehouse import Warehouse, read_tables
@@ -12,7 +12,7 @@ TOP_NEIGHBORS = 20
 
 def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored vectors predict the ratings."""
-    return als.evaluate(*read_tables(spark, data_dir, "ratings", "user_factors", "movie_factors"))
+    return evaluation.evaluate(*read_tables(spark, data_dir, "ratings", "user_factors", "movie_factors"))
 
 
 def factor_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:

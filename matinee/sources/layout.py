@@ -36,6 +36,10 @@ class Keys:
             return lookup(table, self._values, self._column, "left_semi").select(*table.columns)
         return table.where(self._filter)
 
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least those rows, for a table that is about to be joined on the keys anyway."""
+        return table if self._filter is None else table.where(self._filter)
+
     @cached_property
     def _filter(self) -> Column | None:
         values = [value for (value,) in self._values.limit(MOST_NAMED_KEYS + 1).collect()]

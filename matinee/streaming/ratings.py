@@ -52,7 +52,7 @@ def start_monthly_counts(warehouse: Warehouse, events: DataFrame, *, live: bool
 
     def step(release: Release, batch: DataFrame) -> None:
         changes = statistics.monthly_changes(pairs.fold(release, batch, Keys(batch, "uid")))
-        counts = Keys(batch, "mid").rows_of(warehouse.read("monthly_counts"))
+        counts = Keys(batch, "mid").narrow(warehouse.read("monthly_counts"))
         release.upsert("monthly_counts", statistics.add_monthly_changes(counts, changes), ["mid", "yyyymm"])
 
     return start_steps(warehouse, pairs.job, events, step, live, prepare)
@@ -74,7 +74,7 @@ def start_genre_top(warehouse: Warehouse, events: DataFrame, *, live: bool = Fal
     def step(release: Release, batch: DataFrame) -> None:
         changes = statistics.score_changes(pairs.fold(release, batch, Keys(batch, "uid")))
         touched, movies = Keys(batch, "mid"), warehouse.read("movies")
-        scores = statistics.add_score_changes(touched.rows_of(warehouse.read("mean_scores")), changes)
+        scores = statistics.add_score_changes(touched.narrow(warehouse.read("mean_scores")), changes)
         release.upsert("mean_scores", scores.select("mid", "n_ratings", "mean_score"), ["mid"])
         genres = Keys(statistics.movie_genres(touched.rows_of(movies)), "genre")
         scored = genres.rows_of(statistics.genre_scores(movies, release.read("mean_scores")))
@@ -103,7 +103,7 @@ class CalledPairs:
     def fold(self, release: Release, events: DataFrame, users: Keys) -> DataFrame:
         """Take in the ``events`` of these ``users`` and return the ``fold_calls`` rows of their pairs."""
         warehouse = release.warehouse
-        known = users.rows_of(warehouse.read(self.table)) if warehouse.find(self.table) else None
+        known = users.narrow(warehouse.read(self.table)) if warehouse.find(self.table) else None
         release.upsert(self.table, ratings.fold_calls(events, users.rows_of(warehouse.read(self._starting_ratings)), known), PAIR)
         return release.changed(self.table)
 
