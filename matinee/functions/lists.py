@@ -10,11 +10,6 @@ from matinee.functions.numbers import comparable
 Order = Sequence[Column | str]
 
 
-def once(value: Column | str) -> Column:
-    """The value as a one-row generator, which the optimizer neither looks through nor copies into each use."""
-    return F.explode(F.array(value))
-
-
 def collect_in_order(order: Order, value: Column | str) -> Column:
     """Aggregate a group's values into an array, ascending by ``order`` and then by the value itself."""
     keys = [_column(key).alias(f"key{index}") for index, key in enumerate(order)]

@@ -37,7 +37,11 @@ FEWEST_ANSWERS = 200
 
 
 def user_lists(
-    user_factors: DataFrame, movie_factors: DataFrame, limit: int = vectors.USER_LIST_LENGTH, recall: float = 0.95, seed: int = 0
+    user_factors: DataFrame,
+    movie_factors: DataFrame,
+    limit: int = vectors.USER_LIST_LENGTH,
+    recall: float = 0.95,
+    seed: int = 0,
 ) -> DataFrame:
     """Each user's best ``movies`` with a score above 0, of which about the share ``recall`` is found."""
     users = user_factors.select(F.col("uid").alias("id"), "features")
@@ -45,10 +49,14 @@ def user_lists(
     return to_lists(matches.withColumnRenamed("id", "uid"), "uid", "movies", limit)
 
 
-def similar_pairs(movie_factors: DataFrame, above: float = vectors.SIMILAR_ABOVE, recall: float = 0.99, seed: int = 0) -> DataFrame:
+def similar_pairs(
+    movie_factors: DataFrame, above: float = vectors.SIMILAR_ABOVE, recall: float = 0.99, seed: int = 0
+) -> DataFrame:
     """Nearly all ``mid, similar_mid, score`` with a cosine above the threshold, each in both directions."""
-    matches = likely_matches(vectors.movies_as_queries(movie_factors), movie_factors, vectors.cosine_match(above), recall, seed)
-    pairs = matches.groupBy(F.least("id", "mid").alias("low"), F.greatest("id", "mid").alias("high")).agg(F.max("score").alias("score"))
+    queries = vectors.movies_as_queries(movie_factors)
+    matches = likely_matches(queries, movie_factors, vectors.cosine_match(above), recall, seed)
+    low, high = F.least("id", "mid").alias("low"), F.greatest("id", "mid").alias("high")
+    pairs = matches.groupBy(low, high).agg(F.max("score").alias("score"))
     ways = F.array(
         F.struct(F.col("low").alias("mid"), F.col("high").alias("similar_mid")),
         F.struct(F.col("high").alias("mid"), F.col("low").alias("similar_mid")),
@@ -67,15 +75,18 @@ def likely_matches(queries: DataFrame, movies: DataFrame, match: Match, recall:
     asked = queries.where(uniform_draw(seed, "id") < SAMPLED_QUERIES / n_queries)
     sampled_movies = movies.where(uniform_draw(seed + 1, "mid") < n_cells * SAMPLED_MOVIES_PER_CELL / n_movies)
     query_sample = _collect_vectors(asked, "id", 2 * SAMPLED_QUERIES)
-    cells = Cells.fit(_collect_vectors(sampled_movies, "mid", 2 * n_cells * SAMPLED_MOVIES_PER_CELL), query_sample, n_cells, match.cosine, seed)
+    movie_sample = _collect_vectors(sampled_movies, "mid", 2 * n_cells * SAMPLED_MOVIES_PER_CELL)
+    cells = Cells.fit(movie_sample, query_sample, n_cells, match.cosine, seed)
     visits = _visits_for(recall, cells, asked, movies, match)
 
     n_blocks = blocks_for(n_movies, vectors.VECTORS_PER_BLOCK)
     tiles_per_block = max(blocks_for(n_queries, vectors.VECTORS_PER_BLOCK), blocks_for(task_slots(spark), n_blocks))
     routes = Routes(cells, visits, n_blocks, query_sample, tiles_per_block)
     placed_queries = _place(queries, "id", seed, routes.place_queries, "cells array<int>, tile int")
-    placed_movies = _place(movies.select("mid", "features"), "mid", seed, routes.place_movies, "cell int, first_tile int, last_tile int")
-    placed_movies = placed_movies.select("mid", "features", "cell", F.explode(F.sequence("first_tile", "last_tile")).alias("tile"))
+    placement = "cell int, first_tile int, last_tile int"
+    placed_movies = _place(movies.select("mid", "features"), "mid", seed, routes.place_movies, placement)
+    tile = F.explode(F.sequence("first_tile", "last_tile")).alias("tile")
+    placed_movies = placed_movies.select("mid", "features", "cell", tile)
     return vectors.match_tiles(placed_queries, placed_movies, routes.n_tiles, match)
 
 
@@ -98,7 +109,9 @@ def _visits_for(recall: float, cells: Cells, asked: DataFrame, movies: DataFrame
     return next(visits for (visits, _), so_far in zip(counts, found) if so_far >= recall * found[-1])
 
 
-def _place(rows: DataFrame, key: str, seed: int, place: Callable[[pa.RecordBatch], pa.RecordBatch], added: str) -> DataFrame:
+def _place(
+    rows: DataFrame, key: str, seed: int, place: Callable[[pa.RecordBatch], pa.RecordBatch], added: str
+) -> DataFrame:
     drawn = rows.withColumn("draw", uniform_draw(seed + 2, key))
     return drawn.mapInArrow(partial(map, place), f"{rows.schema.toDDL()}, {added}")
 

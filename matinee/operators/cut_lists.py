@@ -43,7 +43,8 @@ def meet_recents(triggers: DataFrame, seen: DataFrame, lists: DataFrame) -> Data
 
 def _candidates(triggers: DataFrame, seen: DataFrame, lists: DataFrame) -> DataFrame:
     """The ``uid, mid`` that whole lists would give. Users who exhaust a cut list search the vectors instead."""
-    listed = checkpoint(candidates.for_users(triggers, seen, lists).select("uid", "pos", "mid"))
+    chosen = candidates.for_users(triggers, seen, lists)
+    listed = checkpoint(candidates.candidate_rows(chosen, "uid").drop("similarity"))
     cut = lists.where(F.isnotnull("goes_on_to")).select(F.col("mid").alias("trigger_mid"), "features", "goes_on_to")
     wanting = triggers.join(listed.where(F.col("pos") == CANDIDATES), "uid", "left_anti").join(cut, "trigger_mid")
     wanting = checkpoint(wanting.withColumnRenamed("uid", "id"))

@@ -28,19 +28,22 @@ def close_terms(queries: DataFrame, terms: DataFrame) -> DataFrame:
     """The pairs of a distinct ``query`` and a distinct ``term`` within the allowed ``edits``."""
     query_keys = queries.select("query", F.explode(_query_keys(F.col("query"))).alias("key"))
     term_keys = terms.select("term", F.explode(_term_keys(F.col("term"))).alias("key"))
-    pairs = query_keys.join(term_keys, "key").select("query", "term", F.levenshtein("query", "term", MOST_EDITS).alias("edits"))
+    edits = F.levenshtein("query", "term", MOST_EDITS).alias("edits")
+    pairs = query_keys.join(term_keys, "key").select("query", "term", edits)
     return pairs.where(F.col("edits").between(0, allowed_edits(F.col("query")))).distinct()
 
 
 def genre_search(requests: DataFrame, movies: DataFrame, limit: int = RESULTS) -> DataFrame:
     """For each genre request, the movies with a genre term close to it: fewest ``edits``, then lowest id."""
-    asked = requests.where(F.col("kind") == "genres").select("request_id", F.lower("query_text").alias("query")).dropna()
+    asked = requests.where((F.col("kind") == "genres") & F.isnotnull("query_text"))
+    asked = asked.select("request_id", F.lower("query_text").alias("query"))
     postings = movies.select("mid", F.explode(F.array_distinct(search_terms(F.col("genres")))).alias("term"))
     # The movies of a term tie on edits, so an answer never reaches past its first ones.
     first = top_per(postings, ["term"], ["mid"], limit).groupBy("term").agg(F.collect_list("mid").alias("mids"))
     close = close_terms(asked.select("query").distinct(), postings.select("term").distinct())
     matches = lookup(close, first, "term").select("query", "edits", F.explode("mids").alias("mid"))
-    best = top_per(matches.groupBy("query", "mid").agg(F.min("edits").alias("edits")), ["query"], ["edits", "mid"], limit)
+    closest = matches.groupBy("query", "mid").agg(F.min("edits").alias("edits"))
+    best = top_per(closest, ["query"], ["edits", "mid"], limit)
     answers = best.groupBy("query").agg(collect_in_order(["pos"], F.struct("pos", "mid", "edits")).alias("movies"))
     return lookup(asked, answers, "query").select("request_id", F.inline("movies"))
 
@@ -64,7 +67,11 @@ def _term_keys(term: Column) -> Column:
     length, none = F.length(term), F.array().cast("array<string>")
     sizes = F.sequence(_third_of(length - MOST_EDITS), _third_of(length + MOST_EDITS))
     shifts = F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS))
-    thirds = F.flatten(F.transform(sizes, lambda size: F.flatten(F.transform(shifts, lambda shift: _thirds(term, size, shift)))))
+
+    def shifted_thirds(size: Column) -> Column:
+        return F.flatten(F.transform(shifts, lambda shift: _thirds(term, size, shift)))
+
+    thirds = F.flatten(F.transform(sizes, shifted_thirds))
     return F.array_union(
         F.when(length - MOST_EDITS <= LONGEST_SHORT_QUERY, _deletions(_deletions(F.array(term)))).otherwise(none),
         F.when(length + MOST_EDITS > LONGEST_SHORT_QUERY, thirds).otherwise(none),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee import schemas
 from matinee.functions.numbers import parse_decimal, parse_integer
+from matinee.functions.reuse import with_fixed
 from matinee.functions.text import split_fields, trim_padding
 from matinee.operators.skew import lookup
 
@@ -26,12 +27,13 @@ class Layout:
 
     def parse(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the typed fields of the column ``text``, and a ``reason`` that is null if all read."""
-        pieces = F.col("_pieces")
-        typed = {name: read(F.get(pieces, index)) for index, (name, read) in enumerate(self.fields.items())}
-        unreadable = reduce(operator.or_, (F.isnull(name) for name, read in self.fields.items() if read is not trim_padding))
-        reason = F.when(F.size(pieces) < len(self.fields), "too_few_fields").when(unreadable, "bad_number")
-        split = rows.withColumn("_pieces", split_fields(F.col(text), self.delimiter))
-        return split.withColumns(typed).withColumn("reason", reason).drop("_pieces")
+        typed = [read(F.get("_pieces", index)).alias(name) for index, (name, read) in enumerate(self.fields.items())]
+        numbers = [name for name, read in self.fields.items() if read is not trim_padding]
+        is_short, is_unreadable = F.size("_pieces") < len(typed), reduce(operator.or_, map(F.isnull, numbers))
+        reason = F.when(is_short, "too_few_fields").when(is_unreadable, "bad_number")
+        split = with_fixed(rows, "_pieces", split_fields(F.col(text), self.delimiter))
+        parsed = with_fixed(split, "_fields", F.struct(*typed)).select("*", "_fields.*")
+        return parsed.withColumn("reason", reason).drop("_pieces", "_fields")
 
 
 _RATING_FIELDS = {"uid": parse_integer, "mid": parse_integer, "score": parse_decimal, "ts": parse_integer}

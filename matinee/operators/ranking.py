@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.lists import Order, collect_scored_movies
+from matinee.functions.lists import Order, best_entries, collect_scored_movies
 from matinee.functions.numbers import comparable
+from matinee.functions.reuse import with_fixed
 
 
 def best_first(score: str = "score", tie: str = "mid") -> list[Column]:
@@ -44,6 +45,11 @@ def from_lists(lists: DataFrame, name: str | Column, *owner: str | Column, mid:
     return entries.select(*entries.columns[: len(owner)], (F.col("_index") + 1).alias("pos"), *fields)
 
 
+def first_neighbors(lists: DataFrame, limit: int | None = None) -> DataFrame:
+    """Stored ``neighbors``, which may be in any order, best first: all or the first ``limit``."""
+    return with_fixed(lists, "neighbors", best_entries("neighbors", limit))
+
+
 def neighbor_rows(lists: DataFrame) -> DataFrame:
     """Movies' ordered ``neighbors`` as rows of ``mid, pos, similar_mid, score``."""
     return from_lists(lists, "neighbors", "mid", mid="similar_mid")

@@ -91,7 +91,9 @@ def fold_calls(events: DataFrame, ratings: DataFrame, known: DataFrame | None =
     last = F.max(F.struct("ts", "event_id", "score")).alias("last")
     calls = events.where(is_complete()).groupBy(*PAIR).agg(F.min("ts").alias("first_ts"), last)
     stored = ratings.groupBy(*PAIR).agg(
-        F.count("*").alias("n_stored"), F.sum("score").alias("stored_sum"), F.min(in_seconds(F.col("ts"))).alias("stored_ts")
+        F.count("*").alias("n_stored"),
+        F.sum("score").alias("stored_sum"),
+        F.min(in_seconds(F.col("ts"))).alias("stored_ts"),
     )
     pairs = calls.join(stored, PAIR, "left").fillna({"n_stored": 0, "stored_sum": 0.0})
     if known is None:

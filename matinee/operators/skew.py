@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.lists import once
+from matinee.functions.reuse import with_fixed
 from matinee.session import checkpoint, shuffle_width
 
 ROWS_PER_PIECE = 256
@@ -16,11 +16,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """Join rows that may crowd on one key to a ``table`` with few rows per key.
 
     Adaptive execution broadcasts the table if it measures small and otherwise splits crowded
-    partitions. But it splits only when both sides come straight from a shuffle, and a table that was
-    just grouped by the join key does not. Passing the key through a generator hides that grouping.
+    partitions. But it does not split a join that shares its partitioning with a step before or after
+    it, such as a grouping by the same key. Making the key opaque on both ends prevents that sharing.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumn(keys[0], once(keys[0])), keys, how)
+    first = F.col(keys[0])
+    return with_fixed(rows.join(with_fixed(table, keys[0], first), keys, how), keys[0], first)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -35,9 +36,9 @@ def salted_join(rows: DataFrame, partners: DataFrame, on: str, salt: str, key_si
     to every piece. ``key_size`` tells for each row how many rows at most share its key.
     """
     key = [on, "_piece"]
-    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(salt), F.ceil(key_size / ROWS_PER_PIECE)))
+    dealt = spread(rows.withColumn("_piece", F.pmod(F.xxhash64(salt), F.ceil(key_size / ROWS_PER_PIECE))), *key)
     copied = partners.join(dealt.select(*key).distinct(), on)
-    return spread(dealt, *key).join(spread(copied, *key), key).drop("_piece")
+    return dealt.join(spread(copied, *key), key).drop("_piece")
 
 
 def rows_before(rows: DataFrame, key: str, order: Sequence[str], weight: Column, name: str) -> DataFrame:
@@ -51,7 +52,8 @@ def rows_before(rows: DataFrame, key: str, order: Sequence[str], weight: Column,
     ranged = checkpoint(ranged.withColumns({"_range": F.spark_partition_id(), "_weight": weight}))
 
     def earlier_weight(partition: list[str], by: Sequence[str]) -> Column:
-        return F.sum("_weight").over(Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
+        earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum("_weight").over(earlier)
 
     totals = ranged.groupBy(key, "_range").agg(F.sum("_weight").alias("_weight"))
     # Only the first key of a range can continue an earlier one: at most one row per partition.

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import half_star_bin
+from matinee.functions.numbers import comparable, half_star_bin
 from matinee.functions.text import listed_genres
 from matinee.functions.times import in_seconds, month_number, month_text
 from matinee.operators.ranking import to_lists
+from matinee.operators.skew import rows_before
 
 GENRE_LIST_LENGTH = 10
 HALF_STAR_BINS = range(1, 11)
@@ -23,6 +24,13 @@ def monthly_counts(ratings: DataFrame) -> DataFrame:
     return counts.select("mid", month_text(F.col("month")).alias("yyyymm"), F.col("count").alias("n_ratings"))
 
 
+def ranked_by_mean(scores: DataFrame) -> DataFrame:
+    """All rows of ``movie_scores``, numbered from the highest mean as ``pos``."""
+    rows = scores.withColumns({"_all": F.lit(0), "_loss": -comparable("mean_score")})
+    numbered = rows_before(rows, "_all", ["_loss", "mid"], F.lit(1), "_ahead")
+    return numbered.select((F.col("_ahead") + 1).alias("pos"), *scores.columns)
+
+
 def movie_genres(movies: DataFrame) -> DataFrame:
     """One row per movie and ``genre`` it is listed under."""
     return movies.select("mid", F.explode(listed_genres(F.col("genres"))).alias("genre"))
@@ -31,7 +39,8 @@ def movie_genres(movies: DataFrame) -> DataFrame:
 def genre_scores(movies: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per ``genre`` and rated catalogue movie in it, with the movie's mean as ``score``."""
     rated = movies.join(scores, "mid")
-    return rated.select(F.explode(listed_genres(F.col("genres"))).alias("genre"), "mid", F.col("mean_score").alias("score"))
+    genre = F.explode(listed_genres(F.col("genres"))).alias("genre")
+    return rated.select(genre, "mid", F.col("mean_score").alias("score"))
 
 
 def genre_top(scored: DataFrame, limit: int = GENRE_LIST_LENGTH) -> DataFrame:
@@ -42,7 +51,8 @@ def genre_top(scored: DataFrame, limit: int = GENRE_LIST_LENGTH) -> DataFrame:
 def score_histogram(ratings: DataFrame) -> DataFrame:
     """Ten rows per user, counting the ratings in each half-star bin. Other scores count nowhere."""
     binned = ratings.select("uid", half_star_bin(F.col("score")).alias("bin"))
-    counts = binned.groupBy("uid").agg(F.array(*(F.count_if(F.col("bin") == b) for b in HALF_STAR_BINS)).alias("counts"))
+    per_bin = F.array(*(F.count_if(F.col("bin") == number) for number in HALF_STAR_BINS))
+    counts = binned.groupBy("uid").agg(per_bin.alias("counts"))
     rows = counts.select("uid", F.posexplode("counts").alias("index", "n_ratings"))
     number = F.col("index") + HALF_STAR_BINS.start
     return rows.select("uid", number.alias("bin"), (number * 0.5).alias("stars"), "n_ratings")

@@ -33,7 +33,9 @@ def user_lists(
     return to_lists(matches.withColumnRenamed("id", "uid"), "uid", "movies", limit)
 
 
-def similar_movies(movie_factors: DataFrame, above: float | None = SIMILAR_ABOVE, limit: int | None = None) -> DataFrame:
+def similar_movies(
+    movie_factors: DataFrame, above: float | None = SIMILAR_ABOVE, limit: int | None = None
+) -> DataFrame:
     """Each movie's ``neighbors`` by cosine: all ``above`` a threshold, the best ``limit``, or both."""
     matches = best_matches(movies_as_queries(movie_factors), movie_factors, cosine_match(above, limit))
     return to_lists(matches, "id", "neighbors", limit).withColumnRenamed("id", "mid")
@@ -73,7 +75,8 @@ def best_matches(queries: DataFrame, movies: DataFrame, match: Match, excluded:
 
 def match_tiles(queries: DataFrame, movies: DataFrame, n_tiles: int, match: Match) -> DataFrame:
     """The matches between the queries and movies that were given the same ``tile``."""
-    return map_tile_pairs(queries, movies, n_tiles, partial(match_tile, match=match), "id bigint, mid bigint, score double")
+    kernel = partial(match_tile, match=match)
+    return map_tile_pairs(queries, movies, n_tiles, kernel, "id bigint, mid bigint, score double")
 
 
 def dot(left: str, right: str) -> Column:

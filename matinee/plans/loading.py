@@ -22,8 +22,11 @@ def load_catalog(warehouse: Warehouse, *, delivery: str | None = None, numbered:
     with warehouse.release() as release:
         release.replace(QUARANTINE, parsing.rejected_lines(lines))
         release.replace("movies", sorted_by(catalog.delivered_movies(parsing.accepted_rows(lines, "movies")), "mid"))
-        write_for_keyed_reads(release, "ratings", parsing.accepted_rows(lines, "ratings").drop("line_id"))
-        write_for_keyed_reads(release, "movie_tags", parsing.accepted_rows(lines, "tags").drop("line_id"))
+        write_for_keyed_reads(
+            release,
+            ratings=parsing.accepted_rows(lines, "ratings").drop("line_id"),
+            movie_tags=parsing.accepted_rows(lines, "tags").drop("line_id"),
+        )
         documents = tags.search_documents(release.read("movies"), release.read("movie_tags"))
         release.replace("search_documents", documents.sortWithinPartitions("mid"))
 
@@ -64,14 +67,18 @@ def merge_catalog(warehouse: Warehouse, *, delivery: str | None = None, numbered
     )
 
 
-def delivered_lines(warehouse: Warehouse, delivery: str | None, numbered: bool, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+def delivered_lines(
+    warehouse: Warehouse, delivery: str | None, numbered: bool, kinds: tuple[str, ...] = KINDS
+) -> DataFrame:
     """The lines of the delivery that a job was pointed to."""
     if delivery is None:
         return warehouse.read("import_lines")
     return read_delivery(warehouse.spark, delivery, kinds, numbered)
 
 
-def write_for_keyed_reads(release: Release, name: str, rows: DataFrame) -> None:
-    """Write ratings or tags as ``name``, sorted by user, and as ``<name>_by_movie``."""
-    release.replace(name, sorted_by(rows, "uid", "mid", "ts"))
-    release.replace(f"{name}_by_movie", sorted_by(rows, "mid", "uid", "ts"))
+def write_for_keyed_reads(release: Release, **tables: DataFrame) -> None:
+    """Write ratings or tags under their name, sorted by user, and as ``<name>_by_movie``."""
+    for name, rows in tables.items():
+        release.replace(name, sorted_by(rows, "uid", "mid"))
+    for name in tables:
+        release.replace(f"{name}_by_movie", sorted_by(release.read(name), "mid", "uid"))

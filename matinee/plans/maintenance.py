@@ -17,7 +17,7 @@ def normalize_rating_times(warehouse: Warehouse) -> None:
 def arrange_ratings(warehouse: Warehouse) -> None:
     """Rewrite the ratings for reads by user, and as ``ratings_by_movie`` for reads by movie."""
     with warehouse.release() as release:
-        write_for_keyed_reads(release, "ratings", warehouse.read("ratings"))
+        write_for_keyed_reads(release, ratings=warehouse.read("ratings"))
 
 
 def look_up_ratings(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def upsert_ratings(warehouse: Warehouse) -> None:
 
 def remove_ratings(warehouse: Warehouse) -> None:
     """Delete all ratings of the pairs that the removal calls in ``user_actions`` name."""
-    kept = catalog.without_removed(warehouse.read("ratings"), warehouse.read("user_actions"), "remove_rating", ratings.PAIR)
+    actions = warehouse.read("user_actions")
+    kept = catalog.without_removed(warehouse.read("ratings"), actions, "remove_rating", ratings.PAIR)
     warehouse.publish(ratings=kept)
 
 
@@ -65,8 +66,18 @@ def register_accounts(warehouse: Warehouse) -> None:
     """Create the accounts that ``user_actions`` ask for; ``registrations`` keeps each call's outcome."""
     calls = accounts.account_calls(warehouse.read("user_actions"), ("register",))
     with warehouse.release() as release:
-        judged = release.append_new("registrations", accounts.judge_account_calls(calls, warehouse.read("accounts")), "action_id")
-        release.upsert("accounts", accounts.created_accounts(judged), ["username"])
+        judged = accounts.judge_account_calls(calls, warehouse.read("accounts"))
+        created = accounts.created_accounts(release.append_new("registrations", judged, "action_id"))
+        release.upsert("accounts", created, ["username"])
+
+
+def update_preferences(warehouse: Warehouse) -> None:
+    """Append the genres that ``user_actions`` prefer to the accounts; ``preference_calls`` keeps each outcome."""
+    calls, stored = accounts.account_calls(warehouse.read("user_actions"), ("pref",)), warehouse.read("accounts")
+    with warehouse.release() as release:
+        judged = release.append_new("preference_calls", accounts.judge_account_calls(calls, stored), "action_id")
+        callers = Keys(judged, "username").rows_of(stored)
+        release.upsert("accounts", accounts.apply_account_calls(callers, judged), ["username"])
 
 
 def split_ratings(warehouse: Warehouse, *, test_share: float = 0.2, seed: int = 0) -> None:
@@ -82,7 +93,8 @@ def export_event_log(warehouse: Warehouse, *, folder: str) -> None:
 
     The text files go to ``folder``, which must not exist yet; ``event_log`` keeps each line's event.
     """
-    lines = ratings.valid_events(warehouse.read("rating_events")).select("event_id", parsing.marked_line().alias("line"))
+    events = ratings.valid_events(warehouse.read("rating_events"))
+    lines = events.select("event_id", parsing.marked_line().alias("line"))
     with warehouse.release() as release:
         release.replace("event_log", lines.sortWithinPartitions("event_id"))
         release.read("event_log").select("line").write.text(folder)

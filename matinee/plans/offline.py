@@ -22,7 +22,12 @@ NEIGHBOR_LIST_LENGTH = 100
 
 
 def train_model(
-    warehouse: Warehouse, *, rank: int = Setting.rank, reg: float = Setting.reg, iterations: int = ITERATIONS, seed: int = 0
+    warehouse: Warehouse,
+    *,
+    rank: int = Setting.rank,
+    reg: float = Setting.reg,
+    iterations: int = ITERATIONS,
+    seed: int = 0,
 ) -> None:
     """Fit the model to all ratings and publish ``user_factors`` and ``movie_factors``."""
     factors = als.fit(warehouse.read("ratings"), [Setting(rank, reg)], iterations, seed)
@@ -107,8 +112,9 @@ def retrain_model(warehouse: Warehouse, *, reg: float = Setting.reg, iterations:
 def fold_in_users(warehouse: Warehouse, *, reg: float = Setting.reg, limit: int = USER_LIST_LENGTH) -> None:
     """Publish ``new_user_factors`` and ``new_user_lists`` for callers whom the stored model lacks."""
     movies = warehouse.read("movie_factors")
+    newcomers = als.fold_in(warehouse.read("rating_events"), warehouse.read("user_factors"), movies, reg)
     with warehouse.release() as release:
-        release.replace("new_user_factors", als.fold_in(warehouse.read("rating_events"), warehouse.read("user_factors"), movies, reg))
+        release.replace("new_user_factors", newcomers)
         release.replace("new_user_lists", vectors.user_lists(release.read("new_user_factors"), movies, limit))
 
 

@@ -10,7 +10,9 @@ from matinee.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def full_refresh(warehouse: Warehouse, *, run: str, delivery: str | None = None, numbered: bool = False, seed: int = 0) -> list[str]:
+def full_refresh(
+    warehouse: Warehouse, *, run: str, delivery: str | None = None, numbered: bool = False, seed: int = 0
+) -> list[str]:
     """Run the load, statistics, content and offline jobs in order; returns the names of those it ran.
 
     ``run`` names this refresh, by its date for instance. Started again under the same name, it goes

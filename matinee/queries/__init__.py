@@ -6,3 +6,32 @@ new scratch warehouse and returns what it reads back from there.
 Beside each module, ``<module>_sql.py`` states the same results as plain DuckDB SQL. The tests compare
 the two; nothing else runs that SQL.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matinee.queries import (
+    content,
+    factors,
+    loading,
+    maintenance,
+    online,
+    search,
+    serving,
+    statistics,
+    streams,
+    training,
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    modules = (content, factors, loading, maintenance, online, search, serving, statistics, streams, training)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -20,7 +20,8 @@ def genre_tfidf_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     publish_genre_features(warehouse)
     tokens = content.genre_tokens(warehouse.read("movies")).distinct()
-    return tokens.join(warehouse.read("genre_buckets"), ["mid", "bucket"]).select("mid", "token", "bucket", "tf", "weight")
+    weighted = tokens.join(warehouse.read("genre_buckets"), ["mid", "bucket"])
+    return weighted.select("mid", "token", "bucket", "tf", "weight")
 
 
 def content_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,17 @@
 from matinee.queries.shared_sql import pieces, position
 
 WEIGHTS = f"""
-counts AS (SELECT mid, token, count(*) AS tf FROM (SELECT mid, unnest({pieces("genres", "|")}) AS token FROM movies) GROUP BY ALL),
+counts AS (
+    SELECT mid, token, count(*) AS tf
+    FROM (SELECT mid, unnest({pieces("genres", "|")}) AS token FROM movies) GROUP BY ALL),
 weights AS (
     SELECT *, tf * ln(((SELECT count(*) FROM movies) + 1) / (df + 1)) AS weight
     FROM (SELECT *, count(*) OVER (PARTITION BY token) AS df FROM counts))"""
 
 GENRE_PAIRS = f"""{WEIGHTS},
-units AS (SELECT mid, token, weight / sqrt(sum(weight * weight) OVER (PARTITION BY mid)) AS unit FROM weights WHERE weight > 0),
+units AS (
+    SELECT mid, token, weight / sqrt(sum(weight * weight) OVER (PARTITION BY mid)) AS unit
+    FROM weights WHERE weight > 0),
 genre_pairs AS (
     SELECT *, {position("mid", tie="similar_mid")} AS pos
     FROM (

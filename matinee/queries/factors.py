@@ -48,4 +48,5 @@ def factor_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's 20 nearest movies by cosine, however far they are."""
-    return neighbor_rows(vectors.similar_movies(Warehouse(spark, data_dir).read("movie_factors"), above=None, limit=TOP_NEIGHBORS))
+    movies = Warehouse(spark, data_dir).read("movie_factors")
+    return neighbor_rows(vectors.similar_movies(movies, above=None, limit=TOP_NEIGHBORS))

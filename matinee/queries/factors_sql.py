@@ -13,7 +13,8 @@ cosines AS (
     FROM lengths a, lengths b WHERE a.mid <> b.mid AND a.length > 0 AND b.length > 0)"""
 
 STORED_MODEL_RMSE = f"""
-SELECT count(*) AS n_scored, (SELECT count(*) FROM ratings) - count(*) AS n_dropped, sqrt(avg(pow({_DOT} - score, 2))) AS rmse
+SELECT count(*) AS n_scored, (SELECT count(*) FROM ratings) - count(*) AS n_dropped,
+    sqrt(avg(pow({_DOT} - score, 2))) AS rmse
 FROM ratings JOIN user_factors a USING (uid) JOIN movie_factors b USING (mid)"""
 
 FACTOR_USER_LISTS = f"""
@@ -22,7 +23,8 @@ SELECT uid, {position("uid")} AS pos, mid, score FROM predictions WHERE score >
 
 FACTOR_USER_LISTS_UNSEEN = f"""
 WITH {PREDICTIONS}
-SELECT uid, {position("uid")} AS pos, mid, score FROM predictions ANTI JOIN ratings USING (uid, mid) WHERE score > 0 QUALIFY pos <= 20"""
+SELECT uid, {position("uid")} AS pos, mid, score
+FROM predictions ANTI JOIN ratings USING (uid, mid) WHERE score > 0 QUALIFY pos <= 20"""
 
 FACTOR_SIMILARITY = f"""
 WITH {_COSINES}

@@ -27,14 +27,21 @@ def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after the delivered movies are upserted, and whether each was inserted, replaced or kept."""
     warehouse = Warehouse.scratch(spark, data_dir)
     loading.merge_catalog(warehouse)
-    return warehouse.read("movies").select("mid", "title", "released", "genres").join(warehouse.read("catalog_outcomes"), "mid")
+    movies = warehouse.read("movies").select("mid", "title", "released", "genres")
+    return movies.join(warehouse.read("catalog_outcomes"), "mid")
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full refresh publishes about each delivered movie, one column or two from every job."""
     warehouse = Warehouse.scratch(spark, data_dir)
     refresh.full_refresh(warehouse, run="first")
-    rows = movie_details(warehouse.read("search_documents").select("mid", "title", "tags"), warehouse.read("mean_scores"))
+    return refreshed_catalog(warehouse)
+
+
+def refreshed_catalog(warehouse: Warehouse) -> DataFrame:
+    """After ``full_refresh``: each movie's tags, statistics, list lengths and number of users it is offered to."""
+    documents = warehouse.read("search_documents").select("mid", "title", "tags")
+    rows = movie_details(documents, warehouse.read("mean_scores"))
     for table, name in (("content_neighbors", "n_similar_by_genre"), ("similar_movies", "n_similar_by_taste")):
         rows = rows.join(warehouse.read(table).select("mid", F.size("neighbors").alias(name)), "mid", "left")
     listed = from_lists(warehouse.read("user_lists"), "movies").groupBy("mid").agg(F.count("*").alias("n_user_lists"))

@@ -4,7 +4,9 @@ from matinee.queries.shared_sql import decimal, integer, pieces, trimmed
 from matinee.schemas import MOVIE_TEXTS
 
 _CHECKED = f"""
-split AS (SELECT *, CASE WHEN kind = 'movies' THEN {pieces("line", "^")} ELSE {pieces("line", ",")} END AS f FROM import_lines),
+split AS (
+    SELECT *, CASE WHEN kind = 'movies' THEN {pieces("line", "^")} ELSE {pieces("line", ",")} END AS f
+    FROM import_lines),
 checked AS (
     SELECT *, CASE
         WHEN len(f) < CASE WHEN kind = 'movies' THEN 10 ELSE 4 END THEN 'too_few_fields'
@@ -18,10 +20,12 @@ movie_rows AS (
     FROM checked WHERE kind = 'movies' AND reason IS NULL),
 delivered AS (SELECT * FROM movie_rows QUALIFY line_id = max(line_id) OVER (PARTITION BY mid)),
 rating_rows AS (
-    SELECT line_id, {integer("f[1]")} AS uid, {integer("f[2]")} AS mid, {decimal("f[3]")} AS score, {integer("f[4]")} AS ts
+    SELECT line_id, {integer("f[1]")} AS uid, {integer("f[2]")} AS mid, {decimal("f[3]")} AS score,
+        {integer("f[4]")} AS ts
     FROM checked WHERE kind = 'ratings' AND reason IS NULL),
 tag_rows AS (
-    SELECT line_id, {integer("f[1]")} AS uid, {integer("f[2]")} AS mid, {trimmed("f[3]")} AS tag, {integer("f[4]")} AS ts
+    SELECT line_id, {integer("f[1]")} AS uid, {integer("f[2]")} AS mid, {trimmed("f[3]")} AS tag,
+        {integer("f[4]")} AS ts
     FROM checked WHERE kind = 'tags' AND reason IS NULL)"""
 
 DELIVERED_MOVIES = f"WITH {_CHECKED} SELECT * FROM movie_rows"

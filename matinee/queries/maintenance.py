@@ -53,7 +53,9 @@ def remove_movies_and_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         kept = after.read(table).select(key, F.lit(True).alias("is_kept"))
         rows = before.read(table).join(kept, key, "left")
         return rows.select(
-            F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.isnull("is_kept").alias("is_removed")
+            F.lit(table).alias("table_name"),
+            F.col(key).cast("string").alias("row_key"),
+            F.isnull("is_kept").alias("is_removed"),
         )
 
     return fates("movies", "mid").union(fates("accounts", "username"))
@@ -63,7 +65,8 @@ def tag_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag table after the new tags are appended, with times in seconds."""
     warehouse = Warehouse.scratch(spark, data_dir)
     maintenance.append_tags(warehouse)
-    return with_seconds(warehouse.read("movie_tags")).select("uid", "mid", "tag", "ts", F.isnotnull("action_id").alias("is_new"))
+    is_new = F.isnotnull("action_id").alias("is_new")
+    return with_seconds(warehouse.read("movie_tags")).select("uid", "mid", "tag", "ts", is_new)
 
 
 def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +77,13 @@ def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("registrations").select("action_id", "username", "outcome", uid.alias("uid"))
 
 
+def preference_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored accounts after a batch of genre preferences is appended to them."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    maintenance.update_preferences(warehouse)
+    return warehouse.read("accounts")
+
+
 def username_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user id that the web tier would derive from each name, and how many names share it."""
     return shared_name_hashes(Warehouse(spark, data_dir).read("accounts"))

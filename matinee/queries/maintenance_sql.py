@@ -1,6 +1,6 @@
 """The results of ``maintenance`` as DuckDB SQL."""
 
-from matinee.queries.shared_sql import EVENTS, LAST_CALLS, LATEST_RATINGS, NEW_TAGS, month, name_hash, seconds
+from matinee.queries.shared_sql import EVENTS, LAST_CALLS, LATEST_RATINGS, NEW_TAGS, month, name_hash, pieces, seconds
 
 RATING_TIMES_NORMALIZE = f"""
 SELECT uid, mid, score, {seconds("r.ts")} AS ts, {month(seconds("r.ts"))} AS yyyymm, r.ts > 100000000000 AS was_millis
@@ -9,9 +9,11 @@ FROM ratings r"""
 RATING_LOOKUP = f"""
 WITH {LATEST_RATINGS}
 SELECT uid, mid, coalesce(n_stored, 0) AS n_stored, score, second AS ts
-FROM (SELECT DISTINCT uid, mid FROM rating_events WHERE uid IS NOT NULL AND mid IS NOT NULL) LEFT JOIN latest USING (uid, mid)"""
+FROM (SELECT DISTINCT uid, mid FROM rating_events WHERE uid IS NOT NULL AND mid IS NOT NULL)
+LEFT JOIN latest USING (uid, mid)"""
 
-EVENT_LOG_LINES = f"WITH {EVENTS} SELECT event_id, 'MOVIE_RATING_PREFIX:' || concat_ws('|', uid, mid, score, ts) AS line FROM events"
+EVENT_LOG_LINES = f"""
+WITH {EVENTS} SELECT event_id, 'MOVIE_RATING_PREFIX:' || concat_ws('|', uid, mid, score, ts) AS line FROM events"""
 
 RATING_UPSERT = f"""
 WITH {EVENTS}, {LAST_CALLS}, {LATEST_RATINGS},
@@ -30,7 +32,8 @@ SELECT 'movies' AS table_name, mid::VARCHAR AS row_key,
     EXISTS (SELECT 1 FROM user_actions a WHERE a.kind = 'remove_movie' AND a.mid = m.mid) AS is_removed
 FROM movies m
 UNION ALL
-SELECT 'accounts', username, EXISTS (SELECT 1 FROM user_actions a WHERE a.kind = 'remove_account' AND a.username = u.username)
+SELECT 'accounts', username,
+    EXISTS (SELECT 1 FROM user_actions a WHERE a.kind = 'remove_account' AND a.username = u.username)
 FROM accounts u"""
 
 TAG_APPEND = f"""
@@ -43,7 +46,8 @@ REGISTER_ACCOUNTS = f"""
 WITH judged AS (
     SELECT action_id, username, CASE
         WHEN username IS NULL THEN 'invalid'
-        WHEN username IN (SELECT username FROM accounts) OR action_id > min(action_id) OVER (PARTITION BY username) THEN 'taken'
+        WHEN username IN (SELECT username FROM accounts)
+            OR action_id > min(action_id) OVER (PARTITION BY username) THEN 'taken'
         ELSE 'created' END AS outcome
     FROM (SELECT DISTINCT action_id, username FROM user_actions WHERE kind = 'register'))
 SELECT *, CASE WHEN outcome = 'created' THEN {name_hash("username")} END AS uid FROM judged"""
@@ -51,3 +55,11 @@ SELECT *, CASE WHEN outcome = 'created' THEN {name_hash("username")} END AS uid
 USERNAME_HASHES = f"""
 SELECT *, count(*) OVER (PARTITION BY name_hash) AS n_sharing
 FROM (SELECT username, {name_hash("username")}::INT AS name_hash FROM accounts)"""
+
+PREFERENCE_UPDATE = f"""
+WITH added AS (
+    SELECT username, flatten(list({pieces("arg", ",")} ORDER BY action_id)) AS genres
+    FROM (SELECT DISTINCT * FROM user_actions WHERE kind = 'pref' AND arg IS NOT NULL) GROUP BY username)
+SELECT username, uid, is_first AND genres IS NULL AS is_first, ts,
+    CASE WHEN genres IS NULL THEN pref_genres ELSE coalesce(pref_genres, []) || genres END AS pref_genres
+FROM accounts LEFT JOIN added USING (username)"""

@@ -36,7 +36,8 @@ WITH {EVENTS}, {_AFTER_EVENTS}
 SELECT uid, coalesce(pos, 0) AS pos, mid, score FROM (SELECT DISTINCT uid FROM events) LEFT JOIN scored USING (uid)"""
 
 LOG_TO_ONLINE_LISTS = f"""
-WITH {PARSED_LOG}, events AS (SELECT log_id AS event_id, uid, mid, score, ts FROM parsed WHERE is_valid), {_AFTER_EVENTS}
+WITH {PARSED_LOG}, events AS (
+    SELECT log_id AS event_id, uid, mid, score, ts FROM parsed WHERE is_valid), {_AFTER_EVENTS}
 SELECT uid, mid, score FROM scored"""
 
 RECENT_RATINGS_BACKFILL = f"WITH {_STORED_RECENTS} SELECT * FROM stored_recents"
@@ -58,6 +59,8 @@ WITH {EVENTS},
 seen AS (
     SELECT now.event_id AS list_id, past.*
     FROM events now JOIN events past ON past.uid = now.uid AND (past.ts, past.event_id) <= (now.ts, now.event_id)),
-recents AS (SELECT *, row_number() OVER (PARTITION BY list_id ORDER BY ts DESC, event_id DESC) AS pos FROM seen QUALIFY pos <= 20),
+recents AS (
+    SELECT *, row_number() OVER (PARTITION BY list_id ORDER BY ts DESC, event_id DESC) AS pos
+    FROM seen QUALIFY pos <= 20),
 {_SCORED}
 SELECT list_id AS event_id, pos, uid, mid, score FROM scored"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import fuzzy, search, text_index
-from matinee.plans.search import publish_search_documents, publish_search_index, search_index
+from matinee.operators import fuzzy, search
+from matinee.plans.search import pooled_index, publish_search_documents, publish_search_index, search_index
 from matinee.sources.warehouse import Warehouse, read_tables
 
 
@@ -36,14 +36,14 @@ def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def more_like_this_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The up to 25 terms that best describe each movie."""
-    index = text_index.pooled_index(*read_tables(spark, data_dir, "movies", "movie_tags"))
+    index = pooled_index(Warehouse(spark, data_dir))
     return search.describing_terms(index).select("mid", "pos", "term", "weight")
 
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie in a like request, the 100 movies whose text is most like its own."""
-    requests, movies, tags = read_tables(spark, data_dir, "search_requests", "movies", "movie_tags")
-    return search.more_like(requests.where(F.col("kind") == "like"), text_index.pooled_index(movies, tags))
+    tables = Warehouse(spark, data_dir)
+    return search.more_like(tables.read("search_requests").where(F.col("kind") == "like"), pooled_index(tables))
 
 
 def fuzzy_genre_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,15 @@ _POSTINGS = f"""{_DOCUMENTS},
 texts AS (UNPIVOT documents ON title, descri, genres, actors, directors, tags INTO NAME field_name VALUE text),
 postings AS (
     SELECT *, sum(tf) OVER (PARTITION BY field_name, mid)::INT AS field_len
-    FROM (SELECT field_name, term, mid, count(*) AS tf FROM (SELECT *, unnest({terms("text")}) AS term FROM texts) GROUP BY ALL))"""
+    FROM (SELECT field_name, term, mid, count(*) AS tf
+        FROM (SELECT *, unnest({terms("text")}) AS term FROM texts) GROUP BY ALL))"""
 
 
 def _statistics(postings: str) -> str:
     return f"""
-fields AS (SELECT field_name, count(DISTINCT mid) AS n_movies, sum(tf) / count(DISTINCT mid) AS avg_len FROM {postings} GROUP BY ALL),
+fields AS (
+    SELECT field_name, count(DISTINCT mid) AS n_movies, sum(tf) / count(DISTINCT mid) AS avg_len
+    FROM {postings} GROUP BY ALL),
 stats AS (
     SELECT *, ln(1 + (n_movies - df + 0.5::DOUBLE) / (df + 0.5)) AS idf
     FROM (SELECT field_name, term, count(*) AS df, sum(tf)::BIGINT AS total_tf FROM {postings} GROUP BY ALL)
@@ -39,7 +42,8 @@ SEARCH_DOCUMENTS = f"WITH {_DOCUMENTS} SELECT * FROM documents"
 
 SEARCH_INDEX_BUILD = f"WITH {_POSTINGS} SELECT * FROM postings"
 
-SEARCH_TERM_STATS = f"WITH {_POSTINGS}, {_statistics('postings')} SELECT * FROM stats WHERE field_name IN ('title', 'descri')"
+SEARCH_TERM_STATS = f"""
+WITH {_POSTINGS}, {_statistics('postings')} SELECT * FROM stats WHERE field_name IN ('title', 'descri')"""
 
 SEARCH_BM25 = f"""
 WITH {_POSTINGS}, {_statistics("postings")},
@@ -68,12 +72,17 @@ WITH asked AS (SELECT request_id, lower(query_text) AS query FROM search_request
 held AS (SELECT DISTINCT mid, unnest({terms("genres")}) AS term FROM movies),
 pairs AS (
     SELECT query, term, list_distinct(string_split(query || term, '')) AS letters
-    FROM (SELECT DISTINCT query FROM asked), (SELECT DISTINCT term FROM held) WHERE abs(length(query) - length(term)) <= 2),
+    FROM (SELECT DISTINCT query FROM asked), (SELECT DISTINCT term FROM held)
+    WHERE abs(length(query) - length(term)) <= 2),
 spelled AS (
-    SELECT *, array_to_string(letters, '') AS alphabet, array_to_string([chr(i::INT) FOR i IN range(1, len(letters) + 1)], '') AS codes
+    SELECT *, array_to_string(letters, '') AS alphabet,
+        array_to_string([chr(i::INT) FOR i IN range(1, len(letters) + 1)], '') AS codes
     FROM pairs),
-distances AS (SELECT query, term, levenshtein(translate(query, alphabet, codes), translate(term, alphabet, codes)) AS edits FROM spelled),
+distances AS (
+    SELECT query, term, levenshtein(translate(query, alphabet, codes), translate(term, alphabet, codes)) AS edits
+    FROM spelled),
 matches AS (
     SELECT request_id, mid, min(edits) AS edits FROM asked JOIN distances USING (query) JOIN held USING (term)
     WHERE edits <= CASE WHEN length(query) <= 2 THEN 0 WHEN length(query) <= 5 THEN 1 ELSE 2 END GROUP BY ALL)
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY edits, mid) AS pos, mid, edits FROM matches QUALIFY pos <= 100"""
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY edits, mid) AS pos, mid, edits
+FROM matches QUALIFY pos <= 100"""

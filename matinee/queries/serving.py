@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators import blend, content, serving, tags, vectors
 from matinee.plans import statistics
-from matinee.plans.serving import publish_guess_lists, publish_movie_pages, publish_shelves
+from matinee.plans.serving import online_lists, publish_guess_lists, publish_movie_pages, publish_shelves
 from matinee.session import checkpoint
 from matinee.sources.warehouse import Warehouse, read_tables
 
@@ -16,7 +16,8 @@ def hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 movies rated most in the latest months, without those that left the catalogue."""
     tables = Warehouse(spark, data_dir)
     entries = serving.hot(statistics.monthly_counts(tables), LIST_LENGTH)
-    return serving.with_summary(entries, _details(tables)).select("pos", "mid", "yyyymm", "n_ratings", "title", "mean_score")
+    shown = serving.with_summary(entries, _details(tables))
+    return shown.select("pos", "mid", "yyyymm", "n_ratings", "title", "mean_score")
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def movie_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six best entries of every stored similarity list, with their titles and mean scores."""
     tables = Warehouse(spark, data_dir)
-    entries = serving.with_summary(serving.closest_movies(tables.read("similar_movies")), _details(tables), "similar_mid")
+    closest = serving.closest_movies(tables.read("similar_movies"))
+    entries = serving.with_summary(closest, _details(tables), "similar_mid")
     return entries.select("mid", "pos", "similar_mid", "score", "title", "mean_score")
 
 
@@ -96,6 +98,12 @@ def wish_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.lists_with_fallback(tables.read("accounts"), predicted, "model", *fallbacks, limit)
 
 
+def online_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six best entries of each account's online list, with their titles and mean scores."""
+    tables = Warehouse(spark, data_dir)
+    return serving.account_shelves(tables.read("accounts"), online_lists(tables), _details(tables))
+
+
 def hybrid_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calling user's 100 best entries of three weighted lists, all seeded by their last movie."""
     return blend.blend(LIST_LENGTH, **_seeded_lists(spark, data_dir))
@@ -120,7 +128,8 @@ def _details(tables: Warehouse) -> DataFrame:
 
 
 def _seeded_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    events, similar, movies, ratings = read_tables(spark, data_dir, "rating_events", "similar_movies", "movies", "ratings")
+    names = ("rating_events", "similar_movies", "movies", "ratings")
+    events, similar, movies, ratings = read_tables(spark, data_dir, *names)
     seeds = checkpoint(blend.event_seeds(events))
     return {
         "cf": blend.seed_neighbors(seeds, similar, LIST_LENGTH),

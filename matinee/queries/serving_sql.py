@@ -2,16 +2,28 @@
 
 from matinee.queries.content_sql import GENRE_PAIRS
 from matinee.queries.factors_sql import PREDICTIONS
-from matinee.queries.shared_sql import EVENTS, GENRE_RANKS, LATEST_RATINGS, MEANS, MONTHLY, SIMILARITIES, position, seconds
+from matinee.queries.online_sql import ONLINE_RECOMMENDER_JOB
+from matinee.queries.shared_sql import (
+    EVENTS,
+    GENRE_RANKS,
+    LATEST_RATINGS,
+    MEANS,
+    MONTHLY,
+    SIMILARITIES,
+    position,
+    seconds,
+)
 
 _DETAILS = f"""{MEANS},
 details AS (
     SELECT m.*, coalesce(n_ratings, 0) AS n_ratings, coalesce(mean_score, 0) AS mean_score
     FROM movies m LEFT JOIN means USING (mid))"""
 
-_HOT = f"{MONTHLY}, hot AS (SELECT *, row_number() OVER (ORDER BY yyyymm DESC, n_ratings DESC, mid) AS pos FROM monthly)"
+_HOT = f"""
+{MONTHLY}, hot AS (SELECT *, row_number() OVER (ORDER BY yyyymm DESC, n_ratings DESC, mid) AS pos FROM monthly)"""
 
-_MOST_RATED = "most_rated AS (SELECT mid, n_ratings, row_number() OVER (ORDER BY n_ratings DESC, mid) AS pos FROM means)"
+_MOST_RATED = """most_rated AS (
+    SELECT mid, n_ratings, row_number() OVER (ORDER BY n_ratings DESC, mid) AS pos FROM means)"""
 
 _CLOSEST = f"""{SIMILARITIES},
 closest AS (SELECT *, row_number() OVER (PARTITION BY owner ORDER BY similarity DESC, mid) AS pos FROM similarities)"""
@@ -21,11 +33,13 @@ seeds AS (
     SELECT uid, mid AS owner, score AS rating FROM events
     QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts DESC, event_id DESC) = 1),
 seeded AS (
-    SELECT uid, 'cf' AS source, 0.3::DOUBLE AS weight, mid, similarity, 1 AS rating FROM seeds JOIN closest USING (owner) WHERE pos <= 100
+    SELECT uid, 'cf' AS source, 0.3::DOUBLE AS weight, mid, similarity, 1 AS rating
+    FROM seeds JOIN closest USING (owner) WHERE pos <= 100
     UNION ALL
     SELECT uid, 'content', 0.3, similar_mid, score, 1 FROM seeds JOIN genre_pairs ON mid = owner WHERE pos <= 100
     UNION ALL (
-        SELECT uid, 'online', 0.4, mid, similarity, rating FROM seeds JOIN closest USING (owner) ANTI JOIN ratings USING (uid, mid)
+        SELECT uid, 'online', 0.4, mid, similarity, rating
+        FROM seeds JOIN closest USING (owner) ANTI JOIN ratings USING (uid, mid)
         QUALIFY row_number() OVER (PARTITION BY uid ORDER BY pos) <= 20))"""
 
 HOT_MOVIES = f"""
@@ -41,7 +55,8 @@ WITH {_DETAILS},
 dated AS (
     SELECT *, CASE
         WHEN regexp_full_match(released, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(released AS DATE)
-        WHEN regexp_full_match(released, '[A-Z][a-z]+ [0-9]{{1,2}}, [0-9]{{4}}') THEN try_strptime(released, '%B %d, %Y')::DATE
+        WHEN regexp_full_match(released, '[A-Z][a-z]+ [0-9]{{1,2}}, [0-9]{{4}}')
+            THEN try_strptime(released, '%B %d, %Y')::DATE
         END AS release_date
     FROM details)
 SELECT row_number() OVER (ORDER BY release_date DESC, mid) AS pos, mid, title, release_date, mean_score
@@ -59,7 +74,9 @@ MOVIE_DETAILS = f"WITH {_DETAILS} SELECT * FROM details"
 
 MOVIE_PAGES = f"""
 WITH {_DETAILS}, {_CLOSEST},
-shown AS (SELECT owner, list(mid ORDER BY pos) AS mids FROM closest SEMI JOIN movies USING (mid) WHERE pos <= 6 GROUP BY owner),
+shown AS (
+    SELECT owner, list(mid ORDER BY pos) AS mids
+    FROM closest SEMI JOIN movies USING (mid) WHERE pos <= 6 GROUP BY owner),
 tagged AS (SELECT mid, list(tag ORDER BY {seconds()}, tag) AS tags FROM movie_tags WHERE tag IS NOT NULL GROUP BY mid)
 SELECT mid, title, mean_score, coalesce(mids, []) AS similar_mids, coalesce(tags, []) AS tags
 FROM details LEFT JOIN tagged USING (mid) LEFT JOIN shown ON owner = mid"""
@@ -74,7 +91,8 @@ WITH {LATEST_RATINGS}
 SELECT username, mid, title, score AS own_score FROM accounts JOIN latest USING (uid) JOIN movies USING (mid)"""
 
 MOVIE_TAG_LISTS = f"""
-SELECT mid, row_number() OVER (PARTITION BY mid ORDER BY {seconds("t.ts")}, uid, tag) AS pos, uid, tag, {seconds("t.ts")} AS ts
+SELECT mid, row_number() OVER (PARTITION BY mid ORDER BY {seconds("t.ts")}, uid, tag) AS pos, uid, tag,
+    {seconds("t.ts")} AS ts
 FROM movie_tags t WHERE tag IS NOT NULL"""
 
 USER_MOVIE_TAGS = f"""
@@ -100,11 +118,17 @@ predicted AS (SELECT *, {position("uid")} AS pos FROM predictions WHERE score >
 others AS (SELECT username, pref_genres[1] AS preference FROM accounts ANTI JOIN predicted USING (uid))
 SELECT username, pos, 'model' AS source, mid, score FROM accounts JOIN predicted USING (uid)
 UNION ALL
-SELECT username, pos, 'genre', mid, mean_score FROM others JOIN genre_ranks ON genre = lower(split_part(preference, ' ', 1))
+SELECT username, pos, 'genre', mid, mean_score
+FROM others JOIN genre_ranks ON genre = lower(split_part(preference, ' ', 1))
 WHERE preference IS NOT NULL AND pos <= 6
 UNION ALL
 SELECT username, pos, 'popular', mid, n_ratings FROM others, most_rated WHERE preference IS NULL AND pos <= 6"""
 
+ONLINE_SHELVES = f"""
+WITH {_DETAILS}, lists AS ({ONLINE_RECOMMENDER_JOB})
+SELECT username, pos, mid, score, title, mean_score
+FROM accounts JOIN lists USING (uid) JOIN details USING (mid) WHERE pos <= 6"""
+
 HYBRID_BLEND = f"""
 WITH {_SEEDED}
 SELECT uid, {position("uid", tie="mid, source")} AS pos, source, mid, score

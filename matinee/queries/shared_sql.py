@@ -32,7 +32,8 @@ def integer(text: str) -> str:
 def decimal(text: str) -> str:
     """A strictly read decimal, or null."""
     whole = integer(f"split_part({text}, '.', 1)")
-    return rf"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+(\.[0-9]+)?') AND {whole} IS NOT NULL THEN {text}::DOUBLE END)"
+    is_decimal = rf"regexp_full_match({text}, '[+-]?[0-9]+(\.[0-9]+)?')"
+    return f"(CASE WHEN {is_decimal} AND {whole} IS NOT NULL THEN {text}::DOUBLE END)"
 
 
 def terms(text: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators import statistics
 from matinee.operators.ranking import from_lists
-from matinee.plans.statistics import publish_statistics, refresh_statistics
+from matinee.plans.statistics import mean_scores, publish_statistics, refresh_statistics
 from matinee.sources.warehouse import Warehouse, read_tables
 
 
@@ -20,7 +20,11 @@ def statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def entries(stat: str, rows: DataFrame, group: Column, amount: str) -> DataFrame:
         pos = F.col("pos") if "pos" in rows.columns else F.lit(None).cast("int")
         return rows.select(
-            F.lit(stat).alias("stat"), group.alias("grp"), "mid", F.col(amount).cast("double").alias("amount"), pos.alias("pos")
+            F.lit(stat).alias("stat"),
+            group.alias("grp"),
+            "mid",
+            F.col(amount).cast("double").alias("amount"),
+            pos.alias("pos"),
         )
 
     parts = [
@@ -57,6 +61,11 @@ def genre_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated movie with its place in the order of mean scores."""
+    return statistics.ranked_by_mean(mean_scores(Warehouse(spark, data_dir)))
+
+
 def user_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings counted in ten half-star bins."""
     return statistics.score_histogram(Warehouse(spark, data_dir).read("ratings"))

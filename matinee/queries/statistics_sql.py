@@ -26,3 +26,6 @@ WITH counts AS (SELECT uid, floor(score / 0.5 + 0.5) AS bin, count(*) AS n FROM
 bins AS (SELECT uid, unnest(range(1, 11)) AS bin FROM (SELECT DISTINCT uid FROM ratings))
 SELECT uid, bins.bin::INT AS bin, bins.bin::DOUBLE * 0.5 AS stars, coalesce(n, 0) AS n_ratings
 FROM bins LEFT JOIN counts USING (uid, bin)"""
+
+BEST_RATED_MOVIES = f"""
+WITH {MEANS} SELECT row_number() OVER (ORDER BY round(mean_score, 9) DESC, mid) AS pos, * FROM means"""

@@ -21,20 +21,29 @@ def log_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those payloads as typed events; malformed ones have ``is_valid`` false and no fields."""
-    warehouse = _work_off(logs.start_event_parser, spark, data_dir, "server_log")
+    return parsed_payloads(_work_off(logs.start_event_parser, spark, data_dir, "server_log"))
+
+
+def parsed_payloads(warehouse: Warehouse) -> DataFrame:
+    """Everything that the event parser has taken in so far."""
     rows = warehouse.read("log_events").unionByName(warehouse.read("malformed_payloads"), allowMissingColumns=True)
     return rows.select("log_id", "payload", F.isnull("reason").alias("is_valid"), *PAIR, "score", "ts")
 
 
 def rating_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted rating of each pair with calls, and whether one of its calls is still queued."""
-    warehouse = _work_off(ratings.start_rating_intake, spark, data_dir, "rating_events")
+    return called_pairs(_work_off(ratings.start_rating_intake, spark, data_dir, "rating_events"))
+
+
+def called_pairs(warehouse: Warehouse) -> DataFrame:
+    """What the rating intake has done so far for each user and movie."""
     calls = warehouse.read("rating_calls").where(is_complete()).groupBy(*PAIR).agg(F.count("*").alias("n_events"))
     outcome = F.when(F.col("n_stored") > 0, "updated").otherwise("inserted").alias("outcome")
     outcomes = warehouse.read("rating_intake_pairs").select(*PAIR, outcome)
     queued = warehouse.read(ratings.QUEUES).select("uid", F.col("recents.mid").alias("queued"))
     rows = warehouse.read("ratings").join(outcomes, PAIR).join(calls, PAIR).join(queued, "uid")
-    return rows.select(*PAIR, "score", "ts", "outcome", "n_events", F.array_contains("queued", F.col("mid")).alias("in_queue"))
+    in_queue = F.array_contains("queued", F.col("mid")).alias("in_queue")
+    return rows.select(*PAIR, "score", "ts", "outcome", "n_events", in_queue)
 
 
 def recent_queue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +64,11 @@ def stream_genre_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags text of every search document after the new tags, and how many were added to it."""
-    warehouse = _work_off(tags.start_tag_intake, spark, data_dir, "user_actions")
+    return tagged_documents(_work_off(tags.start_tag_intake, spark, data_dir, "user_actions"))
+
+
+def tagged_documents(warehouse: Warehouse) -> DataFrame:
+    """What the tag intake has done so far for each movie."""
     added = warehouse.read("tag_calls").where(F.isnull("reason")).groupBy("mid").agg(F.count("*").alias("n_added"))
     return warehouse.read("search_documents").select("mid", "tags").join(added, "mid", "left").fillna({"n_added": 0})
 
@@ -71,7 +84,9 @@ def account_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _work_off(accounts.start_account_intake, spark, data_dir, "user_actions").read("accounts")
 
 
-def _work_off(start: Callable[[Warehouse, DataFrame], StreamingQuery], spark: SparkSession, data_dir: str, feed: str) -> Warehouse:
+def _work_off(
+    start: Callable[[Warehouse, DataFrame], StreamingQuery], spark: SparkSession, data_dir: str, feed: str
+) -> Warehouse:
     warehouse = Warehouse.scratch(spark, data_dir)
     start(warehouse, folder_feed(spark, data_dir, feed)).awaitTermination()
     return warehouse

@@ -25,11 +25,13 @@ _PAYLOADS = f"""payloads AS (
 PARSED_LOG = f"""{_PAYLOADS},
 parsed AS (
     SELECT *, uid IS NOT NULL AND mid IS NOT NULL AND score IS NOT NULL AND ts IS NOT NULL AS is_valid FROM (
-        SELECT log_id, payload, {integer("f[1]")} AS uid, {integer("f[2]")} AS mid, {decimal("f[3]")} AS score, {integer("f[4]")} AS ts
+        SELECT log_id, payload, {integer("f[1]")} AS uid, {integer("f[2]")} AS mid, {decimal("f[3]")} AS score,
+            {integer("f[4]")} AS ts
         FROM (SELECT *, string_split(payload, '|') AS f FROM payloads)))"""
 
 _QUEUES = """queues AS (
-    SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY ts DESC, event_id DESC) AS pos, event_id, mid, score, ts FROM events)"""
+    SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY ts DESC, event_id DESC) AS pos, event_id, mid, score, ts
+    FROM events)"""
 
 LOG_FILTER_JOB = f"WITH {_PAYLOADS} SELECT * FROM payloads"
 
@@ -42,7 +44,8 @@ SELECT log_id, payload, is_valid, NULL, NULL, NULL, NULL FROM parsed WHERE NOT i
 RATING_INTAKE_JOB = f"""
 WITH {EVENTS}, {_QUEUES}, stored AS (SELECT uid, mid, min({seconds()}) AS stored_ts FROM ratings GROUP BY ALL)
 SELECT uid, mid, arg_min(score, pos) AS score, coalesce(stored_ts, min(ts)) AS ts,
-    CASE WHEN stored_ts IS NULL THEN 'inserted' ELSE 'updated' END AS outcome, count(*) AS n_events, min(pos) <= 40 AS in_queue
+    CASE WHEN stored_ts IS NULL THEN 'inserted' ELSE 'updated' END AS outcome, count(*) AS n_events,
+        min(pos) <= 40 AS in_queue
 FROM queues LEFT JOIN stored USING (uid, mid) GROUP BY uid, mid, stored_ts"""
 
 RECENT_QUEUE_STREAM = f"WITH {EVENTS}, {_QUEUES} SELECT * FROM queues WHERE pos <= 40"

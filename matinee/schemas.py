@@ -15,6 +15,7 @@ INPUTS = {
     # Deliveries and feeds. Rows with the same event_id or action_id are copies of one call.
     "import_lines": "line_id bigint, file_name string, kind string, line string",
     "server_log": "log_id bigint, line string",
+    "rating_payloads": "log_id bigint, payload string",
     "rating_events": "event_id bigint, uid bigint, mid bigint, score double, ts bigint",
     "user_actions": "action_id bigint, kind string, username string, uid bigint, mid bigint, arg string, ts bigint",
     "search_requests": "request_id bigint, kind string, query_text string, mid bigint, requested_at timestamp",
@@ -23,3 +24,6 @@ INPUTS = {
     "movie_factors": "mid bigint, features array<float>",
     "user_factors": "uid bigint, features array<float>",
 }
+
+# The feeds that consist of a log_id and one text, with the name of that text.
+TEXT_FEEDS = {"server_log": "line", "rating_payloads": "payload"}

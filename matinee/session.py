@@ -13,6 +13,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -60,6 +61,7 @@ def task_slots(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count for steps whose work is much larger than their input.
 
-    Adaptive execution sizes partitions by bytes and would merge such a step into a few long tasks.
+    Adaptive execution sizes partitions by bytes and would merge such a step into a few long tasks. This
+    is one task per slot, or the session's number of shuffle partitions if that was set higher.
     """
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

@@ -53,4 +53,6 @@ def _count_lines(lines: DataFrame) -> DataFrame:
     # window and the broadcast.
     lines_so_far = F.sum("size").over(Window.orderBy(*split))
     offsets = sizes.select(*split, (lines_so_far - F.col("size") - F.col("first_scan_id") + 1).alias("offset"))
-    return lines.join(F.broadcast(offsets), split).withColumn("line_id", F.col("scan_id") + F.col("offset"))
+    # Spark drops an outer join, and with it the counting, for readers that do not use the numbers.
+    placed = lines.join(F.broadcast(offsets), split, "left")
+    return placed.withColumn("line_id", F.col("scan_id") + F.col("offset"))

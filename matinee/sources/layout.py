@@ -1,7 +1,8 @@
 """File layout and reads by key, which take the place of database indexes.
 
 A table sorted by a key has narrow minimum and maximum values in each Parquet file, row group and
-page. A read that names its keys in a filter skips everything else.
+page. A read that names a few keys in a filter skips nearly everything else. A read of many keys, which
+would touch most pages anyway, scans the columns it needs and joins them with the keys.
 """
 
 from functools import cached_property
@@ -18,9 +19,10 @@ MOST_NAMED_KEYS = 1_000
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for reads by the first column.
 
-    Naming further columns lets a key with very many rows spread over several files.
+    Equal rows are told apart by the partition they come from, so even they spread over several files.
     """
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*columns, "_source")
+    return ranged.drop("_source").sortWithinPartitions(*columns)
 
 
 class Keys:
@@ -43,4 +45,9 @@ class Keys:
     @cached_property
     def _filter(self) -> Column | None:
         values = [value for (value,) in self._values.limit(MOST_NAMED_KEYS + 1).collect()]
-        return F.col(self._column).isin(values) if len(values) <= MOST_NAMED_KEYS else None
+        if len(values) > MOST_NAMED_KEYS:
+            return None
+        if values and isinstance(values[0], int):
+            # One call to the JVM instead of one per value.
+            return F.expr(f"{self._column} IN ({', '.join(map(str, values))})")
+        return F.col(self._column).isin(values)

@@ -5,10 +5,11 @@ names the folders that make up every table. So a job that stops midway leaves th
 readable, tables published together change together, and a job may replace the table it reads.
 
 An append or upsert writes only the changed rows, and reading lays them over the stored ones. Any
-number of jobs may share a warehouse as long as each table has one writer at a time.
+number of jobs may share a warehouse. Of two that write one table at the same time, the later fails.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee import schemas
-from matinee.operators.skew import lookup
 from matinee.session import scratch_folder
 from matinee.sources.files import Folder
 from matinee.sources.layout import Keys
 
+log = logging.getLogger(__name__)
+
 # This many change folders of one age are rewritten as one, which keeps a stream's tables at a few
 # dozen folders without ever rewriting the stored rows beneath them.
 FOLDERS_PER_MERGE = 8
@@ -44,6 +46,11 @@ class Table:
     key: list[str] = field(default_factory=list)
     version: int = 0
 
+    @property
+    def folders(self) -> list[str]:
+        """All folders that hold the table's rows."""
+        return [path for path in (self.stored, *(path for path, _ in self.changes)) if path]
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """The current rows. With a key, a changed row displaces all stored rows of that key."""
         stored = spark.read.schema(self.schema).parquet(*([self.stored] if self.stored else []))
@@ -53,17 +60,20 @@ class Table:
         if not self.stored:
             return changed
         if self.key:
-            stored = lookup(stored, changed.select(*self.key), self.key, "left_anti")
+            stored = stored.join(self._all_versions(spark, self.changes), self.key, "left_anti")
         return changed.unionByName(stored)
 
     def changed_rows(self, spark: SparkSession, changes: Sequence[tuple[str, int]]) -> DataFrame:
         """The rows of some change folders; with a key, only the latest row of each."""
-        rows = spark.read.schema(f"{self.schema}, {VERSION} bigint").parquet(*(path for path, _ in changes))
+        rows = self._all_versions(spark, changes)
         if not self.key or len(changes) == 1:
             return rows
         latest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))
         return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
 
+    def _all_versions(self, spark: SparkSession, changes: Sequence[tuple[str, int]]) -> DataFrame:
+        return spark.read.schema(f"{self.schema}, {VERSION} bigint").parquet(*(path for path, _ in changes))
+
 
 class Warehouse:
     """The tables of one folder, backed by read-only ``inputs`` for the tables it does not hold.
@@ -82,10 +92,14 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark), inputs)
 
+    def tables(self) -> dict[str, Table]:
+        """The latest version of every table published here."""
+        return {name: Table(**entry) for name, entry in self._latest_commit()["tables"].items()}
+
     def find(self, name: str) -> Table | None:
         """The latest version of a table, or none if neither this folder nor an input has it."""
-        if entry := self._latest_commit()["tables"].get(name):
-            return Table(**entry)
+        if table := self.tables().get(name):
+            return table
         if name in schemas.INPUTS and self.folder.holds(f"{name}.parquet"):
             return Table(schemas.INPUTS[name], stored=self.folder / f"{name}.parquet")
         return next((table for source in self._inputs if (table := source.find(name))), None)
@@ -109,12 +123,15 @@ class Warehouse:
     @contextmanager
     def release(self) -> Iterator["Release"]:
         """Collect writes and commit them together when the block ends without an error."""
+        before = self._latest_commit()["tables"]
         with ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
             release = Release(self, writers)
             yield release
             tables = {name: asdict(self._merge_changes(name, write.result())) for name, write in release.writes.items()}
         while True:
             latest = self._latest_commit()
+            if overtaken := [name for name in tables if latest["tables"].get(name) != before.get(name)]:
+                raise RuntimeError(f"another job has changed {overtaken} in the meantime; nothing was published")
             commit = {
                 "number": latest["number"] + 1,
                 "tables": latest["tables"] | tables,
@@ -122,6 +139,7 @@ class Warehouse:
             }
             if self.folder.create_text(_commit_file(commit["number"]), json.dumps(commit, indent=1)):
                 self._commit = commit
+                log.info("commit %d in %s: %s", commit["number"], self.folder.path, sorted(tables))
                 return
 
     def publish(self, **tables: DataFrame) -> None:

@@ -29,7 +29,8 @@ def start_account_intake(warehouse: Warehouse, actions: DataFrame, *, live: bool
         names = Keys(calls, "username")
         earlier = names.rows_of(warehouse.read(CALLS, or_empty=accounts.JUDGED_CALL_SCHEMA)).drop("outcome")
         stored = names.rows_of(warehouse.read(STARTING_ACCOUNTS))
-        release.upsert(CALLS, accounts.judge_account_calls(calls.unionByName(earlier).distinct(), stored), ["username", "action_id"])
+        judged = accounts.judge_account_calls(calls.unionByName(earlier).distinct(), stored)
+        release.upsert(CALLS, judged, ["username", "action_id"])
         release.upsert("accounts", accounts.apply_account_calls(stored, release.changed(CALLS)), ["username"])
 
     return start_steps(warehouse, "account_intake", actions, step, live, prepare)

@@ -4,28 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matinee import schemas
 from matinee.operators.parsing import marked_payloads, parse_payloads
-from matinee.sources.feeds import stream_files
+from matinee.sources import topics
+from matinee.sources.feeds import read_feed
 from matinee.sources.warehouse import Release, Warehouse
 from matinee.streaming.runner import start_steps, writer
 
 PAYLOADS = "rating_payloads"
-PAYLOAD_SCHEMA = "log_id bigint, payload string"
 
 
-def start_log_filter(warehouse: Warehouse, log: DataFrame, *, live: bool = False) -> StreamingQuery:
-    """Forward the payload of every rating line to a folder that ``payload_feed`` can stream."""
-    return writer(warehouse, "log_filter", marked_payloads(log), live).format("parquet").start(warehouse.folder / PAYLOADS)
+def start_log_filter(
+    warehouse: Warehouse, log: DataFrame, *, live: bool = False, to: str | None = None
+) -> StreamingQuery:
+    """Forward the payload of every rating line to where another stream can read it.
+
+    That is the folder or topic ``to``, by default the warehouse's folder ``rating_payloads``. A folder gets
+    each payload exactly once; a topic may get a batch again after a stop.
+    """
+    payloads, to = marked_payloads(log), to or warehouse.folder / PAYLOADS
+    if topics.is_topic(to):
+        records = writer(warehouse, "log_filter", topics.payload_records(payloads), live)
+        return records.format("kafka").options(**topics.topic_options(to, "topic")).start()
+    return writer(warehouse, "log_filter", payloads, live).format("parquet").start(to)
 
 
 def payload_feed(warehouse: Warehouse) -> DataFrame:
-    """The log filter's output as a stream. It shows only batches that the filter has committed."""
-    return stream_files(warehouse.spark, warehouse.folder / PAYLOADS, PAYLOAD_SCHEMA)
+    """The log filter's default output as a stream. It shows only batches that the filter has committed."""
+    return read_feed(warehouse.spark, warehouse.folder / PAYLOADS, PAYLOADS)
 
 
 def forwarded_payloads(warehouse: Warehouse) -> DataFrame:
-    """Everything the log filter has forwarded so far."""
-    return warehouse.spark.read.schema(PAYLOAD_SCHEMA).parquet(warehouse.folder / PAYLOADS)
+    """Everything the log filter has forwarded there so far."""
+    return warehouse.spark.read.schema(schemas.INPUTS[PAYLOADS]).parquet(warehouse.folder / PAYLOADS)
 
 
 def start_event_parser(warehouse: Warehouse, log: DataFrame, *, live: bool = False) -> StreamingQuery:

@@ -33,7 +33,9 @@ def start_rating_intake(warehouse: Warehouse, events: DataFrame, *, live: bool =
     return start_steps(warehouse, pairs.job, events, step, live, pairs.prepare)
 
 
-def start_recent_queues(warehouse: Warehouse, events: DataFrame, *, live: bool = False, length: int = QUEUE_LENGTH) -> StreamingQuery:
+def start_recent_queues(
+    warehouse: Warehouse, events: DataFrame, *, live: bool = False, length: int = QUEUE_LENGTH
+) -> StreamingQuery:
     """Keep each user's newest calls in ``rating_queues``, where the rating intake does not run."""
 
     def step(release: Release, batch: DataFrame) -> None:
@@ -104,7 +106,8 @@ class CalledPairs:
         """Take in the ``events`` of these ``users`` and return the ``fold_calls`` rows of their pairs."""
         warehouse = release.warehouse
         known = users.narrow(warehouse.read(self.table)) if warehouse.find(self.table) else None
-        release.upsert(self.table, ratings.fold_calls(events, users.rows_of(warehouse.read(self._starting_ratings)), known), PAIR)
+        stored = users.rows_of(warehouse.read(self._starting_ratings))
+        release.upsert(self.table, ratings.fold_calls(events, stored, known), PAIR)
         return release.changed(self.table)
 
 

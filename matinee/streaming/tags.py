@@ -28,7 +28,8 @@ def start_tag_intake(warehouse: Warehouse, actions: DataFrame, *, live: bool = F
         release.append("movie_tags", accepted.sortWithinPartitions("mid"))
         release.append("tag_rejects", release.changed("tag_calls").where(F.isnotnull("reason")))
         tagged = Keys(accepted, "mid")
-        documents = tags.search_documents(tagged.rows_of(warehouse.read("movies")), tagged.rows_of(release.read("movie_tags")))
+        movies, their_tags = tagged.rows_of(warehouse.read("movies")), tagged.rows_of(release.read("movie_tags"))
+        documents = tags.search_documents(movies, their_tags)
         release.upsert("search_documents", documents, ["mid"])
 
     return start_steps(warehouse, "tag_intake", actions, step, live, prepare)
@@ -38,7 +39,8 @@ def start_tag_index(warehouse: Warehouse, actions: DataFrame, *, live: bool = Fa
     """Keep ``tag_postings``, the index of the tags field, current, starting from the loaded tags.
 
     A new tag lengthens the field, so all entries of a tagged movie are replaced. Terms are only ever
-    added, which is why upserting them leaves no stale entry.
+    added, which is why upserting them leaves no stale entry. Where the whole index is published, its
+    ``search_postings`` get the same entries.
     """
 
     def prepare(release: Release) -> None:
@@ -51,5 +53,7 @@ def start_tag_index(warehouse: Warehouse, actions: DataFrame, *, live: bool = Fa
         indexed = Keys(accepted, "mid").rows_of(warehouse.read("tag_postings"))
         postings = text_index.as_field(TAGS_FIELD, indexed, text_index.tag_term_counts(accepted))
         release.upsert("tag_postings", postings, ["mid", "term"])
+        if warehouse.find("search_postings"):
+            release.upsert("search_postings", release.changed("tag_postings"), ["term", "field_name", "mid"])
 
     return start_steps(warehouse, "tag_index", actions, step, live, prepare)

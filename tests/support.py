@@ -2,22 +2,90 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matinee import schemas
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 
 def data_folder(scale: str) -> str:
     """One of the folders of test tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Rows as an Arrow table. ``schema`` is a DDL text or the name of an input table."""
+    fields = to_arrow_schema(StructType.fromDDL(schemas.INPUTS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows as a DataFrame of the active session. Short rows are filled up with nulls."""
+    return SparkSession.active().createDataFrame(arrow_table(rows, schema))
+
+
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write input tables into a folder and return it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, name), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def read_rows(folder: str, name: str) -> list[tuple]:
+    """The rows of an input table, in their stored order."""
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+
+
+def vectors_of(table: DataFrame, key: str) -> dict[int, np.ndarray]:
+    """The ``features`` of every row by its id."""
+    return {row[key]: np.array(row["features"]) for row in table.select(key, "features").collect()}
+
+
+def ranked(scores: Mapping[int, float], limit: int | None = None) -> list[tuple[int, int, float]]:
+    """Scored movies as ``pos, mid, score``: the highest first, ties to the lower id."""
+    order = sorted(scores, key=lambda mid: (-round(scores[mid], 9), mid))[:limit]
+    return [(pos, mid, float(scores[mid])) for pos, mid in enumerate(order, start=1)]
+
+
+def cosine(left: np.ndarray, right: np.ndarray) -> float:
+    """The cosine of two non-zero vectors."""
+    return float(left @ right / np.linalg.norm(left) / np.linalg.norm(right))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action, the one that adaptive execution ended with."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def spark_settings(settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the active session for the length of a block."""
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the input tables of a folder as views."""
     with duckdb.connect() as database:
@@ -28,7 +96,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def rows_of(table: Rows) -> list[tuple]:
     """Rows as tuples, in an order that depends only on their values."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
@@ -37,7 +105,7 @@ def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, table), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows, as often each, with floats equal to nine digits."""
     if isinstance(expected, pa.Table):
         assert list(actual.schema.names) == expected.schema.names
