@@ -11,7 +11,7 @@ from functools import partial
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans import content, loading, maintenance, offline, refresh, search, serving, statistics, tables
 from matinee.queries import all_queries
@@ -88,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, and ``query``."""
+    """One sub-command per job, ``query`` and ``sql``."""
     parser = argparse.ArgumentParser(prog="matinee", description="The jobs behind a movie recommendation service.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
@@ -112,9 +112,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="Show or write the rows of one query.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
-    query.add_argument("--input", required=True, help="a folder of tables, or a warehouse")
-    query.add_argument("--output", help="a new folder for the rows; without one, the first rows are shown")
     query.set_defaults(handler=_run_query)
+    sql = commands.add_parser("sql", help="Show or write the rows of a Spark SQL statement over the tables.")
+    sql.add_argument("statement")
+    sql.set_defaults(handler=_run_sql)
+    for command in (query, sql):
+        command.add_argument("--input", required=True, help="a folder of tables, or a warehouse")
+        command.add_argument("--output", help="a new folder for the rows; without one, the first rows are shown")
     return parser
 
 
@@ -131,9 +135,17 @@ def _run_stream(job: Callable, feed: str, spark: SparkSession, arguments: argpar
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    rows = all_queries()[arguments.name](spark, arguments.input)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    _deliver(all_queries()[arguments.name](spark, arguments.input), arguments.output)
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Warehouse(spark, arguments.input).create_views()
+    _deliver(spark.sql(arguments.statement), arguments.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show()
 

@@ -18,12 +18,6 @@ QUEUE_LENGTH = 40
 
 QUEUE_SCHEMA = "uid bigint, recents array<struct<event_id: bigint, mid: bigint, score: double, ts: bigint>>"
 
-# What is remembered about a user and movie with calls: the stored rows, and the calls so far.
-CALLED_PAIR_SCHEMA = (
-    "uid bigint, mid bigint, n_stored bigint, stored_sum double, stored_ts bigint, "
-    "first_ts bigint, last struct<ts: bigint, event_id: bigint, score: double>"
-)
-
 
 def is_complete() -> Column:
     """Whether a rating call names a user, a movie and a score."""
@@ -82,7 +76,10 @@ def upsert_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def fold_calls(events: DataFrame, ratings: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The state of every pair that ``events`` name, in ``CALLED_PAIR_SCHEMA``. Copies change nothing.
+    """The state of every user and movie that ``events`` name. Copies change nothing.
+
+    ``n_stored``, ``stored_sum`` and ``stored_ts`` describe the pair's stored rows; ``first_ts`` is the time of
+    its earliest call and ``last`` its latest call.
 
     ``known`` holds this state from earlier batches. The further columns ``former_ts`` and
     ``former_score`` tell what those batches had left, null for a pair called for the first time, so

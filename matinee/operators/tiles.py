@@ -29,7 +29,7 @@ def every_block(blocks: int) -> Column:
 
 
 def map_tiles(
-    rows: DataFrame, n_tiles: int, kernel: Callable[[pa.Table], Batches], schema: str, also_by: Sequence[str] = ()
+    rows: DataFrame, n_tiles: int, kernel: Callable[[Batches], Batches], schema: str, also_by: Sequence[str] = ()
 ) -> DataFrame:
     """Run ``kernel`` on the rows of each ``tile``, or of each group ``also_by`` within a tile.
 
@@ -37,8 +37,9 @@ def map_tiles(
     tiles and others idle, and adaptive execution would merge tasks that read little but compute long.
     """
 
+    # Spark reads from these type hints that the function takes and yields batches.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from kernel(pa.Table.from_batches(list(batches)))
+        yield from kernel(batches)
 
     return rows.repartitionById(min(n_tiles, MOST_TASKS), "tile").groupBy("tile", *also_by).applyInArrow(run, schema)
 
@@ -54,12 +55,14 @@ def map_tile_pairs(
     both = left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
     # Spark takes quadratic time to convert a run of null lists to Arrow.
     lists = [field.name for field in both.schema if isinstance(field.dataType, ArrayType)]
-    both = both.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
+    both = both.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
-    def run(tile: pa.Table) -> Batches:
-        lefts = tile.select(left_columns).filter(tile["_is_left"])
-        rights = tile.select(right_columns).filter(tile["_is_left"].is_null())
-        if lefts.num_rows and rights.num_rows:
-            yield from kernel(lefts, rights)
+    def separate(batches: Batches) -> Batches:
+        lefts, rights = [], []
+        for batch in batches:
+            lefts.append(batch.select(left_columns).filter(batch["_is_left"]))
+            rights.append(batch.select(right_columns).filter(batch["_is_left"].is_null()))
+        if any(map(len, lefts)) and any(map(len, rights)):
+            yield from kernel(pa.Table.from_batches(lefts), pa.Table.from_batches(rights))
 
-    return map_tiles(both, n_tiles, run, schema)
+    return map_tiles(both, n_tiles, separate, schema)

@@ -13,14 +13,19 @@ from matinee.sources.warehouse import Release, Warehouse
 QUARANTINE = "import_rejects"
 
 
-def load_catalog(warehouse: Warehouse, *, delivery: str | None = None, numbered: bool = False) -> None:
+def load_catalog(
+    warehouse: Warehouse, *, delivery: str | None = None, numbered: bool = False, strict: bool = False
+) -> None:
     """Replace movies, ratings, tags and search documents by a delivery, quarantining bad lines.
 
     Ratings and tags are written twice, once sorted by user and once by movie, for reads by either.
+    If ``strict``, a single bad line fails the job and the former tables stay.
     """
     lines = delivered_lines(warehouse, delivery, numbered)
     with warehouse.release() as release:
         release.replace(QUARANTINE, parsing.rejected_lines(lines))
+        if strict and (bad := release.read(QUARANTINE).first()):
+            raise ValueError(f"cannot load {bad['line']!r} in {bad['file_name']}: {bad['reason']}")
         release.replace("movies", sorted_by(catalog.delivered_movies(parsing.accepted_rows(lines, "movies")), "mid"))
         write_for_keyed_reads(
             release,

@@ -47,10 +47,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/matinee-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where a lost executor cannot take them along."""
+def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where a lost executor cannot take them along.
+
+    Loops set ``free_shuffles`` to release the shuffles behind the rows at once. Spark would keep them until
+    its next full garbage collection, by when many iterations may have filled the executors' disks.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A copy of the plan, so that no caller holds on to the shuffles that it runs.
+    own = rows.select("*")
+    kept = own.checkpoint()
+    if free_shuffles:
+        own.rdd.cleanShuffleDependencies()
+    return kept
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from matinee import schemas
 from matinee.session import scratch_folder
 from matinee.sources.files import Folder
-from matinee.sources.layout import Keys
 
 log = logging.getLogger(__name__)
 
@@ -116,6 +115,14 @@ class Warehouse:
             return Table(or_empty).rows(self.spark).limit(0)
         return self.table(name).rows(self.spark)
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name, in its current version."""
+        for source in reversed(self._inputs):
+            source.create_views()
+        for name in {*schemas.INPUTS, *self.tables()}:
+            if table := self.find(name):
+                table.rows(self.spark).createOrReplaceTempView(name)
+
     def mark(self, name: str) -> int | str | None:
         """The progress mark last committed under this name."""
         return self._latest_commit()["marks"].get(name)
@@ -199,7 +206,10 @@ class Release:
     def append_new(self, name: str, calls: DataFrame, call_id: str) -> DataFrame:
         """Append the ``calls`` whose id the table lacks and return them, so that each acts only once."""
         if self.warehouse.find(name):
-            calls = calls.join(Keys(calls, call_id).rows_of(self.warehouse.read(name)), call_id, "left_anti")
+            # Ids rise over time, so their range spares reading all but the latest files.
+            lowest, highest = calls.agg(F.min(call_id), F.max(call_id)).first()
+            known = self.warehouse.read(name).where(F.col(call_id).between(lowest, highest))
+            calls = calls.join(known, call_id, "left_anti")
         self.append(name, calls.sortWithinPartitions(call_id))
         return self.changed(name)
 
@@ -207,10 +217,11 @@ class Release:
         """Add or replace rows, of which there must be one per ``key``."""
         self._change(name, rows.sortWithinPartitions(*key), list(key))
 
-    def pin(self, name: str, source: str) -> None:
-        """Keep the current version of ``source`` readable as ``name``, without copying it."""
+    def pin(self, name: str, source: str) -> DataFrame:
+        """Keep the current version of ``source`` readable as ``name``, without copying it, and return its rows."""
         table = self.warehouse.table(source)
         self._start(name, lambda: table)
+        return table.rows(self.warehouse.spark)
 
     def read(self, name: str) -> DataFrame:
         """A table written in this release, whole and as it will be after the commit."""

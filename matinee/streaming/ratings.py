@@ -1,4 +1,8 @@
-"""Jobs that apply the stream of rating calls: to the ratings, the queues and the statistics."""
+"""Jobs that apply the stream of rating calls: to the ratings, the queues and the statistics.
+
+The statistics jobs lay the calls over the ratings as they were at the job's first start, so they are
+not misled when the rating intake applies the same calls to that table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +23,6 @@ def start_rating_intake(warehouse: Warehouse, events: DataFrame, *, live: bool =
 
     ``rating_calls`` records every call taken in, and incomplete ones also go to ``rating_rejects``.
     """
-    pairs = CalledPairs("rating_intake")
 
     def step(release: Release, batch: DataFrame) -> None:
         calls = release.append_new("rating_calls", batch.distinct(), "event_id")
@@ -28,9 +31,10 @@ def start_rating_intake(warehouse: Warehouse, events: DataFrame, *, live: bool =
         release.append("rating_rejects", calls.where(~is_complete()))
         release.append("rating_log", accepted.select(F.col("event_id").alias("log_id"), marked_line().alias("line")))
         _push(release, accepted, users, QUEUE_LENGTH)
-        release.upsert("ratings", ratings.called_ratings(pairs.fold(release, accepted, users)), PAIR)
+        pairs = _fold_calls(release, "rating_intake", accepted, users, "ratings")
+        release.upsert("ratings", ratings.called_ratings(pairs), PAIR)
 
-    return start_steps(warehouse, pairs.job, events, step, live, pairs.prepare)
+    return start_steps(warehouse, "rating_intake", events, step, live)
 
 
 def start_recent_queues(
@@ -46,18 +50,18 @@ def start_recent_queues(
 
 def start_monthly_counts(warehouse: Warehouse, events: DataFrame, *, live: bool = False) -> StreamingQuery:
     """Keep ``monthly_counts`` current, starting from the counts of the stored ratings."""
-    pairs = CalledPairs("monthly_counts")
+    job, starting_ratings = "monthly_counts", "monthly_counts_starting_ratings"
 
     def prepare(release: Release) -> None:
-        counts = statistics.monthly_counts(pairs.prepare(release))
+        counts = statistics.monthly_counts(release.pin(starting_ratings, "ratings"))
         release.replace("monthly_counts", counts.sortWithinPartitions("mid", "yyyymm"))
 
     def step(release: Release, batch: DataFrame) -> None:
-        changes = statistics.monthly_changes(pairs.fold(release, batch, Keys(batch, "uid")))
+        changes = statistics.monthly_changes(_fold_calls(release, job, batch, Keys(batch, "uid"), starting_ratings))
         counts = Keys(batch, "mid").narrow(warehouse.read("monthly_counts"))
         release.upsert("monthly_counts", statistics.add_monthly_changes(counts, changes), ["mid", "yyyymm"])
 
-    return start_steps(warehouse, pairs.job, events, step, live, prepare)
+    return start_steps(warehouse, job, events, step, live, prepare)
 
 
 def start_genre_top(warehouse: Warehouse, events: DataFrame, *, live: bool = False) -> StreamingQuery:
@@ -66,15 +70,16 @@ def start_genre_top(warehouse: Warehouse, events: DataFrame, *, live: bool = Fal
     A falling mean can make room for any movie of its genre, so a touched genre is ranked anew from
     the means. The ratings behind them are never read again.
     """
-    pairs = CalledPairs("genre_top")
+    job, starting_ratings = "genre_top", "genre_top_starting_ratings"
 
     def prepare(release: Release) -> None:
-        release.replace("mean_scores", statistics.movie_scores(pairs.prepare(release)).sortWithinPartitions("mid"))
+        scores = statistics.movie_scores(release.pin(starting_ratings, "ratings"))
+        release.replace("mean_scores", scores.sortWithinPartitions("mid"))
         scored = statistics.genre_scores(warehouse.read("movies"), release.read("mean_scores"))
         release.replace("genre_top", statistics.genre_top(scored))
 
     def step(release: Release, batch: DataFrame) -> None:
-        changes = statistics.score_changes(pairs.fold(release, batch, Keys(batch, "uid")))
+        changes = statistics.score_changes(_fold_calls(release, job, batch, Keys(batch, "uid"), starting_ratings))
         touched, movies = Keys(batch, "mid"), warehouse.read("movies")
         scores = statistics.add_score_changes(touched.narrow(warehouse.read("mean_scores")), changes)
         release.upsert("mean_scores", scores.select("mid", "n_ratings", "mean_score"), ["mid"])
@@ -82,33 +87,18 @@ def start_genre_top(warehouse: Warehouse, events: DataFrame, *, live: bool = Fal
         scored = genres.rows_of(statistics.genre_scores(movies, release.read("mean_scores")))
         release.upsert("genre_top", statistics.genre_top(scored), ["genre"])
 
-    return start_steps(warehouse, pairs.job, events, step, live, prepare)
+    return start_steps(warehouse, job, events, step, live, prepare)
 
 
-class CalledPairs:
-    """A job's memory of each user and movie with calls, kept in the table ``<job>_pairs``.
+def _fold_calls(release: Release, job: str, events: DataFrame, users: Keys, stored: str) -> DataFrame:
+    """Take the ``events`` of these ``users`` into the table ``<job>_pairs`` and return their ``fold_calls`` rows.
 
-    Calls are laid over the ratings as they were at the job's first start, so the job is not misled
-    when the rating intake applies the same calls to that table.
+    That table is the job's memory of each user and movie with calls. ``stored`` names the ratings beneath them.
     """
-
-    def __init__(self, job: str):
-        self.job = job
-        self.table = f"{job}_pairs"
-        self._starting_ratings = f"{job}_starting_ratings"
-
-    def prepare(self, release: Release) -> DataFrame:
-        """Fix the ratings to start from, and return them."""
-        release.pin(self._starting_ratings, "ratings")
-        return release.read(self._starting_ratings)
-
-    def fold(self, release: Release, events: DataFrame, users: Keys) -> DataFrame:
-        """Take in the ``events`` of these ``users`` and return the ``fold_calls`` rows of their pairs."""
-        warehouse = release.warehouse
-        known = users.narrow(warehouse.read(self.table)) if warehouse.find(self.table) else None
-        stored = users.rows_of(warehouse.read(self._starting_ratings))
-        release.upsert(self.table, ratings.fold_calls(events, stored, known), PAIR)
-        return release.changed(self.table)
+    warehouse, table = release.warehouse, f"{job}_pairs"
+    known = users.narrow(warehouse.read(table)) if warehouse.find(table) else None
+    release.upsert(table, ratings.fold_calls(events, users.rows_of(warehouse.read(stored)), known), PAIR)
+    return release.changed(table)
 
 
 def _push(release: Release, events: DataFrame, users: Keys, length: int) -> None:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators import tags, text_index
-from matinee.operators.text_index import TAGS_FIELD
 from matinee.plans.maintenance import take_tag_calls
 from matinee.sources.layout import Keys
 from matinee.sources.warehouse import Release, Warehouse
@@ -46,12 +45,12 @@ def start_tag_index(warehouse: Warehouse, actions: DataFrame, *, live: bool = Fa
     def prepare(release: Release) -> None:
         loaded = tags.document_tags(warehouse.read("movie_tags")).where(F.isnull("action_id"))
         counts = text_index.stored_tag_counts(warehouse.read("movies"), loaded)
-        release.replace("tag_postings", text_index.as_field(TAGS_FIELD, counts).sortWithinPartitions("mid"))
+        release.replace("tag_postings", text_index.tag_postings(counts).sortWithinPartitions("mid"))
 
     def step(release: Release, batch: DataFrame) -> None:
         accepted = take_tag_calls(release, batch, "indexed_tag_calls")
         indexed = Keys(accepted, "mid").rows_of(warehouse.read("tag_postings"))
-        postings = text_index.as_field(TAGS_FIELD, indexed, text_index.tag_term_counts(accepted))
+        postings = text_index.tag_postings(indexed, text_index.tag_term_counts(accepted))
         release.upsert("tag_postings", postings, ["mid", "term"])
         if warehouse.find("search_postings"):
             release.upsert("search_postings", release.changed("tag_postings"), ["term", "field_name", "mid"])

@@ -4,7 +4,8 @@ import pytest
 
 from matinee import cli
 from matinee.queries import statistics_sql, streams_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from matinee.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -16,7 +17,7 @@ def parse(line):
     return cli.build_parser().parse_args(line.split())
 
 
-@pytest.mark.parametrize("command", [*cli.BATCH_JOBS, *cli.STREAMING_JOBS, "query"])
+@pytest.mark.parametrize("command", [*cli.BATCH_JOBS, *cli.STREAMING_JOBS, "query", "sql"])
 def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit, match="0"):
         parse(f"{command} --help")
@@ -56,3 +57,12 @@ def test_a_query_writes_its_rows(spark, odd_folder, tmp_path):
     output = str(tmp_path / "out")
     cli.main(["query", "genre_top_lists", "--input", odd_folder, "--output", output])
     assert_same_rows(spark.read.parquet(output), run_sql(odd_folder, statistics_sql.GENRE_TOP_LISTS))
+
+
+def test_sql_sees_published_and_plain_tables(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, movies=[(1, "First"), (2, "Second")])
+    Warehouse(spark, folder).publish(picks=frame([(2,)], "mid bigint"))
+    cli.main(["sql", "SELECT title FROM movies JOIN picks USING (mid)", "--input", folder])
+
+    printed = capsys.readouterr().out
+    assert "Second" in printed and "First" not in printed

@@ -82,6 +82,12 @@ def test_files_for_keyed_reads_cover_separate_key_ranges(warehouse, table, key):
     assert len(files) > 1 and keys == sorted(keys)
 
 
+def test_a_strict_load_fails_on_a_bad_line_and_publishes_nothing(warehouse, delivery):
+    with pytest.raises(ValueError, match=r"\.csv: (bad_number|too_few_fields)"):
+        loading.load_catalog(warehouse, delivery=delivery, strict=True)
+    assert not warehouse.tables()
+
+
 def test_a_strict_import_takes_nothing_from_a_file_with_a_bad_line(warehouse, delivery):
     loading.import_strictly(warehouse, delivery=delivery)
 
