@@ -6,8 +6,11 @@ A job's keyword arguments are its options and its docstring is its help, so the
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import signal
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
+from threading import Event
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
@@ -84,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
-    arguments.handler(build_session(f"matinee {arguments.command}"), arguments)
+    arguments.handler(build_session(f"matinee {arguments.command}", arguments.conf), arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -119,6 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (query, sql):
         command.add_argument("--input", required=True, help="a folder of tables, or a warehouse")
         command.add_argument("--output", help="a new folder for the rows; without one, the first rows are shown")
+    for command in commands.choices.values():
+        command.add_argument("--conf", nargs="+", action=_StorePairs, metavar="NAME=VALUE", help="Spark settings")
     return parser
 
 
@@ -131,7 +136,20 @@ def _run_batch(job: Callable, spark: SparkSession, arguments: argparse.Namespace
 def _run_stream(job: Callable, feed: str, spark: SparkSession, arguments: argparse.Namespace) -> None:
     rows = read_feed(spark, arguments.feed, feed, arguments.feed_format, arguments.files_per_batch)
     started = job(Warehouse(spark, arguments.warehouse, arguments.input), rows, **_values_for(job, arguments))
-    await_all(started if isinstance(started, list) else [started])
+    with _stop_signal() as stop:
+        await_all(started if isinstance(started, list) else [started], stop)
+
+
+@contextmanager
+def _stop_signal() -> Iterator[Event]:
+    """An event that is set when the process is interrupted or asked to terminate."""
+    stop = Event()
+    former = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop
+    finally:
+        for number, handler in former.items():
+            signal.signal(number, handler)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -187,4 +205,5 @@ class _StorePairs(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
         if not all("=" in pair for pair in values):
             parser.error(f"{option_string} takes NAME=VALUE pairs")
-        setattr(namespace, self.dest, dict(pair.split("=", 1) for pair in values))
+        pairs = dict(pair.split("=", 1) for pair in values)
+        setattr(namespace, self.dest, (getattr(namespace, self.dest) or {}) | pairs)

@@ -40,10 +40,10 @@ class Match:
 
 
 def match_tile(queries: pa.Table, movies: pa.Table, match: Match) -> Iterator[pa.RecordBatch]:
-    """The matches as ``id, mid, score``. All-zero vectors match nothing.
+    """Rows of a query's ``id`` and its ``matches``: one row, best first, if there is a limit, else any number.
 
     Queries may bring a list of ``excluded`` movies. If they bring a list of ``cells``, they are
-    compared only with the movies whose ``cell`` is in it.
+    compared only with the movies whose ``cell`` is in it. All-zero vectors match nothing.
     """
     in_cells = "cells" in queries.column_names
     queries = _without_zeros(queries)
@@ -63,7 +63,10 @@ def match_tile(queries: pa.Table, movies: pa.Table, match: Match) -> Iterator[pa
             if match.limit is not None:
                 kept = kept[np.lexsort((tile.mids[columns[kept]], -comparable(scores[kept]), rows[kept]))]
                 kept = kept[positions_in_runs(rows[kept]) < match.limit]
-            yield pa.record_batch({"id": ids[rows[kept]], "mid": tile.mids[columns[kept]], "score": scores[kept]})
+            entries = pa.StructArray.from_arrays([tile.mids[columns[kept]], scores[kept]], ["mid", "score"])
+            starts = run_offsets(rows[kept]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(starts, entries)
+            yield pa.record_batch({"id": ids[rows[kept[starts[:-1]]]], "matches": lists})
 
 
 class _Movies:

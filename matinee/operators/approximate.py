@@ -22,7 +22,6 @@ from matinee.kernels.arrays import to_matrix
 from matinee.kernels.cells import Cells, Routes
 from matinee.kernels.dense import Match
 from matinee.operators import vectors
-from matinee.operators.ranking import best_first, to_lists, top_per
 from matinee.operators.skew import lookup
 from matinee.operators.tiles import blocks_for
 from matinee.session import task_slots
@@ -45,8 +44,8 @@ def user_lists(
 ) -> DataFrame:
     """Each user's best ``movies`` with a score above 0, of which about the share ``recall`` is found."""
     users = user_factors.select(F.col("uid").alias("id"), "features")
-    matches = likely_matches(users, movie_factors, Match(cosine=False, limit=limit, floor=0.0), recall, seed)
-    return to_lists(matches.withColumnRenamed("id", "uid"), "uid", "movies", limit)
+    found = likely_matches(users, movie_factors, vectors.positive_match(limit), recall, seed)
+    return vectors.merge_lists(found, limit).toDF("uid", "movies")
 
 
 def similar_pairs(
@@ -54,7 +53,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Nearly all ``mid, similar_mid, score`` with a cosine above the threshold, each in both directions."""
     queries = vectors.movies_as_queries(movie_factors)
-    matches = likely_matches(queries, movie_factors, vectors.cosine_match(above), recall, seed)
+    matches = vectors.match_rows(likely_matches(queries, movie_factors, vectors.cosine_match(above), recall, seed))
     low, high = F.least("id", "mid").alias("low"), F.greatest("id", "mid").alias("high")
     pairs = matches.groupBy(low, high).agg(F.max("score").alias("score"))
     ways = F.array(
@@ -65,11 +64,11 @@ def similar_pairs(
 
 
 def likely_matches(queries: DataFrame, movies: DataFrame, match: Match, recall: float, seed: int) -> DataFrame:
-    """About the share ``recall`` of what ``vectors.best_matches`` finds."""
+    """About the share ``recall`` of the exact ``matches``, in one or more rows per query ``id``."""
     spark = queries.sparkSession
     n_queries, n_movies = queries.count(), movies.count()
     if n_queries == 0 or n_movies == 0:
-        return vectors.best_matches(queries, movies, match)
+        return vectors.exact_matches(queries, movies, match)
 
     n_cells = min(MOST_CELLS, 2 * math.isqrt(n_movies))
     asked = queries.where(uniform_draw(seed, "id") < SAMPLED_QUERIES / n_queries)
@@ -97,9 +96,7 @@ def _visits_for(recall: float, cells: Cells, asked: DataFrame, movies: DataFrame
     def visits_needed(query: pa.Array, movie: pa.Array) -> pa.Array:
         return pa.array(cells.visits_needed(to_matrix(query), to_matrix(movie)))
 
-    answers = vectors.best_matches(asked, movies, match)
-    if match.limit is not None:
-        answers = top_per(answers, ["id"], best_first(), match.limit)
+    answers = vectors.match_rows(vectors.exact_matches(asked, movies, match))
     answers = lookup(answers, movies.select("mid", F.col("features").alias("movie")), "mid").join(asked, "id")
     # At most one row per cell.
     counts = sorted(answers.groupBy(visits_needed("features", "movie").alias("visits")).count().collect())

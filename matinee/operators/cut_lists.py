@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import just_above
 from matinee.operators import candidates, vectors
 from matinee.operators.candidates import CANDIDATES
-from matinee.operators.ranking import best_first, top_per
 from matinee.operators.skew import lookup, spread
 from matinee.session import checkpoint
 
@@ -54,7 +53,7 @@ def _candidates(triggers: DataFrame, seen: DataFrame, lists: DataFrame) -> DataF
     excluded = lookup(seen.select(F.col("uid").alias("id"), "mid"), wanting, "id", "left_semi")
     excluded = excluded.union(wanting.select("id", "trigger_mid"))
     match = vectors.cosine_match(above=None, limit=CANDIDATES)
-    matches = vectors.best_matches(wanting.select("id", "features"), lists, match, excluded)
-    best = top_per(matches, ["id"], best_first(), CANDIDATES).join(wanting, "id")
+    nearest = vectors.exact_matches(wanting.select("id", "features"), lists, match, excluded)
+    best = vectors.match_rows(nearest).join(wanting, "id")
     found = best.where(F.col("score") > F.col("goes_on_to")).select(F.col("id").alias("uid"), "mid")
     return listed.drop("pos").join(wanting.select(F.col("id").alias("uid")), "uid", "left_anti").union(found)

@@ -22,6 +22,8 @@ VECTORS_PER_BLOCK = 65_536
 USER_LIST_LENGTH = 20
 SIMILAR_ABOVE = 0.6
 
+MATCHES_SCHEMA = "id bigint, matches array<struct<mid: bigint, score: double>>"
+
 
 def user_lists(
     user_factors: DataFrame, movie_factors: DataFrame, limit: int = USER_LIST_LENGTH, seen: DataFrame | None = None
@@ -29,16 +31,20 @@ def user_lists(
     """Each user's ``movies`` with the highest predicted score above 0, leaving out ``seen`` pairs."""
     users = user_factors.select(F.col("uid").alias("id"), "features")
     excluded = None if seen is None else seen.select(F.col("uid").alias("id"), "mid")
-    matches = best_matches(users, movie_factors, Match(cosine=False, limit=limit, floor=0.0), excluded)
-    return to_lists(matches.withColumnRenamed("id", "uid"), "uid", "movies", limit)
+    return exact_matches(users, movie_factors, positive_match(limit), excluded).toDF("uid", "movies")
 
 
 def similar_movies(
     movie_factors: DataFrame, above: float | None = SIMILAR_ABOVE, limit: int | None = None
 ) -> DataFrame:
     """Each movie's ``neighbors`` by cosine: all ``above`` a threshold, the best ``limit``, or both."""
-    matches = best_matches(movies_as_queries(movie_factors), movie_factors, cosine_match(above, limit))
-    return to_lists(matches, "id", "neighbors", limit).withColumnRenamed("id", "mid")
+    found = exact_matches(movies_as_queries(movie_factors), movie_factors, cosine_match(above, limit))
+    return (merge_lists(found, None) if limit is None else found).toDF("mid", "neighbors")
+
+
+def positive_match(limit: int) -> Match:
+    """The search for the highest predicted scores above 0."""
+    return Match(cosine=False, limit=limit, floor=0.0)
 
 
 def cosine_match(above: float | None, limit: int | None = None) -> Match:
@@ -53,8 +59,8 @@ def movies_as_queries(movie_factors: DataFrame) -> DataFrame:
     return movie_factors.select(F.col("mid").alias("id"), "features", F.array("mid").alias("excluded"))
 
 
-def best_matches(queries: DataFrame, movies: DataFrame, match: Match, excluded: DataFrame | None = None) -> DataFrame:
-    """The ``id, mid, score`` of all matches. With a limit, each movie block contributes that many.
+def exact_matches(queries: DataFrame, movies: DataFrame, match: Match, excluded: DataFrame | None = None) -> DataFrame:
+    """All ``matches`` of each query ``id``: in one ordered row if there is a limit, else in any number of rows.
 
     ``excluded`` lists ``id, mid`` pairs to skip. Each reaches only the tile that holds its pair, so
     a user who has rated everything burdens no task with more than one block of ids.
@@ -70,13 +76,23 @@ def best_matches(queries: DataFrame, movies: DataFrame, match: Match, excluded:
     queries = queries.withColumn("tile", block_of("id", query_blocks) * movie_blocks + F.col("movie_block"))
     movies = movies.select("mid", "features", every_block(query_blocks).alias("query_block"))
     movies = movies.withColumn("tile", F.col("query_block") * movie_blocks + block_of("mid", movie_blocks))
-    return match_tiles(queries.drop("movie_block"), movies.drop("query_block"), query_blocks * movie_blocks, match)
+    found = match_tiles(queries.drop("movie_block"), movies.drop("query_block"), query_blocks * movie_blocks, match)
+    return found if match.limit is None or movie_blocks == 1 else merge_lists(found, match.limit)
+
+
+def merge_lists(found: DataFrame, limit: int | None) -> DataFrame:
+    """Merge the ``matches`` that several tiles found for one ``id``."""
+    return to_lists(match_rows(found), "id", "matches", limit)
+
+
+def match_rows(lists: DataFrame) -> DataFrame:
+    """Lists of ``matches`` as rows of ``id, mid, score``."""
+    return lists.select("id", F.inline("matches"))
 
 
 def match_tiles(queries: DataFrame, movies: DataFrame, n_tiles: int, match: Match) -> DataFrame:
-    """The matches between the queries and movies that were given the same ``tile``."""
-    kernel = partial(match_tile, match=match)
-    return map_tile_pairs(queries, movies, n_tiles, kernel, "id bigint, mid bigint, score double")
+    """The lists of ``matches`` between the queries and movies that were given the same ``tile``."""
+    return map_tile_pairs(queries, movies, n_tiles, partial(match_tile, match=match), MATCHES_SCHEMA)
 
 
 def dot(left: str, right: str) -> Column:

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, frame, rows_of, run_sql, write_table
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
 
 
 def parse(line):
@@ -30,6 +30,7 @@ def test_settings_take_their_types_and_defaults_from_the_job():
     assert parse("offline --warehouse w --neighbor-limit none").neighbor_limit is None
     export = parse("export-table --warehouse w --table t --store json --options path=a=b compression=gzip")
     assert export.options == {"path": "a=b", "compression": "gzip"}
+    assert parse("train --warehouse w --conf a=1 --conf b=2").conf == {"a": "1", "b": "2"}
 
 
 @pytest.mark.parametrize("line", ["statistics", "full-refresh --warehouse w", "train --warehouse w --rank many"])

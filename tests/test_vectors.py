@@ -45,8 +45,10 @@ def test_screening_loses_no_match_among_near_ties_and_copies(monkeypatch, seed):
     expected = []
     for uid, scores in enumerate(users.astype(float) @ movies.astype(float).T):
         eligible = {mid: score for mid, score in enumerate(scores) if score > 0 and mid not in excluded[uid]}
-        expected += [(uid, mid, score) for _, mid, score in ranked(eligible, 5)]
-    assert_same_rows([tuple(row.values()) for batch in batches for row in batch.to_pylist()], expected)
+        expected += [(uid, *entry) for entry in ranked(eligible, 5)]
+    lists = [row for batch in batches for row in batch.to_pylist()]
+    found = [(row["id"], pos, *entry.values()) for row in lists for pos, entry in enumerate(row["matches"], start=1)]
+    assert_same_rows(found, expected)
 
 
 def test_one_batch_may_hold_vectors_of_several_ranks():
