@@ -17,6 +17,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans import content, loading, maintenance, offline, refresh, search, serving, statistics, tables
+from matinee.plans.online import backfill_online_lists
 from matinee.queries import all_queries
 from matinee.session import build_session
 from matinee.sources.feeds import read_feed
@@ -48,7 +49,7 @@ BATCH_JOBS = {
     "shelves": serving.publish_shelves,
     "movie-pages": serving.publish_movie_pages,
     "guess-lists": serving.publish_guess_lists,
-    "backfill-online-lists": serving.backfill_online_lists,
+    "backfill-online-lists": backfill_online_lists,
     "upsert-ratings": maintenance.upsert_ratings,
     "remove-ratings": maintenance.remove_ratings,
     "remove-movies-and-accounts": maintenance.remove_movies_and_accounts,

@@ -16,35 +16,36 @@ from matinee.session import checkpoint
 
 
 def similar_movies(movie_factors: DataFrame, above: float, limit: int) -> DataFrame:
-    """Each movie's ``limit`` best ``neighbors`` above the threshold, with its ``features``.
+    """Each movie's ``limit`` best ``neighbors`` above the ``threshold``, with its ``features``.
 
-    ``goes_on_to`` is the score down to which a full list would continue; it is null for a whole list.
+    A list that ``is_full`` may have lost entries to the limit.
     """
     lists = vectors.similar_movies(movie_factors, above, limit).join(movie_factors.select("mid", "features"), "mid")
-    return lists.withColumn("goes_on_to", F.when(F.size("neighbors") == limit, just_above(above)))
+    return lists.withColumns({"threshold": F.lit(just_above(above)), "is_full": F.size("neighbors") == limit})
 
 
 def are_cut(lists: DataFrame) -> bool:
     """Whether a table of similarity lists was made by this module."""
-    return "goes_on_to" in lists.columns
+    return "is_full" in lists.columns
 
 
 def meet_recents(triggers: DataFrame, seen: DataFrame, lists: DataFrame) -> DataFrame:
     """Each user's candidates once per recent ``rating``, with the cosine of the two movies as ``similarity``."""
-    movies = lists.select("mid", "features")
+    movies = lists.select("mid", "features", "threshold")
     chosen = _candidates(triggers.select("uid", "trigger_mid"), seen, lists).join(movies, "mid")
     recents = triggers.select("uid", F.inline(F.arrays_zip("recent_mids", "ratings")).alias("mid", "rating"))
     recents = recents.join(movies, "mid").select("uid", "rating", F.col("features").alias("recent"))
     # A user has at most twenty rows on either side.
     pairs = spread(chosen, "uid").join(spread(recents, "uid"), "uid")
-    return pairs.select("uid", "mid", "rating", vectors.cosine("features", "recent").alias("similarity"))
+    pairs = pairs.select("uid", "mid", "rating", "threshold", vectors.cosine("features", "recent").alias("similarity"))
+    return pairs.where(F.col("similarity") > F.col("threshold"))
 
 
 def _candidates(triggers: DataFrame, seen: DataFrame, lists: DataFrame) -> DataFrame:
     """The ``uid, mid`` that whole lists would give. Users who exhaust a cut list search the vectors instead."""
     chosen = candidates.for_users(triggers, seen, lists)
     listed = checkpoint(candidates.candidate_rows(chosen, "uid").drop("similarity"))
-    cut = lists.where(F.isnotnull("goes_on_to")).select(F.col("mid").alias("trigger_mid"), "features", "goes_on_to")
+    cut = lists.where("is_full").select(F.col("mid").alias("trigger_mid"), "features", "threshold")
     wanting = triggers.join(listed.where(F.col("pos") == CANDIDATES), "uid", "left_anti").join(cut, "trigger_mid")
     wanting = checkpoint(wanting.withColumnRenamed("uid", "id"))
     if wanting.isEmpty():
@@ -55,5 +56,5 @@ def _candidates(triggers: DataFrame, seen: DataFrame, lists: DataFrame) -> DataF
     match = vectors.cosine_match(above=None, limit=CANDIDATES)
     nearest = vectors.exact_matches(wanting.select("id", "features"), lists, match, excluded)
     best = vectors.match_rows(nearest).join(wanting, "id")
-    found = best.where(F.col("score") > F.col("goes_on_to")).select(F.col("id").alias("uid"), "mid")
+    found = best.where(F.col("score") > F.col("threshold")).select(F.col("id").alias("uid"), "mid")
     return listed.drop("pos").join(wanting.select(F.col("id").alias("uid")), "uid", "left_anti").union(found)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from matinee.operators import blend, content, serving, tags, vectors
 from matinee.plans import statistics
-from matinee.plans.serving import online_lists, publish_guess_lists, publish_movie_pages, publish_shelves
+from matinee.plans.online import online_lists
+from matinee.plans.serving import publish_guess_lists, publish_movie_pages, publish_shelves
 from matinee.session import checkpoint
 from matinee.sources.warehouse import Warehouse, read_tables
 

@@ -52,11 +52,11 @@ class Table:
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The current rows. With a key, a changed row displaces all stored rows of that key."""
-        stored = spark.read.schema(self.schema).parquet(*([self.stored] if self.stored else []))
+        stored = spark.read.schema(self.schema).parquet(self.stored) if self.stored else None
         if not self.changes:
             return stored
         changed = self.changed_rows(spark, self.changes).drop(VERSION)
-        if not self.stored:
+        if stored is None:
             return changed
         if self.key:
             stored = stored.join(self._all_versions(spark, self.changes), self.key, "left_anti")
@@ -112,7 +112,7 @@ class Warehouse:
     def read(self, name: str, or_empty: str | None = None) -> DataFrame:
         """A table's rows. If ``or_empty`` gives a schema, a table not yet written reads as empty."""
         if or_empty is not None and self.find(name) is None:
-            return Table(or_empty).rows(self.spark).limit(0)
+            return self.spark.createDataFrame([], or_empty).limit(0)
         return self.table(name).rows(self.spark)
 
     def create_views(self) -> None:

@@ -1,5 +1,7 @@
 """Searches among latent vectors, against scoring every pair."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from matinee.kernels.arrays import list_dots
 from matinee.operators import approximate, vectors
 from matinee.operators.ranking import from_lists
 from matinee.queries import factors, factors_sql
-from tests.support import arrow_table, assert_same_rows, data_folder, frame, ranked, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, cosine, data_folder, frame, ranked, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -88,3 +90,16 @@ def test_approximate_lists_reach_their_recall_on_vectors_without_structure():
 
     best = np.argsort(-users @ movies.T)[:, :20]
     assert sum(mid in best[uid] for uid, _, mid, _ in rows_of(from_lists(lists, "movies", "uid"))) >= 0.93 * best.size
+
+
+@pytest.mark.parametrize("n_kinds", [1, 200])
+def test_approximate_pairs_among_zero_vectors_and_a_crowd_of_copies(monkeypatch, n_kinds):
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 60)
+    kinds = np.random.default_rng(0).normal(size=(n_kinds, 8)).astype(np.float32)
+    movies = [*kinds, *[kinds[0]] * 100]
+    rows = [*enumerate(movies), (-1, [0.0] * 8), (-2, [0.0] * 8)]
+    found = {row[:2]: row[2] for row in rows_of(approximate.similar_pairs(frame(rows, "movie_factors")))}
+
+    cosines = {(a, b): cosine(movies[a], movies[b]) for a, b in permutations(range(len(movies)), 2)}
+    exact = {pair: score for pair, score in cosines.items() if score > 0.6}
+    assert found == pytest.approx({pair: exact[pair] for pair in found}) and len(found) >= 0.98 * len(exact)
