@@ -43,10 +43,12 @@ def half_star_bin(score: Column) -> Column:
 
 def name_hash(name: Column) -> Column:
     """The web tier's user id: ``h = 31 * h + unit`` over UTF-16 code units, as signed 32 bits."""
-    units = F.regexp_extract_all(F.hex(F.encode(name, "UTF-16BE")), F.lit(".{4}"), 0)
-    return F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda state, unit: (state * 31 + F.conv(unit, 16, 10).cast("bigint")) % 2**32,
-        lambda state: ((state + 2**31) % 2**32 - 2**31).cast("int"),
-    )
+
+    def add_character(state: Column, character: Column) -> Column:
+        code = F.ascii(character)
+        # A character beyond U+FFFF is a pair of surrogates.
+        high, low = 0xD800 + F.shiftright(code - 0x10000, 10), 0xDC00 + code % 0x400
+        return F.when(code <= 0xFFFF, state * 31 + code).otherwise((state * 31 + high) * 31 + low) % 2**32
+
+    unsigned = F.aggregate(F.split(name, ""), F.lit(0).cast("bigint"), add_character)
+    return ((unsigned + 2**31) % 2**32 - 2**31).cast("int")

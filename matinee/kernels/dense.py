@@ -23,9 +23,10 @@ from matinee.kernels.arrays import (
     unit_rows,
 )
 
-QUERIES_PER_PASS = 2048
-MOVIES_PER_PRODUCT = 1024
+QUERIES_PER_PASS = 1000
+MOVIES_PER_PRODUCT = 4096
 PAIRS_PER_RESCORE = 8192
+FEWEST_GROUPS = 128
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -112,35 +113,42 @@ def _screen(queries: pa.Table, vectors: np.ndarray, tile: _Movies, match: Match)
     for start, end in tile.runs:
         asking = asks_for[tile.cells[start]]
         rows = np.flatnonzero(asking)
-        scores = coarse[rows] @ tile.coarse[start:end].T
+        scores, layered = _products(tile.coarse[start:end], coarse[rows], max(FEWEST_GROUPS, 4 * best.shape[1]))
         banned = np.arange(*np.searchsorted(banned_columns, [start, end]))
         banned = banned[asking[banned_rows[banned]]]
-        scores[np.searchsorted(rows, banned_rows[banned]), banned_columns[banned] - start] = -np.inf
+        scores[banned_columns[banned] - start, np.searchsorted(rows, banned_rows[banned])] = -np.inf
+        # The only pass over all scores. A group of movies is looked at again only if its peak passes.
+        peaks = layered.max(axis=0).T
         if match.limit is not None:
-            best[rows] = _keep_highest(best[rows], scores)
+            # The lowest of a query's highest peaks is a lower bound for the last score of its list.
+            best[rows] = np.partition(np.hstack([best[rows], peaks]), -match.limit, axis=1)[:, -match.limit :]
             cut[rows] = np.maximum(cut[rows], best[rows, 0] - margin[rows])
-        local, columns = np.divmod(np.flatnonzero(scores >= cut[rows, None]), end - start)
+        local, columns = _passing(layered, peaks, cut[rows])
         if match.limit is None:
             yield rows[local], columns + start
         else:
-            held.append((rows[local], columns + start, scores[local, columns]))
+            held.append((rows[local], columns + start, scores[columns, local]))
     if held:
         rows, columns, scores = map(np.concatenate, zip(*held))
         still_in = scores >= cut[rows]
         yield rows[still_in], columns[still_in]
 
 
-def _keep_highest(best: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Update each row's highest known scores, the lowest of them first.
+def _products(movies: np.ndarray, queries: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The scores by movie and query, and a view of them by layer, group of movies and query."""
+    groups = min(groups, len(movies))
+    layers = -(-len(movies) // groups)
+    scores = np.empty((layers * groups, len(queries)), dtype=np.float32)
+    np.matmul(movies, queries.T, out=scores[: len(movies)])
+    scores[len(movies) :] = -np.inf
+    return scores, scores.reshape(layers, groups, len(queries))
 
-    Only the maximum of each group of columns competes. That is much cheaper than ranking all
-    scores, and the lowest kept score is still a lower bound for the true one.
-    """
-    limit = best.shape[1]
-    groups = 4 * limit
-    if depth := scores.shape[1] // groups:
-        scores = scores[:, : depth * groups].reshape(len(scores), depth, groups).max(axis=1)
-    return np.partition(np.hstack([best, scores]), -limit, axis=1)[:, -limit:]
+
+def _passing(layered: np.ndarray, peaks: np.ndarray, cut: np.ndarray) -> Pairs:
+    """The (query, movie) whose score reaches the query's ``cut``, ordered by query."""
+    queries, groups = np.nonzero(peaks >= cut[:, None])
+    found, layers = np.nonzero(layered[:, groups, queries].T >= cut[queries, None])
+    return queries[found], layers * layered.shape[1] + groups[found]
 
 
 def _asked_cells(queries: pa.Table, n_cells: int) -> np.ndarray:

@@ -7,6 +7,7 @@ from matinee.functions.lists import collect_in_order
 from matinee.functions.numbers import name_hash
 from matinee.functions.text import split_fields
 from matinee.operators.skew import lookup
+from matinee.session import checkpoint
 
 CALL_COLUMNS = ("action_id", "kind", "username", "arg", "ts")
 JUDGED_CALL_SCHEMA = "action_id bigint, kind string, username string, arg string, ts bigint, outcome string"
@@ -77,6 +78,6 @@ def apply_account_calls(accounts: DataFrame, judged: DataFrame) -> DataFrame:
 
 def shared_name_hashes(accounts: DataFrame) -> DataFrame:
     """Each account's ``name_hash`` and how many accounts, itself included, have that hash."""
-    hashed = accounts.select("username", name_hash(F.col("username")).alias("name_hash"))
+    hashed = checkpoint(accounts.select("username", name_hash(F.col("username")).alias("name_hash")))
     sharing = hashed.groupBy("name_hash").agg(F.count("*").alias("n_sharing"))
     return lookup(hashed, sharing, "name_hash").select("username", "name_hash", "n_sharing")

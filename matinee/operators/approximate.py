@@ -44,8 +44,7 @@ def user_lists(
 ) -> DataFrame:
     """Each user's best ``movies`` with a score above 0, of which about the share ``recall`` is found."""
     users = user_factors.select(F.col("uid").alias("id"), "features")
-    found = likely_matches(users, movie_factors, vectors.positive_match(limit), recall, seed)
-    return vectors.merge_lists(found, limit).toDF("uid", "movies")
+    return likely_matches(users, movie_factors, vectors.positive_match(limit), recall, seed).toDF("uid", "movies")
 
 
 def similar_pairs(
@@ -64,7 +63,7 @@ def similar_pairs(
 
 
 def likely_matches(queries: DataFrame, movies: DataFrame, match: Match, recall: float, seed: int) -> DataFrame:
-    """About the share ``recall`` of the exact ``matches``, in one or more rows per query ``id``."""
+    """About the share ``recall`` of what ``vectors.exact_matches`` finds, in the same shape."""
     spark = queries.sparkSession
     n_queries, n_movies = queries.count(), movies.count()
     if n_queries == 0 or n_movies == 0:
@@ -86,7 +85,7 @@ def likely_matches(queries: DataFrame, movies: DataFrame, match: Match, recall:
     placed_movies = _place(movies.select("mid", "features"), "mid", seed, routes.place_movies, placement)
     tile = F.explode(F.sequence("first_tile", "last_tile")).alias("tile")
     placed_movies = placed_movies.select("mid", "features", "cell", tile)
-    return vectors.match_tiles(placed_queries, placed_movies, routes.n_tiles, match)
+    return vectors.match_tiles(placed_queries, placed_movies, routes.n_tiles, n_blocks, match)
 
 
 def _visits_for(recall: float, cells: Cells, asked: DataFrame, movies: DataFrame, match: Match) -> int:

@@ -17,11 +17,9 @@ def delivered_movies(rows: DataFrame) -> DataFrame:
 
 def merge_movies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The catalogue after delivered movies replace stored ones whole, with each movie's ``outcome``."""
-    old = stored.select("mid", F.struct(*MOVIE_COLUMNS).alias("old"))
-    new = delivered.select("mid", F.struct(*MOVIE_COLUMNS).alias("new"))
-    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
-    merged = old.join(new, "mid", "full").select(F.coalesce("new", "old").alias("movie"), outcome.alias("outcome"))
-    return merged.select("movie.*", "outcome")
+    kept = stored.join(delivered, "mid", "left_anti").select(*MOVIE_COLUMNS, F.lit("kept").alias("outcome"))
+    replacing = stored.select("mid", F.lit("replaced").alias("outcome"))
+    return kept.unionByName(delivered.join(replacing, "mid", "left").fillna({"outcome": "inserted"}))
 
 
 def without_removed(table: DataFrame, actions: DataFrame, kind: str, key: Sequence[str]) -> DataFrame:

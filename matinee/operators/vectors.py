@@ -39,7 +39,7 @@ def similar_movies(
 ) -> DataFrame:
     """Each movie's ``neighbors`` by cosine: all ``above`` a threshold, the best ``limit``, or both."""
     found = exact_matches(movies_as_queries(movie_factors), movie_factors, cosine_match(above, limit))
-    return (merge_lists(found, None) if limit is None else found).toDF("mid", "neighbors")
+    return (_merge_lists(found, None) if limit is None else found).toDF("mid", "neighbors")
 
 
 def positive_match(limit: int) -> Match:
@@ -76,13 +76,8 @@ def exact_matches(queries: DataFrame, movies: DataFrame, match: Match, excluded:
     queries = queries.withColumn("tile", block_of("id", query_blocks) * movie_blocks + F.col("movie_block"))
     movies = movies.select("mid", "features", every_block(query_blocks).alias("query_block"))
     movies = movies.withColumn("tile", F.col("query_block") * movie_blocks + block_of("mid", movie_blocks))
-    found = match_tiles(queries.drop("movie_block"), movies.drop("query_block"), query_blocks * movie_blocks, match)
-    return found if match.limit is None or movie_blocks == 1 else merge_lists(found, match.limit)
-
-
-def merge_lists(found: DataFrame, limit: int | None) -> DataFrame:
-    """Merge the ``matches`` that several tiles found for one ``id``."""
-    return to_lists(match_rows(found), "id", "matches", limit)
+    n_tiles = query_blocks * movie_blocks
+    return match_tiles(queries.drop("movie_block"), movies.drop("query_block"), n_tiles, movie_blocks, match)
 
 
 def match_rows(lists: DataFrame) -> DataFrame:
@@ -90,9 +85,13 @@ def match_rows(lists: DataFrame) -> DataFrame:
     return lists.select("id", F.inline("matches"))
 
 
-def match_tiles(queries: DataFrame, movies: DataFrame, n_tiles: int, match: Match) -> DataFrame:
-    """The lists of ``matches`` between the queries and movies that were given the same ``tile``."""
-    return map_tile_pairs(queries, movies, n_tiles, partial(match_tile, match=match), MATCHES_SCHEMA)
+def match_tiles(queries: DataFrame, movies: DataFrame, n_tiles: int, movie_blocks: int, match: Match) -> DataFrame:
+    """The ``matches`` between the queries and movies that were given the same ``tile``.
+
+    A query is in at most one tile per block of movies. With a limit, its lists from these are merged.
+    """
+    found = map_tile_pairs(queries, movies, n_tiles, partial(match_tile, match=match), MATCHES_SCHEMA)
+    return found if match.limit is None or movie_blocks == 1 else _merge_lists(found, match.limit)
 
 
 def dot(left: str, right: str) -> Column:
@@ -115,3 +114,7 @@ def cosine(left: str, right: str) -> Column:
 
     # Keeps a filter on the result from computing it a second time.
     return cosine_of.asNondeterministic()(left, right)
+
+
+def _merge_lists(found: DataFrame, limit: int | None) -> DataFrame:
+    return to_lists(match_rows(found), "id", "matches", limit)

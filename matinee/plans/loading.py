@@ -6,6 +6,7 @@ Each reads the text files in the folder ``delivery`` or, without one, the table
 from pyspark.sql import DataFrame
 
 from matinee.operators import catalog, parsing, tags
+from matinee.session import checkpoint
 from matinee.sources.delivery import KINDS, read_delivery
 from matinee.sources.layout import sorted_by
 from matinee.sources.warehouse import Release, Warehouse
@@ -63,7 +64,7 @@ def import_strictly(warehouse: Warehouse, *, delivery: str | None = None, number
 def merge_catalog(warehouse: Warehouse, *, delivery: str | None = None, numbered: bool = False) -> None:
     """Upsert delivered movies into the catalogue; ``catalog_outcomes`` tells what happened to each."""
     lines = delivered_lines(warehouse, delivery, numbered, ("movies",))
-    delivered = catalog.delivered_movies(parsing.accepted_rows(lines, "movies"))
+    delivered = checkpoint(catalog.delivered_movies(parsing.accepted_rows(lines, "movies")))
     merged = catalog.merge_movies(warehouse.read("movies"), delivered)
     warehouse.publish(
         movies=merged.drop("outcome").sortWithinPartitions("mid"),

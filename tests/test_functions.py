@@ -53,6 +53,7 @@ def test_half_stars_round_up():
 
 def test_name_hash_wraps_and_counts_code_units():
     cases = {"": 0, "Aa": 2112, "BB": 2112, "movie_user": -1829411974, "😀": 0xD83D * 31 + 0xDE00}
+    cases |= {"é\n": 0xE9 * 31 + 10, "a😀\x00": ((97 * 31 + 0xD83D) * 31 + 0xDE00) * 31}
     assert apply(numbers.name_hash, cases) == cases
 
 

@@ -31,6 +31,7 @@ def test_results_do_not_depend_on_the_block_size(spark, odd_folder, monkeypatch,
 def test_screening_loses_no_match_among_near_ties_and_copies(monkeypatch, seed):
     monkeypatch.setattr(dense, "MOVIES_PER_PRODUCT", 100)
     monkeypatch.setattr(dense, "QUERIES_PER_PASS", 7)
+    monkeypatch.setattr(dense, "FEWEST_GROUPS", 23)
     random = np.random.default_rng(seed)
     kinds = random.normal(size=(12, 16)) * random.choice([1e-3, 1, 30], size=(12, 1))
     wobble = 1 + random.choice([0, 0, 2e-7], size=(400, 1)) * random.normal(size=(400, 16))
