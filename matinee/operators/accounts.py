@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.functions.lists import collect_in_order
 from matinee.functions.numbers import name_hash
 from matinee.functions.text import split_fields
-from matinee.operators.skew import lookup
+from matinee.operators.skew import lookup, spread
 from matinee.session import checkpoint
 
 CALL_COLUMNS = ("action_id", "kind", "username", "arg", "ts")
@@ -78,6 +78,7 @@ def apply_account_calls(accounts: DataFrame, judged: DataFrame) -> DataFrame:
 
 def shared_name_hashes(accounts: DataFrame) -> DataFrame:
     """Each account's ``name_hash`` and how many accounts, itself included, have that hash."""
-    hashed = checkpoint(accounts.select("username", name_hash(F.col("username")).alias("name_hash")))
+    names = spread(accounts.select("username"), "username")
+    hashed = checkpoint(names.withColumn("name_hash", name_hash(F.col("username"))))
     sharing = hashed.groupBy("name_hash").agg(F.count("*").alias("n_sharing"))
     return lookup(hashed, sharing, "name_hash").select("username", "name_hash", "n_sharing")

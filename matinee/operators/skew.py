@@ -25,7 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal few rows over all tasks, by ``keys`` that none crowd on, before a step that multiplies them."""
+    """Deal rows over all tasks, by ``keys`` that they do not crowd on, before a step that costs much per row."""
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
