@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee import schemas
 from matinee.session import scratch_folder
@@ -35,6 +36,10 @@ CONCURRENT_WRITES = 8
 VERSION = "_version"
 
 
+class WriteConflict(RuntimeError):
+    """Another job committed a table while this one was writing it. Nothing was published."""
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table's rows are: the ``stored`` folder, then ``changes`` as (folder, times merged)."""
@@ -138,7 +143,7 @@ class Warehouse:
         while True:
             latest = self._latest_commit()
             if overtaken := [name for name in tables if latest["tables"].get(name) != before.get(name)]:
-                raise RuntimeError(f"another job has changed {overtaken} in the meantime; nothing was published")
+                raise WriteConflict(f"another job has changed {overtaken} in the meantime")
             commit = {
                 "number": latest["number"] + 1,
                 "tables": latest["tables"] | tables,
@@ -237,6 +242,8 @@ class Release:
         table = self.warehouse.find(name) or Table(schema)
         if table.changes and table.key != key:
             raise ValueError(f"table {name!r} is changed by key {table.key}, not {key}")
+        if missing := set(StructType.fromDDL(table.schema).names) - set(rows.columns):
+            raise ValueError(f"the rows for table {name!r} lack its columns {sorted(missing)}")
 
         def write() -> Table:
             version = table.version + 1

@@ -3,8 +3,11 @@
 import math
 import random
 
+import pytest
+
 from matinee.operators import fuzzy, search
-from matinee.plans.search import publish_search_index
+from matinee.operators.text_index import TextIndex, catalogue_postings
+from matinee.plans.search import publish_search_index, search_index
 from matinee.queries import search_sql
 from matinee.queries.search import more_like_this, search_bm25, search_term_stats
 from tests.support import assert_same_rows, frame, run_sql, write_tables
@@ -40,6 +43,23 @@ def test_a_published_index_in_many_shards_gives_the_same_answers(spark, warehous
     assert_same_rows(more_like_this(spark, published), run_sql(odd_folder, search_sql.MORE_LIKE_THIS))
 
 
+@pytest.mark.parametrize("limit", [1, 4])
+def test_shards_that_skip_hopeless_queries_lose_none_of_the_best(warehouse, odd_folder, monkeypatch, limit):
+    monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 40)
+    found = search.search(warehouse.read("search_requests"), search_index(warehouse, search.SEARCH_FIELDS), limit)
+    assert_same_rows(found, run_sql(odd_folder, f"SELECT * FROM ({search_sql.SEARCH_BM25}) WHERE pos <= {limit}"))
+
+
+def test_a_common_word_does_not_make_every_shard_answer(monkeypatch):
+    monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 20)
+    movies = frame([(mid, "the ghost" if mid < 3 else "the end") for mid in range(200)], "movies")
+    index = TextIndex.of(catalogue_postings(movies, ["title"]))
+    asks = [(1, "title", "the", 0.1, 1), (1, "title", "ghost", 4.0, 1)]
+    schema = "query_id bigint, field_name string, term string, boost double, required int"
+
+    assert_same_rows(search.best_per_field(frame(asks, schema), index, 3), [(1, mid, 4.1) for mid in range(3)])
+
+
 def test_of_more_equal_matches_than_fit_the_lowest_ids_win(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 200)
     movies = [(mid, "same same") for mid in range(400, 0, -1)]

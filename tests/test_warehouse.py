@@ -10,7 +10,7 @@ from matinee.plans import tables
 from matinee.sources import layout
 from matinee.sources import warehouse as warehouse_module
 from matinee.sources.layout import Keys
-from matinee.sources.warehouse import Warehouse
+from matinee.sources.warehouse import Warehouse, WriteConflict
 from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of
 
 
@@ -55,6 +55,11 @@ def test_an_upsert_displaces_all_stored_rows_of_its_key(warehouse):
     assert rows_of(warehouse.read("notes")) == [(1, "c"), (2, "b"), (2, "b"), (3, None)]
 
 
+def test_a_change_cannot_make_stored_columns_disappear(warehouse):
+    with pytest.raises(ValueError, match="'ts'"), warehouse.release() as release:
+        release.append("ratings", warehouse.read("ratings").drop("ts"))
+
+
 def test_many_upserts_leave_few_folders_and_compact_to_one(warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 2)
     for number in range(5):
@@ -75,7 +80,7 @@ def test_jobs_that_write_different_tables_keep_each_others_work(spark, warehouse
 
 
 def test_the_later_of_two_writers_of_one_table_fails(spark, warehouse):
-    with pytest.raises(RuntimeError, match="another job"), warehouse.release() as release:
+    with pytest.raises(WriteConflict, match="notes"), warehouse.release() as release:
         release.replace("notes", notes((1, "late")))
         Warehouse(spark, warehouse.folder.path).publish(notes=notes((1, "early")))
 
