@@ -61,6 +61,17 @@ class Words:
     ends: np.ndarray
     offsets: np.ndarray
 
+    def to_arrow(self) -> pa.ListArray:
+        """Each text's words as a list of byte strings."""
+        bounds = np.append(np.column_stack([self.starts, self.ends]).ravel(), len(self.data))
+        words = Texts(self.data, bounds).to_arrow().take(2 * np.arange(len(self.starts)))
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), words)
+
+    def keep(self, wanted: np.ndarray) -> "Words":
+        """The same texts with only the ``wanted`` words."""
+        kept = np.flatnonzero(wanted)
+        return Words(self.data, self.starts[kept], self.ends[kept], np.searchsorted(kept, self.offsets))
+
     def fingerprints(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word. Different seeds give independent hashes."""
         eights = eight_bytes(self.data)

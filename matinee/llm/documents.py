@@ -17,6 +17,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def one_in(folds: int) -> Column:
+    """A stable choice of one in ``folds`` documents by ``doc_id``, to hold out from training; never a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
 def texts(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null.
 

@@ -1,6 +1,6 @@
 """Packing encoded documents into training sequences without cutting any that would fit.
 
-``cut_pieces`` cuts only the documents that are longer than a sequence. ``pack`` counts the pieces by length,
+``document_pieces`` cuts only the documents that are longer than a sequence. ``pack`` counts the pieces by length,
 has the genetic algorithm plan the sequences of the whole corpus from these counts, and deals the pieces into
 the planned slots. ``assemble`` joins their ids.
 """
@@ -8,11 +8,12 @@ the planned slots. ``assemble`` joins their ids.
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.bpe import ID_BYTES, id_count
+from matinee.llm.bpe import ID_BYTES, encode, id_count
 from matinee.llm.genetic_packing import Evolution, Packing, evolve_packing
+from matinee.llm.vocabulary import Vocabulary
 from matinee.operators.skew import rows_before
 from matinee.session import checkpoint
 
@@ -21,16 +22,16 @@ SEQUENCE_TOKENS = 1024
 SLOTS = "slot_length bigint, first bigint, until bigint, each bigint, first_sequence bigint, first_offset bigint"
 
 
-def cut_pieces(encoded: DataFrame, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """From ``doc_id, ids``, per piece: ``doc_id, piece, start, length, ids``.
+def document_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Encode the documents and give, per piece, ``doc_id, piece, start, length, ids``.
 
-    Every document ends in ``end_id``, so an empty one is a piece of length 1. A longer one than ``capacity`` is
-    cut into full pieces, of which only the first may be shorter.
+    Every document ends in ``end_id``, so a null or empty one is a piece of length 1. A longer one than
+    ``capacity`` is cut into full pieces, of which only the first may be shorter.
     """
-    ended = encoded.select("doc_id", F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
+    ended = encode(docs, vocabulary).withColumn("ids", F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))))
     count = id_count(F.col("ids"))
 
-    def piece(end, number):
+    def piece(end: Column, number: Column) -> Column:
         length = F.least(end, F.lit(capacity))
         ids = F.substring("ids", ((end - length) * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
         return F.struct(number.alias("piece"), (end - length).alias("start"), length.alias("length"), ids.alias("ids"))

@@ -6,12 +6,23 @@ Where an operator returns texts or ids, these reports hold their digests, which
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm import bpe, exact_dedup, packing, quality, secret_scan
-from matinee.llm.documents import read_documents
+from matinee.llm import (
+    bpe,
+    exact_dedup,
+    lm_scoring,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
+from matinee.llm.documents import one_in, read_documents, read_labels
 from matinee.llm.vocabulary import load_vocabulary
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
-END_OF_DOCUMENT = 2
+END_ID = 2
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -22,8 +33,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    encoded = bpe.encode(read_documents(spark, data_dir), load_vocabulary(PACKING_VOCABULARY))
-    pieces = packing.cut_pieces(encoded, END_OF_DOCUMENT)
+    pieces = packing.document_pieces(read_documents(spark, data_dir), load_vocabulary(PACKING_VOCABULARY), END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -39,6 +49,40 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when only the first occurrence of every 100-byte string stays."""
+    return suffix_dedup.remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models of four fifths of the corpus."""
+    return lm_scoring.score_documents(read_documents(spark, data_dir), held_out=one_in(5))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, linked from a similarity of 0.8."""
+    return near_dedup.near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model that has seen the labels of two thirds of the documents at most."""
+    docs, held_out = read_documents(spark, data_dir), one_in(3)
+    model = toxicity.train(docs, read_labels(spark, data_dir).where(~held_out))
+    return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every run of 35 words that occurs twice is removed."""
+    remainders = substring_dedup.remove_repeated_passages(read_documents(spark, data_dir))
+    return remainders.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, whether it is kept, and the lines that cleaning takes from it."""
     return quality.assess(read_documents(spark, data_dir)).select(
