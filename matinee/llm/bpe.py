@@ -8,8 +8,10 @@ A text of one chunk has no seam, so it is pre-tokenised and encoded where it is
 Ids are held as little-endian unsigned 32-bit numbers in a binary column, as training loaders read them.
 """
 
+import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -21,13 +23,14 @@ from pyspark.sql import functions as F
 
 from matinee.llm.buffers import Texts, text_slices
 from matinee.llm.documents import texts
-from matinee.llm.vocabulary import Vocabulary
+from matinee.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from matinee.operators.skew import spread
 from matinee.session import checkpoint
 
 ID_BYTES = 4
 SLICE_BYTES = 1 << 21
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 19
+BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
 # A match that ends this close to the end of a chunk might have turned out otherwise with the text that follows.
 LOOKAHEAD_CHARS = 4
 
@@ -92,22 +95,51 @@ def id_count(ids: Column) -> Column:
     return (F.length(ids) / ID_BYTES).cast("bigint")
 
 
-def _piece_encoder(vocabulary: Vocabulary) -> Callable[[Iterable[str]], bytes]:
-    """A function from pre-tokens to their ids. It merges the bytes of a frequent pre-token only once."""
-    unsplit = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={})
-    packed = {rank: rank.to_bytes(ID_BYTES, "little") for rank in vocabulary.ranks.values()}
+class _Remembered(dict):
+    """The results of a function, computed on first use. They are forgotten all at once when they get too many."""
 
-    @lru_cache(REMEMBERED_PIECES)
-    def merged(piece: str) -> bytes:
-        return b"".join([packed[rank] for rank in unsplit.encode_ordinary(piece)])
+    def __init__(self, function: Callable[[str], bytes]) -> None:
+        self.function = function
 
-    return lambda pieces: b"".join(map(merged, pieces))
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        self[key] = value = self.function(key)
+        return value
+
+    def joined(self, keys: Iterable[str]) -> bytes:
+        return b"".join(map(self.__getitem__, keys))
+
+
+def _merger(vocabulary: Vocabulary, pattern: str = "(?s).+") -> Callable[[str], bytes]:
+    """A function from a short text to its ids. By default the text is taken as a single pre-token."""
+    encoding = tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return lambda text: array("I", encoding.encode_ordinary(text)).tobytes()
+
+
+def _text_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
+    """A function from a text without seams to its ids.
+
+    The usual pattern always starts a pre-token at a blank before a word. Its texts are cut there, which is far
+    cheaper than matching it, and only words that were not met before are pre-tokenised.
+    """
+    split, pieces = regex.compile(vocabulary.pattern).findall, _Remembered(_merger(vocabulary))
+    if vocabulary.pattern != SPLIT_PATTERN:
+        return lambda text: pieces.joined(split(text))
+    merge = _merger(vocabulary, SPLIT_PATTERN)
+    words = _Remembered(lambda word: merge(" " + word))
+
+    def by_words(text: str) -> bytes:
+        first, *others = BLANK_BEFORE_WORD.split(text)
+        return pieces.joined(split(first)) + words.joined(others)
+
+    return by_words
 
 
 def _encode_texts(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split, encode_pieces = regex.compile(vocabulary.pattern).findall, _piece_encoder(vocabulary)
+    encode_text = _text_encoder(vocabulary)
     for batch in text_slices(batches, SLICE_BYTES):
-        ids = [encode_pieces(split(text, concurrent=False)) for text in batch["text"].to_pylist()]
+        ids = list(map(encode_text, batch["text"].to_pylist()))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
 
@@ -158,7 +190,7 @@ def _stitch(pattern: str, chunks: pa.Table) -> pa.Table:
 
 
 def _encode_stretches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode_pieces = _piece_encoder(vocabulary)
+    encode_pieces = _Remembered(_merger(vocabulary)).joined
 
     def pieces(text: str, lengths: pa.ListScalar) -> list[str]:
         return [text[start:end] for start, end in pairwise(accumulate(lengths.values.to_numpy().tolist(), initial=0))]
