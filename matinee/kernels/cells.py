@@ -1,111 +1,76 @@
-"""Cells of similar movie vectors, and the tiles that each movie and query is sent to."""
+"""Which cells of similar movie vectors a query visits, and the blocks that hold them."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import from_matrix, positions_in_runs, to_matrix, unit_rows
+from matinee.kernels.arrays import SCORE_SCALE, positions_in_runs, run_offsets, to_matrix, unit_rows
 
-REFINEMENTS = 6
-ROWS_PER_PRODUCT = 4096
+QUERIES_PER_PRODUCT = 1024
+
+Choice = Callable[[pa.RecordBatch], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A division of the movie vectors by k-means, and the order in which a query visits it."""
+    """Per cell: the mean of its vectors, how far from it they reach, and their number."""
 
     cosine: bool
-    warp: np.ndarray
-    centres: np.ndarray
     means: np.ndarray
-    shares: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        """Where each cell begins when all are laid end to end. Equal stretches of that line are the blocks."""
+        return np.cumsum(self.sizes) - self.sizes
+
+    def most_promising(self, visits: int, queries: pa.RecordBatch) -> np.ndarray:
+        """For each query and cell, whether it is among the ``visits`` cells whose mean matches best."""
+        promise = self._promise(to_matrix(queries["features"]))
+        last = min(visits, len(self.sizes))
+        return promise >= np.partition(promise, -last, axis=1)[:, [-last]]
+
+    def visits_needed(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For pairs of a query and a cell, how many cells the query must visit to reach that one."""
+        promise = self._promise(queries)
+        return (promise >= np.take_along_axis(promise, cells[:, None], axis=1)).sum(axis=1)
 
-    @classmethod
-    def fit(cls, movies: np.ndarray, queries: np.ndarray, n_cells: int, cosine: bool, seed: int) -> "Cells":
-        """Learn cells from samples of both sides.
+    def within_reach(self, queries: pa.RecordBatch) -> np.ndarray:
+        """For each query and cell, whether a vector within the cell's radius could score the query's ``floor``.
 
-        For dot products, distances are measured by how differently the sampled queries score two
-        movies. A cell's mean then predicts its members' scores far better.
+        A query that brings a ``cell`` of its own leaves out the earlier ones, whose members come to visit it.
         """
-        movies = unit_rows(movies) if cosine else movies.astype(np.float64)
-        warp = np.eye(movies.shape[1])
-        if not cosine:
-            directions = unit_rows(queries)
-            spreads, axes = np.linalg.eigh(directions.T @ directions / len(directions))
-            warp = axes * np.sqrt(spreads.clip(min=0))
-        points = movies @ warp
-        distinct = np.unique(points, axis=0)
-        centres = np.random.default_rng(seed).permutation(distinct)[:n_cells]
-        for _ in range(REFINEMENTS):
-            _, members, sizes = np.unique(_nearest(points, centres), return_inverse=True, return_counts=True)
-            means = np.add.reduceat(movies[np.argsort(members)], np.cumsum(sizes) - sizes) / sizes[:, None]
-            centres = means @ warp
-        return cls(cosine, warp, centres, means, sizes / sizes.sum())
-
-    def of_movies(self, movies: np.ndarray) -> np.ndarray:
-        """The cell of each movie."""
-        return _nearest((unit_rows(movies) if self.cosine else movies) @ self.warp, self.centres)
-
-    def promise(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, how well the cell's mean matches."""
-        return unit_rows(queries) @ (unit_rows(self.means) if self.cosine else self.means).T
-
-    def visits_needed(self, queries: np.ndarray, movies: np.ndarray) -> np.ndarray:
-        """For pairs of a query and a movie, how many cells the query must visit to meet the movie."""
-        promise = self.promise(queries)
-        own = promise[np.arange(len(movies)), self.of_movies(movies)]
-        return (promise >= own[:, None]).sum(axis=1)
-
-
-class Routes:
-    """Which tiles hold which cells, when every query visits its ``visits`` most promising ones.
-
-    The cells are laid end to end and cut into equal blocks, so a crowded cell spans several. Each
-    block gets as many tiles as the queries that visit it need; its movies go to all of them.
-    """
-
-    def __init__(self, cells: Cells, visits: int, n_blocks: int, sample: np.ndarray, tiles_if_all_visit: int):
-        self._cells, self._visits, self._n_blocks = cells, visits, n_blocks
-        self._edges = np.concatenate([[0], np.cumsum(cells.shares)]) * n_blocks
-        _, blocks = self._blocks(self._visited(sample))
-        demand = np.bincount(blocks, minlength=n_blocks) / len(sample)
-        self._tiles = np.ceil(demand * tiles_if_all_visit).clip(min=1).astype(np.int32)
-        self._first_tile = (np.cumsum(self._tiles) - self._tiles).astype(np.int32)
-        self.n_tiles = int(self._tiles.sum())
-
-    def place_movies(self, movies: pa.RecordBatch) -> pa.RecordBatch:
-        """Replace each movie's uniform ``draw`` by its ``cell``, ``first_tile`` and ``last_tile``."""
-        cells = self._cells.of_movies(to_matrix(movies["features"]))
-        block = self._block_at(self._edges[cells] + movies["draw"].to_numpy() * np.diff(self._edges)[cells])
-        placed = movies.drop_columns("draw").append_column("cell", pa.array(cells.astype(np.int32)))
-        placed = placed.append_column("first_tile", pa.array(self._first_tile[block]))
-        return placed.append_column("last_tile", pa.array(self._first_tile[block] + self._tiles[block] - 1))
-
-    def place_queries(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        """Each query once per block it visits, with its ``cells`` and a ``tile`` chosen by its ``draw``."""
-        visited = self._visited(to_matrix(queries["features"]))
-        rows, blocks = self._blocks(visited)
-        tiles = self._first_tile[blocks] + (queries["draw"].to_numpy()[rows] * self._tiles[blocks]).astype(np.int32)
-        placed = queries.drop_columns("draw").append_column("cells", from_matrix(visited))
-        return placed.take(rows).append_column("tile", pa.array(tiles))
-
-    def _visited(self, queries: np.ndarray) -> np.ndarray:
-        best = np.argpartition(-self._cells.promise(queries), self._visits - 1, axis=1)
-        return best[:, : self._visits].astype(np.int32)
-
-    def _blocks(self, visited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (query, block) that the visited cells touch."""
-        first, last = self._block_at(self._edges[visited.ravel()]), self._block_at(self._edges[visited.ravel() + 1])
-        visit = np.repeat(np.arange(len(first)), last - first + 1)
-        pairs = visit // self._visits * self._n_blocks + first[visit] + positions_in_runs(visit)
-        return np.divmod(np.unique(pairs), self._n_blocks)
-
-    def _block_at(self, positions: np.ndarray) -> np.ndarray:
-        return positions.astype(np.int64).clip(max=self._n_blocks - 1)
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_squares = (centres * centres).sum(axis=1) / 2
-    parts = np.array_split(points, 1 + len(points) // ROWS_PER_PRODUCT)
-    return np.concatenate([(part @ centres.T - half_squares).argmax(axis=1) for part in parts])
+        vectors = compared_vectors(queries["features"], self.cosine)
+        best = vectors @ self.means.T + np.outer(np.linalg.norm(vectors, axis=1), self.radii)
+        # Wide enough for rounding, and for scores that tie with the floor at ranking precision.
+        reached = best + (2 + np.abs(best)) / SCORE_SCALE >= queries["floor"].to_numpy()[:, None]
+        if "cell" in queries.column_names:
+            reached &= np.arange(len(self.sizes)) >= queries["cell"].to_numpy()[:, None]
+        return reached
+
+    def route(self, choose: Choice, block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each non-zero query once per ``block`` that holds some of its chosen cells, with those ``cells``."""
+        first, last = self.starts // block_size, (self.starts + self.sizes - 1) // block_size
+        for batch in batches:
+            batch = batch.filter(to_matrix(batch["features"]).any(axis=1))
+            for start in range(0, len(batch), QUERIES_PER_PRODUCT):
+                queries = batch.slice(start, QUERIES_PER_PRODUCT)
+                rows, cells = np.nonzero(choose(queries) & (self.sizes > 0))
+                visit = np.repeat(np.arange(len(rows)), (last - first + 1)[cells])
+                rows, cells, blocks = rows[visit], cells[visit], first[cells[visit]] + positions_in_runs(visit)
+                bounds = run_offsets(rows << 32 | blocks).astype(np.int32)
+                routed = queries.take(rows[bounds[:-1]]).append_column("block", pa.array(blocks[bounds[:-1]], "int32"))
+                yield routed.append_column("cells", pa.ListArray.from_arrays(bounds, cells.astype(np.int32)))
+
+    def _promise(self, queries: np.ndarray) -> np.ndarray:
+        promise = unit_rows(queries) @ (unit_rows(self.means) if self.cosine else self.means).T
+        return np.where(self.sizes > 0, promise, -np.inf)
+
+
+def compared_vectors(features: pa.Array, cosine: bool) -> np.ndarray:
+    """The vectors whose dot products are the scores."""
+    matrix = to_matrix(features)
+    return unit_rows(matrix) if cosine else matrix.astype(np.float64)

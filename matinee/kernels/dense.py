@@ -6,7 +6,7 @@ score does not depend on the tile it was in.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,7 @@ def match_tile(queries: pa.Table, movies: pa.Table, match: Match) -> Iterator[pa
     if match.limit is not None:
         most_excluded = np.diff(flatten(queries["excluded"])[1]).max() if "excluded" in queries.column_names else 0
         movies = _first_copies(movies, match.limit + most_excluded)
+        match = replace(match, limit=min(match.limit, movies.num_rows))
     tile = _Movies(movies, match.cosine, in_cells)
     for start in range(0, queries.num_rows, QUERIES_PER_PASS):
         some = queries.slice(start, QUERIES_PER_PASS)
@@ -70,6 +71,20 @@ def match_tile(queries: pa.Table, movies: pa.Table, match: Match) -> Iterator[pa
             yield pa.record_batch({"id": ids[rows[kept[starts[:-1]]]], "matches": lists})
 
 
+def count_tile(queries: pa.Table, movies: pa.Table, floor: float) -> Iterator[pa.RecordBatch]:
+    """Per query ``id``, the ``count`` of other movies with a cosine above the floor. No pair leaves the task."""
+    queries, movies = _without_zeros(queries), _without_zeros(movies)
+    if queries.num_rows == 0 or movies.num_rows == 0:
+        return
+    mids, others = movies["mid"].to_numpy(), _vectors(movies, cosine=True)
+    for start in range(0, queries.num_rows, QUERIES_PER_PASS):
+        some = queries.slice(start, QUERIES_PER_PASS)
+        ids, vectors = some["id"].to_numpy(), _vectors(some, cosine=True)
+        parts = (slice(first, first + MOVIES_PER_PRODUCT) for first in range(0, len(mids), MOVIES_PER_PRODUCT))
+        counts = sum(((vectors @ others[part].T > floor) & (ids[:, None] != mids[part])).sum(axis=1) for part in parts)
+        yield pa.record_batch({"id": ids, "count": counts})
+
+
 class _Movies:
     """A tile's movies, cut into runs that each lie in one cell and fit one matrix product."""
 

@@ -1,116 +1,76 @@
-"""Approximate search among latent vectors, for when scoring every pair costs too much.
+"""Approximate search among latent vectors, for when an exact one costs too much.
 
 Movies are divided into cells of similar vectors and a query is compared only with its most
-promising cells. How many that takes depends on the data, so it is measured: a sample of queries is
+promising cells. How many that takes depends on the data, so it is measured: some queries are
 answered exactly, and the number of cells that would have found the wanted share of those answers is
 used for all. Vectors without any structure thus make the search slow, but not wrong. Scores are
 always the true ones.
 """
 
-import math
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import uniform_draw
 from matinee.kernels.arrays import to_matrix
-from matinee.kernels.cells import Cells, Routes
 from matinee.kernels.dense import Match
 from matinee.operators import vectors
+from matinee.operators.cells import Division, divide
 from matinee.operators.skew import lookup
-from matinee.operators.tiles import blocks_for
-from matinee.session import task_slots
 
-# These bound the two samples that are collected, and the cells that are sent to every task.
-MOST_CELLS = 2048
-SAMPLED_MOVIES_PER_CELL = 32
-SAMPLED_QUERIES = 1000
 
-# With fewer exact answers than this the sample proves nothing, and all cells are visited.
-FEWEST_ANSWERS = 200
+@dataclass(frozen=True)
+class Effort:
+    """The share of the exact answers to find, the number of queries it is measured on, and the movies per cell."""
+
+    recall: float = 0.95
+    measured_queries: int = 1000
+    cell_size: int | None = None
+    seed: int = 0
 
 
 def user_lists(
-    user_factors: DataFrame,
-    movie_factors: DataFrame,
-    limit: int = vectors.USER_LIST_LENGTH,
-    recall: float = 0.95,
-    seed: int = 0,
+    user_factors: DataFrame, movie_factors: DataFrame, limit: int = vectors.USER_LIST_LENGTH, effort: Effort = Effort()
 ) -> DataFrame:
-    """Each user's best ``movies`` with a score above 0, of which about the share ``recall`` is found."""
+    """Most of each user's best ``movies`` with a score above 0."""
     users = user_factors.select(F.col("uid").alias("id"), "features")
-    return likely_matches(users, movie_factors, vectors.positive_match(limit), recall, seed).toDF("uid", "movies")
+    return likely_matches(users, movie_factors, vectors.positive_match(limit), effort).toDF("uid", "movies")
 
 
 def similar_pairs(
-    movie_factors: DataFrame, above: float = vectors.SIMILAR_ABOVE, recall: float = 0.99, seed: int = 0
+    movie_factors: DataFrame, above: float = vectors.SIMILAR_ABOVE, effort: Effort = Effort(recall=0.99)
 ) -> DataFrame:
     """Nearly all ``mid, similar_mid, score`` with a cosine above the threshold, each in both directions."""
-    queries = vectors.movies_as_queries(movie_factors)
-    matches = vectors.match_rows(likely_matches(queries, movie_factors, vectors.cosine_match(above), recall, seed))
-    low, high = F.least("id", "mid").alias("low"), F.greatest("id", "mid").alias("high")
-    pairs = matches.groupBy(low, high).agg(F.max("score").alias("score"))
-    ways = F.array(
-        F.struct(F.col("low").alias("mid"), F.col("high").alias("similar_mid")),
-        F.struct(F.col("high").alias("mid"), F.col("low").alias("similar_mid")),
-    )
-    return pairs.select(F.inline(ways), "score")
-
-
-def likely_matches(queries: DataFrame, movies: DataFrame, match: Match, recall: float, seed: int) -> DataFrame:
-    """About the share ``recall`` of what ``vectors.exact_matches`` finds, in the same shape."""
-    spark = queries.sparkSession
-    n_queries, n_movies = queries.count(), movies.count()
-    if n_queries == 0 or n_movies == 0:
-        return vectors.exact_matches(queries, movies, match)
-
-    n_cells = min(MOST_CELLS, 2 * math.isqrt(n_movies))
-    asked = queries.where(uniform_draw(seed, "id") < SAMPLED_QUERIES / n_queries)
-    sampled_movies = movies.where(uniform_draw(seed + 1, "mid") < n_cells * SAMPLED_MOVIES_PER_CELL / n_movies)
-    query_sample = _collect_vectors(asked, "id", 2 * SAMPLED_QUERIES)
-    movie_sample = _collect_vectors(sampled_movies, "mid", 2 * n_cells * SAMPLED_MOVIES_PER_CELL)
-    cells = Cells.fit(movie_sample, query_sample, n_cells, match.cosine, seed)
-    visits = _visits_for(recall, cells, asked, movies, match)
-
-    n_blocks = blocks_for(n_movies, vectors.VECTORS_PER_BLOCK)
-    tiles_per_block = max(blocks_for(n_queries, vectors.VECTORS_PER_BLOCK), blocks_for(task_slots(spark), n_blocks))
-    routes = Routes(cells, visits, n_blocks, query_sample, tiles_per_block)
-    placed_queries = _place(queries, "id", seed, routes.place_queries, "cells array<int>, tile int")
-    placement = "cell int, first_tile int, last_tile int"
-    placed_movies = _place(movies.select("mid", "features"), "mid", seed, routes.place_movies, placement)
-    tile = F.explode(F.sequence("first_tile", "last_tile")).alias("tile")
-    placed_movies = placed_movies.select("mid", "features", "cell", tile)
-    return vectors.match_tiles(placed_queries, placed_movies, routes.n_tiles, n_blocks, match)
-
-
-def _visits_for(recall: float, cells: Cells, asked: DataFrame, movies: DataFrame, match: Match) -> int:
-    """The fewest cells per query that hold the share ``recall`` of the exact answers to ``asked``."""
+    found = likely_matches(vectors.movies_as_queries(movie_factors), movie_factors, vectors.cosine_match(above), effort)
+    return vectors.both_ways(found).toDF("mid", "similar_mid", "score")
 
-    @F.arrow_udf("bigint")
-    def visits_needed(query: pa.Array, movie: pa.Array) -> pa.Array:
-        return pa.array(cells.visits_needed(to_matrix(query), to_matrix(movie)))
 
-    answers = vectors.match_rows(vectors.exact_matches(asked, movies, match))
-    answers = lookup(answers, movies.select("mid", F.col("features").alias("movie")), "mid").join(asked, "id")
-    # At most one row per cell.
-    counts = sorted(answers.groupBy(visits_needed("features", "movie").alias("visits")).count().collect())
-    found = list(accumulate(count for _, count in counts))
-    if not found or found[-1] < FEWEST_ANSWERS:
-        return len(cells.shares)
-    return next(visits for (visits, _), so_far in zip(counts, found) if so_far >= recall * found[-1])
+def likely_matches(queries: DataFrame, movies: DataFrame, match: Match, effort: Effort) -> DataFrame:
+    """About the wanted share of what ``vectors.exact_matches`` finds, in the same shape."""
+    n_queries = queries.count()
+    if n_queries == 0 or movies.isEmpty():
+        return queries.sparkSession.createDataFrame([], vectors.MATCHES_SCHEMA)
+    division = divide(movies, queries, match.cosine, effort.cell_size, effort.seed)
+    measured = queries.where(uniform_draw(effort.seed, "id") < effort.measured_queries / n_queries)
+    visits = _visits_for(effort.recall, division, measured, match)
+    return vectors.matches_in_cells(queries, division, partial(division.cells.most_promising, visits), match)
 
 
-def _place(
-    rows: DataFrame, key: str, seed: int, place: Callable[[pa.RecordBatch], pa.RecordBatch], added: str
-) -> DataFrame:
-    drawn = rows.withColumn("draw", uniform_draw(seed + 2, key))
-    return drawn.mapInArrow(partial(map, place), f"{rows.schema.toDDL()}, {added}")
+def _visits_for(recall: float, division: Division, queries: DataFrame, match: Match) -> int:
+    """The fewest cells per query that hold the share ``recall`` of the exact answers to these queries."""
+    cells = division.cells
 
+    @F.arrow_udf("bigint")
+    def visits_needed(query: pa.Array, cell: pa.Array) -> pa.Array:
+        return pa.array(cells.visits_needed(to_matrix(query), cell.to_numpy()))
 
-def _collect_vectors(rows: DataFrame, key: str, most: int) -> np.ndarray:
-    return to_matrix(rows.select(key, "features").limit(most).toArrow().sort_by(key)["features"])
+    answers = vectors.match_rows(vectors.matches_within_reach(queries, division, match))
+    answers = lookup(answers, division.movies.select("mid", "cell"), "mid").join(queries, "id")
+    # At most one row per cell.
+    counts = sorted(answers.groupBy(visits_needed("features", "cell").alias("visits")).count().collect())
+    found = list(accumulate(count for _, count in counts))
+    return next((visits for (visits, _), so_far in zip(counts, found) if so_far >= recall * found[-1]), 1)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from matinee.functions.lists import Order, best_entries, collect_scored_movies
 from matinee.functions.numbers import comparable
 from matinee.functions.reuse import with_fixed
-from matinee.operators.skew import spread
 
 
 def best_first(score: str = "score", tie: str = "mid") -> list[Column]:
@@ -51,12 +50,6 @@ def first_neighbors(lists: DataFrame, limit: int | None = None) -> DataFrame:
     return with_fixed(lists, "neighbors", best_entries("neighbors", limit))
 
 
-def neighbors_of(rows: DataFrame, mid: str, lists: DataFrame, limit: int | None = None) -> DataFrame:
-    """The ``first_neighbors`` of each movie that ``rows`` name in the column ``mid``, each sorted only once."""
-    named = lists.select(F.col("mid").alias(mid), "neighbors").join(rows.select(mid).distinct(), mid, "left_semi")
-    return first_neighbors(spread(named, mid), limit)
-
-
 def neighbor_rows(lists: DataFrame) -> DataFrame:
     """Movies' ordered ``neighbors`` as rows of ``mid, pos, similar_mid, score``."""
     return from_lists(lists, "neighbors", "mid", mid="similar_mid")

@@ -1,7 +1,7 @@
 """Handing tiles of bounded size to the numpy kernels."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,11 @@ def every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
+def entry_of(numbers: Iterable[int], index: str) -> Column:
+    """The number at the place that a column names; null beyond the end."""
+    return F.get(F.expr(f"array({', '.join(f'{number}L' for number in numbers)})"), index)
+
+
 def map_tiles(
     rows: DataFrame, n_tiles: int, kernel: Callable[[Batches], Batches], schema: str, also_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,10 +1,14 @@
 """Exact search among latent vectors: users' best movies and movies' nearest neighbours.
 
-Both sides are dealt into blocks, and one task multiplies one query block with one movie block. A
-task keeps only each query's best matches, so the full matrix of scores is never shuffled or stored.
+One task multiplies one block of queries with one block of movies and keeps only each query's best
+matches, so the full matrix of scores is never shuffled or stored. Movies that fill several blocks are
+first divided into cells of similar vectors. A cell's mean and radius bound every score in it, and a
+query is sent only to the cells that could beat the threshold or the last entry of a provisional list.
 """
 
+from collections.abc import Callable
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,12 +16,17 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import just_above
 from matinee.kernels.arrays import list_dots, row_dots, to_matrix
-from matinee.kernels.dense import Match, match_tile
+from matinee.kernels.cells import Choice
+from matinee.kernels.dense import Match, count_tile, match_tile
+from matinee.operators.cells import Division, divide
 from matinee.operators.ranking import to_lists
-from matinee.operators.tiles import block_of, blocks_for, every_block, map_tile_pairs
-from matinee.session import task_slots
+from matinee.operators.skew import lookup
+from matinee.operators.tiles import Batches, blocks_for, entry_of, map_tile_pairs
+from matinee.session import checkpoint, task_slots
 
 VECTORS_PER_BLOCK = 65_536
+# A provisional list is drawn from about this many times as many movies as it holds.
+PROVISIONAL_CHOICE = 8
 
 USER_LIST_LENGTH = 20
 SIMILAR_ABOVE = 0.6
@@ -37,11 +46,33 @@ def user_lists(
 def similar_movies(
     movie_factors: DataFrame, above: float | None = SIMILAR_ABOVE, limit: int | None = None
 ) -> DataFrame:
-    """Each movie's ``neighbors`` by cosine: all ``above`` a threshold, the best ``limit``, or both."""
-    found = exact_matches(movies_as_queries(movie_factors), movie_factors, cosine_match(above, limit))
+    """Each movie's ``neighbors`` by cosine: all ``above`` a threshold, the best ``limit``, or both.
+
+    Without a limit, two movies of different cells are scored once for both directions.
+    """
+    match = cosine_match(above, limit)
+    if limit is None and movie_factors.count() > VECTORS_PER_BLOCK:
+        division = divide(movie_factors, movie_factors, cosine=True)
+        pairs = both_ways(matches_within_reach(movies_as_queries(division.movies, "cell"), division, match))
+        return to_lists(pairs, "id", "matches").toDF("mid", "neighbors")
+    found = exact_matches(movies_as_queries(movie_factors), movie_factors, match)
     return (_merge_lists(found, None) if limit is None else found).toDF("mid", "neighbors")
 
 
+def similar_counts(movie_factors: DataFrame, above: float = SIMILAR_ABOVE) -> DataFrame:
+    """``mid, n_similar``: the lengths of the whole lists of ``similar_movies``, without making them."""
+    floor = just_above(above)
+    queries, movies = movie_factors.selectExpr("mid AS id", "features"), movie_factors.select("mid", "features")
+    if movies.count() <= VECTORS_PER_BLOCK:
+        queries, movies = _one_block(queries), _one_block(movies)
+    else:
+        division = divide(movies, queries, cosine=True)
+        queries = division.route(queries.withColumn("floor", F.lit(floor)), division.cells.within_reach, VECTORS_PER_BLOCK)
+        movies = division.blocks(VECTORS_PER_BLOCK)
+    counts = _search_blocks(queries, movies, partial(count_tile, floor=floor), "id bigint, count bigint")
+    return counts.groupBy("id").agg(F.sum("count")).toDF("mid", "n_similar").where("n_similar > 0")
+
+
 def positive_match(limit: int) -> Match:
     """The search for the highest predicted scores above 0."""
     return Match(cosine=False, limit=limit, floor=0.0)
@@ -54,9 +85,9 @@ def cosine_match(above: float | None, limit: int | None = None) -> Match:
     return Match(cosine=True, limit=limit, floor=float("-inf") if above is None else just_above(above))
 
 
-def movies_as_queries(movie_factors: DataFrame) -> DataFrame:
+def movies_as_queries(movie_factors: DataFrame, *also: str) -> DataFrame:
     """Movies as queries that do not match themselves."""
-    return movie_factors.select(F.col("mid").alias("id"), "features", F.array("mid").alias("excluded"))
+    return movie_factors.select(F.col("mid").alias("id"), "features", F.array("mid").alias("excluded"), *also)
 
 
 def exact_matches(queries: DataFrame, movies: DataFrame, match: Match, excluded: DataFrame | None = None) -> DataFrame:
@@ -65,19 +96,38 @@ def exact_matches(queries: DataFrame, movies: DataFrame, match: Match, excluded:
     ``excluded`` lists ``id, mid`` pairs to skip. Each reaches only the tile that holds its pair, so
     a user who has rated everything burdens no task with more than one block of ids.
     """
-    movie_blocks = blocks_for(movies.count(), VECTORS_PER_BLOCK)
-    busy_cluster = blocks_for(task_slots(queries.sparkSession), movie_blocks)
-    query_blocks = max(blocks_for(queries.count(), VECTORS_PER_BLOCK), busy_cluster)
+    movies = movies.select("mid", "features")
+    if movies.count() <= VECTORS_PER_BLOCK:
+        return _match_blocks(_one_block(queries), _one_block(movies), match, excluded)
+    return matches_within_reach(queries, divide(movies, queries, match.cosine), match, excluded)
 
-    queries = queries.withColumn("movie_block", every_block(movie_blocks))
-    if excluded is not None:
-        per_block = excluded.groupBy("id", block_of("mid", movie_blocks).alias("movie_block"))
-        queries = queries.join(per_block.agg(F.collect_set("mid").alias("excluded")), ["id", "movie_block"], "left")
-    queries = queries.withColumn("tile", block_of("id", query_blocks) * movie_blocks + F.col("movie_block"))
-    movies = movies.select("mid", "features", every_block(query_blocks).alias("query_block"))
-    movies = movies.withColumn("tile", F.col("query_block") * movie_blocks + block_of("mid", movie_blocks))
-    n_tiles = query_blocks * movie_blocks
-    return match_tiles(queries.drop("movie_block"), movies.drop("query_block"), n_tiles, movie_blocks, match)
+
+def matches_within_reach(
+    queries: DataFrame, division: Division, match: Match, excluded: DataFrame | None = None
+) -> DataFrame:
+    """``exact_matches`` among divided movies."""
+    floored = with_floors(queries, division, match, excluded)
+    return matches_in_cells(floored, division, division.cells.within_reach, match, excluded)
+
+
+def with_floors(queries: DataFrame, division: Division, match: Match, excluded: DataFrame | None = None) -> DataFrame:
+    """Add the ``floor`` that all of a query's matches reach: the threshold, or the end of a full provisional list."""
+    if match.limit is None:
+        return queries.withColumn("floor", F.lit(match.floor))
+    cells = division.cells
+    nearby = partial(cells.most_promising, blocks_for(PROVISIONAL_CHOICE * match.limit, cells.sizes.mean()))
+    provisional = matches_in_cells(queries, division, nearby, match, excluded)
+    floors = provisional.select("id", F.get("matches.score", match.limit - 1).alias("floor"))
+    return checkpoint(queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(match.floor))))
+
+
+def matches_in_cells(
+    queries: DataFrame, division: Division, choose: Choice, match: Match, excluded: DataFrame | None = None
+) -> DataFrame:
+    """Each query's ``matches`` among the cells that are chosen for it."""
+    routed = division.route(queries, choose, VECTORS_PER_BLOCK)
+    found = _match_blocks(routed, division.blocks(VECTORS_PER_BLOCK), match, excluded)
+    return found if match.limit is None else _merge_lists(found, match.limit)
 
 
 def match_rows(lists: DataFrame) -> DataFrame:
@@ -85,13 +135,11 @@ def match_rows(lists: DataFrame) -> DataFrame:
     return lists.select("id", F.inline("matches"))
 
 
-def match_tiles(queries: DataFrame, movies: DataFrame, n_tiles: int, movie_blocks: int, match: Match) -> DataFrame:
-    """The ``matches`` between the queries and movies that were given the same ``tile``.
-
-    A query is in at most one tile per block of movies. With a limit, its lists from these are merged.
-    """
-    found = map_tile_pairs(queries, movies, n_tiles, partial(match_tile, match=match), MATCHES_SCHEMA)
-    return found if match.limit is None or movie_blocks == 1 else _merge_lists(found, match.limit)
+def both_ways(lists: DataFrame) -> DataFrame:
+    """The same for matches between movies, with each pair once in either direction however it was found."""
+    low, high = F.least("id", "mid").alias("low"), F.greatest("id", "mid").alias("high")
+    pairs = match_rows(lists).groupBy(low, high).agg(F.max("score").alias("score"))
+    return pairs.selectExpr("stack(2, low, high, high, low) AS (id, mid)", "score")
 
 
 def dot(left: str, right: str) -> Column:
@@ -116,5 +164,32 @@ def cosine(left: str, right: str) -> Column:
     return cosine_of.asNondeterministic()(left, right)
 
 
+def _one_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", F.lit(0))
+
+
+def _match_blocks(queries: DataFrame, movies: DataFrame, match: Match, excluded: DataFrame | None) -> DataFrame:
+    if excluded is not None:
+        per_block = lookup(excluded, movies.select("mid", "block"), "mid").groupBy("id", "block")
+        queries = queries.join(per_block.agg(F.collect_set("mid").alias("excluded")), ["id", "block"], "left")
+    return _search_blocks(queries, movies, partial(match_tile, match=match), MATCHES_SCHEMA)
+
+
+def _search_blocks(
+    queries: DataFrame, movies: DataFrame, kernel: Callable[[pa.Table, pa.Table], Batches], schema: str
+) -> DataFrame:
+    """Give each ``block`` of movies as many tiles as the queries that visit it fill; none if nobody does."""
+    visitors = dict(queries.groupBy("block").count().collect())
+    busy_cluster = blocks_for(task_slots(queries.sparkSession), max(len(visitors), 1))
+    tiles = [0] * (max(visitors, default=0) + 1)
+    for block, count in visitors.items():
+        tiles[block] = max(blocks_for(count, VECTORS_PER_BLOCK), busy_cluster)
+    first, n_tiles = entry_of(accumulate(tiles, initial=0), "block"), entry_of(tiles, "block")
+    queries = queries.withColumn("tile", (first + F.pmod(F.xxhash64("id"), n_tiles)).cast("int"))
+    every_tile = F.explode(F.sequence(first.cast("int"), (first + n_tiles - 1).cast("int")))
+    movies = movies.where(n_tiles > 0).withColumn("tile", every_tile)
+    return map_tile_pairs(queries.drop("block"), movies.drop("block"), max(sum(tiles), 1), kernel, schema)
+
+
 def _merge_lists(found: DataFrame, limit: int | None) -> DataFrame:
     return to_lists(match_rows(found), "id", "matches", limit)

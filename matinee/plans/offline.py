@@ -5,9 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matinee.operators import als, cut_lists, evaluation, vectors
+from matinee.operators import als, evaluation, vectors
 from matinee.operators.als import ITERATIONS
 from matinee.operators.rating_blocks import Setting
+from matinee.operators.similarities import ModelCosines, Similarities, StoredLists
 from matinee.operators.vectors import SIMILAR_ABOVE, USER_LIST_LENGTH
 from matinee.plans.maintenance import split_ratings
 from matinee.sources.warehouse import Release, Warehouse
@@ -17,8 +18,9 @@ log = logging.getLogger(__name__)
 GRID_RANKS = (50, 100, 200)
 GRID_REGS = (0.0001, 0.001, 0.1)
 
-# The longest list that the site asks for.
-NEIGHBOR_LIST_LENGTH = 100
+TOP_SIMILAR = "top_similar_movies"
+# Holds the threshold while the model's cosines stand in for stored lists.
+MODEL_THRESHOLD = "similarities/model_threshold"
 
 
 def train_model(
@@ -43,20 +45,22 @@ def recommend_offline(
     iterations: int = ITERATIONS,
     seed: int = 0,
     user_limit: int = USER_LIST_LENGTH,
-    neighbor_limit: int | None = NEIGHBOR_LIST_LENGTH,
+    neighbor_limit: int | None = None,
     above: float = SIMILAR_ABOVE,
 ) -> None:
-    """Fit the model and publish its vectors, ``user_lists`` and ``similar_movies`` together.
+    """Fit the model and publish its vectors, ``user_lists`` and its movie similarities together.
 
-    Most learned movie vectors pass the threshold with one another, so a movie's row holds its best
-    ``neighbor_limit`` entries (none means all) and the vector from which the online job derives the rest.
+    From then on, other jobs take similar movies from the vectors, as if every pair ``above`` the threshold were
+    stored. With a ``neighbor_limit``, each movie's best ones are also written to ``top_similar_movies``.
     """
     factors = als.fit(warehouse.read("ratings"), [Setting(rank, reg)], iterations, seed)
     with warehouse.release() as release:
         _write_factors(release, factors)
         users, movies = release.read("user_factors"), release.read("movie_factors")
         release.replace("user_lists", vectors.user_lists(users, movies, user_limit).sortWithinPartitions("uid"))
-        release.replace("similar_movies", _similarity_table(movies, above, neighbor_limit))
+        release.marks[MODEL_THRESHOLD] = above
+        if neighbor_limit is not None:
+            release.replace(TOP_SIMILAR, vectors.similar_movies(movies, above, neighbor_limit).sortWithinPartitions("mid"))
 
 
 def tune_model(
@@ -126,14 +130,34 @@ def publish_user_lists(warehouse: Warehouse, *, limit: int = USER_LIST_LENGTH, u
 
 
 def publish_similar_movies(warehouse: Warehouse, *, above: float = SIMILAR_ABOVE, limit: int | None = None) -> None:
-    """Publish ``similar_movies`` from the stored model. A running online job takes them up by itself."""
-    warehouse.publish(similar_movies=_similarity_table(warehouse.read("movie_factors"), above, limit))
+    """Store the model's whole lists as ``similar_movies``. A running online job takes them up by itself.
+
+    With a ``limit``, the best entries go to ``top_similar_movies`` instead, which no job takes for whole lists.
+    """
+    lists = vectors.similar_movies(warehouse.read("movie_factors"), above, limit).sortWithinPartitions("mid")
+    with warehouse.release() as release:
+        release.replace("similar_movies" if limit is None else TOP_SIMILAR, lists)
+        if limit is None:
+            release.marks[MODEL_THRESHOLD] = None
+
+
+def use_model_similarities(warehouse: Warehouse, *, above: float = SIMILAR_ABOVE) -> None:
+    """Let all jobs take similar movies from the stored model's vectors, without storing any lists."""
+    with warehouse.release() as release:
+        release.marks[MODEL_THRESHOLD] = above
+
+
+def similarities(warehouse: Warehouse) -> Similarities:
+    """The source of movie similarities that was published last."""
+    return versioned_similarities(warehouse)[0]
 
 
-def _similarity_table(movie_factors: DataFrame, above: float, limit: int | None) -> DataFrame:
-    if limit is None:
-        return vectors.similar_movies(movie_factors, above).sortWithinPartitions("mid")
-    return cut_lists.similar_movies(movie_factors, above, limit).sortWithinPartitions("mid")
+def versioned_similarities(warehouse: Warehouse) -> tuple[Similarities, int]:
+    """The same, with the version of the table behind it."""
+    above = warehouse.mark(MODEL_THRESHOLD)
+    table = warehouse.table("similar_movies" if above is None else "movie_factors")
+    rows = table.rows(warehouse.spark)
+    return StoredLists(rows) if above is None else ModelCosines(rows, above), table.version
 
 
 def _write_factors(release: Release, factors: als.Factors) -> None:

@@ -11,7 +11,13 @@ log = logging.getLogger(__name__)
 
 
 def full_refresh(
-    warehouse: Warehouse, *, run: str, delivery: str | None = None, numbered: bool = False, seed: int = 0
+    warehouse: Warehouse,
+    *,
+    run: str,
+    delivery: str | None = None,
+    numbered: bool = False,
+    seed: int = 0,
+    neighbor_limit: int | None = None,
 ) -> list[str]:
     """Run the load, statistics, content and offline jobs in order; returns the names of those it ran.
 
@@ -22,7 +28,7 @@ def full_refresh(
         "load": partial(loading.load_catalog, delivery=delivery, numbered=numbered),
         "statistics": statistics.publish_statistics,
         "content": content.publish_content_similarity,
-        "offline": partial(offline.recommend_offline, seed=seed),
+        "offline": partial(offline.recommend_offline, seed=seed, neighbor_limit=neighbor_limit),
     }
     ran = []
     for name, job in jobs.items():

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from matinee.operators.ranking import from_lists
 from matinee.operators.serving import movie_details
+from matinee.operators.similarities import StoredLists
 from matinee.plans import loading, refresh
+from matinee.plans.offline import similarities
 from matinee.sources.warehouse import Warehouse
 
 
@@ -42,8 +44,8 @@ def refreshed_catalog(warehouse: Warehouse) -> DataFrame:
     """After ``full_refresh``: each movie's tags, statistics, list lengths and number of users it is offered to."""
     documents = warehouse.read("search_documents").select("mid", "title", "tags")
     rows = movie_details(documents, warehouse.read("mean_scores"))
-    for table, name in (("content_neighbors", "n_similar_by_genre"), ("similar_movies", "n_similar_by_taste")):
-        rows = rows.join(warehouse.read(table).select("mid", F.size("neighbors").alias(name)), "mid", "left")
+    for name, similar in (("genre", StoredLists(warehouse.read("content_neighbors"))), ("taste", similarities(warehouse))):
+        rows = rows.join(similar.counts().toDF("mid", f"n_similar_by_{name}"), "mid", "left")
     listed = from_lists(warehouse.read("user_lists"), "movies").groupBy("mid").agg(F.count("*").alias("n_user_lists"))
     return rows.join(listed, "mid", "left").fillna(0)
 

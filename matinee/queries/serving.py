@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import blend, content, serving, tags, vectors
+from matinee.operators.similarities import StoredLists
 from matinee.plans import statistics
+from matinee.plans.offline import similarities
 from matinee.plans.online import online_lists
-from matinee.plans.serving import publish_guess_lists, publish_movie_pages, publish_shelves
+from matinee.plans.serving import publish_guess_lists, publish_movie_pages, publish_shelves, site_sources
 from matinee.session import checkpoint
 from matinee.sources.warehouse import Warehouse, read_tables
 
@@ -94,7 +96,10 @@ def cold_start_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def wish_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six movies per account: from the stored model, else a preferred genre, else the most rated."""
     tables, limit = Warehouse(spark, data_dir), serving.SHELF_LENGTH
-    predicted = vectors.user_lists(tables.read("user_factors"), tables.read("movie_factors"), limit)
+    if tables.find("user_lists"):
+        predicted = tables.read("user_lists")
+    else:
+        predicted = vectors.user_lists(tables.read("user_factors"), tables.read("movie_factors"), limit)
     fallbacks = statistics.genre_top(tables), statistics.mean_scores(tables)
     return serving.lists_with_fallback(tables.read("accounts"), predicted, "model", *fallbacks, limit)
 
@@ -117,6 +122,12 @@ def hybrid_blend_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return blend.blend_merged(LIST_LENGTH, **lists)
 
 
+def site_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered user's 100 best entries of similar movies, more-like-this and the online list, only weighted."""
+    tables = Warehouse(spark, data_dir)
+    return blend.blend(LIST_LENGTH, **site_sources(tables, tables.read("accounts"), LIST_LENGTH))
+
+
 def guess_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's published "you may like" shelf, and the ``source`` it came from."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -129,11 +140,11 @@ def _details(tables: Warehouse) -> DataFrame:
 
 
 def _seeded_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    names = ("rating_events", "similar_movies", "movies", "ratings")
-    events, similar, movies, ratings = read_tables(spark, data_dir, *names)
-    seeds = checkpoint(blend.event_seeds(events))
+    events, movies, ratings = read_tables(spark, data_dir, "rating_events", "movies", "ratings")
+    seeds, similar = checkpoint(blend.event_seeds(events)), similarities(Warehouse(spark, data_dir))
+    by_genre = content.similar_by_genre(movies, limit=LIST_LENGTH, owners=seeds.select(F.col("seed_mid").alias("mid")))
     return {
         "cf": blend.seed_neighbors(seeds, similar, LIST_LENGTH),
-        "content": blend.seed_neighbors(seeds, content.similar_by_genre(movies, limit=LIST_LENGTH), LIST_LENGTH),
+        "content": blend.seed_neighbors(seeds, StoredLists(by_genre), LIST_LENGTH),
         "online": blend.unseen_seed_neighbors(seeds, similar, ratings),
     }

@@ -35,6 +35,8 @@ CONCURRENT_WRITES = 8
 
 VERSION = "_version"
 
+Mark = float | str | None
+
 
 class WriteConflict(RuntimeError):
     """Another job committed a table while this one was writing it. Nothing was published."""
@@ -128,7 +130,7 @@ class Warehouse:
             if table := self.find(name):
                 table.rows(self.spark).createOrReplaceTempView(name)
 
-    def mark(self, name: str) -> int | str | None:
+    def mark(self, name: str) -> Mark:
         """The progress mark last committed under this name."""
         return self._latest_commit()["marks"].get(name)
 
@@ -195,7 +197,7 @@ class Release:
     def __init__(self, warehouse: Warehouse, writers: ThreadPoolExecutor):
         self.warehouse = warehouse
         self.writes: dict[str, Future[Table]] = {}
-        self.marks: dict[str, int | str] = {}
+        self.marks: dict[str, Mark] = {}
         self._writers = writers
 
     def replace(self, name: str, rows: DataFrame) -> None:

@@ -3,8 +3,10 @@
 import math
 from itertools import groupby
 
+from matinee.plans.serving import publish_guess_lists
 from matinee.queries import serving, serving_sql
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from matinee.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_tables
 
 
 def test_each_newcomer_gets_the_list_of_one_preferred_genre_and_the_same_again(spark, odd_folder):
@@ -17,33 +19,66 @@ def test_each_newcomer_gets_the_list_of_one_preferred_genre_and_the_same_again(s
     assert_same_rows(serving.cold_start_lists(spark, odd_folder), found)
 
 
-def test_guess_lists_mix_three_sources_and_fall_back(spark, tmp_path):
+def small_site(folder, **changed):
+    """Five movies with one plot, of which the rater has just rated the first, and a sixth with another."""
+
     def movie(mid, plot, genres):
         return mid, f"m{mid}", plot, None, None, None, None, genres
 
-    folder = write_tables(
-        tmp_path,
-        movies=[*(movie(mid, "ghost ghost", "Drama") for mid in range(1, 6)), movie(6, "other", "Noir")],
-        movie_tags=[],
-        ratings=[(9, 6, 2.0, 0), (9, 6, 3.0, 0), (9, 2, 5.0, 0)],
-        rating_events=[(1, 1, 1, 4.0, 10)],
-        similar_movies=[(1, [(2, 0.8), (6, 0.64)]), (2, [(1, 0.8)])],
-        accounts=[("rater", 1, False, 0, None), ("fan", 2, False, 0, ["Noir films"]), ("new", 3, True, 0, [])],
-    )
-    rows = rows_of(serving.guess_lists_job(spark, folder))
+    tables = {
+        "movies": [*(movie(mid, "ghost ghost", "Drama") for mid in range(1, 6)), movie(6, "other", "Noir")],
+        "movie_tags": [],
+        "ratings": [(9, 6, 2.0, 0), (9, 6, 3.0, 0), (9, 2, 5.0, 0)],
+        "rating_events": [(1, 1, 1, 4.0, 10)],
+        "similar_movies": [(1, [(2, 0.8), (6, 0.64)]), (2, [(1, 0.8)])],
+        "accounts": [("rater", 1, False, 0, None), ("fan", 2, False, 0, ["Epic", "Noir films"]), ("new", 3, True, 0, [])],
+    }
+    return write_tables(folder, **(tables | changed))
+
+
+def test_guess_lists_mix_three_sources_and_are_filled_up(spark, tmp_path):
+    rows = rows_of(serving.guess_lists_job(spark, small_site(tmp_path)))
     lists = {name: [row[2:] for row in entries] for name, entries in groupby(rows, key=lambda row: row[0])}
 
     mixed = [(source, mid, round(score, 9)) for source, mid, score, _, _ in lists["rater"]]
-    assert mixed == [("blend", 2, 1.0), *(("blend", mid, 0.3) for mid in (3, 4, 5)), ("blend", 6, 0.24)]
-    assert lists["fan"] == [("genre", 6, 2.5, "m6", 2.5)]
-    assert lists["new"] == [("popular", 6, 2.0, "m6", 2.5), ("popular", 2, 1.0, "m2", 5.0)]
+    assert mixed[:5] == [("blend", 2, 1.0), *(("blend", mid, 0.3) for mid in (3, 4, 5)), ("blend", 6, 0.24)]
+    others = [("popular", 2, 1.0, "m2", 5.0), *(("popular", mid, 0.0, f"m{mid}", 0.0) for mid in (1, 3, 4, 5))]
+    assert lists["fan"] == [("genre", 6, 2.5, "m6", 2.5), *others]
+    assert lists["new"] == [("popular", 6, 2.0, "m6", 2.5), *others]
+
+
+def test_shares_are_summed_and_unknown_movies_dropped_before_a_guess_list_is_cut(spark, tmp_path):
+    # Movie 5 leads neither list, but is the only one in both.
+    folder = small_site(tmp_path, similar_movies=[(1, [(77, 0.99), (6, 0.7), (5, 0.63)])])
+    warehouse = Warehouse.scratch(spark, folder)
+    publish_guess_lists(warehouse, limit=1)
+    assert_same_rows(warehouse.read("guess_lists").where("source = 'blend'").select("mid", "score"), [(5, 0.57)])
+
+
+def test_the_sites_blend_weighs_each_list_and_keeps_a_movie_once_per_source(spark, tmp_path):
+    # 'ghost' is in 5 of 6 movies, twice among 4 terms; a movie has 23 / 6 terms on average.
+    bm25 = math.log(1 + 1.5 / 5.5) * 2.2 * 2 / (2 + 1.2 * (0.25 + 0.75 * 4 / (23 / 6)))
+    entries = [("online", 2, 0.4 * (0.8 * 4 + math.log(2))), ("cf", 2, 0.3 * 0.8), ("cf", 6, 0.3 * 0.64)]
+    entries += [("content", mid, 0.3 * bm25) for mid in (2, 3, 4, 5)]
+    assert_same_rows(serving.site_blend(spark, small_site(tmp_path)), [(1, pos, *e) for pos, e in enumerate(entries, 1)])
+
+
+def test_both_seeded_blends_worked_out_by_hand(spark, tmp_path):
+    folder = small_site(tmp_path)
+    entries = [("online", 2, 0.4 * 0.8 * 4), ("online", 6, 0.4 * 0.64 * 4)]
+    entries += [*(("content", mid, 0.3) for mid in (2, 3, 4, 5)), ("cf", 2, 0.3 * 0.8), ("cf", 6, 0.3 * 0.64)]
+    assert_same_rows(serving.hybrid_blend(spark, folder), [(1, pos, *entry) for pos, entry in enumerate(entries, 1)])
+    merged = [(2, 1.0, 3), (3, 0.3, 1), (4, 0.3, 1), (5, 0.3, 1), (6, 0.3 * 0.64 / 0.8, 1)]
+    assert_same_rows(serving.hybrid_blend_merged(spark, folder), [(1, pos, *e) for pos, e in enumerate(merged, 1)])
 
 
-def test_guess_lists_are_short_ordered_and_without_repeats_on_odd_tables(spark, odd_folder):
+def test_every_account_of_the_odd_tables_gets_a_full_ordered_shelf_without_repeats(spark, odd_folder):
     rows = rows_of(serving.guess_lists_job(spark, odd_folder))
 
     assert {row[2] for row in rows} == {"blend", "genre", "popular"}
+    assert {row[0] for row in rows} == {account[0] for account in read_rows(odd_folder, "accounts")}
     for _, entries in groupby(rows, key=lambda row: row[0]):
         _, positions, sources, mids, scores, _, _ = zip(*entries)
-        assert max(positions) <= 6 and len(set(sources)) == 1 and len(set(mids)) == len(mids)
-        assert all(first > second or math.isclose(first, second) for first, second in zip(scores, scores[1:]))
+        assert positions == (1, 2, 3, 4, 5, 6) and len(set(mids)) == 6
+        order = [(source, -round(score, 9)) for source, score in zip(sources, scores)]
+        assert order == sorted(order)

@@ -8,6 +8,7 @@ import pytest
 from matinee.kernels import dense
 from matinee.kernels.arrays import list_dots
 from matinee.operators import approximate, vectors
+from matinee.operators.cells import divide
 from matinee.operators.ranking import from_lists
 from matinee.queries import factors, factors_sql
 from tests.support import arrow_table, assert_same_rows, cosine, data_folder, frame, ranked, rows_of, run_sql
@@ -27,6 +28,29 @@ def test_results_do_not_depend_on_the_block_size(spark, odd_folder, monkeypatch,
     assert_same_rows(query(spark, odd_folder), run_sql(odd_folder, sql))
 
 
+@pytest.mark.parametrize("match", [vectors.cosine_match(0.6), vectors.positive_match(5)], ids=["cosine", "top"])
+def test_queries_skip_most_blocks_of_clustered_vectors_and_lose_nothing(monkeypatch, match):
+    random = np.random.default_rng(0)
+    features = (np.eye(8).repeat(60, axis=0) + 0.03 * random.normal(size=(480, 8))).astype(np.float32)
+    movies = frame(enumerate(features), "movie_factors")
+    queries = vectors.movies_as_queries(movies)
+    expected = rows_of(vectors.match_rows(vectors.exact_matches(queries, movies, match)))
+
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 16)
+    division = divide(movies, queries, match.cosine)
+    routed = division.route(vectors.with_floors(queries, division, match), division.cells.within_reach, 16)
+    assert routed.count() < 0.4 * 480 * (480 / 16)
+    assert_same_rows(vectors.match_rows(vectors.matches_within_reach(queries, division, match)), expected)
+
+
+def test_neighbours_are_counted_alike_in_one_block_and_in_many(warehouse, monkeypatch):
+    movies = warehouse.read("movie_factors")
+    expected = rows_of(vectors.similar_movies(movies).selectExpr("mid", "size(neighbors)"))
+    assert_same_rows(vectors.similar_counts(movies), expected)
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 20)
+    assert_same_rows(vectors.similar_counts(movies), expected)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_screening_loses_no_match_among_near_ties_and_copies(monkeypatch, seed):
     monkeypatch.setattr(dense, "MOVIES_PER_PRODUCT", 100)
