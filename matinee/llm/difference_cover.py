@@ -10,6 +10,7 @@ The recursion is written once. Its sorts are either those of one task or Spark s
 import math
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -17,15 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.kernels.arrays import run_offsets
 from matinee.llm.buffers import window_fits
 from matinee.llm.ordering import Records, dense_ranks, distinct_records, sort_records
-from matinee.llm.shards import PARCEL, as_lists, contents, each_bucket, parcels
+from matinee.llm.shards import PARCEL, each_bucket
 from matinee.session import checkpoint
 
 # A prefix of so few symbols is hardly longer than a record of the merge, and is sorted as it stands.
 DIRECT_WIDTH = 10
 SAMPLES_PER_BUCKET = 16
-BLOCK_VALUES = "shard bigint, values array<bigint>"
+BLOCK_VALUES = "shard bigint, values binary"
 
 Strings = TypeVar("Strings", np.ndarray, DataFrame)
 Ranking = Callable[[Records], np.ndarray]
@@ -124,28 +126,39 @@ def sort_across_blocks(
 
     def each_block(function: Callable[[pa.Table, Records], pa.Table], schema: str) -> DataFrame:
         def on_block(rows: pa.Table) -> pa.Table:
-            return function(rows, records(*(row.values.to_numpy() for row in rows.sort_by("argument")["values"])))
+            return function(rows, records(*unpacked(rows.sort_by("argument")["values"])))
 
         return inputs.groupBy("shard").applyInArrow(on_block, schema)
 
     inputs = reduce(DataFrame.unionByName, numbered)
-    sample = each_block(partial(_sample, math.ceil(SAMPLES_PER_BUCKET * buckets / n_blocks)), "values array<bigint>")
-    splitters = _splitters([row[0] for row in checkpoint(sample, free_shuffles=True).collect()], rank)
-    asked = each_block(partial(_ask, splitters, rank), f"{PARCEL}, values array<bigint>")
-    named = each_bucket(asked, partial(_name, len(splitters), rank), f"{PARCEL}, values array<bigint>")
+    sample = each_block(partial(_sample, math.ceil(SAMPLES_PER_BUCKET * buckets / n_blocks)), "record array<bigint>")
+    splitters = _splitters([row.record for row in checkpoint(sample, free_shuffles=True).collect()], rank)
+    asked = each_block(partial(_ask, splitters, rank), f"{PARCEL}, values binary")
+    named = each_bucket(asked, partial(_name, len(splitters), rank), f"{PARCEL}, values binary")
     return checkpoint(named.groupBy("shard").applyInArrow(_gather, BLOCK_VALUES), free_shuffles=True)
 
 
 def block_values(block: pa.Table, values: np.ndarray) -> pa.Table:
     """One of a block's arrays as the row that ``sort_across_blocks`` takes and gives."""
-    return pa.table({"shard": block["shard"].slice(0, 1), "values": as_lists([0, len(values)], values.astype(np.int64))})
+    return pa.table({"shard": block["shard"].slice(0, 1), "values": [packed(values)]})
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Integers with all their lowest bytes first, and so on. Spark's compression then removes the unused ones."""
+    return values.astype("<i8").reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The arrays in a column of ``packed`` ones, skipping nulls."""
+    planes = (np.frombuffer(value, np.uint8).reshape(8, -1) for value in column.drop_null().to_pylist())
+    return [np.stack(list(part), axis=1).view("<i8").ravel() for part in planes]
 
 
 def _sample(size: int, block: pa.Table, records: Records) -> pa.Table:
     count = len(records[0])
     chosen = np.random.default_rng(block["shard"][0].as_py()).choice(count, min(size, count), replace=False)
     rows = np.column_stack([column[chosen] for column in records])
-    return pa.table({"values": pa.array(rows.tolist(), pa.list_(pa.int64()))})
+    return pa.table({"record": pa.array(rows.tolist(), pa.list_(pa.int64()))})
 
 
 def _splitters(sample: list[list[int]], rank: Ranking) -> Records:
@@ -156,24 +169,26 @@ def _splitters(sample: list[list[int]], rank: Ranking) -> Records:
 
 def _ask(splitters: Records, rank: Ranking, block: pa.Table, records: Records) -> pa.Table:
     """The block's distinct records by bucket. A parcel to a bucket of its own says which of them each record is."""
-    count = len(records[0])
+    shard, count = block["shard"][0].as_py(), len(records[0])
     ranks = rank([np.concatenate(columns) for columns in zip(records, splitters)])
     firsts, numbers = distinct_records([ranks[:count]])
     buckets = np.searchsorted(np.sort(ranks[count:]), ranks[firsts])
-    values = np.column_stack([column[firsts] for column in records]).ravel()
-    own = block_values(block, numbers).add_column(1, "bucket", [[-1 - block["shard"][0].as_py()]])
-    return pa.concat_tables([own, parcels(block, np.repeat(buckets.astype(np.int32), len(records)), values=values)])
+    distinct = np.stack([column[firsts] for column in records])
+    sent = {int(buckets[start]): packed(distinct[:, start:end]) for start, end in pairwise(run_offsets(buckets))}
+    sent[-1 - shard] = packed(numbers)
+    return pa.table({"shard": [shard] * len(sent), "bucket": list(sent), "values": list(sent.values())})
 
 
 def _name(n_columns: int, rank: Ranking, asked: pa.Table) -> pa.Table:
     bucket = asked["bucket"][0].as_py()
     if bucket < 0:
         return asked
-    names = bucket << 32 | rank(list(contents(asked["values"]).reshape(-1, n_columns).T))
-    bounds = np.concatenate([[0], np.cumsum(asked["values"].combine_chunks().value_lengths())]) // n_columns
-    return asked.select(["shard", "bucket"]).append_column("values", as_lists(bounds, names))
+    parts = [values.reshape(n_columns, -1) for values in unpacked(asked["values"])]
+    names = bucket << 32 | rank(list(np.hstack(parts)))
+    replies = np.split(names, np.cumsum([part.shape[1] for part in parts[:-1]], dtype=np.int64))
+    return asked.select(["shard", "bucket"]).append_column("values", pa.array(map(packed, replies), pa.binary()))
 
 
 def _gather(replies: pa.Table) -> pa.Table:
-    values = replies.sort_by("bucket")["values"]
-    return block_values(replies, contents(values.slice(1))[contents(values.slice(0, 1))])
+    numbers, *names = unpacked(replies.sort_by("bucket")["values"])
+    return block_values(replies, np.concatenate(names)[numbers] if names else numbers)

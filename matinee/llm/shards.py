@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import Values, flatten, run_offsets
 from matinee.llm.buffers import text_slices
-from matinee.session import scratch_folder, shuffle_width
+from matinee.session import scratch_folder, shuffle_width, task_slots
 
 PARCEL = "shard bigint, bucket bigint"
+BUCKETS_PER_SLOT = 4
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ class Shards:
 
     def buckets(self, keys_per_byte: float, sizes: Sizes) -> int:
         """How many buckets keep both the tasks busy and each bucket small."""
-        return max(2 * shuffle_width(self.rows.sparkSession), math.ceil(self.n_bytes * keys_per_byte / sizes.bucket_keys))
+        needed = math.ceil(self.n_bytes * keys_per_byte / sizes.bucket_keys)
+        return max(needed, BUCKETS_PER_SLOT * task_slots(self.rows.sparkSession))
 
     def each(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply a function to the rows of each shard, which come in the same order in every pass."""

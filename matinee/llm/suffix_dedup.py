@@ -34,7 +34,14 @@ from matinee.llm.buffers import (
     window_fits,
 )
 from matinee.llm.census import PROBES, Probes, answer_probes
-from matinee.llm.difference_cover import BLOCK_VALUES, block_values, rank_suffixes, sort_across_blocks, sort_in_task
+from matinee.llm.difference_cover import (
+    BLOCK_VALUES,
+    block_values,
+    rank_suffixes,
+    sort_across_blocks,
+    sort_in_task,
+    unpacked,
+)
 from matinee.llm.documents import texts
 from matinee.llm.ordering import distinct_records, sort_records
 from matinee.llm.shards import (
@@ -62,6 +69,9 @@ PASSAGE = ", ".join(f"{name} bigint" for name in ORIGIN) + ", text binary"
 SORTING_SHARE = 8
 # Anchors are chosen in stretches that fit the processor's cache.
 STRETCH = 1 << 15
+# Passages are cut at their smallest anchors, so that the common part of two texts falls into the same pieces.
+ANCHORS_PER_CUT = 32
+LONGEST_PASSAGE = 1 << 16
 
 
 def remove_repeated_bytes(docs: DataFrame, width: int = 100, sizes: Sizes = Sizes()) -> DataFrame:
@@ -109,7 +119,9 @@ class _Screen:
         firsts, anchors = self._anchors(content)
         hits = Probes(self.buckets, anchors).hits(replies)
         suspect = np.repeat(np.append(False, hits), np.diff(firsts, prepend=0, append=len(content.data)))
-        starts, ends = runs(suspect & window_fits(content.offsets, self.width), content.offsets)
+        small = (anchors < np.uint64(2**64 // ANCHORS_PER_CUT)) & (anchors != np.roll(anchors, 1))
+        cuts = np.concatenate([content.offsets, firsts[small], np.arange(0, len(suspect), LONGEST_PASSAGE)])
+        starts, ends = runs(suspect & window_fits(content.offsets, self.width), cuts)
         smallest = np.minimum.reduceat(anchors[hits], np.searchsorted(firsts[hits], starts))
         passages = _cut(shard, content, starts, ends + self.width - 1)
         return passages.append_column("anchor", pa.array(smallest.view(np.int64)))
@@ -211,7 +223,7 @@ def _claimed(width: int, buckets: int, block: pa.Table, ranks: np.ndarray) -> tu
 
 
 def _claim(width: int, buckets: int, block: pa.Table, ranked: pa.Table) -> pa.Table:
-    content, ranks = Texts.of(block["text"]), contents(ranked["values"])
+    content, (ranks,) = Texts.of(block["text"]), unpacked(ranked["values"])
     windows, targets = _claimed(width, buckets, block, ranks)
     starts = np.flatnonzero(window_fits(content.offsets, width))[windows]
     return parcels(block, targets, rank=ranks[windows], **_origins(block, content, starts))
@@ -226,7 +238,7 @@ def _judge_claims(claims: pa.Table) -> pa.Table:
 
 
 def _lost_claims(width: int, buckets: int, block: pa.Table, replies: pa.Table) -> pa.Table:
-    content, ranks = Texts.of(block["text"]), contents(replies["values"])
+    content, (ranks,) = Texts.of(block["text"]), unpacked(replies["values"])
     repeated = np.ones(len(ranks), bool)
     repeated[_claimed(width, buckets, block, ranks)[0][received(replies)]] = False
     starts, ends = _runs_of_windows(content, width, repeated)
