@@ -24,23 +24,26 @@ def allowed_edits(query: Column) -> Column:
     return F.when(F.length(query) <= 2, 0).when(F.length(query) <= 5, 1).otherwise(MOST_EDITS)
 
 
-def close_terms(queries: DataFrame, terms: DataFrame) -> DataFrame:
+def close_terms(queries: DataFrame, terms: DataFrame, swaps: bool = False) -> DataFrame:
     """The pairs of a distinct ``query`` and a distinct ``term`` within the allowed ``edits``."""
     query_keys = queries.select("query", F.explode(_query_keys(F.col("query"))).alias("key"))
     term_keys = terms.select("term", F.explode(_term_keys(F.col("term"))).alias("key"))
-    edits = F.levenshtein("query", "term", MOST_EDITS).alias("edits")
+    edits = (_edits_with_swaps if swaps else F.levenshtein)(F.col("query"), F.col("term"), MOST_EDITS).alias("edits")
     pairs = query_keys.join(term_keys, "key").select("query", "term", edits)
     return pairs.where(F.col("edits").between(0, allowed_edits(F.col("query")))).distinct()
 
 
-def genre_search(requests: DataFrame, movies: DataFrame, limit: int = RESULTS) -> DataFrame:
-    """For each genre request, the movies with a genre term close to it: fewest ``edits``, then lowest id."""
+def genre_search(requests: DataFrame, movies: DataFrame, limit: int = RESULTS, swaps: bool = False) -> DataFrame:
+    """For each genre request, the movies with a genre term close to it: fewest ``edits``, then lowest id.
+
+    With ``swaps``, exchanging two neighbouring characters is one edit instead of two.
+    """
     asked = requests.where((F.col("kind") == "genres") & F.isnotnull("query_text"))
     asked = asked.select("request_id", F.lower("query_text").alias("query"))
     postings = movies.select("mid", F.explode(F.array_distinct(search_terms(F.col("genres")))).alias("term"))
     # The movies of a term tie on edits, so an answer never reaches past its first ones.
     first = top_per(postings, ["term"], ["mid"], limit).groupBy("term").agg(F.collect_list("mid").alias("mids"))
-    close = close_terms(asked.select("query").distinct(), postings.select("term").distinct())
+    close = close_terms(asked.select("query").distinct(), postings.select("term").distinct(), swaps)
     matches = lookup(close, first, "term").select("query", "edits", F.explode("mids").alias("mid"))
     closest = matches.groupBy("query", "mid").agg(F.min("edits").alias("edits"))
     best = top_per(closest, ["query"], ["edits", "mid"], limit)
@@ -48,10 +51,28 @@ def genre_search(requests: DataFrame, movies: DataFrame, limit: int = RESULTS) -
     return lookup(asked, answers, "query").select("request_id", F.inline("movies"))
 
 
+def _edits_with_swaps(left: Column, right: Column, most: int) -> Column:
+    """The optimal string alignment distance, or null above ``most``. Tries each edit at the first difference."""
+    if most == 0:
+        return F.when(left == right, 0)
+
+    def after_edit(at: Column) -> Column:
+        def rest(left_skip: int, right_skip: int) -> Column:
+            return _edits_with_swaps(F.substr(left, at + left_skip), F.substr(right, at + right_skip), most - 1)
+
+        is_swap = F.substr(left, at, F.lit(2)) == F.reverse(F.substr(right, at, F.lit(2)))
+        return 1 + F.least(rest(1, 1), rest(1, 0), rest(0, 1), F.when(is_swap, rest(2, 2)))
+
+    alike = F.zip_with(F.split(left, ""), F.split(right, ""), lambda one, other: one.eqNullSafe(other))
+    first_difference = F.array(F.array_position(alike, False).cast("int"))
+    return F.when(left == right, 0).otherwise(F.transform(first_difference, after_edit)[0])
+
+
 def _query_keys(query: Column) -> Column:
     """Short texts within k edits become equal by deleting up to k characters from each.
 
-    Of a long query's three thirds, two edits leave at least one intact.
+    Of a long query's three thirds, two edits leave at least one intact. Each lacks its last
+    character, so that no swap touches two of them.
     """
     itself, edits = F.array(query), allowed_edits(query)
     return (
@@ -93,4 +114,4 @@ def _third_of(length: Column) -> Column:
 
 
 def _thirds(text: Column, size: Column, shift: Column) -> Column:
-    return F.array(*(F.substr(text, size * index + shift + 1, size) for index in range(3)))
+    return F.array(*(F.substr(text, size * index + shift + 1, size - 1) for index in range(3)))

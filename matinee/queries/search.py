@@ -49,3 +49,8 @@ def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_genre_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 movies for every genre search, despite typos."""
     return fuzzy.genre_search(*read_tables(spark, data_dir, "search_requests", "movies"))
+
+
+def fuzzy_genre_search_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same when swapping two neighbouring letters counts as one typo."""
+    return fuzzy.genre_search(*read_tables(spark, data_dir, "search_requests", "movies"), swaps=True)

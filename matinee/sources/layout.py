@@ -1,11 +1,12 @@
 """File layout and reads by key, which take the place of database indexes.
 
 A table sorted by a key has narrow minimum and maximum values in each Parquet file, row group and
-page. A read that names a few keys in a filter skips nearly everything else. A read of many keys, which
-would touch most pages anyway, scans the columns it needs and joins them with the keys.
+page. A read that names its keys in a filter skips nearly everything else. A read of very many keys
+names the stretches that they lie in instead, and is then joined with the keys.
 """
 
-from functools import cached_property
+import operator
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from matinee.operators.skew import lookup
 
 # Up to this many keys are named in a filter; more are joined.
 MOST_NAMED_KEYS = 1_000
+KEY_RANGES = 16
 
 
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -34,16 +36,17 @@ class Keys:
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that hold one of the keys."""
-        if self._filter is None:
-            return lookup(table, self._values, self._column, "left_semi").select(*table.columns)
-        return table.where(self._filter)
+        narrowed = self.narrow(table)
+        if self._named is not None:
+            return narrowed
+        return lookup(narrowed, self._values, self._column, "left_semi").select(*table.columns)
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those rows, for a table that is about to be joined on the keys anyway."""
-        return table if self._filter is None else table.where(self._filter)
+        return table.where(self._ranges if self._named is None else self._named)
 
     @cached_property
-    def _filter(self) -> Column | None:
+    def _named(self) -> Column | None:
         values = [value for (value,) in self._values.limit(MOST_NAMED_KEYS + 1).collect()]
         if len(values) > MOST_NAMED_KEYS:
             return None
@@ -51,3 +54,12 @@ class Keys:
             # One call to the JVM instead of one per value.
             return F.expr(f"{self._column} IN ({', '.join(map(str, values))})")
         return F.col(self._column).isin(values)
+
+    @cached_property
+    def _ranges(self) -> Column:
+        """Texts get one range. Ids get one for each order of magnitude, so that a few large ones do not widen all."""
+        key = F.col(self._column)
+        magnitude = F.signum(key) * F.floor(F.log1p(F.abs(key.cast("double"))) / F.log(F.lit(2.0**128)) * KEY_RANGES)
+        stretch = F.lit(True) if self._values.dtypes[0][1] == "string" else magnitude
+        bounds = self._values.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        return reduce(operator.or_, (key.between(low, high) for _, low, high in sorted(bounds)))

@@ -2,24 +2,26 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 
 from matinee.operators import fuzzy, search
 from matinee.operators.text_index import TextIndex, catalogue_postings
-from matinee.plans.search import publish_search_index, search_index
+from matinee.plans.search import pooled_index, publish_search_index, search_index
 from matinee.queries import search_sql
-from matinee.queries.search import more_like_this, search_bm25, search_term_stats
-from tests.support import assert_same_rows, frame, run_sql, write_tables
+from matinee.queries.search import fuzzy_genre_search_swaps, more_like_this, search_bm25, search_term_stats
+from tests.support import assert_same_rows, frame, plan_of, run_sql, write_tables
 
 
-def edit_distance(left, right):
-    row = list(range(len(right) + 1))
-    for index, letter in enumerate(left, start=1):
-        previous, row = row, [index]
-        for column, other in enumerate(right):
-            row.append(min(row[-1] + 1, previous[column + 1] + 1, previous[column] + (letter != other)))
-    return row[-1]
+def edit_distance(left, right, swaps):
+    table = [[i + j for j in range(len(right) + 1)] for i in range(len(left) + 1)]
+    for i, j in product(range(len(left)), range(len(right))):
+        options = [table[i][j + 1] + 1, table[i + 1][j] + 1, table[i][j] + (left[i] != right[j])]
+        if swaps and i and j and (left[i - 1], left[i]) == (right[j], right[j - 1]):
+            options.append(table[i - 1][j - 1] + 1)
+        table[i + 1][j + 1] = min(options)
+    return table[-1][-1]
 
 
 def test_a_score_is_the_better_fields_bm25(spark, tmp_path):
@@ -69,19 +71,45 @@ def test_of_more_equal_matches_than_fit_the_lowest_ids_win(spark, tmp_path, monk
     assert_same_rows(found, enumerate([1, *range(3, 102)], start=1))
 
 
-def test_fuzzy_keys_find_every_term_within_the_allowed_edits():
+def test_queries_that_need_several_terms_skip_shards_too(monkeypatch):
+    monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 30)
+    movies = frame([(mid, "the old ghost" if mid < 3 else "the old end") for mid in range(200)], "movies")
+    index = TextIndex.of(catalogue_postings(movies, ["title"]))
+    asks = [(1, "title", "the", 0.1, 2), (1, "title", "old", 0.1, 2), (1, "title", "ghost", 4.0, 2)]
+    schema = "query_id bigint, field_name string, term string, boost double, required int"
+
+    assert_same_rows(search.best_per_field(frame(asks, schema), index, 3), [(1, mid, 4.2) for mid in range(3)])
+
+
+def test_asked_terms_reach_the_scan_of_the_published_index(warehouse):
+    publish_search_index(warehouse)
+    plan = plan_of(pooled_index(warehouse).postings_of(frame([("all", "ghost")], "field_name string, term string")))
+    assert "EqualTo(term,ghost)" in plan and "sum(" not in plan
+
+
+def test_a_swap_is_one_typo(spark, tmp_path):
+    movies = [(mid, *[None] * 6, genres) for mid, genres in enumerate(["Action|War", "Acting", "abc"])]
+    requests = [(1, "genres", "ATCION"), (2, "genres", "awr"), (3, "genres", "ca"), (4, "genres", "caitno")]
+    found = fuzzy_genre_search_swaps(spark, write_tables(tmp_path, movies=movies, search_requests=requests))
+    assert_same_rows(found, [(1, 1, 0, 1), (2, 1, 0, 1)])
+
+
+@pytest.mark.parametrize("swaps", [False, True])
+def test_fuzzy_keys_find_every_term_within_the_allowed_edits(swaps):
     draw = random.Random(3)
 
     def with_typos(word):
         for _ in range(draw.randrange(4)):
             at = draw.randrange(len(word) + 1)
-            word = word[:at] + draw.choice(["", "x", "𝒳"]) + word[at + draw.randrange(2) :]
+            replaced = word[:at] + draw.choice(["", "x", "𝒳"]) + word[at + draw.randrange(2) :]
+            word = draw.choice([replaced, replaced, word[:at] + word[at : at + 2][::-1] + word[at + 2 :]])
         return word
 
     terms = {"".join(draw.choices("abcé𝒳", k=length)) for length in range(1, 25) for _ in range(3)}
     queries = {with_typos(term) for term in sorted(terms) for _ in range(8)} | {""}
-    distances = [(query, term, edit_distance(query, term)) for query in queries for term in terms]
+    near = [(query, term) for query, term in product(queries, terms) if abs(len(query) - len(term)) <= 2]
+    distances = [(query, term, edit_distance(query, term, swaps)) for query, term in near]
     expected = [(query, term, edits) for query, term, edits in distances if edits <= min(len(query) // 3, 2)]
 
-    found = fuzzy.close_terms(frame(zip(queries), "query string"), frame(zip(terms), "term string"))
+    found = fuzzy.close_terms(frame(zip(queries), "query string"), frame(zip(terms), "term string"), swaps)
     assert_same_rows(found, expected)
