@@ -44,12 +44,14 @@ BATCH_JOBS = {
     "fold-in-users": offline.fold_in_users,
     "user-lists": offline.publish_user_lists,
     "similar-movies": offline.publish_similar_movies,
+    "model-similarities": offline.use_model_similarities,
     "search-documents": search.publish_search_documents,
     "search-index": search.publish_search_index,
     "shelves": serving.publish_shelves,
     "movie-pages": serving.publish_movie_pages,
     "guess-lists": serving.publish_guess_lists,
     "backfill-online-lists": backfill_online_lists,
+    "user-actions": maintenance.apply_user_actions,
     "upsert-ratings": maintenance.upsert_ratings,
     "remove-ratings": maintenance.remove_ratings,
     "remove-movies-and-accounts": maintenance.remove_movies_and_accounts,
@@ -58,6 +60,7 @@ BATCH_JOBS = {
     "update-preferences": maintenance.update_preferences,
     "normalize-rating-times": maintenance.normalize_rating_times,
     "arrange-ratings": maintenance.arrange_ratings,
+    "arrange-by-movie": maintenance.arrange_by_movie,
     "split-ratings": maintenance.split_ratings,
     "export-event-log": maintenance.export_event_log,
     "export-table": tables.export_table,
@@ -70,6 +73,7 @@ BATCH_JOBS = {
 STREAMING_JOBS = {
     "log-filter": (logs.start_log_filter, "server_log"),
     "event-parser": (logs.start_event_parser, "server_log"),
+    "lists-from-ratings": (online.start_lists_from_ratings, "rating_events"),
     "lists-from-log": (online.start_lists_from_log, "server_log"),
     "lists-from-payloads": (online.start_lists_from_payloads, "rating_payloads"),
     "online-lists": (online.start_online_lists, "rating_events"),

@@ -1,4 +1,4 @@
-"""Accounts: registrations and genre preferences, which take effect in ``action_id`` order."""
+"""Accounts: registrations, genre preferences and removals, which take effect in ``action_id`` order."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,41 +6,59 @@ from pyspark.sql import functions as F
 from matinee.functions.lists import collect_in_order
 from matinee.functions.numbers import name_hash
 from matinee.functions.text import split_fields
-from matinee.operators.skew import lookup, spread
+from matinee.operators.skew import lookup, rows_before, spread
 from matinee.session import checkpoint
 
 CALL_COLUMNS = ("action_id", "kind", "username", "arg", "ts")
 JUDGED_CALL_SCHEMA = "action_id bigint, kind string, username string, arg string, ts bigint, outcome string"
 
 # The outcomes of calls that took effect; 'invalid', 'taken' and 'unknown_user' did not.
-EFFECTIVE = ("created", "applied")
+EFFECTIVE = ("created", "applied", "removed")
 
 
 def account_calls(actions: DataFrame, kinds: tuple[str, ...] = ("register", "pref")) -> DataFrame:
-    """The registration and preference calls, each once."""
+    """The calls of these kinds, each once."""
     return actions.where(F.col("kind").isin(*kinds)).select(*CALL_COLUMNS).distinct()
 
 
-def judge_account_calls(calls: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add each call's ``outcome``, given the ``accounts`` that existed before any of them.
+def with_accounts_at_the_time(calls: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add whether each call's name ``has_account`` just before it, and that ``account_uid``.
 
-    A name goes to the first registration that asks for it. Preferences apply from then on.
+    ``accounts`` are those before any of the calls. Removals divide a name's calls into lives. In each but a stored
+    account's, the name goes to the first registration that asks for it.
     """
-    is_registration = F.col("kind") == "register"
-    claims = calls.where(is_registration).select("username", "action_id", F.lit(False).alias("is_stored"))
-    stored = accounts.select("username", F.lit(True).alias("is_stored"))
-    names = (
-        claims.unionByName(stored, allowMissingColumns=True)
-        .groupBy("username")
-        .agg(F.bool_or("is_stored").alias("is_stored"), F.min("action_id").alias("first_claim"))
+    is_removal = F.col("kind") == "remove_account"
+    if calls.where(is_removal).isEmpty():
+        calls = calls.withColumn("life", F.lit(0).cast("bigint"))
+    else:
+        calls = rows_before(calls, "username", ["action_id"], is_removal.cast("int"), "life")
+    claims = calls.where(F.col("kind") == "register").select("username", "life", "action_id")
+    stored = accounts.select("username", F.lit(0).alias("life"), F.struct("uid").alias("stored"))
+    lives = claims.unionByName(stored, allowMissingColumns=True).groupBy("username", "life").agg(
+        F.count("stored").alias("n_stored"), F.max("stored.uid").alias("stored_uid"), F.min("action_id").alias("claim")
+    )
+    is_stored, is_claimed = F.col("n_stored") > 0, F.col("claim") < F.col("action_id")
+    return lookup(calls, lives, ["username", "life"], "left").select(
+        *calls.drop("life").columns,
+        F.coalesce(is_stored | is_claimed, F.lit(False)).alias("has_account"),
+        F.when(is_stored, F.col("stored_uid")).when(is_claimed, new_uid()).alias("account_uid"),
     )
-    exists = F.col("is_stored") | (F.col("first_claim") < F.col("action_id"))
-    outcome = (
-        F.when(F.isnull("username") | (~is_registration & F.isnull("arg")), "invalid")
-        .when(is_registration, F.when(exists, "taken").otherwise("created"))
-        .otherwise(F.when(exists, "applied").otherwise("unknown_user"))
+
+
+def outcome() -> Column:
+    """What a call from ``with_accounts_at_the_time`` achieves."""
+    kind, exists = F.col("kind"), F.col("has_account")
+    return (
+        F.when(F.isnull("username") | ((kind == "pref") & F.isnull("arg")), "invalid")
+        .when(kind == "register", F.when(exists, "taken").otherwise("created"))
+        .when(~exists, "unknown_user")
+        .otherwise(F.when(kind == "remove_account", "removed").otherwise("applied"))
     )
-    return lookup(calls, names, "username", "left").select(*CALL_COLUMNS, outcome.alias("outcome"))
+
+
+def judge_account_calls(calls: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add each call's ``outcome``, given the ``accounts`` that existed before any of them."""
+    return with_accounts_at_the_time(calls, accounts).select(*CALL_COLUMNS, outcome().alias("outcome"))
 
 
 def new_uid() -> Column:
@@ -60,7 +78,10 @@ def created_accounts(judged: DataFrame) -> DataFrame:
 
 
 def apply_account_calls(accounts: DataFrame, judged: DataFrame) -> DataFrame:
-    """The given and the newly created accounts, with the applied preferences appended."""
+    """The given and the newly created accounts that are not removed, with the applied preferences appended."""
+    ends = judged.where(F.col("outcome") == "removed").groupBy("username").agg(F.max("action_id").alias("end"))
+    accounts = accounts.join(ends, "username", "left_anti")
+    judged = lookup(judged, ends, "username", "left").where(F.isnull("end") | (F.col("action_id") > F.col("end")))
     pieces = collect_in_order(["action_id"], split_fields(F.col("arg"), ","))
     applied = judged.where(F.col("outcome") == "applied")
     added = applied.groupBy("username").agg(F.flatten(pieces).alias("added"))

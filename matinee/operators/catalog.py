@@ -26,3 +26,10 @@ def without_removed(table: DataFrame, actions: DataFrame, kind: str, key: Sequen
     """The rows whose ``key`` no action of that ``kind`` names. A key holding a null matches nothing."""
     keys = actions.where(F.col("kind") == kind).select(*key).distinct()
     return lookup(table, keys, key, "left_anti").select(*table.columns)
+
+
+def removal_counts(table: DataFrame, calls: DataFrame, key: list[str]) -> DataFrame:
+    """Add the ``n_rows`` that each removal deletes: all of its key if it is the first to name it, else none."""
+    firsts = calls.groupBy(*key).agg(F.min("action_id").alias("action_id"))
+    deleted = lookup(table.select(*key), firsts, key).groupBy("action_id").agg(F.count("*").alias("n_rows"))
+    return calls.join(deleted, "action_id", "left").fillna({"n_rows": 0})

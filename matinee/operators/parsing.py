@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,8 @@ FILE_LAYOUTS = {
 }
 EVENT_LAYOUT = Layout("|", _RATING_FIELDS)
 
+CHECKED_COLUMNS = ("line_id", "file_name", "kind", "reason", "line")
+
 
 def accepted_rows(lines: DataFrame, kind: str) -> DataFrame:
     """The readable lines of one kind, as ``line_id`` and the typed fields."""
@@ -53,7 +55,7 @@ def accepted_rows(lines: DataFrame, kind: str) -> DataFrame:
 
 def checked_lines(lines: DataFrame, kinds: Iterable[str] = FILE_LAYOUTS) -> DataFrame:
     """Every line of a delivery with the ``reason`` it cannot be loaded, null if it can."""
-    per_kind = [_parse_kind(lines, kind).select("line_id", "file_name", "kind", "reason", "line") for kind in kinds]
+    per_kind = [_parse_kind(lines, kind).select(*CHECKED_COLUMNS) for kind in kinds]
     return reduce(DataFrame.unionByName, per_kind)
 
 
@@ -62,6 +64,23 @@ def rejected_lines(lines: DataFrame, kinds: Iterable[str] = FILE_LAYOUTS) -> Dat
     return checked_lines(lines, kinds).where(F.isnotnull("reason"))
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, for jobs that need both outcomes: with its typed fields, or as it came and with a ``reason``."""
+    per_kind = [_parse_kind(lines, kind) for kind in FILE_LAYOUTS]
+    parsed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_kind)
+    return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+
+
+def typed_rows(parsed: DataFrame, kind: str) -> DataFrame:
+    """``accepted_rows`` out of ``parsed_lines``."""
+    return parsed.where((F.col("kind") == kind) & F.isnull("reason")).select("line_id", *FILE_LAYOUTS[kind].fields)
+
+
+def faulty_lines(parsed: DataFrame) -> DataFrame:
+    """``rejected_lines`` out of ``parsed_lines``."""
+    return parsed.where(F.isnotnull("reason")).select(*CHECKED_COLUMNS)
+
+
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """One row per file with its faults, and how many lines load if one fault fails the file."""
     bad_line = F.when(F.isnotnull("reason"), F.col("line_id"))

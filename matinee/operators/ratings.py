@@ -75,7 +75,9 @@ def upsert_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def fold_calls(events: DataFrame, ratings: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def fold_calls(
+    events: DataFrame, ratings: DataFrame, known: DataFrame | None = None, applied: bool = False
+) -> DataFrame:
     """The state of every user and movie that ``events`` name. Copies change nothing.
 
     ``n_stored``, ``stored_sum`` and ``stored_ts`` describe the pair's stored rows; ``first_ts`` is the time of
@@ -84,6 +86,9 @@ def fold_calls(events: DataFrame, ratings: DataFrame, known: DataFrame | None =
     ``known`` holds this state from earlier batches. The further columns ``former_ts`` and
     ``former_score`` tell what those batches had left, null for a pair called for the first time, so
     that totals can be corrected instead of recomputed. ``ratings`` matters only for such new pairs.
+
+    If the known calls were ``applied`` to these ratings, a pair whose row has been changed or removed since then
+    counts as new.
     """
     last = F.max(F.struct("ts", "event_id", "score")).alias("last")
     calls = events.where(is_complete()).groupBy(*PAIR).agg(F.min("ts").alias("first_ts"), last)
@@ -96,6 +101,10 @@ def fold_calls(events: DataFrame, ratings: DataFrame, known: DataFrame | None =
     if known is None:
         known = pairs.limit(0)
     pairs = pairs.join(known.select(*PAIR, F.struct("*").alias("known")), PAIR, "left")
+    if applied:
+        written_ts = in_seconds(F.coalesce("known.stored_ts", "known.first_ts"))
+        is_intact = (F.col("n_stored") == 1) & (F.col("stored_sum") == F.col("known.last.score"))
+        pairs = pairs.withColumn("known", F.when(is_intact & F.col("stored_ts").eqNullSafe(written_ts), F.col("known")))
     from_first_sight = [
         F.when(F.isnull("known"), F.col(name)).otherwise(F.col("known")[name]).alias(name)
         for name in ("n_stored", "stored_sum", "stored_ts")
@@ -110,6 +119,12 @@ def fold_calls(events: DataFrame, ratings: DataFrame, known: DataFrame | None =
     )
 
 
+def decisive_calls(pairs: DataFrame) -> DataFrame:
+    """Two events for each pair from ``fold_calls``, which fold to the same state as all its calls."""
+    earliest = F.col("last").withField("ts", F.col("first_ts"))
+    return pairs.select(*PAIR, F.inline(F.array(earliest, "last")))
+
+
 def called_ratings(pairs: DataFrame) -> DataFrame:
     """The single rating that each pair from ``fold_calls`` now stands for."""
     return pairs.select(*PAIR, "last.score", F.coalesce("stored_ts", "first_ts").alias("ts"))

@@ -8,6 +8,7 @@ from matinee.functions.text import listed_genres
 from matinee.functions.times import in_seconds, month_number, month_text
 from matinee.operators.ranking import to_lists
 from matinee.operators.skew import rows_before
+from matinee.session import checkpoint
 
 GENRE_LIST_LENGTH = 10
 HALF_STAR_BINS = range(1, 11)
@@ -24,6 +25,15 @@ def monthly_counts(ratings: DataFrame) -> DataFrame:
     return counts.select("mid", month_text(F.col("month")).alias("yyyymm"), F.col("count").alias("n_ratings"))
 
 
+def counts_and_scores(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``monthly_counts`` and ``movie_scores`` from one pass over the ratings."""
+    figures = F.count("*").alias("n_ratings"), F.count("score").alias("n_scores"), F.sum("score").alias("total")
+    months = checkpoint(ratings.groupBy("mid", month_number(in_seconds(F.col("ts"))).alias("month")).agg(*figures))
+    mean = F.try_divide(F.sum("total"), F.sum("n_scores")).alias("mean_score")
+    counts = months.select("mid", month_text(F.col("month")).alias("yyyymm"), "n_ratings")
+    return counts, months.groupBy("mid").agg(F.sum("n_ratings").alias("n_ratings"), mean)
+
+
 def ranked_by_mean(scores: DataFrame) -> DataFrame:
     """All rows of ``movie_scores``, numbered from the highest mean as ``pos``."""
     rows = scores.withColumns({"_all": F.lit(0), "_loss": -comparable("mean_score")})

@@ -22,8 +22,17 @@ def tag_calls(actions: DataFrame) -> DataFrame:
 
 def judge_tag_calls(calls: DataFrame, accounts: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the caller's ``uid`` and the ``reason`` a call is refused, which is null if it is accepted."""
+    return judge_by_catalogue(calls.join(accounts.select("username", "uid"), "username", "left"), movies)
+
+
+def judge_by_catalogue(calls: DataFrame, movies: DataFrame, removals: DataFrame | None = None) -> DataFrame:
+    """The same for calls that bring their ``uid``. A movie is unknown after the first of its ``removals``."""
     catalogue = movies.select("mid", F.lit(True).alias("in_catalogue"))
-    rows = calls.join(accounts.select("username", "uid"), "username", "left").join(catalogue, "mid", "left")
+    rows = lookup(calls, catalogue, "mid", "left")
+    if removals is not None:
+        rows = lookup(rows, removals.groupBy("mid").agg(F.min("action_id").alias("end")), "mid", "left")
+        still_there = F.isnull("end") | (F.col("action_id") < F.col("end"))
+        rows = rows.withColumn("in_catalogue", F.when(still_there, F.col("in_catalogue")))
     reason = (
         F.when(F.isnull("tag"), "missing_tag")
         .when(F.isnull("uid"), "unknown_user")
@@ -60,6 +69,20 @@ def search_documents(movies: DataFrame, tags: DataFrame) -> DataFrame:
     return movies.select(*MOVIE_COLUMNS).join(texts, "mid", "left")
 
 
+def extended_documents(documents: DataFrame, added: DataFrame) -> DataFrame:
+    """The documents of the movies with ``added`` tags, which follow their text in the order of the calls."""
+    new = added.groupBy("mid").agg(collect_in_order(["action_id"], "tag").alias("new"))
+    return documents.join(new, "mid").withColumn("tags", F.concat_ws("|", "tags", "new")).drop("new")
+
+
+def tags_with_users(tags: DataFrame) -> DataFrame:
+    """One row per movie with its ``tags`` by time, user and text, and the ``tag_uids`` in the same order."""
+    runs = collect_in_order(["ts"], F.struct("uid", "tag", "copies"))
+    spelled_out = F.flatten(F.transform(runs, lambda run: F.array_repeat(run, run.copies.cast("int"))))
+    lists = _counted(tags, ["mid", "uid"]).groupBy("mid").agg(spelled_out.alias("entries"))
+    return lists.selectExpr("mid", "entries.tag AS tags", "entries.uid AS tag_uids")
+
+
 def numbered_tags(tags: DataFrame) -> DataFrame:
     """Every tag with its ``pos`` among its movie's tags, oldest first."""
     order = ["ts", "uid", "tag"]

@@ -67,7 +67,8 @@ def similar_counts(movie_factors: DataFrame, above: float = SIMILAR_ABOVE) -> Da
         queries, movies = _one_block(queries), _one_block(movies)
     else:
         division = divide(movies, queries, cosine=True)
-        queries = division.route(queries.withColumn("floor", F.lit(floor)), division.cells.within_reach, VECTORS_PER_BLOCK)
+        floored = queries.withColumn("floor", F.lit(floor))
+        queries = division.route(floored, division.cells.within_reach, VECTORS_PER_BLOCK)
         movies = division.blocks(VECTORS_PER_BLOCK)
     counts = _search_blocks(queries, movies, partial(count_tile, floor=floor), "id bigint, count bigint")
     return counts.groupBy("id").agg(F.sum("count")).toDF("mid", "n_similar").where("n_similar > 0")

@@ -6,10 +6,11 @@ Each reads the text files in the folder ``delivery`` or, without one, the table
 from pyspark.sql import DataFrame
 
 from matinee.operators import catalog, parsing, tags
-from matinee.session import checkpoint
+from matinee.plans.layouts import write_for_keyed_reads
+from matinee.session import checkpoint, staged
 from matinee.sources.delivery import KINDS, read_delivery
 from matinee.sources.layout import sorted_by
-from matinee.sources.warehouse import Release, Warehouse
+from matinee.sources.warehouse import Warehouse
 
 QUARANTINE = "import_rejects"
 
@@ -22,18 +23,16 @@ def load_catalog(
     Ratings and tags are written twice, once sorted by user and once by movie, for reads by either.
     If ``strict``, a single bad line fails the job and the former tables stay.
     """
-    lines = delivered_lines(warehouse, delivery, numbered)
+    parsed = staged(parsing.parsed_lines(delivered_lines(warehouse, delivery, numbered)))
     with warehouse.release() as release:
-        release.replace(QUARANTINE, parsing.rejected_lines(lines))
+        release.replace(QUARANTINE, parsing.faulty_lines(parsed))
         if strict and (bad := release.read(QUARANTINE).first()):
             raise ValueError(f"cannot load {bad['line']!r} in {bad['file_name']}: {bad['reason']}")
-        release.replace("movies", sorted_by(catalog.delivered_movies(parsing.accepted_rows(lines, "movies")), "mid"))
-        write_for_keyed_reads(
-            release,
-            ratings=parsing.accepted_rows(lines, "ratings").drop("line_id"),
-            movie_tags=parsing.accepted_rows(lines, "tags").drop("line_id"),
-        )
-        documents = tags.search_documents(release.read("movies"), release.read("movie_tags"))
+        movies = catalog.delivered_movies(parsing.typed_rows(parsed, "movies"))
+        ratings, movie_tags = (parsing.typed_rows(parsed, kind).drop("line_id") for kind in ("ratings", "tags"))
+        release.replace("movies", sorted_by(movies, "mid"))
+        write_for_keyed_reads(release, ratings=ratings, movie_tags=movie_tags)
+        documents = tags.search_documents(movies, movie_tags)
         release.replace("search_documents", documents.sortWithinPartitions("mid"))
 
 
@@ -80,11 +79,3 @@ def delivered_lines(
     if delivery is None:
         return warehouse.read("import_lines")
     return read_delivery(warehouse.spark, delivery, kinds, numbered)
-
-
-def write_for_keyed_reads(release: Release, **tables: DataFrame) -> None:
-    """Write ratings or tags under their name, sorted by user, and as ``<name>_by_movie``."""
-    for name, rows in tables.items():
-        release.replace(name, sorted_by(rows, "uid", "mid"))
-    for name in tables:
-        release.replace(f"{name}_by_movie", sorted_by(release.read(name), "mid", "uid"))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators import accounts, catalog, parsing, ratings, tags
-from matinee.plans.loading import write_for_keyed_reads
-from matinee.sources.layout import Keys
-from matinee.sources.warehouse import Release, Warehouse
+from matinee.operators import accounts, parsing, ratings, serving, statistics, tags
+from matinee.plans import calls, layouts
+from matinee.session import checkpoint
+from matinee.sources.layout import Keys, sorted_by
+from matinee.sources.warehouse import Warehouse
+
+ACCOUNT_KINDS = ("register", "pref", "remove_account")
 
 
 def normalize_rating_times(warehouse: Warehouse) -> None:
@@ -17,12 +20,29 @@ def normalize_rating_times(warehouse: Warehouse) -> None:
 def arrange_ratings(warehouse: Warehouse) -> None:
     """Rewrite the ratings for reads by user, and as ``ratings_by_movie`` for reads by movie."""
     with warehouse.release() as release:
-        write_for_keyed_reads(release, ratings=warehouse.read("ratings"))
+        layouts.write_for_keyed_reads(release, ratings=warehouse.read("ratings"))
+
+
+def arrange_by_movie(warehouse: Warehouse) -> None:
+    """Rewrite movies, ratings and tags so that all three can be read by movie."""
+    with warehouse.release() as release:
+        release.replace("movies", sorted_by(warehouse.read("movies"), "mid"))
+        layouts.write_for_keyed_reads(release, **{name: warehouse.read(name) for name in ("ratings", "movie_tags")})
+
 
+def look_up_movies(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """For each ``mid`` that ``requests`` name, known or not: its title, its ratings' count and mean, and its tags."""
+    keys = Keys(requests, "mid")
+    titles = keys.narrow(warehouse.read("movies")).select("mid", F.lit(True).alias("in_catalog"), "title")
+    rows = requests.select("mid").dropna().distinct().join(titles, "mid", "left").fillna({"in_catalog": False})
+    rows = serving.movie_details(rows, statistics.movie_scores(keys.narrow(layouts.by_movie(warehouse, "ratings"))))
+    rows = rows.join(tags.tags_with_users(keys.rows_of(layouts.by_movie(warehouse, "movie_tags"))), "mid", "left")
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in ("tags", "tag_uids")})
 
-def look_up_ratings(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
-    """The latest stored rating, if any, for each user and movie that ``calls`` name."""
-    keys = calls.select(*ratings.PAIR).dropna().distinct()
+
+def look_up_ratings(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The latest stored rating, if any, for each user and movie that ``events`` name."""
+    keys = events.select(*ratings.PAIR).dropna().distinct()
     stored = ratings.latest_ratings(Keys(keys, "uid").rows_of(warehouse.read("ratings")))
     return keys.join(stored, ratings.PAIR, "left").fillna({"n_stored": 0})
 
@@ -30,54 +50,69 @@ def look_up_ratings(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
 def upsert_ratings(warehouse: Warehouse) -> None:
     """Merge ``rating_events`` into the ratings, leaving one row per user and movie."""
     merged = ratings.upsert_ratings(warehouse.read("ratings"), warehouse.read("rating_events"))
-    warehouse.publish(ratings=merged.sortWithinPartitions(*ratings.PAIR))
+    with warehouse.release() as release:
+        layouts.replace_rows(release, "ratings", merged.sortWithinPartitions(*ratings.PAIR))
 
 
 def remove_ratings(warehouse: Warehouse) -> None:
     """Delete all ratings of the pairs that the removal calls in ``user_actions`` name."""
-    actions = warehouse.read("user_actions")
-    kept = catalog.without_removed(warehouse.read("ratings"), actions, "remove_rating", ratings.PAIR)
-    warehouse.publish(ratings=kept)
+    with warehouse.release() as release:
+        calls.remove_ratings(release, warehouse.read("user_actions"))
 
 
 def remove_movies_and_accounts(warehouse: Warehouse) -> None:
     """Delete the movies and accounts that ``user_actions`` name. Their ratings and tags stay."""
     actions = warehouse.read("user_actions")
-    warehouse.publish(
-        movies=catalog.without_removed(warehouse.read("movies"), actions, "remove_movie", ["mid"]),
-        accounts=catalog.without_removed(warehouse.read("accounts"), actions, "remove_account", ["username"]),
-    )
+    with warehouse.release() as release:
+        calls.remove_movies(release, actions)
+        calls.apply_account_calls(release, accounts.account_calls(actions, ("remove_account",)))
 
 
 def append_tags(warehouse: Warehouse) -> None:
-    """Append the new tags in ``user_actions`` to ``movie_tags``. No call is ever appended twice."""
+    """Append the new tags in ``user_actions`` to ``movie_tags`` and the search documents, each call once."""
     with warehouse.release() as release:
-        release.append("movie_tags", take_tag_calls(release, warehouse.read("user_actions"), "tag_calls"))
-
-
-def take_tag_calls(release: Release, actions: DataFrame, record: str) -> DataFrame:
-    """Judge the tag calls that the table ``record`` lacks, add them to it, and return the accepted tags."""
-    warehouse = release.warehouse
-    judged = tags.judge_tag_calls(tags.tag_calls(actions), warehouse.read("accounts"), warehouse.read("movies"))
-    return tags.accepted_tags(release.append_new(record, judged, "action_id"))
+        calls.add_tags(release, calls.judge_tag_calls(warehouse, warehouse.read("user_actions")))
 
 
 def register_accounts(warehouse: Warehouse) -> None:
-    """Create the accounts that ``user_actions`` ask for; ``registrations`` keeps each call's outcome."""
-    calls = accounts.account_calls(warehouse.read("user_actions"), ("register",))
+    """Create the accounts that ``user_actions`` ask for; ``account_calls`` keeps each call's outcome."""
     with warehouse.release() as release:
-        judged = accounts.judge_account_calls(calls, warehouse.read("accounts"))
-        created = accounts.created_accounts(release.append_new("registrations", judged, "action_id"))
-        release.upsert("accounts", created, ["username"])
+        calls.apply_account_calls(release, accounts.account_calls(warehouse.read("user_actions"), ("register",)))
 
 
 def update_preferences(warehouse: Warehouse) -> None:
-    """Append the genres that ``user_actions`` prefer to the accounts; ``preference_calls`` keeps each outcome."""
-    calls, stored = accounts.account_calls(warehouse.read("user_actions"), ("pref",)), warehouse.read("accounts")
+    """Append the genres that ``user_actions`` prefer to the accounts; ``account_calls`` keeps each outcome."""
+    with warehouse.release() as release:
+        calls.apply_account_calls(release, accounts.account_calls(warehouse.read("user_actions"), ("pref",)))
+
+
+def apply_user_actions(warehouse: Warehouse) -> None:
+    """Apply all kinds of ``user_actions`` in the order of their ids, each to the rows that the earlier ones left.
+
+    ``action_outcomes`` keeps the ``n_rows`` that each call changed and the ``account_uid`` it acted for. A call that
+    this or another job has already applied is left out. All tables change together or not at all.
+    """
+    actions = warehouse.read("user_actions").distinct()
+    for record in ("action_outcomes", *calls.RECORDS):
+        actions = checkpoint(warehouse.unrecorded(record, actions, "action_id")) if warehouse.find(record) else actions
+    kind = F.col("kind")
+    named = checkpoint(actions.where(kind.isin(*ACCOUNT_KINDS, "newtag")).drop("uid"))
+    callers = Keys(named, "username").narrow(warehouse.read("accounts"))
+    timed = checkpoint(accounts.with_accounts_at_the_time(named, callers))
+    new_tags = timed.where(kind == "newtag").withColumnsRenamed({"arg": "tag", "account_uid": "uid"})
+
     with warehouse.release() as release:
-        judged = release.append_new("preference_calls", accounts.judge_account_calls(calls, stored), "action_id")
-        callers = Keys(judged, "username").rows_of(stored)
-        release.upsert("accounts", accounts.apply_account_calls(callers, judged), ["username"])
+        removed_movies = calls.remove_movies(release, actions)
+        calls.add_tags(release, tags.judge_by_catalogue(new_tags, warehouse.read("movies"), removed_movies))
+        judged = calls.apply_account_calls(release, accounts.account_calls(named, ACCOUNT_KINDS))
+        effective = judged.where(F.col("outcome").isin(*accounts.EFFECTIVE)).select("action_id")
+        effective = effective.union(tags.accepted_tags(release.changed(calls.TAG_CALLS)).select("action_id"))
+        uid = F.coalesce("account_uid", accounts.new_uid()).alias("account_uid")
+        effects = timed.join(effective, "action_id").select("action_id", F.lit(1).cast("bigint").alias("n_rows"), uid)
+        for removals in (removed_movies, calls.remove_ratings(release, actions)):
+            effects = effects.unionByName(removals.select("action_id", "n_rows"), allowMissingColumns=True)
+        outcomes = actions.select("action_id", "kind").join(effects, "action_id", "left").fillna({"n_rows": 0})
+        release.append("action_outcomes", outcomes.sortWithinPartitions("action_id"))
 
 
 def split_ratings(warehouse: Warehouse, *, test_share: float = 0.2, seed: int = 0) -> None:

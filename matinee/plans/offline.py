@@ -3,8 +3,6 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
 from matinee.operators import als, evaluation, vectors
 from matinee.operators.als import ITERATIONS
 from matinee.operators.rating_blocks import Setting
@@ -60,7 +58,8 @@ def recommend_offline(
         release.replace("user_lists", vectors.user_lists(users, movies, user_limit).sortWithinPartitions("uid"))
         release.marks[MODEL_THRESHOLD] = above
         if neighbor_limit is not None:
-            release.replace(TOP_SIMILAR, vectors.similar_movies(movies, above, neighbor_limit).sortWithinPartitions("mid"))
+            best = vectors.similar_movies(movies, above, neighbor_limit)
+            release.replace(TOP_SIMILAR, best.sortWithinPartitions("mid"))
 
 
 def tune_model(

@@ -11,11 +11,10 @@ from matinee.sources.warehouse import Warehouse
 
 def publish_statistics(warehouse: Warehouse, *, genre_list_length: int = statistics.GENRE_LIST_LENGTH) -> None:
     """Publish ``rating_counts``, ``monthly_counts``, ``mean_scores`` and ``genre_top``."""
-    ratings = warehouse.read("ratings")
+    counts, scores = statistics.counts_and_scores(warehouse.read("ratings"))
     with warehouse.release() as release:
-        release.replace("monthly_counts", statistics.monthly_counts(ratings).sortWithinPartitions("mid", "yyyymm"))
-        release.replace("mean_scores", statistics.movie_scores(ratings).sortWithinPartitions("mid"))
-        scores = release.read("mean_scores")
+        release.replace("monthly_counts", counts.sortWithinPartitions("mid", "yyyymm"))
+        release.replace("mean_scores", scores.sortWithinPartitions("mid"))
         release.replace("rating_counts", scores.select("mid", "n_ratings"))
         scored = statistics.genre_scores(warehouse.read("movies"), scores)
         release.replace("genre_top", statistics.genre_top(scored, genre_list_length))
@@ -54,6 +53,13 @@ def monthly_counts(warehouse: Warehouse) -> DataFrame:
     return statistics.monthly_counts(warehouse.read("ratings"))
 
 
+def counts_and_scores(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Both of the above, with at most one pass over the ratings."""
+    if warehouse.find("monthly_counts") or warehouse.find("mean_scores"):
+        return monthly_counts(warehouse), mean_scores(warehouse)
+    return statistics.counts_and_scores(warehouse.read("ratings"))
+
+
 def genre_top(warehouse: Warehouse) -> DataFrame:
     """The published top list of each genre, or fresh ones if none are published."""
     if warehouse.find("genre_top"):

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql.types import StructField, StructType
 
 from matinee import schemas
+from matinee.plans.layouts import replace_rows
+from matinee.plans.offline import MODEL_THRESHOLD
 from matinee.sources.layout import sorted_by
 from matinee.sources.warehouse import Warehouse
 
@@ -39,7 +41,10 @@ def import_table(
         raise ValueError(f"table {table!r} has no columns {unknown}")
     stored = StructType([StructField(names.get(field.name, field.name), field.dataType) for field in schema])
     rows = warehouse.spark.read.format(store).options(**options).schema(stored).load()
-    warehouse.publish(**{table: rows.toDF(*schema.names)})
+    with warehouse.release() as release:
+        replace_rows(release, table, rows.toDF(*schema.names))
+        if table == "similar_movies":
+            release.marks[MODEL_THRESHOLD] = None
 
 
 def compact_table(warehouse: Warehouse, *, table: str, sort_by: Sequence[str] | None = None) -> None:

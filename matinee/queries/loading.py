@@ -44,7 +44,8 @@ def refreshed_catalog(warehouse: Warehouse) -> DataFrame:
     """After ``full_refresh``: each movie's tags, statistics, list lengths and number of users it is offered to."""
     documents = warehouse.read("search_documents").select("mid", "title", "tags")
     rows = movie_details(documents, warehouse.read("mean_scores"))
-    for name, similar in (("genre", StoredLists(warehouse.read("content_neighbors"))), ("taste", similarities(warehouse))):
+    sources = {"genre": StoredLists(warehouse.read("content_neighbors")), "taste": similarities(warehouse)}
+    for name, similar in sources.items():
         rows = rows.join(similar.counts().toDF("mid", f"n_similar_by_{name}"), "mid", "left")
     listed = from_lists(warehouse.read("user_lists"), "movies").groupBy("mid").agg(F.count("*").alias("n_user_lists"))
     return rows.join(listed, "mid", "left").fillna(0)

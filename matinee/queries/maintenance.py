@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.accounts import new_uid, shared_name_hashes
 from matinee.operators.ratings import with_seconds
-from matinee.plans import maintenance
+from matinee.plans import calls, maintenance
 from matinee.sources.warehouse import Warehouse
 
 
@@ -23,6 +23,13 @@ def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.look_up_ratings(warehouse, warehouse.read("rating_events"))
 
 
+def movie_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title, ratings and tags of each movie in a like request, read from tables laid out by movie."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    maintenance.arrange_by_movie(warehouse)
+    return maintenance.look_up_movies(warehouse, warehouse.read("search_requests").where(F.col("kind") == "like"))
+
+
 def event_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating call as the line the web tier would log for it."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -74,7 +81,7 @@ def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     maintenance.register_accounts(warehouse)
     uid = F.when(F.col("outcome") == "created", new_uid())
-    return warehouse.read("registrations").select("action_id", "username", "outcome", uid.alias("uid"))
+    return warehouse.read(calls.ACCOUNT_CALLS).select("action_id", "username", "outcome", uid.alias("uid"))
 
 
 def preference_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +91,13 @@ def preference_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("accounts")
 
 
+def user_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each registration, preference, tag and removal changed when all are applied in their order."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    maintenance.apply_user_actions(warehouse)
+    return warehouse.read("action_outcomes")
+
+
 def username_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user id that the web tier would derive from each name, and how many names share it."""
     return shared_name_hashes(Warehouse(spark, data_dir).read("accounts"))

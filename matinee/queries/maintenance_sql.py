@@ -1,6 +1,16 @@
 """The results of ``maintenance`` as DuckDB SQL."""
 
-from matinee.queries.shared_sql import EVENTS, LAST_CALLS, LATEST_RATINGS, NEW_TAGS, month, name_hash, pieces, seconds
+from matinee.queries.shared_sql import (
+    EVENTS,
+    LAST_CALLS,
+    LATEST_RATINGS,
+    MEANS,
+    NEW_TAGS,
+    month,
+    name_hash,
+    pieces,
+    seconds,
+)
 
 RATING_TIMES_NORMALIZE = f"""
 SELECT uid, mid, score, {seconds("r.ts")} AS ts, {month(seconds("r.ts"))} AS yyyymm, r.ts > 100000000000 AS was_millis
@@ -63,3 +73,13 @@ WITH added AS (
 SELECT username, uid, is_first AND genres IS NULL AS is_first, ts,
     CASE WHEN genres IS NULL THEN pref_genres ELSE coalesce(pref_genres, []) || genres END AS pref_genres
 FROM accounts LEFT JOIN added USING (username)"""
+
+MOVIE_LOOKUP = f"""
+WITH {MEANS},
+tagged AS (
+    SELECT mid, list(tag ORDER BY second, uid, tag) AS tags, list(uid ORDER BY second, uid, tag) AS tag_uids
+    FROM (SELECT *, {seconds()} AS second FROM movie_tags WHERE tag IS NOT NULL) GROUP BY mid)
+SELECT mid, m.mid IS NOT NULL AS in_catalog, title, coalesce(n_ratings, 0) AS n_ratings,
+    coalesce(mean_score, 0) AS mean_score, coalesce(tags, []) AS tags, coalesce(tag_uids, []) AS tag_uids
+FROM (SELECT DISTINCT mid FROM search_requests WHERE kind = 'like' AND mid IS NOT NULL)
+LEFT JOIN movies m USING (mid) LEFT JOIN means USING (mid) LEFT JOIN tagged USING (mid)"""

@@ -40,6 +40,13 @@ WITH {PARSED_LOG}, events AS (
     SELECT log_id AS event_id, uid, mid, score, ts FROM parsed WHERE is_valid), {_AFTER_EVENTS}
 SELECT uid, mid, score FROM scored"""
 
+RATING_TO_ONLINE_LISTS_JOB = f"""
+WITH {EVENTS}, {_AFTER_EVENTS},
+forwarded AS (SELECT uid, count(*) AS n_forwarded FROM events GROUP BY uid),
+rated AS (
+    SELECT uid, count(*) AS n_rated FROM (SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM events) GROUP BY uid)
+SELECT uid, pos, mid, score, n_forwarded, n_rated FROM scored JOIN forwarded USING (uid) JOIN rated USING (uid)"""
+
 RECENT_RATINGS_BACKFILL = f"WITH {_STORED_RECENTS} SELECT * FROM stored_recents"
 
 UNSEEN_CANDIDATES = f"""

@@ -18,8 +18,8 @@ LIST_LENGTH = 100
 def hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 movies rated most in the latest months, without those that left the catalogue."""
     tables = Warehouse(spark, data_dir)
-    entries = serving.hot(statistics.monthly_counts(tables), LIST_LENGTH)
-    shown = serving.with_summary(entries, _details(tables))
+    counts, scores = statistics.counts_and_scores(tables)
+    shown = serving.with_summary(serving.hot(counts, LIST_LENGTH), serving.movie_details(tables.read("movies"), scores))
     return shown.select("pos", "mid", "yyyymm", "n_ratings", "title", "mean_score")
 
 

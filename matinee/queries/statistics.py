@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.operators import statistics
 from matinee.operators.ranking import from_lists
 from matinee.plans.statistics import mean_scores, publish_statistics, refresh_statistics
+from matinee.session import checkpoint
 from matinee.sources.warehouse import Warehouse, read_tables
 
 
@@ -46,7 +47,7 @@ def statistics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's ten best-rated movies as one list, with its range of means and the genre's size."""
     movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
-    scored = statistics.genre_scores(movies, statistics.movie_scores(ratings))
+    scored = checkpoint(statistics.genre_scores(movies, statistics.movie_scores(ratings)))
     sizes = scored.groupBy("genre").agg(F.count("*").alias("n_movies"))
     return (
         statistics.genre_top(scored)

@@ -8,15 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.ranking import from_lists
 from matinee.operators.ratings import PAIR, is_complete, queue_entries
+from matinee.operators.skew import lookup
 from matinee.plans.statistics import monthly_counts
 from matinee.sources.feeds import folder_feed
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import accounts, logs, ratings, tags
+from matinee.streaming.runner import await_all
 
 
 def log_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload of every rating line in the server log."""
-    return logs.forwarded_payloads(_work_off(logs.start_log_filter, spark, data_dir, "server_log"))
+    warehouse = Warehouse.scratch(spark, data_dir)
+    await_all(logs.start_log_filter(warehouse, folder_feed(spark, data_dir, "server_log")))
+    return logs.forwarded_payloads(warehouse)
 
 
 def log_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,7 @@ def called_pairs(warehouse: Warehouse) -> DataFrame:
     outcome = F.when(F.col("n_stored") > 0, "updated").otherwise("inserted").alias("outcome")
     outcomes = warehouse.read("rating_intake_pairs").select(*PAIR, outcome)
     queued = warehouse.read(ratings.QUEUES).select("uid", F.col("recents.mid").alias("queued"))
-    rows = warehouse.read("ratings").join(outcomes, PAIR).join(calls, PAIR).join(queued, "uid")
+    rows = lookup(warehouse.read("ratings").join(outcomes, PAIR).join(calls, PAIR), queued, "uid")
     in_queue = F.array_contains("queued", F.col("mid")).alias("in_queue")
     return rows.select(*PAIR, "score", "ts", "outcome", "n_events", in_queue)
 

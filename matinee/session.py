@@ -67,6 +67,13 @@ def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     return kept
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for readers that each need only some columns or rows."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

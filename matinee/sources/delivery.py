@@ -20,7 +20,7 @@ def read_delivery(spark: SparkSession, folder: str, kinds: Sequence[str] = KINDS
     ``ratings-00007.csv``, ``tags/...``. ``line_id`` counts a kind's lines through its files in name
     order. In a ``numbered`` delivery each line brings its own ``line_id``, followed by a tab.
     """
-    add_line_id = _take_line_numbers if numbered else _count_lines
+    add_line_id = _take_line_numbers if numbered else count_lines
     per_kind = [
         add_line_id(_text_lines(spark, f"{folder}/{kind}*")).select(
             "line_id", "file_name", F.lit(kind).alias("kind"), "line"
@@ -44,15 +44,14 @@ def _take_line_numbers(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"line_id": parts[0].cast("bigint"), "line": parts[1]})
 
 
-def _count_lines(lines: DataFrame) -> DataFrame:
-    """Number lines without sorting them: count each file split, then offset the splits."""
-    split = ["file_name", "split_start"]
+def count_lines(lines: DataFrame, file_order: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Add a ``line_id`` from 1 to freshly read lines without sorting them: count each file split, then offset it."""
+    split = [*file_order, "split_start"]
     lines = lines.withColumn("scan_id", F.monotonically_increasing_id())
     sizes = lines.groupBy(*split).agg(F.min("scan_id").alias("first_scan_id"), F.count("*").alias("size"))
-    # One row per split, which Spark also lists in one place to plan the scan; that bounds both the
-    # window and the broadcast.
+    # One row per split, which Spark also lists in one place to plan the scan.
     lines_so_far = F.sum("size").over(Window.orderBy(*split))
     offsets = sizes.select(*split, (lines_so_far - F.col("size") - F.col("first_scan_id") + 1).alias("offset"))
     # Spark drops an outer join, and with it the counting, for readers that do not use the numbers.
-    placed = lines.join(F.broadcast(offsets), split, "left")
+    placed = lines.join(offsets, split, "left")
     return placed.withColumn("line_id", F.col("scan_id") + F.col("offset"))

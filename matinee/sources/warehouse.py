@@ -122,6 +122,14 @@ class Warehouse:
             return self.spark.createDataFrame([], or_empty).limit(0)
         return self.table(name).rows(self.spark)
 
+    def unrecorded(self, record: str, calls: DataFrame, call_id: str) -> DataFrame:
+        """The ``calls`` whose id the table ``record`` lacks."""
+        if self.find(record) is None:
+            return calls
+        # Ids rise over time, so their range spares reading all but the latest files.
+        lowest, highest = calls.agg(F.min(call_id), F.max(call_id)).first()
+        return calls.join(self.read(record).where(F.col(call_id).between(lowest, highest)), call_id, "left_anti")
+
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name, in its current version."""
         for source in reversed(self._inputs):
@@ -212,12 +220,7 @@ class Release:
 
     def append_new(self, name: str, calls: DataFrame, call_id: str) -> DataFrame:
         """Append the ``calls`` whose id the table lacks and return them, so that each acts only once."""
-        if self.warehouse.find(name):
-            # Ids rise over time, so their range spares reading all but the latest files.
-            lowest, highest = calls.agg(F.min(call_id), F.max(call_id)).first()
-            known = self.warehouse.read(name).where(F.col(call_id).between(lowest, highest))
-            calls = calls.join(known, call_id, "left_anti")
-        self.append(name, calls.sortWithinPartitions(call_id))
+        self.append(name, self.warehouse.unrecorded(name, calls, call_id).sortWithinPartitions(call_id))
         return self.changed(name)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:

@@ -5,37 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators import accounts
-from matinee.sources.layout import Keys
+from matinee.plans.calls import ACCOUNT_CALLS, apply_account_calls
 from matinee.sources.warehouse import Release, Warehouse
 from matinee.streaming.runner import start_steps
 
-CALLS = "account_calls"
-STARTING_ACCOUNTS = "account_intake_starting_accounts"
-
 
 def start_account_intake(warehouse: Warehouse, actions: DataFrame, *, live: bool = False) -> StreamingQuery:
     """Upsert into ``accounts``, and record every call with its outcome in ``account_calls``.
 
-    A late registration can turn a refused preference into an applied one, or take a name back from a
-    later claim. So the calls of each name in a batch are judged again as a whole, against the
-    accounts as they were at the job's first start.
+    Calls act on the current accounts, in the order of their ids and together with those that batch jobs applied.
     """
 
-    def prepare(release: Release) -> None:
-        release.pin(STARTING_ACCOUNTS, "accounts")
-
     def step(release: Release, batch: DataFrame) -> None:
-        calls = accounts.account_calls(batch)
-        names = Keys(calls, "username")
-        earlier = names.rows_of(warehouse.read(CALLS, or_empty=accounts.JUDGED_CALL_SCHEMA)).drop("outcome")
-        stored = names.rows_of(warehouse.read(STARTING_ACCOUNTS))
-        judged = accounts.judge_account_calls(calls.unionByName(earlier).distinct(), stored)
-        release.upsert(CALLS, judged, ["username", "action_id"])
-        release.upsert("accounts", accounts.apply_account_calls(stored, release.changed(CALLS)), ["username"])
+        apply_account_calls(release, accounts.account_calls(batch))
 
-    return start_steps(warehouse, "account_intake", actions, step, live, prepare)
+    return start_steps(warehouse, "account_intake", actions, step, live)
 
 
 def refused_calls(warehouse: Warehouse) -> DataFrame:
     """The recorded calls without effect: taken names, preferences of unknown users, missing values."""
-    return warehouse.read(CALLS).where(~F.col("outcome").isin(*accounts.EFFECTIVE))
+    return warehouse.read(ACCOUNT_CALLS).where(~F.col("outcome").isin(*accounts.EFFECTIVE))

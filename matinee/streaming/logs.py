@@ -7,26 +7,36 @@ from pyspark.sql.streaming import StreamingQuery
 from matinee import schemas
 from matinee.operators.parsing import marked_payloads, parse_payloads
 from matinee.sources import topics
-from matinee.sources.feeds import read_feed
+from matinee.sources.feeds import is_unnumbered, read_feed
 from matinee.sources.warehouse import Release, Warehouse
-from matinee.streaming.runner import start_steps, writer
+from matinee.streaming.relay import Relay
+from matinee.streaming.runner import in_turn, start_steps, writer
 
 PAYLOADS = "rating_payloads"
+NUMBERED = Relay("log_numbering", "numbered_payloads", PAYLOADS)
 
 
 def start_log_filter(
     warehouse: Warehouse, log: DataFrame, *, live: bool = False, to: str | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Forward the payload of every rating line to where another stream can read it.
 
     That is the folder or topic ``to``, by default the warehouse's folder ``rating_payloads``. A folder gets
-    each payload exactly once; a topic may get a batch again after a stop.
+    each payload exactly once; a topic may get a batch again after a stop. Text files first pass a stage
+    that numbers their lines.
     """
-    payloads, to = marked_payloads(log), to or warehouse.folder / PAYLOADS
+
+    def keep_payloads(release: Release, lines: DataFrame) -> None:
+        NUMBERED.append(release, marked_payloads(lines))
+
+    stages, to = [], to or warehouse.folder / PAYLOADS
+    payloads = NUMBERED.stream(warehouse) if is_unnumbered(log) else marked_payloads(log)
+    if is_unnumbered(log):
+        stages = in_turn([start_steps(warehouse, NUMBERED.job, log, keep_payloads, live, None, NUMBERED.pass_on)], live)
     if topics.is_topic(to):
         records = writer(warehouse, "log_filter", topics.payload_records(payloads), live)
-        return records.format("kafka").options(**topics.topic_options(to, "topic")).start()
-    return writer(warehouse, "log_filter", payloads, live).format("parquet").start(to)
+        return [*stages, records.format("kafka").options(**topics.topic_options(to, "topic")).start()]
+    return [*stages, writer(warehouse, "log_filter", payloads, live).format("parquet").start(to)]
 
 
 def payload_feed(warehouse: Warehouse) -> DataFrame:
@@ -42,10 +52,10 @@ def forwarded_payloads(warehouse: Warehouse) -> DataFrame:
 def start_event_parser(warehouse: Warehouse, log: DataFrame, *, live: bool = False) -> StreamingQuery:
     """Append the log's rating calls to ``log_events``, and malformed ones to ``malformed_payloads``."""
 
-    def step(release: Release, payloads: DataFrame) -> None:
-        release.append("log_events", well_formed(release, payloads, "malformed_payloads"))
+    def step(release: Release, lines: DataFrame) -> None:
+        release.append("log_events", well_formed(release, marked_payloads(lines), "malformed_payloads"))
 
-    return start_steps(warehouse, "event_parser", marked_payloads(log), step, live)
+    return start_steps(warehouse, "event_parser", log, step, live)
 
 
 def well_formed(release: Release, payloads: DataFrame, quarantine: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Jobs that apply the stream of rating calls: to the ratings, the queues and the statistics.
 
-The statistics jobs lay the calls over the ratings as they were at the job's first start, so they are
-not misled when the rating intake applies the same calls to that table.
+The statistics jobs lay the calls over one version of the ratings, so they are not misled when the rating
+intake applies the same calls to that table. When a batch job replaces the ratings or the statistic, they
+start again from the current ratings, in which calls that are already applied add nothing.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from matinee.operators import ratings, statistics
 from matinee.operators.parsing import marked_line
 from matinee.operators.ratings import PAIR, QUEUE_LENGTH, is_complete
+from matinee.plans import layouts
+from matinee.session import checkpoint
 from matinee.sources.layout import Keys
 from matinee.sources.warehouse import Release, Warehouse
+from matinee.streaming.relay import Relay
 from matinee.streaming.runner import start_steps
 
 QUEUES = "rating_queues"
+RATING_LOG = Relay("rating_intake", "rating_log", "server_log")
 
 
 def start_rating_intake(warehouse: Warehouse, events: DataFrame, *, live: bool = False) -> StreamingQuery:
@@ -29,12 +37,13 @@ def start_rating_intake(warehouse: Warehouse, events: DataFrame, *, live: bool =
         accepted = calls.where(is_complete())
         users = Keys(accepted, "uid")
         release.append("rating_rejects", calls.where(~is_complete()))
-        release.append("rating_log", accepted.select(F.col("event_id").alias("log_id"), marked_line().alias("line")))
+        RATING_LOG.append(release, accepted.select(F.col("event_id").alias("log_id"), marked_line().alias("line")))
         _push(release, accepted, users, QUEUE_LENGTH)
-        pairs = _fold_calls(release, "rating_intake", accepted, users, "ratings")
-        release.upsert("ratings", ratings.called_ratings(pairs), PAIR)
+        stored, known = users.rows_of(warehouse.read("ratings")), _known_pairs(warehouse, "rating_intake", users)
+        release.upsert("rating_intake_pairs", ratings.fold_calls(accepted, stored, known, applied=True), PAIR)
+        layouts.upsert_rows(release, "ratings", ratings.called_ratings(release.changed("rating_intake_pairs")))
 
-    return start_steps(warehouse, "rating_intake", events, step, live)
+    return start_steps(warehouse, RATING_LOG.job, events, step, live, committed=RATING_LOG.pass_on)
 
 
 def start_recent_queues(
@@ -50,55 +59,97 @@ def start_recent_queues(
 
 def start_monthly_counts(warehouse: Warehouse, events: DataFrame, *, live: bool = False) -> StreamingQuery:
     """Keep ``monthly_counts`` current, starting from the counts of the stored ratings."""
-    job, starting_ratings = "monthly_counts", "monthly_counts_starting_ratings"
-
-    def prepare(release: Release) -> None:
-        counts = statistics.monthly_counts(release.pin(starting_ratings, "ratings"))
-        release.replace("monthly_counts", counts.sortWithinPartitions("mid", "yyyymm"))
 
-    def step(release: Release, batch: DataFrame) -> None:
-        changes = statistics.monthly_changes(_fold_calls(release, job, batch, Keys(batch, "uid"), starting_ratings))
-        counts = Keys(batch, "mid").narrow(warehouse.read("monthly_counts"))
-        release.upsert("monthly_counts", statistics.add_monthly_changes(counts, changes), ["mid", "yyyymm"])
+    def changed(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+        return statistics.add_monthly_changes(counts, statistics.monthly_changes(pairs))
 
-    return start_steps(warehouse, job, events, step, live, prepare)
+    counts = _Statistic("monthly_counts", "monthly_counts", ["mid", "yyyymm"], statistics.monthly_counts, changed)
+    return start_steps(warehouse, counts.job, events, counts.step, live, counts.rebase)
 
 
 def start_genre_top(warehouse: Warehouse, events: DataFrame, *, live: bool = False) -> StreamingQuery:
     """Keep ``mean_scores`` and ``genre_top`` current, starting from the stored ratings.
 
-    A falling mean can make room for any movie of its genre, so a touched genre is ranked anew from
-    the means. The ratings behind them are never read again.
+    A genre's list is merged with its touched movies. Only when a listed movie's mean falls can any other
+    take its place, and that genre is ranked anew from the means.
     """
-    job, starting_ratings = "genre_top", "genre_top_starting_ratings"
 
-    def prepare(release: Release) -> None:
-        scores = statistics.movie_scores(release.pin(starting_ratings, "ratings"))
-        release.replace("mean_scores", scores.sortWithinPartitions("mid"))
-        scored = statistics.genre_scores(warehouse.read("movies"), release.read("mean_scores"))
-        release.replace("genre_top", statistics.genre_top(scored))
+    def changed(scores: DataFrame, pairs: DataFrame) -> DataFrame:
+        return statistics.add_score_changes(scores, statistics.score_changes(pairs)).drop("n_before", "mean_before")
 
-    def step(release: Release, batch: DataFrame) -> None:
-        changes = statistics.score_changes(_fold_calls(release, job, batch, Keys(batch, "uid"), starting_ratings))
-        touched, movies = Keys(batch, "mid"), warehouse.read("movies")
-        scores = statistics.add_score_changes(touched.narrow(warehouse.read("mean_scores")), changes)
-        release.upsert("mean_scores", scores.select("mid", "n_ratings", "mean_score"), ["mid"])
-        genres = Keys(statistics.movie_genres(touched.rows_of(movies)), "genre")
-        scored = genres.rows_of(statistics.genre_scores(movies, release.read("mean_scores")))
-        release.upsert("genre_top", statistics.genre_top(scored), ["genre"])
+    means = _Statistic("genre_top", "mean_scores", ["mid"], statistics.movie_scores, changed)
 
-    return start_steps(warehouse, job, events, step, live, prepare)
+    def all_scores(release: Release) -> DataFrame:
+        return statistics.genre_scores(warehouse.read("movies"), release.read("mean_scores"))
 
+    def prepare(release: Release) -> None:
+        means.rebase(release)
+        release.replace("genre_top", statistics.genre_top(all_scores(release)))
 
-def _fold_calls(release: Release, job: str, events: DataFrame, users: Keys, stored: str) -> DataFrame:
-    """Take the ``events`` of these ``users`` into the table ``<job>_pairs`` and return their ``fold_calls`` rows.
+    def step(release: Release, batch: DataFrame) -> None:
+        if means.step(release, batch):
+            release.replace("genre_top", statistics.genre_top(all_scores(release)))
+            return
+        movies = Keys(batch, "mid").narrow(warehouse.read("movies"))
+        touched = checkpoint(statistics.genre_scores(movies, release.changed("mean_scores")))
+        listed = Keys(touched, "genre").rows_of(warehouse.read("genre_top")).select("genre", F.inline("movies"))
+        compared = listed.join(touched.toDF("genre", "mid", "now"), ["genre", "mid"], "full")
+        fallen = checkpoint(compared.where("now < score").select("genre").distinct())
+        merged = compared.select("genre", "mid", F.coalesce("now", "score").alias("score"))
+        scored = merged.join(fallen, "genre", "left_anti").union(Keys(fallen, "genre").rows_of(all_scores(release)))
+        release.upsert("genre_top", statistics.genre_top(scored), ["genre"])
 
-    That table is the job's memory of each user and movie with calls. ``stored`` names the ratings beneath them.
-    """
-    warehouse, table = release.warehouse, f"{job}_pairs"
-    known = users.narrow(warehouse.read(table)) if warehouse.find(table) else None
-    release.upsert(table, ratings.fold_calls(events, users.rows_of(warehouse.read(stored)), known), PAIR)
-    return release.changed(table)
+    return start_steps(warehouse, means.job, events, step, live, prepare)
+
+
+@dataclass(frozen=True)
+class _Statistic:
+    """A ``table`` that is ``computed`` from the ratings, and whose ``changed`` rows follow from ``fold_calls``."""
+
+    job: str
+    table: str
+    key: list[str]
+    computed: Callable[[DataFrame], DataFrame]
+    changed: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def step(self, release: Release, events: DataFrame) -> bool:
+        """Take in a batch. Returns whether the whole table had to be computed again."""
+        warehouse, pairs = release.warehouse, f"{self.job}_pairs"
+        if warehouse.mark(f"{self.job}/basis") != self._basis(warehouse):
+            self.rebase(release, events)
+            return True
+        users = Keys(events, "uid")
+        stored = users.rows_of(warehouse.read(f"{self.job}_starting_ratings"))
+        release.upsert(pairs, ratings.fold_calls(events, stored, _known_pairs(warehouse, self.job, users)), PAIR)
+        before = Keys(events, "mid").narrow(warehouse.read(self.table))
+        release.upsert(self.table, self.changed(before, release.changed(pairs)), self.key)
+        release.marks[f"{self.job}/basis"] = self._basis(warehouse, written=1)
+        return False
+
+    def rebase(self, release: Release, events: DataFrame | None = None) -> None:
+        """Compute the table from the current ratings, with all earlier calls and the ``events`` laid over them."""
+        warehouse, pairs = release.warehouse, f"{self.job}_pairs"
+        release.marks[f"{self.job}/basis"] = self._basis(warehouse, written=1)
+        stored = release.pin(f"{self.job}_starting_ratings", "ratings")
+        rows = self.computed(stored)
+        if events is not None:
+            if warehouse.find(pairs):
+                events = events.unionByName(ratings.decisive_calls(warehouse.read(pairs)))
+            release.replace(pairs, ratings.fold_calls(events, stored).sortWithinPartitions(*PAIR))
+            rows = checkpoint(rows)
+            changed = checkpoint(self.changed(rows, release.read(pairs)))
+            rows = rows.join(changed, self.key, "left_anti").unionByName(changed)
+        release.replace(self.table, rows.sortWithinPartitions(*self.key))
+
+    def _basis(self, warehouse: Warehouse, written: int = 0) -> str:
+        """Names the ratings beneath their upserts, and the table's version after so many ``written`` ones."""
+        table = warehouse.find(self.table)
+        return f"{warehouse.table('ratings').stored} {(table.version if table else 0) + written}"
+
+
+def _known_pairs(warehouse: Warehouse, job: str, users: Keys) -> DataFrame | None:
+    """A job's memory of each user and movie with calls, for these ``users``."""
+    return users.narrow(warehouse.read(f"{job}_pairs")) if warehouse.find(f"{job}_pairs") else None
 
 
 def _push(release: Release, events: DataFrame, users: Keys, length: int) -> None:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators import tags, text_index
-from matinee.plans.maintenance import take_tag_calls
+from matinee.plans.calls import add_tags, judge_tag_calls
+from matinee.plans.search import update_tag_postings
 from matinee.sources.layout import Keys
 from matinee.sources.warehouse import Release, Warehouse
 from matinee.streaming.runner import start_steps
@@ -14,8 +15,7 @@ from matinee.streaming.runner import start_steps
 def start_tag_intake(warehouse: Warehouse, actions: DataFrame, *, live: bool = False) -> StreamingQuery:
     """Append each accepted tag to ``movie_tags`` and to the movie's row in ``search_documents``.
 
-    A tagged movie's text is rebuilt from its tags, so a late call takes its place in the middle.
-    Refused calls go to ``tag_rejects`` with the reason.
+    A late call takes its place in the middle of the text. Refused calls go to ``tag_rejects`` with the reason.
     """
 
     def prepare(release: Release) -> None:
@@ -23,13 +23,7 @@ def start_tag_intake(warehouse: Warehouse, actions: DataFrame, *, live: bool = F
         release.replace("search_documents", documents.sortWithinPartitions("mid"))
 
     def step(release: Release, batch: DataFrame) -> None:
-        accepted = take_tag_calls(release, batch, "tag_calls")
-        release.append("movie_tags", accepted.sortWithinPartitions("mid"))
-        release.append("tag_rejects", release.changed("tag_calls").where(F.isnotnull("reason")))
-        tagged = Keys(accepted, "mid")
-        movies, their_tags = tagged.rows_of(warehouse.read("movies")), tagged.rows_of(release.read("movie_tags"))
-        documents = tags.search_documents(movies, their_tags)
-        release.upsert("search_documents", documents, ["mid"])
+        add_tags(release, judge_tag_calls(warehouse, batch))
 
     return start_steps(warehouse, "tag_intake", actions, step, live, prepare)
 
@@ -39,7 +33,7 @@ def start_tag_index(warehouse: Warehouse, actions: DataFrame, *, live: bool = Fa
 
     A new tag lengthens the field, so all entries of a tagged movie are replaced. Terms are only ever
     added, which is why upserting them leaves no stale entry. Where the whole index is published, its
-    ``search_postings`` get the same entries.
+    postings and statistics change in the same release.
     """
 
     def prepare(release: Release) -> None:
@@ -48,11 +42,12 @@ def start_tag_index(warehouse: Warehouse, actions: DataFrame, *, live: bool = Fa
         release.replace("tag_postings", text_index.tag_postings(counts).sortWithinPartitions("mid"))
 
     def step(release: Release, batch: DataFrame) -> None:
-        accepted = take_tag_calls(release, batch, "indexed_tag_calls")
+        judged = judge_tag_calls(warehouse, batch)
+        accepted = tags.accepted_tags(release.append_new("indexed_tag_calls", judged, "action_id"))
         indexed = Keys(accepted, "mid").rows_of(warehouse.read("tag_postings"))
         postings = text_index.tag_postings(indexed, text_index.tag_term_counts(accepted))
         release.upsert("tag_postings", postings, ["mid", "term"])
         if warehouse.find("search_postings"):
-            release.upsert("search_postings", release.changed("tag_postings"), ["term", "field_name", "mid"])
+            update_tag_postings(release, release.changed("tag_postings"))
 
     return start_steps(warehouse, "tag_index", actions, step, live, prepare)

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 from matinee.operators.parsing import accepted_rows
 from matinee.plans import content, loading, refresh
 from matinee.queries import loading_sql
-from matinee.queries.loading import loaded_catalog, refreshed_catalog
+from matinee.queries.loading import full_refresh_job, loaded_catalog, refreshed_catalog
 from matinee.sources.delivery import read_delivery
-from tests.support import assert_same_rows, plan_of, read_rows, rows_of, run_sql, spark_settings
+from tests.support import (
+    assert_same_rows,
+    cosine,
+    data_folder,
+    plan_of,
+    read_rows,
+    rows_of,
+    run_sql,
+    spark_settings,
+    vectors_of,
+)
 
 
 @pytest.fixture
@@ -115,6 +125,13 @@ def test_a_stopped_refresh_goes_on_with_the_unfinished_job(warehouse, monkeypatc
 
     assert refresh.full_refresh(warehouse, run="monday") == ["content", "offline"]
     assert refresh.full_refresh(warehouse, run="monday") == []
-    summary = refreshed_catalog(warehouse).select("mid", "n_ratings", "mean_score", "n_similar_by_genre")
-    assert_same_rows(summary, [(1, 3, 11 / 3, 1), (2, 1, 3.0, 0), (-(2**63), 0, 0.0, 1)])
+    summary = refreshed_catalog(warehouse).drop("title", "tags", "n_user_lists")
+    movies = vectors_of(warehouse.read("movie_factors"), "mid")
+    alike = {mid: sum(cosine(vector, other) > 0.6 for other in movies.values()) - 1 for mid, vector in movies.items()}
+    assert_same_rows(summary, [(1, 3, 11 / 3, 1, alike[1]), (2, 1, 3.0, 0, alike[2]), (-(2**63), 0, 0.0, 1, 0)])
     assert_same_rows(warehouse.read("user_lists").select("uid"), [(1,), (-2,), (3,), (9,)])
+
+
+def test_a_full_refresh_counts_similar_movies_beyond_any_list_length(spark):
+    counts = [row["n_similar_by_taste"] for row in full_refresh_job(spark, data_folder("sf0.01")).collect()]
+    assert max(counts) > 200 and len(set(counts)) > 5

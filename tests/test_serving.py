@@ -31,7 +31,7 @@ def small_site(folder, **changed):
         "ratings": [(9, 6, 2.0, 0), (9, 6, 3.0, 0), (9, 2, 5.0, 0)],
         "rating_events": [(1, 1, 1, 4.0, 10)],
         "similar_movies": [(1, [(2, 0.8), (6, 0.64)]), (2, [(1, 0.8)])],
-        "accounts": [("rater", 1, False, 0, None), ("fan", 2, False, 0, ["Epic", "Noir films"]), ("new", 3, True, 0, [])],
+        "accounts": [("rater", 1), ("fan", 2, False, 0, ["Epic", "Noir films"]), ("new", 3, True, 0, [])],
     }
     return write_tables(folder, **(tables | changed))
 
@@ -60,7 +60,8 @@ def test_the_sites_blend_weighs_each_list_and_keeps_a_movie_once_per_source(spar
     bm25 = math.log(1 + 1.5 / 5.5) * 2.2 * 2 / (2 + 1.2 * (0.25 + 0.75 * 4 / (23 / 6)))
     entries = [("online", 2, 0.4 * (0.8 * 4 + math.log(2))), ("cf", 2, 0.3 * 0.8), ("cf", 6, 0.3 * 0.64)]
     entries += [("content", mid, 0.3 * bm25) for mid in (2, 3, 4, 5)]
-    assert_same_rows(serving.site_blend(spark, small_site(tmp_path)), [(1, pos, *e) for pos, e in enumerate(entries, 1)])
+    expected = [(1, pos, *entry) for pos, entry in enumerate(entries, 1)]
+    assert_same_rows(serving.site_blend(spark, small_site(tmp_path)), expected)
 
 
 def test_both_seeded_blends_worked_out_by_hand(spark, tmp_path):
