@@ -50,7 +50,7 @@ def _mixtures(grams: DataFrame, depth: int, buckets: int) -> DataFrame:
         return tier
     tier = tier.withColumn("shorter", F.shiftright("gram", 16))
     evidence = F.array(*(F.sum(F.col("evidence")[bit]) for bit in BITS))
-    shorter = tier.groupBy(F.col("shorter").alias("gram")).agg(F.sum("count").alias("count"), evidence.alias("evidence"))
+    shorter = tier.groupBy("shorter").agg(F.sum("count"), evidence).toDF("gram", "count", "evidence")
     above = _mixtures(shorter, top - 1, buckets).selectExpr("gram AS shorter", "own AS upper_own", "rest AS upper_rest")
     own, rest, upper_own, upper_rest = map(F.col, ("own", "rest", "upper_own", "upper_rest"))
     return lookup(tier, above, "shorter").select(
@@ -88,7 +88,8 @@ def _weigh(depth: int, top: int, rows: pa.Table) -> pa.Table:
             evidence[bit] = 0
             evidence[bit, firsts] = weighted
     shares = {"own": own.astype(np.float32), "rest": rest.astype(np.float32), "evidence": evidence}
-    return pa.table({"gram": grams, "count": rows["count"]} | {name: from_matrix(part.T) for name, part in shares.items()})
+    lists = {name: from_matrix(part.T) for name, part in shares.items()}
+    return pa.table({"gram": grams, "count": rows["count"], **lists})
 
 
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

@@ -29,7 +29,9 @@ def signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, si
     return mix(earliest.view(np.uint64))
 
 
-def _throw(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, limits: np.ndarray, earliest: np.ndarray) -> None:
+def _throw(
+    owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, limits: np.ndarray, earliest: np.ndarray
+) -> None:
     """Lower ``earliest`` by all hits with a rank below the limit.
 
     Both axes are cut into regions that double in length. A region is cut into areas of size 1, each with its own

@@ -81,7 +81,7 @@ class FactorizationMachine:
         return (1 + np.tanh(logits / 2)) / 2, parts, sums
 
 
-def fit(examples: Examples, labels: np.ndarray, trust: np.ndarray, fitting: Fitting = Fitting()) -> FactorizationMachine:
+def fit(examples: Examples, labels: np.ndarray, trust: np.ndarray, fitting: Fitting) -> FactorizationMachine:
     """Minimise the logistic loss with Adam. A feature's penalties are divided by its ``trust``, a positive number.
 
     Without features the model predicts the smoothed share of the label 1.

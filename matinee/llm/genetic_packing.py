@@ -107,7 +107,8 @@ def crossover(receiver: Packing, donor: Packing, capacity: int, chance: random.R
     """Inject well-filled bins of the donor, break up the bins that now hold their pieces twice, and refit the rest."""
     share = chance.random() ** 2 * INJECTED_SHARE
     novel = (donor - receiver).items()
-    injected = Counter({kind: n for kind, n in novel if sum(kind) >= WELL_FILLED * capacity and chance.random() < share})
+    well_filled = [(kind, count) for kind, count in novel if sum(kind) >= WELL_FILLED * capacity]
+    injected = Counter({kind: count for kind, count in well_filled if chance.random() < share})
     surplus, kept = pieces_of(injected), Counter(receiver)
     for kind in sorted((kind for kind in receiver if not surplus.keys().isdisjoint(kind)), key=sum):
         contents = Counter(kind)

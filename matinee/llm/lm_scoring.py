@@ -78,7 +78,8 @@ def _priced(corpus: Shards, reader: "_Reader") -> DataFrame:
     asked = corpus.each(reader.count_grams, f"{PARCEL}, keys array<bigint>, counts array<int>")
     model = code_lengths(each_bucket(asked, _sum_grams, "gram bigint, count bigint"), reader.depth, reader.buckets)
     prices = model.withColumn("bucket", F.col("gram") % GRAM_PRIME % reader.buckets)
-    return asked.groupBy("bucket").cogroup(prices.groupBy("bucket")).applyInArrow(_price, f"{PARCEL}, bits array<float>")
+    both = asked.groupBy("bucket").cogroup(prices.groupBy("bucket"))
+    return both.applyInArrow(_price, f"{PARCEL}, bits array<float>")
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
     lengths = dict(rows.groupBy("length").count().collect())
     slots = spark.createDataFrame(list(_slots(evolve_packing(spark, lengths, capacity, evolution))), SLOTS)
 
-    numbered = rows_before(rows.withColumn("place", F.monotonically_increasing_id()), "length", ["place"], F.lit(1), "n")
+    rows = rows.withColumn("place", F.monotonically_increasing_id())
+    numbered = rows_before(rows, "length", ["place"], F.lit(1), "n")
     number = F.col("n") - F.col("first")
     in_slot = (F.col("length") == F.col("slot_length")) & (number >= 0) & (F.col("n") < F.col("until"))
     # The plan lists kinds of sequences. The capacity and the number of children bound them, whatever the corpus.

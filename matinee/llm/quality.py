@@ -152,10 +152,11 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
             line.place.alias("place"), line.text.alias("text"), repeated.alias("repeated"), fault.alias("fault")
         )
 
+    def all_judged(lines: Column) -> Column:
+        return F.transform(lines, lambda line, i: judged(line, F.get(lines, i - 1)))
+
     numbered = F.transform(F.split(text, "\n"), lambda line, place: F.struct(line.alias("text"), place.alias("place")))
-    return F.sort_array(
-        bind(F.sort_array(numbered), lambda lines: F.transform(lines, lambda line, i: judged(line, F.get(lines, i - 1))))
-    )
+    return F.sort_array(bind(F.sort_array(numbered), all_judged))
 
 
 def _fault(line: Column, repeated: Column, rules: QualityRules) -> Column:
@@ -164,10 +165,13 @@ def _fault(line: Column, repeated: Column, rules: QualityRules) -> Column:
     def count(pattern: str) -> Column:
         return F.regexp_count(line, F.lit(pattern))
 
+    def has_short_entries(separators: Column) -> Column:
+        return (separators > 1) & (count(WORD) <= rules.max_menu_entry_words * (separators + 1))
+
     def has_phrase(lowered: Column) -> Column:
         return F.exists(F.lit(list(BOILERPLATE_PHRASES)), lambda phrase: F.contains(lowered, phrase))
 
-    menu = bind(count(MENU_SEPARATOR), lambda bars: (bars > 1) & (count(WORD) <= rules.max_menu_entry_words * (bars + 1)))
+    menu = bind(count(MENU_SEPARATOR), has_short_entries)
     entry = line.rlike(rf"(?i)\A[\s\p{{Punct}}]*+({'|'.join(MENU_ENTRIES)})[\s\p{{Punct}}]*+\z")
     notice = bind(F.lower(line), has_phrase) & (count(WORD) <= rules.max_notice_words)
     symbols = bind(count(SYMBOL), lambda found: (found > 0) & (found > rules.max_symbols_per_word * count(WORD)))

@@ -55,14 +55,14 @@ class Shards:
         """Apply a function to the rows of each shard, which come in the same order in every pass."""
         return self.rows.groupBy("shard").applyInArrow(lambda rows: function(rows.sort_by("place")), schema)
 
-    def each_with(self, replies: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def each_with(self, replies: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Like ``each``, with the ``replies`` to that shard as a second argument."""
         both = self.rows.groupBy("shard").cogroup(replies.groupBy("shard"))
         return both.applyInArrow(lambda rows, received: function(rows.sort_by("place"), received), schema)
 
 
 def shard_texts(rows: DataFrame, shard_bytes: int) -> Shards:
-    """Store rows that have a ``text`` in shards. From here on ``shard, place`` identifies a row, even a repeated one."""
+    """Store rows with a ``text`` in shards. From here on ``shard, place`` identifies a row, even a repeated one."""
     schema = rows.withColumns({"shard": F.lit(0).cast("bigint"), "place": F.lit(0).cast("bigint")}).schema
     return store_shards(rows.mapInArrow(partial(cut_shards, shard_bytes), schema.toNullable()))
 
@@ -72,7 +72,8 @@ def cut_shards(shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
     first = TaskContext.get().partitionId() << 32
     for shard, rows in enumerate(text_slices(batches, shard_bytes), first):
         places = np.arange(len(rows))
-        yield rows.append_column("shard", pa.array(np.full_like(places, shard))).append_column("place", pa.array(places))
+        rows = rows.append_column("shard", pa.array(np.full_like(places, shard)))
+        yield rows.append_column("place", pa.array(places))
 
 
 def store_shards(rows: DataFrame) -> Shards:
@@ -95,7 +96,8 @@ def each_bucket(parcels: DataFrame, function: Callable[[pa.Table], pa.Table], sc
 def parcels(shard: pa.Table, buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
     """One parcel for each of the ascending ``buckets``, with the values that stand at the same places."""
     bounds = run_offsets(buckets)
-    addresses = {"shard": pa.repeat(shard["shard"][0], len(bounds) - 1), "bucket": buckets[bounds[:-1]].astype(np.int64)}
+    targets = buckets[bounds[:-1]].astype(np.int64)
+    addresses = {"shard": pa.repeat(shard["shard"][0], len(targets)), "bucket": targets}
     return pa.table(addresses | {name: as_lists(bounds, values) for name, values in columns.items()})
 
 

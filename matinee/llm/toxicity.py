@@ -113,7 +113,8 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each occurrence of a term its text's number and its hash, and each text's number of words."""
     content = Texts.of(pc.replace_substring_regex(pc.utf8_lower(column), OTHER_SEPARATORS, " "))
     words = content.words(IN_WORD[content.data])
-    owners, lengths, heads = row_numbers(words.offsets), words.ends - words.starts, eight_bytes(content.data)[words.starts]
+    owners, lengths = row_numbers(words.offsets), words.ends - words.starts
+    heads = eight_bytes(content.data)[words.starts]
     found = [(owners, words.fingerprints())]
     for length in STEM_BYTES:
         long = np.flatnonzero(lengths >= length)
@@ -142,7 +143,8 @@ def _examples(column: pa.Array, chosen: np.ndarray) -> Examples:
     bounds = run_offsets(pairs)
     owners, features = np.divmod(pairs[bounds[:-1]], 1 << 32)
     values = np.sqrt(np.diff(bounds)) * (1 + n_words[owners] / SHORT_TEXT_WORDS) ** -0.5
-    return Examples(np.searchsorted(owners, np.arange(len(n_words) + 1)), features.astype(np.int32), values.astype(np.float32))
+    offsets = np.searchsorted(owners, np.arange(len(n_words) + 1))
+    return Examples(offsets, features.astype(np.int32), values.astype(np.float32))
 
 
 def _example_rows(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
