@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.skew import lookup
-from matinee.session import checkpoint
+from matinee.session import checkpoint, scratch_folder
 
 
 def components(links: DataFrame) -> DataFrame:
     """From links ``node, root`` with ``root < node``: every node but the smallest of its component, with that one."""
-    while not _are_stars(links := checkpoint(links, free_shuffles=True)):
+    while not _are_stars(links := settled(links)):
         # Large star: a node's larger neighbours move on to its smallest neighbour.
         onward = _lowest(links).withColumnRenamed("node", "root")
         links = lookup(links, onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
@@ -23,6 +23,17 @@ def components(links: DataFrame) -> DataFrame:
     return links
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """The state of a loop as a table in the shared folder, with the shuffles behind it released.
+
+    A checkpoint alone would hand on the optimizer's size estimate. That multiplies with every join, until after
+    a few passes planning is spent on numbers with millions of digits.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    checkpoint(rows, free_shuffles=True).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

@@ -1,12 +1,13 @@
 """Near-duplicate classes from banded DartMinHash signatures.
 
-A document is the weighted set of its word shingles, each weighing as often as it occurs. Documents with equal
-sets are one *node*. Nodes that agree in a band of their signatures share a *bucket*, two nodes of a bucket are
-*linked* if their exact weighted Jaccard similarity reaches the threshold, and a class is what links connect.
+A document is the weighted set of its word shingles. A shingle weighs 1, and 1 more for each doubling of its count,
+so that one phrase repeated over and over cannot outweigh the rest of a text. Documents with equal sets are one
+*node*. Nodes that agree in a band of their signatures share a *bucket*, two nodes of a bucket are *linked* if their
+exact weighted Jaccard similarity reaches the threshold, and a class is what links connect.
 
 Buckets are neither capped nor expanded into pairs. In each pass a few pivots of a bucket are compared with its
-members of other classes and then leave it, until all that remain are of one class. Between passes, a node is
-ruled out once it shares too few shingles with all other classes together to be linked to any of them.
+members of other classes and then leave it, until all that remain are of one class. Between passes, a member is
+ruled out once it shares too little with all other classes together to be linked even to the bucket's lightest node.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import row_numbers, run_offsets
 from matinee.llm.buffers import Texts, draw, expand, text_slices, window_fingerprints, window_fits
-from matinee.llm.components import components
+from matinee.llm.components import components, settled
 from matinee.llm.darts import signatures
 from matinee.llm.documents import texts
 from matinee.llm.ordering import sort_records
@@ -31,7 +32,6 @@ from matinee.session import checkpoint
 
 SIGNING_BYTES = 1 << 18
 FIRST_PIVOTS = 2
-PIVOT_GROWTH = 8
 # Up to a thousand, Spark picks a group's top rows in each task before it shuffles them.
 MOST_PIVOTS = 1000
 ROUNDING = 1e-9
@@ -112,11 +112,11 @@ def _connect(corpus: Shards, nodes: DataFrame, similarity: Similarity) -> DataFr
         if members.isEmpty():
             return roots
         sets = checkpoint(sets.drop("root").join(members.select("node", "root").distinct(), "node"), free_shuffles=True)
-        reachable = _reaches(F.col("shared"), F.col("weight"), F.col("shared"), similarity.threshold)
+        reachable = _reaches(F.col("shared"), F.col("weight"), F.greatest("shared", "lightest"), similarity.threshold)
         members = _in_mixed_buckets(members.join(_shared_with_others(sets), "node").where(reachable))
         if members.isEmpty():
             return roots
-        n_pivots = min(PIVOT_GROWTH * n_pivots, MOST_PIVOTS)
+        n_pivots = min(n_pivots**2, MOST_PIVOTS)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -124,18 +124,20 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    members = checkpoint(members, free_shuffles=True)
-    return checkpoint(lookup(members, _in_several_classes(members, "bucket"), "bucket"))
+    """The members of buckets with several classes, with the weight of the bucket's ``lightest``."""
+    members = settled(members.drop("lightest"))
+    buckets = members.groupBy("bucket").agg(_is_mixed(), F.min("weight").alias("lightest"))
+    return checkpoint(lookup(members, buckets.where("mixed").drop("mixed"), "bucket"))
 
 
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed").select(key)
+def _is_mixed() -> Column:
+    return (F.min("root") < F.max("root")).alias("mixed")
 
 
 def _shared_with_others(sets: DataFrame) -> DataFrame:
-    """``node, shared``: how many of its shingles also occur in another class. No overlap with one can be larger."""
-    occurrences = sets.select("node", "root", F.explode("shingles").alias("shingle"))
-    contested = lookup(occurrences, _in_several_classes(occurrences, "shingle"), "shingle")
+    """``node, shared``: how much of its weight also occurs in another class. No overlap with one can be larger."""
+    units = sets.select("node", "root", F.explode("shingles").alias("shingle"))
+    contested = lookup(units, units.groupBy("shingle").agg(_is_mixed()).where("mixed"), "shingle")
     return contested.groupBy("node").agg(F.count("*").alias("shared"))
 
 
@@ -170,7 +172,7 @@ def _links(members: DataFrame, pivots: DataFrame, sets: DataFrame, threshold: fl
 
 
 def _weighted_shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingles: the text's number, the shingle's hash and how often it occurs."""
+    """Each text's distinct shingles: the text's number, the shingle's hash and its weight."""
     words = Texts.of(column).words()
     missing = np.maximum(length - np.diff(words.offsets), 0)
     padded = np.insert(words.fingerprints(), np.repeat(words.offsets[1:], missing), 0)
@@ -178,22 +180,22 @@ def _weighted_shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.nd
     fits = window_fits(offsets, length)
     owners, shingles = row_numbers(offsets)[fits], window_fingerprints(padded, length)[fits]
     order, differs = sort_records([owners, shingles])
-    firsts = order[differs]
-    return owners[firsts], shingles[firsts], np.diff(np.flatnonzero(differs), append=len(order))
+    firsts, counts = order[differs], np.diff(np.flatnonzero(differs), append=len(order))
+    return owners[firsts], shingles[firsts], 1 + np.log2(counts).astype(np.int64)
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = similarity.bands * similarity.band_size
     for batch in text_slices(batches, SIGNING_BYTES):
-        owners, shingles, counts = _weighted_shingles(batch["text"], similarity.shingle_words)
-        coordinates = draw(signatures(owners, shingles, counts, size), np.arange(size))
+        owners, shingles, weights = _weighted_shingles(batch["text"], similarity.shingle_words)
+        coordinates = draw(signatures(owners, shingles, weights, size), np.arange(size))
         bands = coordinates.reshape(-1, similarity.band_size).sum(axis=1).view(np.int64)
         firsts = run_offsets(owners)[:-1]
-        digest, check = (np.add.reduceat(draw(shingles, 2 * counts + half), firsts).view(np.int64) for half in (0, 1))
+        digest, check = (np.add.reduceat(draw(shingles, 2 * weights + half), firsts).view(np.int64) for half in (0, 1))
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ("shard", "place", "doc_id")},
-                "weight": np.add.reduceat(counts, firsts),
+                "weight": np.add.reduceat(weights, firsts),
                 "digest": digest,
                 "check": check,
                 "bands": as_lists(similarity.bands * np.arange(len(batch) + 1), bands),
@@ -202,8 +204,8 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _shingle_lists(similarity: Similarity, shard: pa.Table, wanted: pa.Table) -> pa.Table:
-    """Each occurrence of a shingle gets a hash of its own, which makes weighted similarity that of plain sets."""
-    owners, shingles, counts = _weighted_shingles(shard["text"].take(wanted["place"]), similarity.shingle_words)
-    index, occurrence = expand(counts)
-    lists = as_lists(run_offsets(owners[index]), draw(shingles[index], occurrence).view(np.int64))
+    """Each unit of a shingle's weight gets a hash of its own, which makes weighted similarity that of plain sets."""
+    owners, shingles, weights = _weighted_shingles(shard["text"].take(wanted["place"]), similarity.shingle_words)
+    index, unit = expand(weights)
+    lists = as_lists(run_offsets(owners[index]), draw(shingles[index], unit).view(np.int64))
     return pa.table({"node": wanted["node"], "shingles": lists})
