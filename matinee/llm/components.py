@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.skew import lookup
-from matinee.session import checkpoint, scratch_folder
+from matinee.session import checkpoint, staged
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -29,9 +29,7 @@ def settled(rows: DataFrame) -> DataFrame:
     A checkpoint alone would hand on the optimizer's size estimate. That multiplies with every join, until after
     a few passes planning is spent on numbers with millions of digits.
     """
-    folder = scratch_folder(rows.sparkSession)
-    checkpoint(rows, free_shuffles=True).write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return staged(checkpoint(rows, free_shuffles=True))
 
 
 def _lowest(links: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ SIGNING_BYTES = 1 << 18
 FIRST_PIVOTS = 2
 # Up to a thousand, Spark picks a group's top rows in each task before it shuffles them.
 MOST_PIVOTS = 1000
+# Shingles fall into tiers by the number of nodes that have them: under 4, under 16, and so on.
+TIERS = 6
 ROUNDING = 1e-9
 
 
@@ -75,7 +77,8 @@ def _without_text() -> Column:
 
 
 def _classes(corpus: Shards, similarity: Similarity) -> DataFrame:
-    schema = "shard bigint, place bigint, doc_id bigint, weight bigint, digest bigint, check bigint, bands array<bigint>"
+    numbers = ("shard", "place", "doc_id", "weight", "digest", "check")
+    schema = ", ".join(f"{name} bigint" for name in numbers) + ", bands array<bigint>"
     signed = corpus.rows.mapInArrow(partial(_sign, similarity), schema)
     signed = checkpoint(signed.withColumn("row", F.monotonically_increasing_id()))
     firsts = signed.groupBy("digest", "check").agg(F.min("row").alias("node"))
@@ -90,29 +93,32 @@ def _classes(corpus: Shards, similarity: Similarity) -> DataFrame:
         F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "shard", "place")).alias("first_row"),
     )
     kept = F.col("row") == F.col("first_row")
-    return lookup(rows, classes, "root").select("shard", "place", "doc_id", "class_id", "class_size", kept.alias("kept"))
+    rows = lookup(rows, classes, "root")
+    return rows.select("shard", "place", "doc_id", "class_id", "class_size", kept.alias("kept"))
 
 
 def _connect(corpus: Shards, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, root`` for the nodes that links connect to a smaller one."""
     banded = nodes.select("node", "weight", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = checkpoint(lookup(banded, shared, "bucket"), free_shuffles=True)
+    meetings = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = checkpoint(lookup(banded, meetings, "bucket"), free_shuffles=True)
     wanted = nodes.join(members.select("node").distinct(), "node").select("shard", "place", "node")
     sets = corpus.each_with(wanted, partial(_shingle_lists, similarity), "node bigint, shingles array<bigint>")
     sets = checkpoint(sets)
 
-    members = members.withColumns({"root": F.col("node"), "shared": F.col("weight")})
+    everything = F.array("weight", *[F.lit(0)] * (TIERS - 1))
+    members = members.withColumns({"root": F.col("node"), "shared": everything, "typical": F.lit(0.0)})
     roots, n_pivots = members.select("node", "root").limit(0), FIRST_PIVOTS
     while True:
         pivots = checkpoint(_pivots(members, n_pivots))
         roots = components(roots.union(_links(members, pivots, sets, similarity.threshold)))
         rest = members.join(pivots.select("bucket", "node"), ["bucket", "node"], "left_anti")
-        members = _in_mixed_buckets(_with_roots(rest.drop("root", "shared"), roots))
+        members = _in_mixed_buckets(_with_roots(rest.drop("root", "shared", "typical"), roots))
         if members.isEmpty():
             return roots
         sets = checkpoint(sets.drop("root").join(members.select("node", "root").distinct(), "node"), free_shuffles=True)
-        reachable = _reaches(F.col("shared"), F.col("weight"), F.greatest("shared", "lightest"), similarity.threshold)
+        most = sum(F.col("shared")[tier] for tier in range(TIERS))
+        reachable = _reaches(most, F.col("weight"), F.greatest(most, "lightest"), similarity.threshold)
         members = _in_mixed_buckets(members.join(_shared_with_others(sets), "node").where(reachable))
         if members.isEmpty():
             return roots
@@ -135,15 +141,21 @@ def _is_mixed() -> Column:
 
 
 def _shared_with_others(sets: DataFrame) -> DataFrame:
-    """``node, shared``: how much of its weight also occurs in another class. No overlap with one can be larger."""
-    units = sets.select("node", "root", F.explode("shingles").alias("shingle"))
-    contested = lookup(units, units.groupBy("shingle").agg(_is_mixed()).where("mixed"), "shingle")
-    return contested.groupBy("node").agg(F.count("*").alias("shared"))
+    """Per node: the weight in each tier that is ``shared`` with another class, and how ``typical`` its shingles are.
+
+    In no tier can two nodes of different classes overlap by more than either shares.
+    """
+    units = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = units.groupBy("shingle").agg(_is_mixed(), F.count("*").alias("holders")).where("mixed")
+    shingles = shingles.withColumn("tier", F.least(F.floor(F.log(4.0, "holders")), F.lit(TIERS - 1)))
+    shared = F.array(*(F.count_if(F.col("tier") == tier) for tier in range(TIERS))).alias("shared")
+    typical = (F.sum("holders") / F.max("size")).alias("typical")
+    return lookup(units, shingles, "shingle").groupBy("node").agg(shared, typical)
 
 
 def _pivots(members: DataFrame, count: int) -> DataFrame:
     """Each bucket's most typical members, taken from its classes in turn so that small classes leave it first."""
-    typical = [(F.col("shared") / F.col("weight")).desc(), "node"]
+    typical = [F.desc("typical"), "node"]
     turns = members.withColumn("turn", F.row_number().over(Window.partitionBy("bucket", "root").orderBy(*typical)))
     picks = turns.where(F.col("turn") <= count).withColumn(
         "pick", F.row_number().over(Window.partitionBy("bucket").orderBy("turn", *typical))
@@ -158,7 +170,8 @@ def _reaches(overlap: Column, weight: Column, other_weight: Column, threshold: f
 def _links(members: DataFrame, pivots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The exactly verified links between pivots and the members of other classes in their buckets."""
     pivot = F.col("pivot")
-    at_best = _reaches(F.least("shared", pivot.shared), F.col("weight"), pivot.weight, threshold)
+    most = sum(F.least(F.col("shared")[tier], pivot.shared[tier]) for tier in range(TIERS))
+    at_best = _reaches(most, F.col("weight"), pivot.weight, threshold)
     candidates = (
         lookup(members, pivots.select("bucket", F.struct("*").alias("pivot")), "bucket")
         .where((F.col("root") != pivot.root) & at_best)
