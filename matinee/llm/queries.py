@@ -123,3 +123,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
+
+
+REPORTS = (
+    exact_copies,
+    near_duplicates,
+    repeated_bytes,
+    repeated_passages,
+    quality_verdicts,
+    secret_findings,
+    toxicity_scores,
+    language_model_scores,
+    token_round_trip,
+    packed_pieces,
+)
