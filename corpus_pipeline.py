@@ -8,6 +8,7 @@ count as empty, so the two dedup stages leave at most one of them; an empty tabl
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.llm import exact_dedup, near_dedup, packing, secret_scan, toxicity
+from matinee.llm.command import run_command
 from matinee.llm.documents import read_documents, read_labels
 from matinee.llm.queries import END_ID, PACKING_VOCABULARY
 from matinee.llm.vocabulary import load_vocabulary
@@ -55,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    run_command(__doc__, [run])
