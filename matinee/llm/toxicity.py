@@ -64,8 +64,9 @@ def train(
 ) -> ToxicityModel:
     """Learn from the documents that have ``toxic`` 0 or 1 in ``labels``; other labels are ignored.
 
-    A document with several labels is toxic if one says so. Where more than ``max_examples`` are labelled, that
-    many are chosen by a hash of their id. Together with ``max_terms`` this bounds what the fitting holds in memory.
+    A document with several labels is toxic if one says so, and rows with one id give one example. Where more than
+    ``max_examples`` are labelled, that many are chosen by a hash of their id. Together with ``max_terms`` this
+    bounds the broadcast of the labels and what the fitting holds in memory. Without labels, all texts score 0.5.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     by_chance = (F.xxhash64("doc_id"), "doc_id")
