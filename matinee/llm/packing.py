@@ -2,22 +2,25 @@
 
 ``document_pieces`` cuts only the documents that are longer than a sequence. ``pack`` counts the pieces by length,
 has the genetic algorithm plan the sequences of the whole corpus from these counts, and deals the pieces into
-the planned slots. ``assemble`` joins their ids.
+the planned slots without shuffling them. ``assemble`` joins their ids.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.bpe import ID_BYTES, encode, id_count
 from matinee.llm.genetic_packing import Evolution, Packing, evolve_packing
+from matinee.llm.shards import bucketed_by_shard
 from matinee.llm.vocabulary import Vocabulary
 from matinee.operators.skew import rows_before
 from matinee.session import checkpoint
 
 SEQUENCE_TOKENS = 1024
+# Pieces are stored in shards of 4,096.
+SHARD_BITS = 12
 
 SLOTS = "slot_length bigint, first bigint, until bigint, each bigint, first_sequence bigint, first_offset bigint"
 
@@ -46,23 +49,25 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Repeated rows get a place
     each. Columns that already bear one of the two new names are replaced.
     """
-    spark = pieces.sparkSession
-    rows = checkpoint(pieces.select(F.col("length").cast("bigint").alias("length"), F.struct("*").alias("row")))
-    if not rows.where(~F.col("length").between(1, capacity) | F.col("length").isNull()).isEmpty():
+    spark, length = pieces.sparkSession, F.col("length")
+    rows = pieces.select(length.cast("bigint"), F.struct("*"), F.monotonically_increasing_id())
+    rows = rows.toDF("length", "row", "place")
+    rows = bucketed_by_shard(rows.withColumn("shard", F.shiftright("place", SHARD_BITS)))
+    counts = checkpoint(rows.groupBy("shard", "length").count())
+    if not counts.where(~length.between(1, capacity) | length.isNull()).isEmpty():
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    lengths = dict(rows.groupBy("length").count().collect())
-    slots = spark.createDataFrame(list(_slots(evolve_packing(spark, lengths, capacity, evolution))), SLOTS)
+    totals = dict(counts.groupBy("length").sum("count").collect())
+    slots = spark.createDataFrame(list(_slots(evolve_packing(spark, totals, capacity, evolution))), SLOTS)
 
-    rows = rows.withColumn("place", F.monotonically_increasing_id())
-    numbered = rows_before(rows, "length", ["place"], F.lit(1), "n")
+    numbered = _numbered(rows, counts)
     number = F.col("n") - F.col("first")
-    in_slot = (F.col("length") == F.col("slot_length")) & (number >= 0) & (F.col("n") < F.col("until"))
+    in_slot = (length == F.col("slot_length")) & (number >= 0) & (F.col("n") < F.col("until"))
     # The plan lists kinds of sequences. The capacity and the number of children bound them, whatever the corpus.
     placed = numbered.join(F.broadcast(slots), in_slot)
     row = (
         F.col("row")
         .withField("sequence_id", F.col("first_sequence") + F.call_function("div", number, F.col("each")))
-        .withField("offset", F.col("first_offset") + number % F.col("each") * F.col("length"))
+        .withField("offset", F.col("first_offset") + number % F.col("each") * length)
     )
     return placed.select(row.alias("row")).select("row.*")
 
@@ -82,6 +87,15 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0 as ``n``. Only the counts per shard and length are shuffled."""
+    earlier = rows_before(counts, "length", ["shard"], F.col("count"), "earlier")
+    per_shard = earlier.groupBy("shard").agg(F.map_from_entries(F.collect_list(F.struct("length", "earlier"))))
+    in_shard = F.row_number().over(Window.partitionBy("shard", "length").orderBy("place")) - 1
+    joined = rows.withColumn("n", in_shard).join(per_shard.toDF("shard", "earlier"), "shard")
+    return joined.withColumn("n", F.col("n") + F.col("earlier")[F.col("length")]).drop("earlier")
+
+
 def _slots(packing: Packing) -> Iterator[tuple[int, ...]]:
     """For each length in each kind of sequence: which pieces of that length go there, how many to one, and where."""
     taken: Counter[int] = Counter()

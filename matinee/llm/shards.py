@@ -77,15 +77,20 @@ def cut_shards(shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 
 def store_shards(rows: DataFrame) -> Shards:
-    """Write rows that have ``shard, place, text`` to the shared folder, bucketed by shard."""
+    """Store rows that already have ``shard, place, text``."""
+    stored = bucketed_by_shard(rows.withColumn("text_bytes", F.octet_length("text")))
+    return Shards(stored.drop("text_bytes"), stored.agg(F.sum("text_bytes")).first()[0] or 0)
+
+
+def bucketed_by_shard(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder, from where they can be grouped and joined by ``shard`` without a shuffle."""
     spark, name = rows.sparkSession, f"matinee_shards_{uuid.uuid4().hex}"
-    writer = rows.withColumn("text_bytes", F.octet_length("text")).write.format("parquet")
-    writer.bucketBy(shuffle_width(spark), "shard").saveAsTable(name, path=scratch_folder(spark), compression="zstd")
+    writer = rows.write.format("parquet").bucketBy(shuffle_width(spark), "shard")
+    writer.saveAsTable(name, path=scratch_folder(spark), compression="zstd")
     stored = spark.table(name).select("*")
-    n_bytes = stored.agg(F.sum("text_bytes")).first()[0] or 0
     # Only a table can be bucketed. The DataFrame knows its files by now, so the name need not stay in the catalog.
     spark.sql(f"DROP TABLE {name}")
-    return Shards(stored.drop("text_bytes"), n_bytes)
+    return stored
 
 
 def each_bucket(parcels: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
