@@ -1,18 +1,21 @@
 """Connected components by large-star and small-star steps, after Kiveris and others (2014).
 
 Each step is an aggregate and a join, so a node with very many neighbours is never gathered in one task.
+
+The state of a loop is staged as a table. A checkpoint would hand on the optimizer's size estimate, which multiplies
+with every join until planning is spent on numbers with millions of digits.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.skew import lookup
-from matinee.session import checkpoint, staged
+from matinee.session import staged
 
 
 def components(links: DataFrame) -> DataFrame:
     """From links ``node, root`` with ``root < node``: every node but the smallest of its component, with that one."""
-    while not _are_stars(links := settled(links)):
+    while not _are_stars(links := staged(links)):
         # Large star: a node's larger neighbours move on to its smallest neighbour.
         onward = _lowest(links).withColumnRenamed("node", "root")
         links = lookup(links, onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
@@ -23,15 +26,6 @@ def components(links: DataFrame) -> DataFrame:
     return links
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """The state of a loop as a table in the shared folder, with the shuffles behind it released.
-
-    A checkpoint alone would hand on the optimizer's size estimate. That multiplies with every join, until after
-    a few passes planning is spent on numbers with millions of digits.
-    """
-    return staged(checkpoint(rows, free_shuffles=True))
-
-
 def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

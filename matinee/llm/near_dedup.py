@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import row_numbers, run_offsets
 from matinee.llm.buffers import Texts, draw, expand, text_slices, window_fingerprints, window_fits
-from matinee.llm.components import components, settled
+from matinee.llm.components import components
 from matinee.llm.darts import signatures
 from matinee.llm.documents import texts
 from matinee.llm.ordering import sort_records
 from matinee.llm.shards import Shards, Sizes, as_lists, shard_texts
 from matinee.operators.skew import lookup
-from matinee.session import checkpoint
+from matinee.session import checkpoint, staged
 
 SIGNING_BYTES = 1 << 18
 FIRST_PIVOTS = 2
@@ -86,7 +86,7 @@ def _classes(corpus: Shards, similarity: Similarity) -> DataFrame:
 
     roots = _connect(corpus, checkpoint(nodes.select("node", "shard", "place", "weight", "bands")), similarity)
     rows = _with_roots(lookup(signed, firsts, ["digest", "check"]), roots)
-    rows = checkpoint(rows.select("shard", "place", "doc_id", "row", "root"))
+    rows = staged(rows.select("shard", "place", "doc_id", "row", "root"))
     classes = rows.groupBy("root").agg(
         F.min("doc_id").alias("class_id"),
         F.count("*").alias("class_size"),
@@ -110,8 +110,10 @@ def _connect(corpus: Shards, nodes: DataFrame, similarity: Similarity) -> DataFr
     members = members.withColumns({"root": F.col("node"), "shared": everything, "typical": F.lit(0.0)})
     roots, n_pivots = members.select("node", "root").limit(0), FIRST_PIVOTS
     while True:
-        pivots = checkpoint(_pivots(members, n_pivots))
-        roots = components(roots.union(_links(members, pivots, sets, similarity.threshold)))
+        pivots = staged(_pivots(members, n_pivots))
+        links = checkpoint(_links(members, pivots, sets, similarity.threshold), free_shuffles=True)
+        if not links.isEmpty():
+            roots = components(roots.union(_between_roots(links, roots)))
         rest = members.join(pivots.select("bucket", "node"), ["bucket", "node"], "left_anti")
         members = _in_mixed_buckets(_with_roots(rest.drop("root", "shared", "typical"), roots))
         if members.isEmpty():
@@ -129,11 +131,18 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """One link for each two classes that the ``links`` join."""
+    one_end = _with_roots(links.withColumnRenamed("root", "other"), roots).selectExpr("other AS node", "root AS first")
+    ends = _with_roots(one_end, roots)
+    return ends.select(F.greatest("first", "root").alias("node"), F.least("first", "root").alias("root")).distinct()
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several classes, with the weight of the bucket's ``lightest``."""
-    members = settled(members.drop("lightest"))
+    members = staged(members.drop("lightest"))
     buckets = members.groupBy("bucket").agg(_is_mixed(), F.min("weight").alias("lightest"))
-    return checkpoint(lookup(members, buckets.where("mixed").drop("mixed"), "bucket"))
+    return staged(lookup(members, buckets.where("mixed").drop("mixed"), "bucket"))
 
 
 def _is_mixed() -> Column:
