@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -177,8 +178,16 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices that exceed ``size`` bytes of text by at most their last row."""
+    return (part for _, part in numbered_slices(batches, size, column))
+
+
+def numbered_slices(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The same slices, each with the number of the stretch of ``size`` bytes in which its rows start."""
+    passed = 0
     for batch in batches:
-        before = Texts.of(batch[column]).offsets[:-1] + ROW_BYTES * np.arange(len(batch))
-        bounds = run_offsets(before // size)
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            yield batch.slice(start, end - start)
+        before = passed + Texts.of(batch[column]).offsets + ROW_BYTES * np.arange(len(batch) + 1)
+        for start, end in pairwise(run_offsets(before[:-1] // size)):
+            yield int(before[start] // size), batch.slice(start, end - start)
+        passed = before[-1]

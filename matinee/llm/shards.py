@@ -11,7 +11,8 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import Values, flatten, run_offsets
-from matinee.llm.buffers import text_slices
+from matinee.llm.buffers import numbered_slices
 from matinee.session import scratch_folder, shuffle_width, task_slots
 
 PARCEL = "shard bigint, bucket bigint"
@@ -64,16 +65,21 @@ class Shards:
 def shard_texts(rows: DataFrame, shard_bytes: int) -> Shards:
     """Store rows with a ``text`` in shards. From here on ``shard, place`` identifies a row, even a repeated one."""
     schema = rows.withColumns({"shard": F.lit(0).cast("bigint"), "place": F.lit(0).cast("bigint")}).schema
-    return store_shards(rows.mapInArrow(partial(cut_shards, shard_bytes), schema.toNullable()))
 
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in cut_shards(shard_bytes, batches):
+            yield from shard.to_batches()
 
-def cut_shards(shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return store_shards(rows.mapInArrow(numbered, schema.toNullable()))
+
+
+def cut_shards(shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A task's rows, shard by shard, each with its ``shard`` and its ``place`` there."""
     first = TaskContext.get().partitionId() << 32
-    for shard, rows in enumerate(text_slices(batches, shard_bytes), first):
-        places = np.arange(len(rows))
-        rows = rows.append_column("shard", pa.array(np.full_like(places, shard)))
-        yield rows.append_column("place", pa.array(places))
+    for number, parts in groupby(numbered_slices(batches, shard_bytes), key=itemgetter(0)):
+        rows = pa.Table.from_batches([part for _, part in parts])
+        rows = rows.append_column("shard", pa.array(np.full(len(rows), first + number)))
+        yield rows.append_column("place", pa.array(np.arange(len(rows))))
 
 
 def store_shards(rows: DataFrame) -> Shards:

@@ -186,7 +186,7 @@ def _runs_of_windows(content: Texts, width: int, marked: np.ndarray) -> tuple[np
 def _settle_within_blocks(width: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block: its runs of repeated windows, without text, and its other windows as passages."""
     for block in cut_shards(block_bytes, batches):
-        block = pa.table(block).sort_by([(name, "ascending") for name in ORIGIN])
+        block = block.sort_by([(name, "ascending") for name in ORIGIN])
         content = Texts.of(block["text"])
         ranks = rank_suffixes(content.data, content.offsets, width, sort_in_task)
         suffix_array, differs = sort_records([ranks])
