@@ -35,6 +35,7 @@ BATCH_JOBS = {
     "statistics": statistics.publish_statistics,
     "refresh-statistics": statistics.refresh_statistics,
     "content-similarity": content.publish_content_similarity,
+    "content-profiles": content.publish_content_profiles,
     "genre-features": content.publish_genre_features,
     "offline": offline.recommend_offline,
     "train": offline.train_model,

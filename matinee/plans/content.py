@@ -1,7 +1,10 @@
 """Jobs of the content recommender."""
 
+from pyspark.sql import DataFrame
+
 from matinee.operators import content
 from matinee.operators.vectors import SIMILAR_ABOVE
+from matinee.sources.layout import Keys
 from matinee.sources.warehouse import Warehouse
 
 
@@ -16,6 +19,27 @@ def publish_content_similarity(
     warehouse.publish(content_neighbors=content.similar_by_genre(warehouse.read("movies"), above, limit, buckets))
 
 
+def publish_content_profiles(warehouse: Warehouse, *, above: float = SIMILAR_ABOVE, buckets: int | None = None) -> None:
+    """Publish the same whole lists once per group of equal movies, as ``content_profile_lists``.
+
+    ``content_profiles`` names each movie's group. This stays small where many movies share their genres.
+    """
+    members, lists = content.profile_lists(warehouse.read("movies"), above, None, buckets)
+    warehouse.publish(
+        content_profiles=members.sortWithinPartitions("mid"),
+        content_profile_lists=lists.sortWithinPartitions("profile"),
+    )
+
+
+def profile_neighbors(warehouse: Warehouse, mids: DataFrame | None = None) -> DataFrame:
+    """From those two tables, the ``neighbors`` of the named movies or of all."""
+    members, lists = warehouse.read("content_profiles"), warehouse.read("content_profile_lists")
+    if mids is not None:
+        members = Keys(mids, "mid").rows_of(members)
+        lists = Keys(members, "profile").narrow(lists)
+    return content.lists_of_members(members, lists)
+
+
 def publish_genre_features(warehouse: Warehouse, *, buckets: int = content.BUCKETS) -> None:
     """Publish each movie's hashed TF-IDF as ``genre_features``, and in sparse form as ``genre_buckets``."""
     movies = warehouse.read("movies")

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import content
 from matinee.operators.ranking import neighbor_rows
-from matinee.plans.content import publish_content_similarity, publish_genre_features
+from matinee.plans.content import (
+    profile_neighbors,
+    publish_content_profiles,
+    publish_content_similarity,
+    publish_genre_features,
+)
 from matinee.sources.warehouse import Warehouse
 
 TOP_NEIGHBORS = 20
@@ -26,12 +31,16 @@ def genre_tfidf_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All published pairs of movies whose genre weights have a cosine above 0.6."""
-    return _published_pairs(spark, data_dir, buckets=None)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    publish_content_similarity(warehouse)
+    return _pairs(warehouse.read("content_neighbors"))
 
 
 def content_similarity_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pairs when genres are hashed into 50 buckets, so that unrelated ones can collide."""
-    return _published_pairs(spark, data_dir, buckets=content.BUCKETS)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    publish_content_profiles(warehouse, buckets=content.BUCKETS)
+    return _pairs(profile_neighbors(warehouse))
 
 
 def content_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +48,5 @@ def content_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_rows(content.similar_by_genre(Warehouse(spark, data_dir).read("movies"), limit=TOP_NEIGHBORS))
 
 
-def _published_pairs(spark: SparkSession, data_dir: str, buckets: int | None) -> DataFrame:
-    warehouse = Warehouse.scratch(spark, data_dir)
-    publish_content_similarity(warehouse, buckets=buckets)
-    return neighbor_rows(warehouse.read("content_neighbors")).select("mid", "similar_mid", "score", "pos")
+def _pairs(lists: DataFrame) -> DataFrame:
+    return neighbor_rows(lists).select("mid", "similar_mid", "score", "pos")
