@@ -90,19 +90,23 @@ def add_tags(release: Release, judged: DataFrame) -> None:
     accepted = tags.accepted_tags(calls)
     layouts.append_rows(release, "movie_tags", accepted)
     release.append("tag_rejects", calls.where(F.isnotnull("reason")))
-    if warehouse.find("search_documents") is None:
-        return
-    documents = tags.extended_documents(Keys(accepted, "mid").narrow(warehouse.read("search_documents")), accepted)
+    if warehouse.find("search_documents"):
+        release.upsert("search_documents", _tagged_documents(warehouse, accepted), ["mid"])
+
+
+def _tagged_documents(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
+    """New tags extend a movie's text. It is built from all its tags only if it is missing or a tag comes late."""
+    stored = Keys(accepted, "mid").narrow(warehouse.read("search_documents"))
+    first = accepted.groupBy("mid").agg(F.min("action_id").alias("first"))
+    anew = first.join(stored, "mid", "left_anti").select("mid")
     if warehouse.find(TAG_CALLS):
-        # A late tag belongs in the middle of its movie's text. Only such a text is built anew from all its tags.
-        first = accepted.groupBy("mid").agg(F.min("action_id").alias("first"))
         later = warehouse.read(TAG_CALLS).where(F.col("action_id") > accepted.agg(F.min("action_id")).first()[0])
-        overtaken = checkpoint(lookup(later, first, "mid").where("action_id > first").select("mid").distinct())
-        late = Keys(overtaken, "mid")
-        their_tags = layouts.by_movie(warehouse, "movie_tags").unionByName(accepted, allowMissingColumns=True)
-        rebuilt = tags.search_documents(late.rows_of(warehouse.read("movies")), late.rows_of(their_tags))
-        documents = documents.join(overtaken, "mid", "left_anti").unionByName(rebuilt)
-    release.upsert("search_documents", documents, ["mid"])
+        anew = anew.union(lookup(later, first, "mid").where("action_id > first").select("mid"))
+    anew = checkpoint(anew.distinct())
+    keys = Keys(anew, "mid")
+    all_tags = layouts.by_movie(warehouse, "movie_tags").unionByName(accepted, allowMissingColumns=True)
+    rebuilt = tags.search_documents(keys.rows_of(warehouse.read("movies")), keys.rows_of(all_tags))
+    return tags.extended_documents(stored, accepted).join(anew, "mid", "left_anti").unionByName(rebuilt)
 
 
 def remove_ratings(release: Release, actions: DataFrame) -> DataFrame:

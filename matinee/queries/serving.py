@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import blend, content, serving, tags, vectors
-from matinee.operators.similarities import StoredLists
 from matinee.plans import statistics
 from matinee.plans.offline import similarities
 from matinee.plans.online import online_lists
@@ -145,6 +144,6 @@ def _seeded_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     by_genre = content.similar_by_genre(movies, limit=LIST_LENGTH, owners=seeds.select(F.col("seed_mid").alias("mid")))
     return {
         "cf": blend.seed_neighbors(seeds, similar, LIST_LENGTH),
-        "content": blend.seed_neighbors(seeds, StoredLists(by_genre), LIST_LENGTH),
+        "content": blend.seed_entries(seeds, by_genre),
         "online": blend.unseen_seed_neighbors(seeds, similar, ratings),
     }

@@ -15,7 +15,6 @@ from matinee.operators.skew import lookup
 
 # Up to this many keys are named in a filter; more are joined.
 MOST_NAMED_KEYS = 1_000
-KEY_RANGES = 16
 
 
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -47,7 +46,7 @@ class Keys:
 
     @cached_property
     def _named(self) -> Column | None:
-        values = [value for (value,) in self._values.limit(MOST_NAMED_KEYS + 1).collect()]
+        values = [value for (value,) in self._values.orderBy(self._column).limit(MOST_NAMED_KEYS + 1).collect()]
         if len(values) > MOST_NAMED_KEYS:
             return None
         if values and isinstance(values[0], int):
@@ -57,9 +56,9 @@ class Keys:
 
     @cached_property
     def _ranges(self) -> Column:
-        """Texts get one range. Ids get one for each order of magnitude, so that a few large ones do not widen all."""
+        """Texts get one range. Ids get one per sign and length in bytes, so that a few large ones do not widen all."""
         key = F.col(self._column)
-        magnitude = F.signum(key) * F.floor(F.log1p(F.abs(key.cast("double"))) / F.log(F.lit(2.0**128)) * KEY_RANGES)
+        magnitude = F.signum(key) * F.ceil(F.log(256.0, F.abs(key.cast("double")) + 1))
         stretch = F.lit(True) if self._values.dtypes[0][1] == "string" else magnitude
         bounds = self._values.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
         return reduce(operator.or_, (key.between(low, high) for _, low, high in sorted(bounds)))

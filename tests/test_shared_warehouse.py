@@ -90,8 +90,10 @@ def test_batch_and_streamed_tags_both_reach_the_document_once(warehouse):
     feed = Feed(warehouse, "user_actions")
     tags.start_tag_intake(warehouse, feed.deliver([])).awaitTermination()
     run_batch(warehouse, maintenance.append_tags, call := action(1, "newtag", "ann", "batch", mid=7))
-    tags.start_tag_intake(warehouse, feed.deliver([call, action(2, "newtag", "ann", "live", mid=7)])).awaitTermination()
-    assert rows_of(warehouse.read("search_documents").select("tags")) == [("old|batch|live",)]
+    publish(warehouse, movies=[(7, "Seven"), (8, "Eight")])
+    live = [action(mid, "newtag", "ann", "live", mid=mid) for mid in (7, 8)]
+    tags.start_tag_intake(warehouse, feed.deliver([call, *live])).awaitTermination()
+    assert rows_of(warehouse.read("search_documents").select("mid", "tags")) == [(7, "old|batch|live"), (8, "live")]
 
 
 def test_both_layouts_stay_equal_and_reads_by_movie_push_their_keys(warehouse, monkeypatch):
