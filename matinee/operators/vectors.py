@@ -1,11 +1,13 @@
 """Exact search among latent vectors: users' best movies and movies' nearest neighbours.
 
 One task multiplies one block of queries with one block of movies and keeps only each query's best
-matches, so the full matrix of scores is never shuffled or stored. Movies that fill several blocks are
-first divided into cells of similar vectors. A cell's mean and radius bound every score in it, and a
+matches, so the full matrix of scores is never shuffled or stored. When both sides are large, the movies
+are first divided into cells of similar vectors. A cell's mean and radius bound every score in it, and a
 query is sent only to the cells that could beat the threshold or the last entry of a provisional list.
+The result is the same either way.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
@@ -21,10 +23,12 @@ from matinee.kernels.dense import Match, count_tile, match_tile
 from matinee.operators.cells import Division, divide
 from matinee.operators.ranking import to_lists
 from matinee.operators.skew import lookup
-from matinee.operators.tiles import Batches, blocks_for, entry_of, map_tile_pairs
+from matinee.operators.tiles import Batches, block_of, blocks_for, entry_of, every_block, map_tile_pairs
 from matinee.session import checkpoint, task_slots
 
 VECTORS_PER_BLOCK = 65_536
+# Dividing n movies costs about as much as answering 250 * sqrt(n) queries. It is done for four times as many.
+QUERIES_PER_ROOT = 1000
 # A provisional list is drawn from about this many times as many movies as it holds.
 PROVISIONAL_CHOICE = 8
 
@@ -51,7 +55,7 @@ def similar_movies(
     Without a limit, two movies of different cells are scored once for both directions.
     """
     match = cosine_match(above, limit)
-    if limit is None and movie_factors.count() > VECTORS_PER_BLOCK:
+    if limit is None and _worth_dividing(movie_factors, movie_factors.count()):
         division = divide(movie_factors, movie_factors, cosine=True)
         pairs = both_ways(matches_within_reach(movies_as_queries(division.movies, "cell"), division, match))
         return to_lists(pairs, "id", "matches").toDF("mid", "neighbors")
@@ -63,8 +67,8 @@ def similar_counts(movie_factors: DataFrame, above: float = SIMILAR_ABOVE) -> Da
     """``mid, n_similar``: the lengths of the whole lists of ``similar_movies``, without making them."""
     floor = just_above(above)
     queries, movies = movie_factors.selectExpr("mid AS id", "features"), movie_factors.select("mid", "features")
-    if movies.count() <= VECTORS_PER_BLOCK:
-        queries, movies = _one_block(queries), _one_block(movies)
+    if not _worth_dividing(queries, n_movies := movies.count()):
+        queries, movies = _undivided(queries, movies, n_movies)
     else:
         division = divide(movies, queries, cosine=True)
         floored = queries.withColumn("floor", F.lit(floor))
@@ -98,9 +102,10 @@ def exact_matches(queries: DataFrame, movies: DataFrame, match: Match, excluded:
     a user who has rated everything burdens no task with more than one block of ids.
     """
     movies = movies.select("mid", "features")
-    if movies.count() <= VECTORS_PER_BLOCK:
-        return _match_blocks(_one_block(queries), _one_block(movies), match, excluded)
-    return matches_within_reach(queries, divide(movies, queries, match.cosine), match, excluded)
+    if _worth_dividing(queries, n_movies := movies.count()):
+        return matches_within_reach(queries, divide(movies, queries, match.cosine), match, excluded)
+    found = _match_blocks(*_undivided(queries, movies, n_movies), match, excluded)
+    return found if match.limit is None or n_movies <= VECTORS_PER_BLOCK else _merge_lists(found, match.limit)
 
 
 def matches_within_reach(
@@ -165,8 +170,14 @@ def cosine(left: str, right: str) -> Column:
     return cosine_of.asNondeterministic()(left, right)
 
 
-def _one_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("block", F.lit(0))
+def _worth_dividing(queries: DataFrame, n_movies: int) -> bool:
+    return n_movies > VECTORS_PER_BLOCK and queries.count() >= QUERIES_PER_ROOT * math.sqrt(n_movies)
+
+
+def _undivided(queries: DataFrame, movies: DataFrame, n_movies: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their ``block``, when every query visits all of them."""
+    blocks = blocks_for(n_movies, VECTORS_PER_BLOCK)
+    return queries.withColumn("block", every_block(blocks)), movies.withColumn("block", block_of("mid", blocks))
 
 
 def _match_blocks(queries: DataFrame, movies: DataFrame, match: Match, excluded: DataFrame | None) -> DataFrame:

@@ -23,7 +23,9 @@ from tests.support import arrow_table, assert_same_rows, cosine, data_folder, fr
     ],
     ids=["unseen", "threshold", "nearest"],
 )
-def test_results_do_not_depend_on_the_block_size(spark, odd_folder, monkeypatch, query, sql):
+@pytest.mark.parametrize("queries_per_root", [0, 1000], ids=["divided", "undivided"])
+def test_results_do_not_depend_on_blocks_or_cells(spark, odd_folder, monkeypatch, query, sql, queries_per_root):
+    monkeypatch.setattr(vectors, "QUERIES_PER_ROOT", queries_per_root)
     monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 9)
     assert_same_rows(query(spark, odd_folder), run_sql(odd_folder, sql))
 
@@ -43,12 +45,14 @@ def test_queries_skip_most_blocks_of_clustered_vectors_and_lose_nothing(monkeypa
     assert_same_rows(vectors.match_rows(vectors.matches_within_reach(queries, division, match)), expected)
 
 
-def test_neighbours_are_counted_alike_in_one_block_and_in_many(warehouse, monkeypatch):
+def test_neighbours_are_counted_alike_in_one_block_in_many_and_in_cells(warehouse, monkeypatch):
     movies = warehouse.read("movie_factors")
     expected = rows_of(vectors.similar_movies(movies).selectExpr("mid", "size(neighbors)"))
     assert_same_rows(vectors.similar_counts(movies), expected)
     monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 20)
     assert_same_rows(vectors.similar_counts(movies), expected)
+    monkeypatch.setattr(vectors, "QUERIES_PER_ROOT", 0)
+    assert_same_rows(vectors.similar_counts(movies), expected)
 
 
 @pytest.mark.parametrize("seed", range(5))
