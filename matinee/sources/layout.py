@@ -1,8 +1,8 @@
 """File layout and reads by key, which take the place of database indexes.
 
 A table sorted by a key has narrow minimum and maximum values in each Parquet file, row group and
-page. A read that names its keys in a filter skips nearly everything else. A read of very many keys
-names the stretches that they lie in instead, and is then joined with the keys.
+page. A read that names its keys in a filter takes about one page per key from a large table, however
+large it is. A read of very many keys names the stretches that they lie in, and is then joined with the keys.
 """
 
 import operator
@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from matinee.operators.skew import lookup
 
 # Up to this many keys are named in a filter; more are joined.
-MOST_NAMED_KEYS = 1_000
+MOST_NAMED_KEYS = 2_048
+
+# Parquet skips the pages between listed ids only if the list is this short. Many short lists take seconds to
+# plan, which is worth it from this many files on.
+KEYS_PER_LIST = 10
+FILES_OF_A_LARGE_TABLE = 256
 
 
 def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -42,17 +47,25 @@ class Keys:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those rows, for a table that is about to be joined on the keys anyway."""
-        return table.where(self._ranges if self._named is None else self._named)
+        keys = self._named
+        if keys is None:
+            return table.where(self._ranges)
+        if not keys or not isinstance(keys[0], int):
+            return table.where(F.col(self._column).isin(keys))
+        # As text, the filter takes one call to the JVM instead of one per key.
+        condition = self._among(keys)
+        if len(keys) > KEYS_PER_LIST and len(table.inputFiles()) >= FILES_OF_A_LARGE_TABLE:
+            lists = (self._among(keys[start : start + KEYS_PER_LIST]) for start in range(0, len(keys), KEYS_PER_LIST))
+            condition += f" AND ({' OR '.join(lists)})"
+        return table.where(condition)
+
+    def _among(self, ids: list[int]) -> str:
+        return f"{self._column} IN ({', '.join(map(str, ids))})"
 
     @cached_property
-    def _named(self) -> Column | None:
-        values = [value for (value,) in self._values.orderBy(self._column).limit(MOST_NAMED_KEYS + 1).collect()]
-        if len(values) > MOST_NAMED_KEYS:
-            return None
-        if values and isinstance(values[0], int):
-            # One call to the JVM instead of one per value.
-            return F.expr(f"{self._column} IN ({', '.join(map(str, values))})")
-        return F.col(self._column).isin(values)
+    def _named(self) -> list | None:
+        keys = [key for (key,) in self._values.orderBy(self._column).limit(MOST_NAMED_KEYS + 1).collect()]
+        return keys if len(keys) <= MOST_NAMED_KEYS else None
 
     @cached_property
     def _ranges(self) -> Column:

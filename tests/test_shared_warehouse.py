@@ -117,6 +117,21 @@ def test_both_layouts_stay_equal_and_reads_by_movie_push_their_keys(warehouse, m
         assert "And(GreaterThanOrEqual(mid,4000),LessThanOrEqual(mid,4242))" in plan_of(many)
 
 
+def test_the_rows_read_for_scattered_keys_stay_level_when_a_large_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "FILES_OF_A_LARGE_TABLE", 1)
+
+    def rows_read(size):
+        folder = str(tmp_path / str(size))
+        spark.range(size).toDF("uid").write.option("parquet.page.row.count.limit", 100).parquet(folder)
+        keys = layout.Keys(spark.range(0, size, size // 50).toDF("uid"), "uid")
+        found = keys.rows_of(spark.read.parquet(folder))
+        assert len(found.collect()) == 50
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(200_000) <= 1.2 * rows_read(20_000) < 10_000
+
+
 def test_mixed_actions_in_two_batches_equal_applying_them_one_by_one(warehouse):
     chance = random.Random(0)
     kinds = ["register", "pref", "newtag", "remove_account"] * 6 + ["remove_rating"] * 3 + ["remove_movie", "other"]
