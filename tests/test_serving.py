@@ -69,7 +69,7 @@ def test_both_seeded_blends_worked_out_by_hand(spark, tmp_path):
     entries = [("online", 2, 0.4 * 0.8 * 4), ("online", 6, 0.4 * 0.64 * 4)]
     entries += [*(("content", mid, 0.3) for mid in (2, 3, 4, 5)), ("cf", 2, 0.3 * 0.8), ("cf", 6, 0.3 * 0.64)]
     assert_same_rows(serving.hybrid_blend(spark, folder), [(1, pos, *entry) for pos, entry in enumerate(entries, 1)])
-    merged = [(2, 1.0, 3), (3, 0.3, 1), (4, 0.3, 1), (5, 0.3, 1), (6, 0.3 * 0.64 / 0.8, 1)]
+    merged = [(2, 1.0, 3), (6, (0.3 + 0.4) * 0.64 / 0.8, 2), (3, 0.3, 1), (4, 0.3, 1), (5, 0.3, 1)]
     assert_same_rows(serving.hybrid_blend_merged(spark, folder), [(1, pos, *e) for pos, e in enumerate(merged, 1)])
 
 
