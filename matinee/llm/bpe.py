@@ -28,21 +28,66 @@ from matinee.operators.skew import spread
 from matinee.session import checkpoint
 
 ID_BYTES = 4
+CHUNK_CHARS = 32_768
+OVERLAP_CHARS = 256
 SLICE_BYTES = 1 << 21
 REMEMBERED_PIECES = 1 << 19
 BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
 # A match that ends this close to the end of a chunk might have turned out otherwise with the text that follows.
 LOOKAHEAD_CHARS = 4
 
+# Turns the ids of some whole texts into the columns of the result.
+Finish = Callable[[pa.Array], dict[str, pa.Array]]
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+) -> DataFrame:
     """Per document: ``doc_id`` and the ``ids`` of its whole text, without special tokens; none for null or empty.
 
     The result does not depend on the chunk sizes.
     """
+    return _encode(docs, vocabulary, chunk_chars, overlap_chars, lambda ids: {"ids": ids}, "ids binary")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id`` with the ``id_list`` and the ``decoded`` bytes of its ids, made in the task that encodes them."""
+    tokens = _tokens_by_id(vocabulary)
+
+    def finish(ids: pa.Array) -> dict[str, pa.Array]:
+        return {"id_list": _unpacked(ids), "decoded": _decoded(tokens, ids)}
+
+    return _encode(docs, vocabulary, CHUNK_CHARS, OVERLAP_CHARS, finish, "id_list array<int>, decoded binary")
+
+
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The bytes of the tokens, concatenated. They are not read as UTF-8, since a token may hold part of a character."""
+    tokens = _tokens_by_id(vocabulary)
+
+    @F.arrow_udf("binary")
+    def decoded(column: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"ids": column})], SLICE_BYTES, "ids")
+        return pa.chunked_array([_decoded(tokens, part["ids"]) for part in slices], pa.binary()).combine_chunks()
+
+    return decoded(ids)
+
+
+def id_list(ids: Column) -> Column:
+    """The ids as an array of integers."""
+    return F.arrow_udf(_unpacked, "array<int>")(ids)
+
+
+def id_count(ids: Column) -> Column:
+    """How many ids there are."""
+    return (F.length(ids) / ID_BYTES).cast("bigint")
+
+
+def _encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int, finish: Finish, columns: str
+) -> DataFrame:
     rows = texts(docs)
     seamless = F.length("text") <= chunk_chars + overlap_chars
-    whole = rows.where(seamless).mapInArrow(partial(_encode_texts, vocabulary), "doc_id bigint, ids binary")
+    whole = rows.where(seamless).mapInArrow(partial(_encode_texts, vocabulary, finish), f"doc_id bigint, {columns}")
 
     # Row numbers tell apart rows with one id. They are fixed before any shuffle depends on them.
     numbered = rows.where(~seamless).withColumn("row", F.monotonically_increasing_id())
@@ -55,44 +100,26 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     encoded = spread(stitched, "row", "start").mapInArrow(
         partial(_encode_stretches, vocabulary), "row bigint, doc_id bigint, start bigint, ids binary"
     )
-    return whole.unionByName(encoded.groupBy("row").applyInArrow(_join_ids, whole.schema))
+    return whole.unionByName(encoded.groupBy("row").applyInArrow(lambda parts: _join_ids(finish, parts), whole.schema))
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes of the tokens, concatenated. They are not read as UTF-8, since a token may hold part of a character."""
+def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
-    def token_bytes(column: pa.Array) -> pa.Array:
-        packed = Texts.of(column)
-        found = tokens.take(packed.data.view("<u4"))
-        if found.null_count:
-            raise ValueError("an id is not in the vocabulary")
-        joined = Texts.of(found)
-        return Texts(joined.data, joined.offsets[packed.offsets // ID_BYTES]).to_arrow()
 
-    @F.arrow_udf("binary")
-    def decoded(column: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"ids": column})], SLICE_BYTES, "ids")
-        return pa.chunked_array([token_bytes(part["ids"]) for part in slices], pa.binary()).combine_chunks()
+def _decoded(tokens: pa.Array, ids: pa.Array) -> pa.Array:
+    packed = Texts.of(ids)
+    found = tokens.take(packed.data.view("<u4"))
+    if found.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    joined = Texts.of(found)
+    return Texts(joined.data, joined.offsets[packed.offsets // ID_BYTES]).to_arrow()
 
-    return decoded(ids)
 
-
-def id_list(ids: Column) -> Column:
-    """The ids as an array of integers."""
-
-    @F.arrow_udf("array<int>")
-    def unpacked(column: pa.Array) -> pa.Array:
-        packed = Texts.of(column)
-        return pa.ListArray.from_arrays((packed.offsets // ID_BYTES).astype(np.int32), packed.data.view("<i4"))
-
-    return unpacked(ids)
-
-
-def id_count(ids: Column) -> Column:
-    """How many ids there are."""
-    return (F.length(ids) / ID_BYTES).cast("bigint")
+def _unpacked(ids: pa.Array) -> pa.Array:
+    packed = Texts.of(ids)
+    return pa.ListArray.from_arrays((packed.offsets // ID_BYTES).astype(np.int32), packed.data.view("<i4"))
 
 
 class _Remembered(dict):
@@ -136,11 +163,13 @@ def _text_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     return by_words
 
 
-def _encode_texts(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_texts(
+    vocabulary: Vocabulary, finish: Finish, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encode_text = _text_encoder(vocabulary)
     for batch in text_slices(batches, SLICE_BYTES):
         ids = list(map(encode_text, batch["text"].to_pylist()))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+        yield pa.record_batch({"doc_id": batch["doc_id"], **finish(pa.array(ids, pa.binary()))})
 
 
 def _cut(chunk_chars: int, overlap_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +229,6 @@ def _encode_stretches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch])
         yield batch.select(["row", "doc_id", "start"]).append_column("ids", pa.array(ids, pa.binary()))
 
 
-def _join_ids(stretches: pa.Table) -> pa.Table:
+def _join_ids(finish: Finish, stretches: pa.Table) -> pa.Table:
     ids = b"".join(stretches.sort_by("start")["ids"].to_pylist())
-    return pa.table({"doc_id": stretches["doc_id"].slice(0, 1), "ids": [ids]})
+    return pa.table({"doc_id": stretches["doc_id"].slice(0, 1), **finish(pa.array([ids]))})

@@ -39,13 +39,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = load_vocabulary(MULTILINGUAL_VOCABULARY)
-    ids = F.col("ids")
-    return bpe.encode(read_documents(spark, data_dir), vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), load_vocabulary(MULTILINGUAL_VOCABULARY)).select(
         "doc_id",
-        bpe.id_count(ids).alias("n_tokens"),
-        _sha256(F.array_join(bpe.id_list(ids).cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(bpe.decode(ids, vocabulary)).alias("decoded_sha256"),
+        F.size("id_list").cast("bigint").alias("n_tokens"),
+        _sha256(F.array_join(F.col("id_list").cast("array<string>"), ",")).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
     )
 
 

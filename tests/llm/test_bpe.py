@@ -50,9 +50,9 @@ def test_chunks_that_never_fall_into_step_are_split_anew(vocabulary):
 
 
 def test_a_run_of_two_million_blanks_survives_the_round_trip(vocabulary):
-    text = "a" + " " * 2_000_000 + "b"
-    decoded = bpe.encode(documents([(1, text)]), vocabulary).select(F.sha2(bpe.decode(F.col("ids"), vocabulary), 256))
-    assert rows_of(decoded) == [(sha256(text),)]
+    rows = [(1, "a" + " " * 2_000_000 + "b"), (2, None), (3, "é")]
+    decoded = bpe.round_trip(documents(rows), vocabulary).select("doc_id", F.sha2("decoded", 256))
+    assert rows_of(decoded) == [(doc_id, sha256(text or "")) for doc_id, text in rows]
 
 
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(vocabulary):
