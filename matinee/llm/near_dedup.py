@@ -98,7 +98,11 @@ def _classes(corpus: Shards, similarity: Similarity) -> DataFrame:
 
 
 def _connect(corpus: Shards, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, root`` for the nodes that links connect to a smaller one."""
+    """``node, root`` for the nodes that links connect to a smaller one.
+
+    ``members`` holds the nodes that are still open in each ``bucket``, with their ``weight``, the ``root`` of their
+    class, and the figures of ``_shared_with_others``. In the first pass a node may share all of its weight.
+    """
     banded = nodes.select("node", "weight", F.explode("bands").alias("bucket"))
     meetings = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = checkpoint(lookup(banded, meetings, "bucket"), free_shuffles=True)
