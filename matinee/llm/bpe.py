@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.buffers import Texts, text_slices
+from matinee.llm.buffers import Texts, release_memory, text_slices
 from matinee.llm.documents import texts
 from matinee.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from matinee.operators.skew import spread
@@ -170,6 +170,8 @@ def _encode_texts(
     for batch in text_slices(batches, SLICE_BYTES):
         ids = list(map(encode_text, batch["text"].to_pylist()))
         yield pa.record_batch({"doc_id": batch["doc_id"], **finish(pa.array(ids, pa.binary()))})
+    del encode_text
+    release_memory()
 
 
 def _cut(chunk_chars: int, overlap_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -176,6 +176,12 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, which would each hold their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices that exceed ``size`` bytes of text by at most their last row."""
     return (part for _, part in numbered_slices(batches, size, column))
@@ -191,3 +197,4 @@ def numbered_slices(
         for start, end in pairwise(run_offsets(before[:-1] // size)):
             yield int(before[start] // size), batch.slice(start, end - start)
         passed = before[-1]
+    release_memory()
