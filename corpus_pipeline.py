@@ -14,9 +14,13 @@ from matinee.llm.queries import END_ID, PACKING_VOCABULARY
 from matinee.llm.vocabulary import load_vocabulary
 from matinee.session import scratch_folder
 
+# Both the JVM and the Python worker hold several copies of a batch, and the stages' workers share an executor.
+ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the ``labels`` table, and drop the documents that the model rejects."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return toxicity.drop_toxic(docs, toxicity.train(docs, read_labels(spark, sf_dir)))
 
 
@@ -27,6 +31,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the one with the smallest id."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -37,6 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document with its token ids and its place; ``packing.assemble`` joins them to sequences."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return packing.pack(packing.document_pieces(docs, load_vocabulary(PACKING_VOCABULARY), END_ID))
 
 
