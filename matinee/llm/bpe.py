@@ -8,7 +8,6 @@ A text of one chunk has no seam, so it is pre-tokenised and encoded where it is
 Ids are held as little-endian unsigned 32-bit numbers in a binary column, as training loaders read them.
 """
 
-import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -21,7 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.buffers import Texts, release_memory, text_slices
+from matinee.llm.buffers import SPACE, Texts, release_memory, text_slices
 from matinee.llm.documents import texts
 from matinee.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from matinee.operators.skew import spread
@@ -32,7 +31,10 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 SLICE_BYTES = 1 << 21
 REMEMBERED_PIECES = 1 << 19
-BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
+# The bytes with which no white space begins in UTF-8.
+BEGINS_WORD = np.array([byte > SPACE and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+# Stands between words that are encoded in one call. Words are cut at every blank before a letter, so none holds it.
+WORD_SEPARATOR = "a b c"
 # A match that ends this close to the end of a chunk might have turned out otherwise with the text that follows.
 LOOKAHEAD_CHARS = 4
 
@@ -113,8 +115,13 @@ def _decoded(tokens: pa.Array, ids: pa.Array) -> pa.Array:
     found = tokens.take(packed.data.view("<u4"))
     if found.null_count:
         raise ValueError("an id is not in the vocabulary")
-    joined = Texts.of(found)
-    return Texts(joined.data, joined.offsets[packed.offsets // ID_BYTES]).to_arrow()
+    return _concatenated(found, packed.offsets // ID_BYTES)
+
+
+def _concatenated(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the parts from each of the ``bounds`` to the next."""
+    joined = Texts.of(parts)
+    return Texts(joined.data, joined.offsets[bounds]).to_arrow()
 
 
 def _unpacked(ids: pa.Array) -> pa.Array:
@@ -138,27 +145,44 @@ class _Remembered(dict):
         return b"".join(map(self.__getitem__, keys))
 
 
-def _merger(vocabulary: Vocabulary, pattern: str = "(?s).+") -> Callable[[str], bytes]:
-    """A function from a short text to its ids. By default the text is taken as a single pre-token."""
-    encoding = tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return lambda text: array("I", encoding.encode_ordinary(text)).tobytes()
+def _merger(vocabulary: Vocabulary) -> Callable[[str], bytes]:
+    """A function from a single pre-token to its ids."""
+    encoding = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return lambda piece: array("I", encoding.encode_ordinary(piece)).tobytes()
+
 
+def _words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut in front of the blanks that a word follows, and the number of each text's first part."""
+    content = Texts.of(column)
+    cuts = np.zeros(len(content.data) + 1, bool)
+    blanks = np.flatnonzero(content.data[:-1] == SPACE)
+    cuts[blanks] = BEGINS_WORD[content.data[blanks + 1]]
+    cuts[content.offsets] = True
+    bounds = np.flatnonzero(cuts)
+    words = Texts(content.data, bounds).to_arrow(pa.string())
+    return words.dictionary_encode(), np.searchsorted(bounds, content.offsets)
 
-def _text_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
-    """A function from a text without seams to its ids.
+
+def _seamless_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from a column of texts without seams to their ids.
 
     The usual pattern always starts a pre-token at a blank before a word. Its texts are cut there, which is far
-    cheaper than matching it, and only words that were not met before are pre-tokenised.
+    cheaper than matching it, and each distinct word of the column is pre-tokenised and merged only once.
     """
-    split, pieces = regex.compile(vocabulary.pattern).findall, _Remembered(_merger(vocabulary))
     if vocabulary.pattern != SPLIT_PATTERN:
-        return lambda text: pieces.joined(split(text))
-    merge = _merger(vocabulary, SPLIT_PATTERN)
-    words = _Remembered(lambda word: merge(" " + word))
+        split, pieces = regex.compile(vocabulary.pattern).findall, _Remembered(_merger(vocabulary))
+        return lambda column: pa.array([pieces.joined(split(text)) for text in column.to_pylist()], pa.binary())
+
+    special = {WORD_SEPARATOR: max(vocabulary.ranks.values()) + 1}
+    merger = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens=special)
 
-    def by_words(text: str) -> bytes:
-        first, *others = BLANK_BEFORE_WORD.split(text)
-        return pieces.joined(split(first)) + words.joined(others)
+    def by_words(column: pa.Array) -> pa.Array:
+        words, firsts = _words(column)
+        listed = WORD_SEPARATOR.join(["", *words.dictionary.to_numpy(zero_copy_only=False), ""])
+        ids = merger.encode_to_numpy(listed, allowed_special="all")
+        between = np.flatnonzero(ids == special[WORD_SEPARATOR])
+        word_ids = Texts(np.delete(ids, between).view(np.uint8), ID_BYTES * (between - np.arange(len(between))))
+        return _concatenated(word_ids.to_arrow().take(words.indices), firsts)
 
     return by_words
 
@@ -166,11 +190,10 @@ def _text_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
 def _encode_texts(
     vocabulary: Vocabulary, finish: Finish, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode_text = _text_encoder(vocabulary)
+    encode_column = _seamless_encoder(vocabulary)
     for batch in text_slices(batches, SLICE_BYTES):
-        ids = list(map(encode_text, batch["text"].to_pylist()))
-        yield pa.record_batch({"doc_id": batch["doc_id"], **finish(pa.array(ids, pa.binary()))})
-    del encode_text
+        yield pa.record_batch({"doc_id": batch["doc_id"], **finish(encode_column(batch["text"]))})
+    del encode_column
     release_memory()
 
 

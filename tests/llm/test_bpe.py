@@ -42,6 +42,20 @@ def test_any_chunking_gives_the_ids_of_the_whole_text_and_decodes_to_it(vocabula
     assert_same_rows(encoded.select("doc_id", bpe.decode(ids, vocabulary), bpe.id_list(ids)), expected)
 
 
+def test_words_encoded_together_do_not_run_into_each_other(vocabulary):
+    chance = random.Random(2)
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    parts = [*bpe.WORD_SEPARATOR * 8, bpe.WORD_SEPARATOR, *spaces, "'s", "§", "—", "ぁ"]
+    rows = [(number, "".join(chance.choices(parts, k=chance.randint(0, 12)))) for number in range(5000)]
+    found = bpe.round_trip(documents(rows), vocabulary).select("doc_id", "id_list")
+    encode = whole_text_encoder(vocabulary)
+    assert_same_rows(found, [(doc_id, encode(text)) for doc_id, text in rows])
+
+
+def test_a_table_of_empty_texts(vocabulary):
+    assert_same_rows(bpe.encode(documents([(1, ""), (2, None)]), vocabulary), [(1, b""), (2, b"")])
+
+
 def test_chunks_that_never_fall_into_step_are_split_anew(vocabulary):
     in_threes = Vocabulary(vocabulary.ranks, r"\p{N}{1,3}|\P{N}")
     rows = [(1, "1234567890" * 30), (2, "a 12345")]
