@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCAN_BLOCK = 256
+TEXT_BLOCK = 1024
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -18,6 +19,20 @@ def total(items: Column, value: Callable[[Column], Column], kind: str = "bigint"
     return F.aggregate(items, F.lit(0).cast(kind), lambda so_far, item: so_far + value(item))
 
 
+def text_blocks(text: Column) -> Column:
+    """The text cut into blocks of equally many code points, from which ``excerpt`` reads."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}+"), 0)
+
+
+def excerpt(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end``, counted from 0.
+
+    ``substr`` walks a text from its beginning, so many excerpts of a long one would take quadratic time.
+    """
+    first, last = (F.floor(place / TEXT_BLOCK).cast("int") for place in (start, end))
+    return F.substr(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % TEXT_BLOCK + 1, end - start)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Entry ``i`` combines the first ``i`` of the integer ``values``, starting from 0; there is one entry more.
 

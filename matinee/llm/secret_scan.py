@@ -12,13 +12,13 @@ Three patterns find the usual shapes. A battery of randomness tests then finds k
 
 import math
 import string
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.documents import rewritten, texts
-from matinee.llm.expressions import bind, running, total
+from matinee.llm.expressions import bind, excerpt, running, text_blocks, total
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_CHARS = 8
@@ -176,11 +176,12 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _replaced(text: Column, spans: Column, placeholder: str) -> Column:
-    def between(reach: Column) -> Column:
+    def between(blocks: Column, reach: Column) -> Column:
         def gap(span: Column, i: Column) -> Column:
-            return F.when(span.start >= reach[i], F.substr(text, reach[i] + 1, span.start - reach[i]))
+            return F.when(span.start >= reach[i], excerpt(blocks, reach[i], span.start))
 
-        return F.array_append(F.transform(spans, gap), F.substr(text, F.element_at(reach, -1) + 1))
+        return F.array_append(F.transform(spans, gap), excerpt(blocks, F.element_at(reach, -1), F.length(text)))
 
+    gaps = bind(text_blocks(text), lambda blocks: bind(running(spans.end, F.greatest), partial(between, blocks)))
     # A span that overlaps an earlier one has a null gap, which the join skips along with its placeholder.
-    return F.array_join(bind(running(spans.end, F.greatest), between), placeholder)
+    return F.when(F.size(spans) > 0, F.array_join(gaps, placeholder)).otherwise(text)

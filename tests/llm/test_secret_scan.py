@@ -120,3 +120,11 @@ def test_the_report_lists_the_pattern_spans_and_needs_no_python_or_shuffle(spark
     report = queries.secret_findings(spark, sample_folder)
     assert not re.search("Python|InArrow|Exchange", plan_of(report))
     assert_same_rows(report, [row(*document) for document in stored(sample_folder)])
+
+
+def test_a_long_text_full_of_secrets_is_redacted_whole():
+    # A credentials dump made up for the test, with gaps of many lengths and characters of several bytes.
+    gaps = [f" é😀\n{'語' * (number % 23 if number % 5000 else 3000)} " for number in range(20_000)]
+    dump = "password=madeup-123".join(gaps)
+    redacted = secret_scan.redact_secrets(documents([(1, dump)])).select(F.sha2("text", 256))
+    assert rows_of(redacted) == [(sha256("[SECRET]".join(gaps)),)]
