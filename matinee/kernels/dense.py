@@ -44,7 +44,8 @@ def match_tile(queries: pa.Table, movies: pa.Table, match: Match) -> Iterator[pa
     """Rows of a query's ``id`` and its ``matches``: one row, best first, if there is a limit, else any number.
 
     Queries may bring a list of ``excluded`` movies. If they bring a list of ``cells``, they are
-    compared only with the movies whose ``cell`` is in it. All-zero vectors match nothing.
+    compared only with the movies whose ``cell`` is in it; in the one that they name as their ``home``,
+    only with higher ids than their own. All-zero vectors match nothing.
     """
     in_cells = "cells" in queries.column_names
     queries = _without_zeros(queries)
@@ -123,10 +124,13 @@ def _screen(queries: pa.Table, vectors: np.ndarray, tile: _Movies, match: Match)
     no_pairs = (np.empty(0, dtype=np.int64),) * 2
     banned_rows, banned_columns = tile.locate(queries["excluded"]) if "excluded" in queries.column_names else no_pairs
     asks_for = _asked_cells(queries, tile.cells.max() + 1)
+    ids = queries["id"].to_numpy()
+    homes = queries["home"].to_numpy() if "home" in queries.column_names else np.full(len(ids), -1)
 
     held = []
     for start, end in tile.runs:
-        asking = asks_for[tile.cells[start]]
+        away = homes != tile.cells[start]
+        asking = asks_for[tile.cells[start]] & (away | (ids < tile.mids[end - 1]))
         rows = np.flatnonzero(asking)
         scores, layered = _products(tile.coarse[start:end], coarse[rows], max(FEWEST_GROUPS, 4 * best.shape[1]))
         banned = np.arange(*np.searchsorted(banned_columns, [start, end]))
@@ -139,6 +143,8 @@ def _screen(queries: pa.Table, vectors: np.ndarray, tile: _Movies, match: Match)
             best[rows] = np.partition(np.hstack([best[rows], peaks]), -match.limit, axis=1)[:, -match.limit :]
             cut[rows] = np.maximum(cut[rows], best[rows, 0] - margin[rows])
         local, columns = _passing(layered, peaks, cut[rows])
+        wanted = away[rows[local]] | (ids[rows[local]] < tile.mids[columns + start])
+        local, columns = local[wanted], columns[wanted]
         if match.limit is None:
             yield rows[local], columns + start
         else:

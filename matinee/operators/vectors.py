@@ -52,15 +52,33 @@ def similar_movies(
 ) -> DataFrame:
     """Each movie's ``neighbors`` by cosine: all ``above`` a threshold, the best ``limit``, or both.
 
-    Without a limit, two movies of different cells are scored once for both directions.
+    Without a limit, two movies are scored once for both directions.
     """
     match = cosine_match(above, limit)
-    if limit is None and _worth_dividing(movie_factors, movie_factors.count()):
-        division = divide(movie_factors, movie_factors, cosine=True)
-        pairs = both_ways(matches_within_reach(movies_as_queries(division.movies, "cell"), division, match))
-        return to_lists(pairs, "id", "matches").toDF("mid", "neighbors")
-    found = exact_matches(movies_as_queries(movie_factors), movie_factors, match)
-    return (_merge_lists(found, None) if limit is None else found).toDF("mid", "neighbors")
+    if limit is not None:
+        return exact_matches(movies_as_queries(movie_factors), movie_factors, match).toDF("mid", "neighbors")
+    return to_lists(_mirrored(matching_pairs(movie_factors, match)), "id", "matches").toDF("mid", "neighbors")
+
+
+def matching_pairs(movie_factors: DataFrame, match: Match) -> DataFrame:
+    """``id, mid, score`` of each two movies that pass a threshold, in one direction only.
+
+    A movie visits the cells after its own, and the higher ids of its own. Undivided movies have their blocks as cells.
+    """
+    movies = movie_factors.select("mid", "features")
+    if _worth_dividing(movies, n_movies := movies.count()):
+        division = divide(movies, movies, match.cosine)
+        queries = movies_as_queries(division.movies, "cell").withColumn("home", F.col("cell"))
+        return match_rows(matches_within_reach(queries, division, match))
+    blocks = blocks_for(n_movies, VECTORS_PER_BLOCK)
+    queries = (
+        movies_as_queries(movies)
+        .withColumn("home", block_of("id", blocks))
+        .withColumn("block", F.explode(F.sequence("home", F.lit(blocks - 1))))
+        .withColumn("cells", F.array("block"))
+    )
+    placed = movies.withColumns(dict.fromkeys(("block", "cell"), block_of("mid", blocks)))
+    return match_rows(_match_blocks(queries, placed, match, None))
 
 
 def similar_counts(movie_factors: DataFrame, above: float = SIMILAR_ABOVE) -> DataFrame:
@@ -144,8 +162,7 @@ def match_rows(lists: DataFrame) -> DataFrame:
 def both_ways(lists: DataFrame) -> DataFrame:
     """The same for matches between movies, with each pair once in either direction however it was found."""
     low, high = F.least("id", "mid").alias("low"), F.greatest("id", "mid").alias("high")
-    pairs = match_rows(lists).groupBy(low, high).agg(F.max("score").alias("score"))
-    return pairs.selectExpr("stack(2, low, high, high, low) AS (id, mid)", "score")
+    return _mirrored(match_rows(lists).groupBy(low, high).agg(F.max("score")).toDF("id", "mid", "score"))
 
 
 def dot(left: str, right: str) -> Column:
@@ -203,5 +220,9 @@ def _search_blocks(
     return map_tile_pairs(queries.drop("block"), movies.drop("block"), max(sum(tiles), 1), kernel, schema)
 
 
-def _merge_lists(found: DataFrame, limit: int | None) -> DataFrame:
+def _mirrored(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, id, mid, mid, id) AS (id, mid)", "score")
+
+
+def _merge_lists(found: DataFrame, limit: int) -> DataFrame:
     return to_lists(match_rows(found), "id", "matches", limit)

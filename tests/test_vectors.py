@@ -1,6 +1,6 @@
 """Searches among latent vectors, against scoring every pair."""
 
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -45,6 +45,20 @@ def test_queries_skip_most_blocks_of_clustered_vectors_and_lose_nothing(monkeypa
     assert_same_rows(vectors.match_rows(vectors.matches_within_reach(queries, division, match)), expected)
 
 
+@pytest.mark.parametrize(
+    "block, queries_per_root", [(1000, 1000), (16, 1000), (16, 0)], ids=["one block", "many blocks", "cells"]
+)
+def test_each_pair_above_a_threshold_is_scored_once(monkeypatch, block, queries_per_root):
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", block)
+    monkeypatch.setattr(vectors, "QUERIES_PER_ROOT", queries_per_root)
+    kinds = np.random.default_rng(0).normal(size=(80, 4)).astype(np.float32).astype(float)
+    movies = [*kinds, *[kinds[0]] * 40]
+    found = rows_of(vectors.matching_pairs(frame(enumerate(movies), "movie_factors"), vectors.cosine_match(0.6)))
+
+    pairs = [(a, b, cosine(movies[a], movies[b])) for a, b in combinations(range(len(movies)), 2)]
+    assert_same_rows([(*sorted(ids), score) for *ids, score in found], [pair for pair in pairs if pair[2] > 0.6])
+
+
 def test_neighbours_are_counted_alike_in_one_block_in_many_and_in_cells(warehouse, monkeypatch):
     movies = warehouse.read("movie_factors")
     expected = rows_of(vectors.similar_movies(movies).selectExpr("mid", "size(neighbors)"))
