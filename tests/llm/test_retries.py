@@ -1,4 +1,4 @@
-"""Tasks that fail midway and then see their rows in another order leave every result as it was."""
+"""Failed tasks and lost shuffle output leave every result as it was."""
 
 import pyarrow as pa
 import pytest
@@ -8,7 +8,8 @@ from matinee.llm import bpe, exact_dedup, near_dedup, queries, substring_dedup,
 from matinee.llm.shards import Sizes
 from matinee.llm.vocabulary import load_vocabulary
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import assert_same_rows
+from tests.shuffle_loss import losing_shuffles
+from tests.support import assert_same_rows, rows_of
 
 SMALL = Sizes(shard_bytes=20_000)
 
@@ -21,8 +22,14 @@ OPERATORS = {
 }
 
 
+@pytest.fixture
+def docs():
+    copies = [(100 + number, prose(number % 50, 60) + " end" * (number % 2)) for number in range(200)]
+    return documents(odd_documents(300) + copies).select("doc_id", "text")
+
+
 @pytest.mark.parametrize("name", OPERATORS)
-def test_a_retried_task_changes_nothing(name):
+def test_a_retried_task_changes_nothing(docs, name):
     def unreliable(batches):
         rows = pa.Table.from_batches(list(batches))
         if TaskContext.get().attemptNumber() == 0:
@@ -30,6 +37,13 @@ def test_a_retried_task_changes_nothing(name):
             raise ConnectionError("lost on purpose")
         yield from rows.take(list(reversed(range(len(rows))))).to_batches()
 
-    copies = [(100 + number, prose(number % 50, 60) + " end" * (number % 2)) for number in range(200)]
-    docs = documents(odd_documents(300) + copies).select("doc_id", "text")
     assert_same_rows(OPERATORS[name](docs.mapInArrow(unreliable, docs.schema)), OPERATORS[name](docs))
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_lost_shuffle_output_changes_nothing(spark, docs, name):
+    with losing_shuffles(spark) as hit:
+        found = rows_of(OPERATORS[name](docs))
+
+    assert hit
+    assert_same_rows(found, OPERATORS[name](docs))
