@@ -122,7 +122,8 @@ class _Screen:
         small = (anchors < np.uint64(2**64 // ANCHORS_PER_CUT)) & (anchors != np.roll(anchors, 1))
         cuts = np.concatenate([content.offsets, firsts[small], np.arange(0, len(suspect), LONGEST_PASSAGE)])
         starts, ends = runs(suspect & window_fits(content.offsets, self.width), cuts)
-        smallest = np.minimum.reduceat(anchors[hits], np.searchsorted(firsts[hits], starts))
+        # After a forced cut, a passage starts amid the windows of an anchor rather than at the first of them.
+        smallest = np.minimum.reduceat(anchors[hits], np.searchsorted(firsts[hits], starts, "right") - 1)
         passages = _cut(shard, content, starts, ends + self.width - 1)
         return passages.append_column("anchor", pa.array(smallest.view(np.int64)))
 

@@ -115,3 +115,13 @@ def test_an_empty_table():
 def test_the_report_matches_brute_force(spark, sample_folder):
     expected = [(*row[:3], len(row[3]), sha256(row[4])) for row in brute_force(stored(sample_folder), 100)]
     assert_same_rows(queries.repeated_bytes(spark, sample_folder), expected)
+
+
+def test_a_passage_may_be_cut_within_the_last_repeated_anchor_of_a_shard():
+    # Made-up random letters. The second text ends on a copy whose last window starts exactly at a forced cut.
+    chance = random.Random(1)
+    passage, filler = (
+        bytes(chance.choices(range(65, 91), k=length)).decode() for length in (150, suffix_dedup.LONGEST_PASSAGE - 200)
+    )
+    rows = [(1, passage), (2, filler + passage)]
+    assert_same_rows(suffix_dedup.remove_repeated_bytes(documents(rows, 1)), brute_force(rows, 100))
