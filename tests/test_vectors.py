@@ -146,3 +146,23 @@ def test_approximate_pairs_among_zero_vectors_and_a_crowd_of_copies(monkeypatch,
     cosines = {(a, b): cosine(movies[a], movies[b]) for a, b in permutations(range(len(movies)), 2)}
     exact = {pair: score for pair, score in cosines.items() if score > 0.6}
     assert found == pytest.approx({pair: exact[pair] for pair in found}) and len(found) >= 0.98 * len(exact)
+
+
+def best_unseen(users, movies, seen, limit):
+    lists = []
+    for uid, scores in enumerate(users.astype(float) @ movies.astype(float).T):
+        eligible = {mid: score for mid, score in enumerate(scores) if score > 0 and (uid, mid) not in seen}
+        lists += [(uid, *entry) for entry in ranked(eligible, limit)]
+    return lists
+
+
+def test_lists_made_in_waves_equal_those_of_all_pairs(monkeypatch):
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 20)
+    monkeypatch.setattr(vectors, "WAVE_VISITS_PER_SLOT", 10)
+    random = np.random.default_rng(0)
+    users, movies = (random.integers(-2, 3, size=(n, 3)).astype(np.float32) for n in (30, 40))
+    seen = set(map(tuple, random.integers(45, size=(300, 2)).tolist()))
+
+    factors = frame(enumerate(users), "user_factors"), frame(enumerate(movies), "movie_factors")
+    lists = vectors.user_lists(*factors, 5, frame(seen, "uid int, mid int"))
+    assert_same_rows(from_lists(lists, "movies", "uid"), best_unseen(users, movies, seen, 5))
