@@ -8,7 +8,7 @@ import pytest
 from matinee.kernels import dense
 from matinee.kernels.arrays import list_dots
 from matinee.operators import approximate, vectors
-from matinee.operators.cells import divide
+from matinee.operators.cells import cells_would_pay, divide
 from matinee.operators.ranking import from_lists
 from matinee.queries import factors, factors_sql
 from tests.support import arrow_table, assert_same_rows, cosine, data_folder, frame, ranked, rows_of, run_sql
@@ -166,3 +166,11 @@ def test_lists_made_in_waves_equal_those_of_all_pairs(monkeypatch):
     factors = frame(enumerate(users), "user_factors"), frame(enumerate(movies), "movie_factors")
     lists = vectors.user_lists(*factors, 5, frame(seen, "uid int, mid int"))
     assert_same_rows(from_lists(lists, "movies", "uid"), best_unseen(users, movies, seen, 5))
+
+
+@pytest.mark.parametrize("match", [vectors.cosine_match(0.6), vectors.positive_match(5)], ids=["cosine", "top"])
+def test_cells_are_fitted_only_to_vectors_that_cluster(match):
+    noise = np.random.default_rng(0).normal(size=(640, 32))
+    for features, pays in ((noise, False), (np.eye(32).repeat(20, axis=0) + 0.01 * noise, True)):
+        movies = frame(enumerate(features.astype(np.float32)), "movie_factors")
+        assert cells_would_pay(movies, vectors.movies_as_queries(movies), match) == pays
