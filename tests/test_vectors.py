@@ -174,3 +174,25 @@ def test_cells_are_fitted_only_to_vectors_that_cluster(match):
     for features, pays in ((noise, False), (np.eye(32).repeat(20, axis=0) + 0.01 * noise, True)):
         movies = frame(enumerate(features.astype(np.float32)), "movie_factors")
         assert cells_would_pay(movies, vectors.movies_as_queries(movies), match) == pays
+
+
+def test_users_of_similar_taste_skip_the_movies_that_cannot_reach_their_lists(monkeypatch):
+    random = np.random.default_rng(0)
+    users, movies = (0.05 * random.normal(size=(n, 8)).astype(np.float32) for n in (30, 2000))
+    users[:, 0], movies[:, 0] = 2, random.uniform(-1, 3, size=2000)
+    users[0, 0], users[1, 0] = -2, 0
+    products, scored = dense._products, []
+
+    def counted_products(some_movies, some_users, groups):
+        scored.append(len(some_movies) * len(some_users))
+        return products(some_movies, some_users, groups)
+
+    monkeypatch.setattr(dense, "MOVIES_PER_PRODUCT", 100)
+    monkeypatch.setattr(dense, "_products", counted_products)
+    queries = arrow_table(enumerate(users), "id bigint, features array<float>")
+    batches = dense.match_tile(queries, arrow_table(enumerate(movies), "movie_factors"), vectors.positive_match(5))
+
+    lists = [row for batch in batches for row in batch.to_pylist()]
+    found = [(row["id"], pos, *entry.values()) for row in lists for pos, entry in enumerate(row["matches"], start=1)]
+    assert_same_rows(found, best_unseen(users, movies, set(), 5))
+    assert sum(scored) < 0.2 * len(users) * len(movies)
