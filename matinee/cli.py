@@ -36,6 +36,7 @@ BATCH_JOBS = {
     "refresh-statistics": statistics.refresh_statistics,
     "content-similarity": content.publish_content_similarity,
     "content-profiles": content.publish_content_profiles,
+    "content-classes": content.publish_content_classes,
     "genre-features": content.publish_genre_features,
     "offline": offline.recommend_offline,
     "train": offline.train_model,
