@@ -5,6 +5,7 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
+from matinee.functions.packing import packed
 from matinee.kernels import dense
 from matinee.kernels.arrays import list_dots
 from matinee.operators import approximate, vectors
@@ -196,3 +197,10 @@ def test_users_of_similar_taste_skip_the_movies_that_cannot_reach_their_lists(mo
     found = [(row["id"], pos, *entry.values()) for row in lists for pos, entry in enumerate(row["matches"], start=1)]
     assert_same_rows(found, best_unseen(users, movies, set(), 5))
     assert sum(scored) < 0.2 * len(users) * len(movies)
+
+
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_cosines_are_taken_from_packed_vectors(precision):
+    pairs = frame([([3, 4], [4, 3]), ([1, 0], [-2, 0])], f"a array<{precision}>, b array<{precision}>")
+    pairs = pairs.withColumns({name: packed(name) for name in pairs.columns})
+    assert_same_rows(pairs.select(vectors.cosine("a", "b", precision)), [(0.96,), (-1.0,)])
