@@ -83,3 +83,9 @@ def test_top_lists_are_cut_before_the_shuffle(warehouse):
 def test_statistics_read_only_their_columns_and_add_up_before_the_shuffle(warehouse):
     plan = plan_of(statistics.movie_scores(warehouse.read("ratings")))
     assert "ReadSchema: struct<mid:bigint,score:double>" in plan and "partial_avg" in plan
+
+
+def test_a_step_gets_more_tasks_as_the_rows_that_it_holds_grow(spark):
+    rows = spark.range(100)
+    widths = [skew.spread(rows, "id", held_rows=n * skew.HELD_ROWS_PER_TASK).rdd.getNumPartitions() for n in (0, 9)]
+    assert widths == [4, 9]
