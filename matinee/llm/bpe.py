@@ -20,7 +20,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.buffers import SPACE, Texts, release_memory, text_slices
+from matinee.kernels.arrays import release_memory
+from matinee.llm.buffers import SPACE, Texts, text_slices
 from matinee.llm.documents import texts
 from matinee.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from matinee.operators.skew import spread

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import Values, run_offsets
+from matinee.kernels.arrays import Values, release_memory, run_offsets
 
 SPACE = 0x20
 # What a row weighs besides its text, so that slices of empty texts are bounded too.
@@ -176,12 +176,6 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. Spark keeps idle Python workers, which would each hold their peak."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices that exceed ``size`` bytes of text by at most their last row."""
     return (part for _, part in numbered_slices(batches, size, column))

@@ -1,13 +1,15 @@
 """Searches among latent vectors, against scoring every pair."""
 
+import tracemalloc
 from itertools import combinations, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee.functions.packing import packed
 from matinee.kernels import dense
-from matinee.kernels.arrays import list_dots
+from matinee.kernels.arrays import from_matrix, list_dots
 from matinee.operators import approximate, vectors
 from matinee.operators.cells import cells_would_pay, divide
 from matinee.operators.ranking import from_lists
@@ -204,3 +206,15 @@ def test_cosines_are_taken_from_packed_vectors(precision):
     pairs = frame([([3, 4], [4, 3]), ([1, 0], [-2, 0])], f"a array<{precision}>, b array<{precision}>")
     pairs = pairs.withColumns({name: packed(name) for name in pairs.columns})
     assert_same_rows(pairs.select(vectors.cosine("a", "b", precision)), [(0.96,), (-1.0,)])
+
+
+def test_a_tile_is_searched_without_a_copy_in_double_precision():
+    features = np.random.default_rng(0).normal(size=(65_536, 50)).astype(np.float32)
+    movies = pa.table({"mid": np.arange(len(features)), "features": from_matrix(features)})
+    queries = movies.slice(0, 10).rename_columns(["id", "features"])
+    tracemalloc.start()
+    try:
+        assert sum(map(len, dense.match_tile(queries, movies, vectors.cosine_match(0.9)))) == 10
+        assert tracemalloc.get_traced_memory()[1] < 2 * features.nbytes
+    finally:
+        tracemalloc.stop()
