@@ -6,12 +6,14 @@ from itertools import product
 
 import pytest
 
+from matinee.kernels import sparse
 from matinee.operators import fuzzy, search
+from matinee.operators.ranking import best_first, top_per
 from matinee.operators.text_index import TextIndex, catalogue_postings
 from matinee.plans.search import pooled_index, publish_search_index, search_index
 from matinee.queries import search_sql
 from matinee.queries.search import fuzzy_genre_search_swaps, more_like_this, search_bm25, search_term_stats
-from tests.support import assert_same_rows, frame, plan_of, run_sql, write_tables
+from tests.support import assert_same_rows, frame, plan_of, rows_of, run_sql, write_tables
 
 
 def edit_distance(left, right, swaps):
@@ -113,3 +115,24 @@ def test_fuzzy_keys_find_every_term_within_the_allowed_edits(swaps):
 
     found = fuzzy.close_terms(frame(zip(queries), "query string"), frame(zip(terms), "term string"), swaps)
     assert_same_rows(found, expected)
+
+
+def test_queries_with_the_same_common_words_search_them_once(monkeypatch):
+    titles = [(mid, "the " * (1 + mid % 5) + "old " * (mid % 3) + f"name{mid // 2}") for mid in range(120)]
+    index = TextIndex.of(catalogue_postings(frame(titles, "movies"), ["title"]))
+    words = [(query, term) for query in range(40) for term in ("the", "old", f"name{query}", f"name{query // 2}")]
+    schema = "query_id bigint, field_name string, term string, boost double, required int"
+    asks = frame([(query, "title", term, 1.0, 2) for query, term in set(words)], schema)
+
+    def best():
+        return rows_of(top_per(search.best_per_field(asks, index, 3), ["query_id"], best_first(), 3))
+
+    def for_one_query(batches, limit):
+        batches = list(batches)
+        assert {ask["query_id"] for batch in batches for ask in batch["asks"].flatten().to_pylist()} == {0}
+        return sparse.match_terms(batches, limit)
+
+    expected = best()
+    monkeypatch.setattr(search, "POSTINGS_PER_SHARD", 100)
+    monkeypatch.setattr(search, "match_terms", for_one_query)
+    assert_same_rows(best(), expected)
