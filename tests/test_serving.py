@@ -3,6 +3,7 @@
 import math
 from itertools import groupby
 
+from matinee.operators import blend
 from matinee.plans.serving import publish_guess_lists
 from matinee.queries import serving, serving_sql
 from matinee.sources.warehouse import Warehouse
@@ -83,3 +84,20 @@ def test_every_account_of_the_odd_tables_gets_a_full_ordered_shelf_without_repea
         assert positions == (1, 2, 3, 4, 5, 6) and len(set(mids)) == 6
         order = [(source, -round(score, 9)) for source, score in zip(sources, scores)]
         assert order == sorted(order)
+
+
+def test_users_with_one_seed_and_no_online_list_are_blended_once(spark, tmp_path, monkeypatch):
+    ratings, accounts = [(uid, 1, 3.0, 0) for uid in (2, 3, 4)], [(f"user{uid}", uid) for uid in range(1, 5)]
+    mix, blended = blend.blend, set()
+
+    def watched(limit, **sources):
+        blended.update(row.uid for row in sources["cf"].collect())
+        return mix(limit, **sources)
+
+    monkeypatch.setattr(blend, "blend", watched)
+    rows = rows_of(serving.site_blend(spark, small_site(tmp_path, ratings=ratings, accounts=accounts)).drop("score"))
+
+    seeded = [("cf", 2), ("cf", 6), *(("content", mid) for mid in (2, 3, 4, 5))]
+    lists = {1: [("online", 2), *seeded], 2: seeded, 3: seeded, 4: seeded}
+    assert_same_rows(rows, [(uid, pos, *entry) for uid in lists for pos, entry in enumerate(lists[uid], 1)])
+    assert blended == {1, 2}
