@@ -3,25 +3,28 @@
 A window repeats if its suffix shares the window's bytes with its neighbour in suffix order. Every removed byte is
 decided so. Hashes only choose what is worth sorting, and can never hide a repeat:
 
-1. **Screen.** A window's *anchor* is its substring with the smallest hash. A window whose anchor occurs nowhere
-   else cannot repeat. The other windows form the *passages* that are sorted.
+1. **Screen.** A window's *anchor* is the substring whose first bytes have the smallest hash. A window whose anchor
+   occurs nowhere else cannot repeat. The other windows form the *passages* that are sorted.
 2. **Sort within blocks.** Passages are ranged by anchor, so that copies meet, and cut into blocks. Each block's
    suffix array settles all but its first occurrence of a window. This shrinks any group of copies to one per block.
-3. **Sort across blocks.** What is left and shares an anchor with another block goes into one distributed suffix
-   array, which settles the rest.
+   What is left and shares an anchor with another block takes both steps again, with whole windows as anchors.
+3. **Sort across blocks.** What still meets another block goes into one distributed suffix array, which settles
+   the rest.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import run_offsets
 from matinee.llm.buffers import (
+    GOLDEN_GAMMA,
     Texts,
     covered_by,
     eight_bytes,
@@ -84,24 +87,30 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, sizes: Sizes = Size
     """
     corpus = shard_texts(texts(docs), sizes.shard_bytes)
     block_bytes = sizes.shard_bytes // SORTING_SHARE
-
-    suspects = checkpoint(_screened(corpus, width, sizes, within_shards=True), free_shuffles=True)
-    by_anchor = ("anchor", *ORIGIN)
-    ranged = suspects.repartitionByRange(shuffle_width(docs.sparkSession), *by_anchor).sortWithinPartitions(*by_anchor)
-    schema = f"{PASSAGE}, n_repeats bigint, shard bigint, place bigint"
-    blocks = store_shards(ranged.mapInArrow(partial(_settle_within_blocks, width, block_bytes), schema))
-    repeats = blocks.rows.where(F.col("n_repeats") > 0)
-
-    unsettled = shard_texts(_screened(blocks, width, sizes, within_shards=False), block_bytes)
-    if unsettled.n_bytes:
-        repeats = repeats.unionByName(_settle_across_blocks(unsettled, width, sizes), allowMissingColumns=True)
+    by_anchor, schema = ("anchor", *ORIGIN), f"{PASSAGE}, n_repeats bigint, shard bigint, place bigint"
+
+    unsettled, settled, n_tasks = corpus, [], shuffle_width(docs.sparkSession)
+    # Short anchors are few, but the edges of a common line have their own, which scatter its copies over the blocks.
+    for anchor_bytes in (max(1, 2 * width // 3), width):
+        suspects = checkpoint(_screened(unsettled, width, anchor_bytes, sizes, within_shards=True), free_shuffles=True)
+        ranged = suspects.repartitionByRange(n_tasks, *by_anchor).sortWithinPartitions(*by_anchor)
+        blocks = store_shards(ranged.mapInArrow(partial(_settle_within_blocks, width, block_bytes), schema))
+        settled.append(blocks.rows.where(F.col("n_repeats") > 0).drop("shard", "place"))
+        unsettled = shard_texts(_screened(blocks, width, anchor_bytes, sizes, within_shards=False), block_bytes)
+        if not unsettled.n_bytes:
+            break
+    else:
+        settled.append(_settle_across_blocks(unsettled, width, sizes))
+    repeats = reduce(DataFrame.unionByName, settled)
     at_home = repeats.select(F.col("home_shard").alias("shard"), "home_place", "start", "n_repeats")
     return corpus.each_with(at_home, partial(_remove, width), RESULT)
 
 
-def _screened(shards: Shards, width: int, sizes: Sizes, within_shards: bool) -> DataFrame:
+def _screened(shards: Shards, width: int, anchor_bytes: int, sizes: Sizes, within_shards: bool) -> DataFrame:
     """The passages whose windows all have a repeated anchor, each with the smallest of these anchors."""
-    screen = _Screen(width, shards.buckets(6 / (width + 6), sizes))
+    # Each cut repeats a window's bytes. That pays only before ranging, and where anchors are far apart.
+    aligned = within_shards and anchor_bytes < width
+    screen = _Screen(width, anchor_bytes, aligned, shards.buckets(2 / (width - anchor_bytes + 2), sizes))
     hits = answer_probes(shards.each(partial(screen.probe, within_shards), PROBES))
     return shards.each_with(hits, screen.passages, f"{PASSAGE}, anchor bigint")
 
@@ -109,6 +118,8 @@ def _screened(shards: Shards, width: int, sizes: Sizes, within_shards: bool) ->
 @dataclass(frozen=True)
 class _Screen:
     width: int
+    anchor_bytes: int
+    aligned: bool
     buckets: int
 
     def probe(self, within_shards: bool, shard: pa.Table) -> pa.Table:
@@ -119,7 +130,7 @@ class _Screen:
         firsts, anchors = self._anchors(content)
         hits = Probes(self.buckets, anchors).hits(replies)
         suspect = np.repeat(np.append(False, hits), np.diff(firsts, prepend=0, append=len(content.data)))
-        small = (anchors < np.uint64(2**64 // ANCHORS_PER_CUT)) & (anchors != np.roll(anchors, 1))
+        small = self.aligned & (anchors < np.uint64(2**64 // ANCHORS_PER_CUT)) & (anchors != np.roll(anchors, 1))
         cuts = np.concatenate([content.offsets, firsts[small], np.arange(0, len(suspect), LONGEST_PASSAGE)])
         starts, ends = runs(suspect & window_fits(content.offsets, self.width), cuts)
         # After a forced cut, a passage starts amid the windows of an anchor rather than at the first of them.
@@ -132,27 +143,42 @@ class _Screen:
 
         Of substrings with equal hashes the leftmost is taken, so two equal windows never share one occurrence.
         """
-        length = max(1, 2 * self.width // 3)
+        length = self.anchor_bytes
         choices = self.width - length + 1
-        place_mask = np.uint64((1 << (STRETCH + self.width).bit_length()) - 1)
-        places = np.arange(STRETCH + self.width, dtype=np.uint64)
+        place_bits = (STRETCH + self.width).bit_length()
+        key_type = np.uint32 if place_bits <= 16 else np.uint64
+        places = np.arange(STRETCH + self.width, dtype=key_type)
         eights, fits = eight_bytes(content.data), window_fits(content.offsets, self.width)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for start in range(0, len(eights), STRETCH):
-            hashes = window_fingerprints(leading_bytes(eights[start : start + len(places)], length), length, 8)
-            least, covered = hashes & ~place_mask | places[: len(hashes)], 1
+            stretch = eights[start : start + len(places)].copy()
+            stretch = stretch if length >= 8 else leading_bytes(stretch, length)
+            least, covered = (stretch * GOLDEN_GAMMA).view("<u2")[3::4].astype(key_type), 1
+            least <<= key_type(place_bits)
+            least |= places[: len(least)]
             while covered < choices:
                 step = min(covered, choices - covered)
                 least, covered = np.minimum(least[:-step], least[step:]), covered + step
-            windows = np.flatnonzero(fits[start : start + STRETCH])
-            windows = windows[run_offsets(least[windows])[:-1]]
-            chosen = (least[windows] & place_mask).view(np.int64)
-            found.append((start + windows, start + chosen, mix(hashes[chosen])))
+            is_first = fits[start : start + min(STRETCH, len(least))].copy()
+            is_first[1:] &= (np.diff(least[: len(is_first)]) != 0) | ~is_first[:-1]
+            windows = np.flatnonzero(is_first)
+            chosen = least[windows].astype(np.int64) & ((1 << place_bits) - 1)
+            found.append((start + windows, start + chosen, _fingerprints(stretch, chosen, length, choices == 1)))
         windows, chosen, anchors = map(np.concatenate, zip(*found))
         new = run_offsets(chosen)[:-1]
         return windows[new], anchors[new]
 
 
+def _fingerprints(eights: np.ndarray, starts: np.ndarray, length: int, everywhere: bool) -> np.ndarray:
+    """A hash of the ``length`` bytes from each of the ``starts`` on. Starts that are ``everywhere`` share the work."""
+    if everywhere:
+        return window_fingerprints(eights, length, 8)[starts]
+    hashes = eights[starts]
+    for skipped in range(8, length, 8):
+        hashes = mix(hashes) + eights[min(skipped, length - 8) :].take(starts)
+    return mix(hashes)
+
+
 def _origins(rows: pa.Table, content: Texts, starts: np.ndarray) -> dict[str, np.ndarray]:
     """The ``ORIGIN`` of the given bytes of a shard of documents or of passages."""
     owner = np.searchsorted(content.offsets, starts, "right") - 1
@@ -188,11 +214,7 @@ def _settle_within_blocks(width: int, block_bytes: int, batches: Iterator[pa.Rec
     """Per block: its runs of repeated windows, without text, and its other windows as passages."""
     for block in cut_shards(block_bytes, batches):
         block = block.sort_by([(name, "ascending") for name in ORIGIN])
-        content = Texts.of(block["text"])
-        ranks = rank_suffixes(content.data, content.offsets, width, sort_in_task)
-        suffix_array, differs = sort_records([ranks])
-        first = np.zeros(len(ranks), bool)
-        first[suffix_array[differs]] = True
+        content, first = Texts.of(block["text"]), _first_occurrences(block["text"].combine_chunks(), width)
         (starts, ends), (new, new_ends) = (_runs_of_windows(content, width, marked) for marked in (~first, first))
         rows = _cut(block, content, np.append(starts, new), np.append(starts, new_ends + width - 1))
         rows = rows.append_column("n_repeats", pa.array(np.append(ends - starts, np.zeros_like(new))))
@@ -200,6 +222,20 @@ def _settle_within_blocks(width: int, block_bytes: int, batches: Iterator[pa.Rec
         yield from rows.append_column("place", pa.array(np.arange(len(rows)))).to_batches()
 
 
+def _first_occurrences(passages: pa.Array, width: int) -> np.ndarray:
+    """For each window, whether it is the first of its rank.
+
+    A copy of a passage has the same suffixes and follows it in each of their ranks, so they are sorted only once.
+    """
+    is_original = pc.index_in(passages, passages).to_numpy() == np.arange(len(passages))
+    originals = Texts.of(passages.filter(is_original))
+    suffix_array, differs = sort_records([rank_suffixes(originals.data, originals.offsets, width, sort_in_task)])
+    was_sorted = np.repeat(is_original, np.diff(Texts.of(passages).offsets) - width + 1)
+    first = np.zeros(len(was_sorted), bool)
+    first[np.flatnonzero(was_sorted)[suffix_array[differs]]] = True
+    return first
+
+
 def _settle_across_blocks(blocks: Shards, width: int, sizes: Sizes) -> DataFrame:
     """The runs of repeated windows. Of the suffixes with one rank, each block puts forward its earliest."""
     buckets = blocks.buckets(SORTING_SHARE / 2, sizes)

@@ -5,6 +5,7 @@ import re
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee.llm import queries, suffix_dedup
@@ -125,3 +126,24 @@ def test_a_passage_may_be_cut_within_the_last_repeated_anchor_of_a_shard():
     )
     rows = [(1, passage), (2, filler + passage)]
     assert_same_rows(suffix_dedup.remove_repeated_bytes(documents(rows, 1)), brute_force(rows, 100))
+
+
+def test_the_suffixes_of_equal_passages_are_sorted_once(monkeypatch):
+    passages, sorted_bytes = [b"abcdabcde", b"xbcdey"] * 50, []
+
+    def counted(symbols, *rest):
+        sorted_bytes.append(len(symbols))
+        return rank_suffixes(symbols, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "rank_suffixes", counted)
+    windows, first = windows_of(passages, 4), suffix_dedup._first_occurrences(pa.array(passages), 4)
+    assert first.tolist() == [windows.index(window) == place for place, window in enumerate(windows)]
+    assert sorted_bytes == [15]
+
+
+def test_a_common_line_shorter_than_a_window_is_not_sorted_across_blocks(monkeypatch):
+    # A made-up line of random letters, between numbers that differ in every text.
+    line = bytes(random.Random(2).choices(range(65, 91), k=80)).decode()
+    rows = [(i, f"<{i:03}>" * 8 + line + f"<{i:03}>" * 8) for i in range(100)]
+    monkeypatch.setattr(suffix_dedup, "_settle_across_blocks", lambda *_: pytest.fail("no window repeats"))
+    assert_same_rows(suffix_dedup.remove_repeated_bytes(documents(rows), sizes=Sizes(20_000)), brute_force(rows, 100))
