@@ -218,3 +218,65 @@ def test_a_tile_is_searched_without_a_copy_in_double_precision():
         assert tracemalloc.get_traced_memory()[1] < 2 * features.nbytes
     finally:
         tracemalloc.stop()
+
+
+def listed(batches):
+    lists = [row for batch in batches for row in batch.to_pylist()]
+    return [(row["id"], pos, *entry.values()) for row in lists for pos, entry in enumerate(row["matches"], start=1)]
+
+
+@pytest.mark.parametrize("passing_share", [None, 1], ids=["as set", "too narrow"])
+def test_narrowed_products_lose_no_match(monkeypatch, passing_share):
+    random = np.random.default_rng(0)
+    spread = 0.9 ** np.arange(48)[:, None] * np.linalg.qr(random.normal(size=(48, 48)))[0]
+    users, movies = ((random.normal(size=(n, 48)) @ spread).astype(np.float32) for n in (600, 12_000))
+    scores = users.astype(float) @ movies.astype(float).T
+    order = np.argsort(-scores)
+    products, multiplied = dense._products, []
+
+    def counted_products(some_movies, some_users, groups):
+        multiplied.append(some_movies.size * len(some_users))
+        return products(some_movies, some_users, groups)
+
+    monkeypatch.setattr(dense, "MOVIES_PER_PRODUCT", 1000)
+    monkeypatch.setattr(dense, "QUERIES_PER_PASS", 50)
+    monkeypatch.setattr(dense, "_products", counted_products)
+    if passing_share:
+        monkeypatch.setattr(dense, "PASSING_SHARE", passing_share)
+    queries = pa.table({"id": np.arange(600), "features": from_matrix(users), "excluded": from_matrix(order[:, :1])})
+    tile = pa.table({"mid": np.arange(len(movies)), "features": from_matrix(movies)})
+
+    expected = [(uid, pos, int(order[uid, pos]), scores[uid, order[uid, pos]]) for uid in range(600) for pos in (1, 2)]
+    assert_same_rows(listed(dense.match_tile(queries, tile, vectors.positive_match(2))), expected)
+    assert passing_share or sum(multiplied) < 0.8 * len(users) * movies.size
+
+
+@pytest.mark.parametrize("kind", ["lengths differ", "ties", "copies"])
+def test_later_blocks_return_only_what_can_enter_a_list(monkeypatch, kind):
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 25)
+    random = np.random.default_rng(0)
+    users = random.integers(-2, 3, size=(40, 3)).astype(np.float32)
+    movies = {
+        "lengths differ": random.normal(size=(150, 3)) * random.lognormal(size=(150, 1)),
+        "ties": random.integers(-1, 2, size=(150, 3)),
+        "copies": np.ones((150, 3)),
+    }[kind].astype(np.float32)
+    search, entries = vectors.search_blocks, []
+
+    def counted_search(*arguments):
+        found = search(*arguments)
+        entries.append(vectors.match_rows(found))
+        return found
+
+    monkeypatch.setattr(vectors, "search_blocks", counted_search)
+    lists = vectors.user_lists(frame(enumerate(users), "user_factors"), frame(enumerate(movies), "movie_factors"), 3)
+    assert_same_rows(from_lists(lists, "movies", "uid"), best_unseen(users, movies, set(), 3))
+    if kind == "lengths differ":
+        assert sum(rows.count() for rows in entries) < 1.5 * 3 * len(users)
+
+
+def test_the_last_tiles_leave_no_task_slot_idle(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 10)
+    rows = spark.range(90).selectExpr("id", "int(id % 3) AS block")
+    found = vectors.search_blocks(rows, rows, lambda queries, _: queries.select(["id"]).to_batches(), "id bigint")
+    assert found.rdd.getNumPartitions() == 12 and found.count() == 90
