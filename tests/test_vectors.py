@@ -1,6 +1,9 @@
 """Searches among latent vectors, against scoring every pair."""
 
+import re
 import tracemalloc
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations, permutations
 
 import numpy as np
@@ -280,3 +283,24 @@ def test_the_last_tiles_leave_no_task_slot_idle(spark, monkeypatch):
     rows = spark.range(90).selectExpr("id", "int(id % 3) AS block")
     found = vectors.search_blocks(rows, rows, lambda queries, _: queries.select(["id"]).to_batches(), "id bigint")
     assert found.rdd.getNumPartitions() == 12 and found.count() == 90
+
+
+def test_leaving_out_rated_movies_shuffles_no_vector_a_second_time(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 20)
+    random = np.random.default_rng(0)
+    users, movies = (random.integers(-2, 3, size=(n, 3)).astype(np.float32) for n in (15, 50))
+    seen = [*map(tuple, random.integers(2, 55, size=(900, 2)).tolist()), *[(0, mid) for mid in range(50)] * 2]
+    seen += [(None, 1), (1, None)]
+
+    factors = frame(enumerate(users), "user_factors"), frame(enumerate(movies), "movie_factors")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lists = vectors.user_lists(*factors, 5, frame(seen, "uid bigint, mid bigint"))
+        with redirect_stdout(StringIO()) as plan:
+            lists.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    assert len(re.findall(r"\) Exchange\nInput .*features", plan.getvalue())) == 1
+    assert_same_rows(from_lists(lists, "movies", "uid"), best_unseen(users, movies, set(seen), 5))
