@@ -11,11 +11,11 @@ import pyarrow as pa
 import pytest
 
 from matinee.functions.packing import packed
-from matinee.kernels import dense
+from matinee.kernels import dense, mutual
 from matinee.kernels.arrays import from_matrix, list_dots
 from matinee.operators import approximate, vectors
 from matinee.operators.cells import cells_would_pay, divide
-from matinee.operators.ranking import from_lists
+from matinee.operators.ranking import from_lists, neighbor_rows
 from matinee.queries import factors, factors_sql
 from tests.support import arrow_table, assert_same_rows, cosine, data_folder, frame, ranked, rows_of, run_sql
 
@@ -304,3 +304,45 @@ def test_leaving_out_rated_movies_shuffles_no_vector_a_second_time(spark, monkey
 
     assert len(re.findall(r"\) Exchange\nInput .*features", plan.getvalue())) == 1
     assert_same_rows(from_lists(lists, "movies", "uid"), best_unseen(users, movies, set(seen), 5))
+
+
+def nearest(movies, mids, others, limit, above=-2):
+    lists = []
+    for mid in (mid for mid in mids if movies[mid].any()):
+        cosines = {other: cosine(movies[mid], movies[other]) for other in others if movies[other].any()}
+        cosines.pop(mid, None)
+        lists += [(mid, *entry) for entry in ranked(cosines, limit) if entry[2] > above]
+    return lists
+
+
+@pytest.mark.parametrize("visits, above", [(1 << 19, None), (1, None), (1, 0.9)], ids=["once", "waves", "threshold"])
+def test_two_blocks_meet_once_for_the_neighbours_of_both(monkeypatch, visits, above):
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 30)
+    monkeypatch.setattr(vectors, "WAVE_VISITS_PER_SLOT", visits)
+    movies = np.random.default_rng(0).normal(size=(120, 4)).astype(np.float32).astype(float)
+    movies[::3], movies[7] = movies[0], 0
+    map_tile_pairs, pairs = vectors.map_tile_pairs, []
+
+    def counted_tiles(left, right, n_tiles, kernel, schema):
+        pairs.append(left.select("tile").join(right.select("tile"), "tile").count())
+        return map_tile_pairs(left, right, n_tiles, kernel, schema)
+
+    monkeypatch.setattr(vectors, "map_tile_pairs", counted_tiles)
+    lists = vectors.similar_movies(frame(enumerate(movies), "movie_factors"), above, limit=3)
+    assert_same_rows(neighbor_rows(lists), nearest(movies, range(120), range(120), 3, above or -2))
+    assert sum(pairs) < 0.65 * len(movies) ** 2
+
+
+@pytest.mark.parametrize("limit", [1, 5, 300])
+def test_both_blocks_get_exact_lists_among_near_ties_and_copies(monkeypatch, limit):
+    monkeypatch.setattr(mutual, "MOVIES_PER_RUN", 33)
+    random = np.random.default_rng(limit)
+    kinds = random.normal(size=(4, 16)) * [[1e-3], [1], [30], [0]]
+    wobble = 1 + random.choice([0, 2e-7, 1e-4, 1], size=(400, 1)) * random.normal(size=(400, 16))
+    movies = (kinds[random.integers(4, size=400)] * wobble).astype(np.float32).astype(float)
+    left, right = (mids.tolist() for mids in np.split(random.permutation(400), [170]))
+    schema = "id bigint, features array<float>, excluded array<bigint>, block int, floor double"
+    blocks = [[(mid, movies[mid], [mid], block, -np.inf) for mid in mids] for block, mids in enumerate((left, right))]
+
+    found = mutual.match_both_ways(*(arrow_table(rows, schema) for rows in blocks), vectors.cosine_match(None, limit))
+    assert_same_rows(listed(found), nearest(movies, left, right, limit) + nearest(movies, right, left, limit))
