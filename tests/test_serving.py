@@ -3,10 +3,13 @@
 import math
 from itertools import groupby
 
-from matinee.operators import blend
+import numpy as np
+
+from matinee.operators import blend, vectors
 from matinee.plans.serving import publish_guess_lists
 from matinee.queries import serving, serving_sql
 from matinee.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_tables
 
 
@@ -101,3 +104,21 @@ def test_users_with_one_seed_and_no_online_list_are_blended_once(spark, tmp_path
     lists = {1: [("online", 2), *seeded], 2: seeded, 3: seeded, 4: seeded}
     assert_same_rows(rows, [(uid, pos, *entry) for uid in lists for pos, entry in enumerate(lists[uid], 1)])
     assert blended == {1, 2}
+
+
+def test_wish_lists_from_many_blocks_need_no_full_list_from_each(spark, tmp_path, monkeypatch):
+    random, tables = np.random.default_rng(0), odd_tables()
+    uids = [uid for uid, _ in tables["user_factors"]] + list(range(9000, 9030))
+    tables["user_factors"] = list(zip(uids, random.normal(size=(len(uids), 3)).tolist()))
+    movies = random.normal(size=(150, 3)) * random.lognormal(size=(150, 1))
+    folder = write_tables(tmp_path, **{**tables, "movie_factors": list(enumerate(movies.tolist()))})
+    search, searches = vectors.search_blocks, []
+
+    def watched_search(*arguments):
+        searches.append(search(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", 25)
+    monkeypatch.setattr(vectors, "search_blocks", watched_search)
+    assert_same_rows(serving.wish_lists(spark, folder), run_sql(folder, serving_sql.WISH_LISTS))
+    assert sum(vectors.match_rows(found).count() for found in searches) < 2 * 6 * len(uids)
