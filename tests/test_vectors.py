@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 
 from matinee.functions.packing import packed
-from matinee.kernels import dense, mutual
-from matinee.kernels.arrays import from_matrix, list_dots
+from matinee.kernels import dense, mutual, sieve
+from matinee.kernels.arrays import from_matrix, list_dots, unit_rows
 from matinee.operators import approximate, vectors
 from matinee.operators.cells import cells_would_pay, divide
 from matinee.operators.ranking import from_lists, neighbor_rows
@@ -346,3 +346,50 @@ def test_both_blocks_get_exact_lists_among_near_ties_and_copies(monkeypatch, lim
 
     found = mutual.match_both_ways(*(arrow_table(rows, schema) for rows in blocks), vectors.cosine_match(None, limit))
     assert_same_rows(listed(found), nearest(movies, left, right, limit) + nearest(movies, right, left, limit))
+
+
+@pytest.mark.parametrize("rank", [1, 3, 100, 700])
+@pytest.mark.parametrize("kind", ["random", "one way", "lengths differ", "ties", "copies"])
+def test_the_sieve_passes_every_pair_that_reaches_its_cut(rank, kind):
+    random = np.random.default_rng(rank)
+    movies = {
+        "random": random.normal(size=(208, rank)),
+        "one way": 1 + 1e-5 * random.normal(size=(208, rank)),
+        "lengths differ": random.normal(size=(208, rank)) * random.lognormal(sigma=4, size=(208, 1)),
+        "ties": random.integers(-1, 2, size=(208, rank)),
+        "copies": np.ones((208, rank)),
+    }[kind]
+    movies = (movies / np.linalg.norm(movies, axis=1).max()).astype(np.float32)
+    parallel = movies[movies.any(axis=1)][:50]
+    queries = unit_rows(np.vstack([parallel, -parallel, random.normal(size=(51, rank))])).astype(np.float32)
+    queries = random.permutation(queries)
+    scores, rounded = queries.astype(float) @ movies.astype(float).T, sieve.Sieve(movies, (queries**2).mean(axis=0))
+
+    for width in {1, 1 + rank // 2, min(rank, sieve.MOST_COORDINATES)}:
+        for cut in (scores.max(axis=1), scores.min(axis=1), scores[:, 0], random.uniform(-2, 2, len(queries))):
+            kept = np.zeros(scores.shape, dtype=bool)
+            kept[sieve.passed(rounded.movies(slice(None), width) @ rounded.queries(queries, cut, width).T)] = True
+            assert kept[scores >= cut[:, None]].all()
+
+
+@pytest.mark.parametrize("match", [vectors.positive_match(6), vectors.cosine_match(0.5)], ids=["best", "threshold"])
+def test_vectors_without_leading_axes_are_searched_in_a_third_of_the_multiplications(monkeypatch, match):
+    random = np.random.default_rng(0)
+    movies = unit_rows(random.normal(size=(9000, 100))).astype(np.float32)
+    favourites = random.integers(len(movies), size=403)
+    users = unit_rows(movies[favourites] + 0.1 * random.normal(size=(403, 100))).astype(np.float32)
+    scores = users.astype(float) @ movies.astype(float).T
+    scores = unit_rows(users) @ unit_rows(movies).T if match.cosine else scores
+    products, multiplied = dense._products, []
+
+    def counted_products(some_movies, some_users, groups):
+        multiplied.append(some_movies.size * len(some_users))
+        return products(some_movies, some_users, groups)
+
+    monkeypatch.setattr(dense, "_products", counted_products)
+    queries = pa.table({"id": np.arange(403), "features": from_matrix(users), "floor": np.full(403, 0.5)})
+    tile = pa.table({"mid": np.arange(len(movies)), "features": from_matrix(movies)})
+
+    expected = [(uid, 1, mid, scores[uid, mid]) for uid, mid in np.argwhere(scores > 0.5).tolist()]
+    assert_same_rows(listed(dense.match_tile(queries, tile, match)), expected)
+    assert len(expected) == len(users) and sum(multiplied) < len(users) * movies.size / 3
